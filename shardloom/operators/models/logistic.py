@@ -1,107 +1,166 @@
-"""Multinomial logistic topic classifiers, on embeddings or on term weights, fitted by MLlib."""
+"""Multinomial logistic topic classifiers, on embeddings and on term weights.
+
+Both learn from the documents that are ``in_training``. Their ``predict`` gives, per document, the
+columns to ``keep`` (which must identify it), the most probable topic as predicted, and its
+probability. A model that saw no documents predicts nothing.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardloom.functions.text import terms
 from shardloom.operators.models.labels import count_topics, topic_at, topic_index
+from shardloom.operators.models.optimize import minimize
+from shardloom.operators.reduce import sum_arrays
+from shardloom.operators.terms.sparse import SparseRows
+from shardloom.operators.terms.statistics import TermStatistics, unit_vectors
 from shardloom.runtime import storage
+from shardloom.runtime.batches import from_matrix, with_vector_columns
 from shardloom.runtime.storage import Location
+from shardloom.runtime.workspace import checkpoint
+
+# Bounds the coefficients, which every task receives in every pass, to 4 MiB.
+MAX_COEFFICIENTS = 1 << 19
 
-# The coefficients of every topic for every feature go to all tasks in each iteration.
-MAX_TERM_FEATURES = 1 << 14
+# The log odds per unit of cosine with a topic's mean that the term classifier starts from.
+_PRIOR_SCALE = 40.0
 
 
 @dataclass(frozen=True)
-class LogisticClassifier:
-    """A model that reads the column ``source``, either embedding or text."""
+class EmbeddingClassifier:
+    """A model of each document's ``embedding``, with a row of coefficients per topic."""
 
-    source: str
     topics: list[str]
-    stages: PipelineModel
+    coefficients: list[list[float]]
+    intercepts: list[float]
 
     @classmethod
-    def fit_on_embeddings(
+    def fit(
         cls, docs: DataFrame, regularization: float = 0.01, iterations: int = 20
-    ) -> LogisticClassifier:
-        """Fit to the embedding and topic of the documents that are ``in_training``."""
-        learner = LogisticRegression(regParam=regularization, maxIter=iterations)
-        return cls._fit(docs, "embedding", [], learner)
-
-    @classmethod
-    def fit_on_terms(
-        cls,
-        docs: DataFrame,
-        regularization: float = 1e-4,
-        iterations: int = 20,
-        n_features: int = MAX_TERM_FEATURES,
-    ) -> LogisticClassifier:
-        """Fit to unit-length TF-IDF weights of the ``n_features`` commonest terms.
-
-        The term statistics come from all documents, the topics only from those ``in_training``.
-        """
-        steps = [
-            CountVectorizer(inputCol="_input", outputCol="_counts", vocabSize=n_features),
-            IDF(inputCol="_counts", outputCol="_weights"),
-            Normalizer(inputCol="_weights", outputCol="_unit"),
-        ]
+    ) -> EmbeddingClassifier:
+        training = docs.where("in_training")
+        topics = list(count_topics(training))
+        if len(topics) < 2:
+            return cls(topics, [], [0.0])
         learner = LogisticRegression(
-            regParam=regularization, maxIter=iterations, standardization=False
+            family="multinomial", regParam=regularization, maxIter=iterations, tol=1e-4
         )
-        return cls._fit(docs, "text", steps, learner)
+        features = array_to_vector(F.col("embedding")).alias("features")
+        model = learner.fit(training.select(features, topic_index(topics).alias("label")))
+        coefficients, intercepts = model.coefficientMatrix, model.interceptVector
+        return cls(topics, coefficients.toArray().tolist(), intercepts.toArray().tolist())
+
+    def predict(self, docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+        coefficients, intercepts = np.array(self.coefficients or [[0.0]]), np.array(self.intercepts)
+
+        # Unlike a matrix product, einsum gives equal vectors equal results to the last bit.
+        def logits(points: np.ndarray) -> tuple:
+            return (from_matrix(np.einsum("ij,kj->ik", points, coefficients) + intercepts),)
+
+        return _decide(with_vector_columns(docs, logits, logits="array<double>"), keep, self.topics)
+
+    def save(self, folder: Location) -> None:
+        storage.write_json(storage.join(folder, "model.json"), asdict(self))
 
     @classmethod
-    def _fit(
-        cls, docs: DataFrame, source: str, steps: list, learner: LogisticRegression
-    ) -> LogisticClassifier:
-        topics = list(count_topics(docs.where("in_training")))
-        if not topics:
-            return cls(source, topics, PipelineModel([]))
-        inputs = _with_input(docs, source)
-        features = Pipeline(stages=steps).fit(inputs)
-        training = features.transform(inputs.where("in_training"))
-        learner.setParams(
-            family="multinomial",
-            tol=1e-4,
-            featuresCol=steps[-1].getOutputCol() if steps else "_input",
-            probabilityCol="_probabilities",
-        )
-        model = learner.fit(training.withColumn("label", topic_index(topics)))
-        return cls(source, topics, PipelineModel([*features.stages, model]))
-
-    def predict(self, docs: DataFrame) -> DataFrame:
-        """Add the most probable topic as predicted, and its probability.
-
-        A model that saw no documents predicts nothing.
-        """
-        if not self.topics:
-            nulls = ["string(NULL) AS predicted", "double(NULL) AS probability"]
-            return docs.limit(0).selectExpr("*", *nulls)
-        return self.stages.transform(_with_input(docs, self.source)).select(
-            *docs.columns,
-            topic_at(self.topics, F.col("prediction")).alias("predicted"),
-            F.array_max(vector_to_array(F.col("_probabilities"))).alias("probability"),
+    def load(cls, spark: SparkSession, folder: Location) -> EmbeddingClassifier:
+        return cls(**storage.read_json(storage.join(folder, "model.json")))
+
+
+@dataclass(frozen=True)
+class TermClassifier:
+    """A model of the unit-length TF-IDF weights of each document's ``text``.
+
+    Its statistics come from all documents, and give the commonest terms ``coefficients``.
+
+    There are far more terms than labelled documents, so the coefficients are drawn towards each
+    topic's mean weights rather than towards zero (Zhang, 2004). MLlib offers no such prior, and it
+    rescales features in a way that lets rare terms dominate.
+    """
+
+    topics: list[str]
+    statistics: TermStatistics
+
+    @classmethod
+    def fit(
+        cls, docs: DataFrame, regularization: float = 1.0, max_passes: int = 30
+    ) -> TermClassifier:
+        training = docs.where("in_training")
+        sizes = count_topics(training)
+        # Commonest first, since a text without known terms ties and gets the first topic.
+        topics = sorted(sizes, key=sizes.get, reverse=True)
+        statistics = TermStatistics.fit(docs).with_ids()
+        key = ["doc_id", "label"]
+        weights = statistics.weigh_corpus(training.withColumn("label", topic_index(topics)), key)
+        vectors = checkpoint(unit_vectors(weights, key))
+        n_topics = max(len(topics), 1)
+        n_features = min(statistics.terms.count(), MAX_COEFFICIENTS // n_topics)
+        coefficients = _fit_softmax(vectors, (n_features, n_topics), regularization, max_passes)
+        by_term = docs.sparkSession.createDataFrame(
+            pa.table({"term_id": np.arange(n_features), "coefficients": from_matrix(coefficients)})
         )
+        terms = statistics.terms.join(F.broadcast(by_term), "term_id", "left")
+        return cls(topics, replace(statistics, terms=terms))
+
+    def predict(self, docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+        projected = self.statistics.project(docs, keep, "coefficients", max(len(self.topics), 1))
+        return _decide(projected.withColumnRenamed("vector", "logits"), keep, self.topics)
 
     def save(self, folder: Location) -> None:
-        self.stages.save(storage.join(folder, "stages"))
-        values = {"source": self.source, "topics": self.topics}
-        storage.write_json(storage.join(folder, "model.json"), values)
+        self.statistics.save(folder)
+        storage.write_json(storage.join(folder, "topics.json"), self.topics)
 
     @classmethod
-    def load(cls, folder: Location) -> LogisticClassifier:
-        values = storage.read_json(storage.join(folder, "model.json"))
-        return cls(**values, stages=PipelineModel.load(storage.join(folder, "stages")))
-
+    def load(cls, spark: SparkSession, folder: Location) -> TermClassifier:
+        topics = storage.read_json(storage.join(folder, "topics.json"))
+        return cls(topics, TermStatistics.load(spark, folder))
+
+
+def _decide(scored: DataFrame, keep: Sequence[str], topics: Sequence[str]) -> DataFrame:
+    odds = "aggregate(logits, 0D, (total, logit) -> total + exp(logit - array_max(logits)))"
+    return scored.where(F.lit(bool(topics))).select(
+        *keep,
+        topic_at(topics, F.expr("array_position(logits, array_max(logits)) - 1")).alias("predicted"),
+        F.expr(f"1 / {odds} AS probability"),
+    )
+
+
+def _fit_softmax(
+    vectors: DataFrame, shape: tuple[int, int], regularization: float, max_passes: int
+) -> np.ndarray:
+    """Coefficients by term and topic, for stored sparse vectors with a ``label``."""
+    n_features, n_topics = shape
+
+    def sum_by_topic(batch: pa.RecordBatch) -> np.ndarray:
+        features = SparseRows.from_arrow(batch).first_columns(n_features)
+        return features.transposed(n_features).times(np.eye(n_topics)[batch["label"]])
+
+    def loss_and_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
+        features = SparseRows.from_arrow(batch).first_columns(n_features)
+        logits = features.times(coefficients)
+        log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        truth = np.eye(n_topics)[batch["label"]]
+        gradient = features.transposed(n_features).times(np.exp(log_probabilities) - truth)
+        return np.append(-np.vdot(truth, log_probabilities), gradient)
+
+    sums = sum_arrays(vectors, sum_by_topic, shape)
+    prior = _PRIOR_SCALE * sums / np.maximum(np.linalg.norm(sums, axis=0), 1e-12)
+
+    def evaluate(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        summand = partial(loss_and_gradient, coefficients=np.asfortranarray(coefficients))
+        total, drift = sum_arrays(vectors, summand, (1 + prior.size,)), coefficients - prior
+        return (
+            total[0] + regularization / 2 * np.vdot(drift, drift),
+            total[1:].reshape(shape) + regularization * drift,
+        )
 
-def _with_input(docs: DataFrame, source: str) -> DataFrame:
-    value = terms("text") if source == "text" else array_to_vector(F.col("embedding"))
-    return docs.withColumn("_input", value)
+    return minimize(evaluate, prior, max_passes, tolerance=1e-3)

@@ -1,0 +1,51 @@
+"""Minimize a convex loss whose every evaluation is a pass over a table."""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable, Sequence
+
+import numpy as np
+
+_HISTORY = 8
+_SUFFICIENT_DECREASE = 1e-4
+
+
+def minimize(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    max_passes: int,
+    tolerance: float,
+) -> np.ndarray:
+    """L-BFGS (Liu and Nocedal, 1989) on a function that gives the loss and its gradient.
+
+    It ends when a step lowers the loss by less than the share ``tolerance``.
+    """
+    point, (loss, gradient) = start, evaluate(start)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
+    step = -gradient / max(np.abs(gradient).max(initial=0), 1e-12)
+    for _ in range(max_passes - 1):
+        new_loss, new_gradient = evaluate(point + step)
+        if new_loss > loss + _SUFFICIENT_DECREASE * np.vdot(gradient, step):
+            step = step / 3
+            continue
+        history.append((step, new_gradient - gradient))
+        point, gain, loss, gradient = point + step, loss - new_loss, new_loss, new_gradient
+        if gain <= tolerance * max(loss, 1):
+            break
+        step = -_times_inverse_curvature(gradient, history)
+    return point
+
+
+def _times_inverse_curvature(
+    gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    result, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(np.vdot(step, result) / np.vdot(step, change))
+        result -= shares[-1] * change
+    step, change = history[-1]
+    result *= np.vdot(step, change) / np.vdot(change, change)
+    for (step, change), share in zip(history, reversed(shares)):
+        result += (share - np.vdot(change, result) / np.vdot(step, change)) * step
+    return result

@@ -27,6 +27,10 @@ class SparseRows(NamedTuple):
             pc.list_flatten(batch["weights"]).to_numpy(),
         )
 
+    def first_columns(self, n_columns: int) -> SparseRows:
+        kept = self.columns < n_columns
+        return SparseRows(self.n_rows, self.rows[kept], self.columns[kept], self.values[kept])
+
     def transposed(self, n_columns: int) -> SparseRows:
         return SparseRows(n_columns, self.columns, self.rows, self.values)
 
@@ -36,4 +40,4 @@ class SparseRows(NamedTuple):
             np.bincount(self.rows, column[self.columns] * self.values, self.n_rows)
             for column in dense.T
         ]
-        return np.array(products).T
+        return np.array(products, np.float64).T

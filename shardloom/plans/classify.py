@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from shardloom.operators.members import MEMBER_KEY, decode_members, documents_of
 from shardloom.operators.models.labels import accuracy, fold_of, held_out, with_topics
-from shardloom.operators.models.logistic import LogisticClassifier
+from shardloom.operators.models.logistic import EmbeddingClassifier, TermClassifier
 from shardloom.operators.models.naive_bayes import NaiveBayesModel
 from shardloom.operators.models.ranker import Ranker, agreement, judged_pairs
 from shardloom.plans.shards import quarantine_members
@@ -44,18 +42,18 @@ def train_logistic_model(
     docs: DataFrame,
     labels: DataFrame,
     output_dir: Location,
-    fit: Callable[[DataFrame], LogisticClassifier],
+    classifier: type[EmbeddingClassifier | TermClassifier],
 ) -> DataFrame:
-    """Like ``train_model``, with one of ``LogisticClassifier``'s ways to ``fit``.
+    """Like ``train_model``, with one of the logistic classifiers.
 
     The accuracy on the held-out documents goes to ``held_out.json``.
     """
     folder = storage.join(output_dir, "model")
     with cached(with_topics(docs, labels)) as labelled:
-        fit(labelled).save(folder)
-        scored = LogisticClassifier.load(folder).predict(labelled)
-        columns = ["doc_id", "topic", "in_training", "predicted", "probability"]
-        predictions = write_table(scored.select(columns), storage.join(output_dir, "predictions"))
+        classifier.fit(labelled).save(folder)
+        model = classifier.load(docs.sparkSession, folder)
+        scored = model.predict(labelled, keep=["doc_id", "topic", "in_training"])
+        predictions = write_table(scored, storage.join(output_dir, "predictions"))
     storage.write_json(storage.join(output_dir, "held_out.json"), accuracy(held_out(predictions)))
     return predictions
 

@@ -18,6 +18,7 @@ from shardloom.operators.profiling import profile_fields
 from shardloom.operators.validation import check_dump_files
 from shardloom.plans.prepare import prepare_lines
 from shardloom.plans.waves import RunOptions, first_half
+from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
 from shardloom.runtime.workspace import checkpoint, scratch_location
 from shardloom.sources.tables import read_table, spread, write_table
@@ -32,11 +33,41 @@ def validate_raw_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_dump_files(files, scan)
 
 
+FILE_VERDICTS_SQL = f"""
+WITH {sql.FILE_LINES}, {sql.records("parsed", "file_lines", "raw_line")},
+    counted AS (
+        SELECT file_path, {sql.OUTCOME_COUNTS},
+               count(*) FILTER (outcome = 'article' AND (url IS NULL OR text IS NULL))
+               AS n_unembeddable
+        FROM text_files LEFT JOIN parsed USING (file_path)
+        WHERE decoded IS NOT NULL GROUP BY file_path)
+SELECT file_path,
+       CASE WHEN len(string_split(file_path, '/')) != 2 THEN 'misplaced'
+            WHEN n_lines IS NULL THEN 'invalid_utf8' ELSE 'ok' END AS status,
+       counted.* EXCLUDE (file_path)
+FROM dump_files LEFT JOIN counted USING (file_path) WHERE NOT is_dir
+"""
+
+
 def dump_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys that the dump's records have, with which types and how often."""
     return profile_fields(inputs.dump_lines(spark, tables_dir))
 
 
+FIELD_PROFILE_SQL = f"""
+WITH {sql.PARSED_LINES}
+SELECT field_name, {sql.json_type("value")} AS json_type,
+       count(*) AS n_records, count(DISTINCT subfolder) AS n_subfolders,
+       count(*) / (SELECT count(*) FROM parsed WHERE status = 'ok') AS record_share
+FROM (SELECT subfolder, file_name, line_no, field_name, arg_max(value, place) AS value
+      FROM (SELECT subfolder, file_name, line_no, unnest(field_names) AS field_name,
+                   unnest(field_values) AS value, unnest(range(len(field_names))) AS place
+            FROM parsed)
+      GROUP BY ALL)
+GROUP BY 1, 2
+"""
+
+
 def parse_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status, url and text of every line. Rejected lines are also written to a quarantine."""
     parsed = parse_lines(inputs.dump_lines(spark, tables_dir))
@@ -44,23 +75,46 @@ def parse_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select(*PLACE, "status", "url", "text")
 
 
+LINE_STATUS_SQL = f"""
+WITH {sql.PARSED_LINES}
+SELECT subfolder, file_name, line_no, status, url, text FROM parsed
+"""
+
+
 def filter_nonempty_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The articles of a dump, flagging those that embedding could not take."""
     articles = articles_of(parse_lines(inputs.dump_lines(spark, tables_dir)))
     return articles.select(*PLACE, "raw_line", "text_type", "embeddable")
 
 
+ARTICLE_LINES_SQL = f"""
+WITH {sql.PARSED_LINES}
+SELECT subfolder, file_name, line_no, raw_line, text_type,
+       url IS NOT NULL AND text IS NOT NULL AS embeddable
+FROM parsed WHERE outcome = 'article'
+"""
+
+
 def shard_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number and name of the shard that each directory of a dump becomes."""
     return build_manifest(read_table(spark, tables_dir, "dump_entries"))
 
 
+MANIFEST_SQL = f"WITH {sql.manifest('dump_entries')} SELECT * FROM manifest"
+
+
 def assign_article_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The id and member name of every article."""
     articles = articles_of(parse_lines(inputs.dump_lines(spark, tables_dir)))
     return number_articles(checkpoint(articles.select(*PLACE)))
 
 
+ARTICLE_IDS_SQL = f"""
+WITH {sql.PARSED_LINES}, {sql.ARTICLES}
+SELECT subfolder, file_name, line_no, article_id, member_name FROM articles
+"""
+
+
 def write_tar_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the dump into tar shards, and list their members with size and checksum."""
     folder = scratch_location(spark, "shards")
@@ -69,6 +123,14 @@ def write_tar_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_checksums(scan_tar_shards(spark, folder)).drop("is_file", "fault")
 
 
+PACKED_MEMBERS_SQL = f"""
+WITH {sql.PARSED_LINES}, {sql.ARTICLES}, {sql.manifest("dump_entries")}
+SELECT shard, article_id AS member_pos, member_name,
+       strlen(raw_line) + 1 AS n_bytes, md5(raw_line || chr(10)) AS content_md5
+FROM articles JOIN manifest USING (subfolder)
+"""
+
+
 def prepare_corpus_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the dump in a run that stops halfway and one that resumes, and sum up each shard."""
     folder = scratch_location(spark, "shards")
@@ -94,3 +156,12 @@ def prepare_corpus_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
         .fillna(0)
         .select("subfolder", "n_members", "n_bytes", "last_member")
     )
+
+
+SHARD_CONTENTS_SQL = f"""
+WITH {sql.PARSED_LINES}, {sql.ARTICLES}, {sql.manifest("dump_entries")}
+SELECT subfolder, count(article_id) AS n_members,
+       coalesce(sum(strlen(raw_line) + 1), 0)::BIGINT AS n_bytes,
+       arg_max(member_name, article_id) AS last_member
+FROM manifest LEFT JOIN articles USING (subfolder) GROUP BY subfolder
+"""

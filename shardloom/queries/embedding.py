@@ -14,6 +14,7 @@ from shardloom.plans.embed import embed_members
 from shardloom.plans.embed_dump import embed_dump
 from shardloom.plans.vector_store import PageEmbeddings, latest_pages
 from shardloom.plans.waves import RunOptions, first_half
+from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
 from shardloom.runtime.workspace import scratch_location
 from shardloom.sources import embedding_shards
@@ -27,17 +28,38 @@ def embed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+DOCUMENT_EMBEDDINGS_SQL = f"""
+WITH {sql.hashed("embedded", "corpus_docs")}
+SELECT doc_id, shard, member_name, url, text AS document, embedding FROM embedded
+"""
+
+
 def embed_documents_fp16(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vector of every document at half precision."""
     spec = EncoderSpec(HASH_64, float16=True)
     return embed(inputs.corpus(spark, tables_dir), spec).select("doc_id", "url", "embedding")
 
 
+HALF_PRECISION_EMBEDDINGS_SQL = f"""
+WITH {sql.hashed("embedded", "corpus_docs")}
+SELECT doc_id, url, {sql.half_precision("quotients")}::FLOAT[] AS embedding FROM embedded
+"""
+
+
 def encoder_truncation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each shard's text lies beyond the encoder's input limit."""
     return measure_truncation(inputs.corpus(spark, tables_dir), INPUT_LIMIT)
 
 
+TRUNCATION_SQL = f"""
+SELECT shard, count(*) AS n_docs, count(*) FILTER (n = 0) AS n_wordless,
+       count(*) FILTER (n > 512) AS n_truncated, sum(n)::BIGINT AS n_terms,
+       sum(greatest(n - 512, 0))::BIGINT AS n_terms_lost, max(n) AS max_terms,
+       n_terms_lost / nullif(n_terms, 0) AS lost_share
+FROM (SELECT shard, len({sql.terms("text")}) AS n FROM corpus_docs) GROUP BY shard
+"""
+
+
 def write_embedding_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the documents that have a delivered vector as output shards, and read those back."""
     folder = scratch_location(spark, "embeddings")
@@ -49,6 +71,15 @@ def write_embedding_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+OUTPUT_RECORDS_SQL = f"""
+WITH {sql.VECTORS}
+SELECT replace(shard, '.tar', '_embeddings.tar') AS output_shard,
+       row_number() OVER (PARTITION BY shard ORDER BY member_pos) - 1 AS record_pos,
+       member_name || '.pth' AS record_name, url, text AS document, embedding
+FROM corpus_docs JOIN vectors USING (doc_id)
+"""
+
+
 def embed_corpus_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embed the shards in a run that stops halfway and one that resumes, and read the output."""
     members = read_table(spark, tables_dir, "shard_members")
@@ -59,6 +90,12 @@ def embed_corpus_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return output.records().select("shard", "member_pos", "member_name", "url", "embedding")
 
 
+MEMBER_EMBEDDINGS_SQL = f"""
+WITH {sql.SHARD_DOCUMENTS}, {sql.hashed("embedded", "shard_documents")}
+SELECT shard, member_pos, member_name, url, embedding FROM embedded
+"""
+
+
 def dump_to_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw lines to stored vectors: the member name, url and vector of every sound article."""
     folder = scratch_location(spark, "embeddings")
@@ -69,6 +106,14 @@ def dump_to_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(subfolder, "member_name", "url", "embedding")
 
 
+ARTICLE_EMBEDDINGS_SQL = f"""
+WITH {sql.PARSED_LINES}, {sql.ARTICLES}, {sql.hashed("embedded", "articles")}
+SELECT subfolder, member_name, url, embedding FROM embedded
+WHERE url IS NOT NULL AND text IS NOT NULL
+      AND subfolder IN (SELECT entry_name FROM dump_entries WHERE is_dir)
+"""
+
+
 def refresh_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embed the corpus by url, follow the newer dump, and give each url's action and vector."""
     store = PageEmbeddings(spark, scratch_location(spark, "pages"), EncoderSpec(HASH_64))
@@ -76,3 +121,20 @@ def refresh_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     articles = articles_of(parse_lines(inputs.dump_lines(spark, tables_dir)))
     actions = store.refresh(latest_pages(articles, *PLACE))
     return actions.join(store.read().select("url", "embedding"), "url", "left")
+
+
+REFRESHED_PAGES_SQL = f"""
+WITH {sql.PARSED_LINES},
+    stored AS (
+        SELECT url, arg_max(text, doc_id) AS old_text FROM corpus_docs
+        WHERE url IS NOT NULL AND text IS NOT NULL GROUP BY url),
+    dumped AS (
+        SELECT url, arg_max(text, (subfolder, file_name, line_no)) AS text FROM parsed
+        WHERE url IS NOT NULL AND text != '' GROUP BY url),
+    {sql.hashed("embedded", "dumped")}
+SELECT url,
+       CASE WHEN old_text IS NULL THEN 'insert' WHEN text IS NULL THEN 'delete'
+            WHEN text = old_text THEN 'keep' ELSE 'update' END AS action,
+       embedding
+FROM stored FULL JOIN embedded USING (url)
+"""

@@ -17,6 +17,7 @@ from shardloom.operators.search.retrieval import (
 )
 from shardloom.operators.terms.search import search_terms
 from shardloom.plans.vector_store import train_index
+from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
 from shardloom.runtime.workspace import checkpoint, scratch_location
 from shardloom.sources.tables import VECTOR_DIMENSION, read_table, write_table
@@ -30,6 +31,11 @@ def _embedded_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.document_vectors(spark, tables_dir).join(docs, "doc_id")
 
 
+_IN_CORPUS = "(SELECT * FROM vectors JOIN corpus_docs USING (doc_id))"
+_HITS_WITH_URLS = """
+SELECT query_id, hit_rank, doc_id, url, score FROM hits JOIN corpus_docs USING (doc_id)"""
+
+
 def exact_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best documents of each saved search by inner product."""
     queries = inputs.vector_queries(spark, tables_dir)
@@ -37,6 +43,12 @@ def exact_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_urls(hits, read_table(spark, tables_dir, "corpus_docs"))
 
 
+EXACT_HITS_SQL = f"""
+WITH {sql.VECTORS}, {sql.ASKED}, {sql.ranked("hits", sql.inner_products(_IN_CORPUS), 10)}
+{_HITS_WITH_URLS}
+"""
+
+
 def site_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same for the searches that are restricted to one web site."""
     queries = inputs.vector_queries(spark, tables_dir)
@@ -44,6 +56,14 @@ def site_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_urls(hits, read_table(spark, tables_dir, "corpus_docs"))
 
 
+_ON_SITE = "url LIKE '%://%' AND lower(regexp_extract(url, '://([^/?#:]*)', 1)) = lower(site)"
+
+SITE_HITS_SQL = f"""
+WITH {sql.VECTORS}, {sql.ASKED}, {sql.ranked("hits", sql.inner_products(_IN_CORPUS, _ON_SITE), 10)}
+{_HITS_WITH_URLS}
+"""
+
+
 def text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best documents of each search when texts and questions are encoded by hash-64."""
     queries = read_table(spark, tables_dir, "search_queries")
@@ -51,6 +71,17 @@ def text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_urls(hits, read_table(spark, tables_dir, "corpus_docs"))
 
 
+TEXT_HITS_SQL = f"""
+WITH {sql.hashed("docs", "corpus_docs")}, {sql.hashed("asked", "search_queries", "query_text")},
+    scored AS (
+        SELECT query_id, doc_id, list_inner_product(asked.sums::DOUBLE[], docs.sums::DOUBLE[])
+                                 / (asked.n_used * docs.n_used) AS score
+        FROM asked, docs WHERE len(asked.hashes) > 0),
+    {sql.ranked("hits", "FROM scored", 10, order="score")}
+{_HITS_WITH_URLS}
+"""
+
+
 def tfidf_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best documents of each search by the cosine of term weights."""
     queries = read_table(spark, tables_dir, "search_queries")
@@ -58,6 +89,24 @@ def tfidf_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_urls(hits, read_table(spark, tables_dir, "corpus_docs"))
 
 
+_COSINES = f"""{sql.CORPUS_WEIGHTS},
+    {sql.term_counts("query_counts", "search_queries", "query_id", "query_text")},
+    query_units AS (
+        SELECT query_id, term, tf * idf AS w, w / sqrt(sum(w * w) OVER (PARTITION BY query_id)) AS q
+        FROM query_counts JOIN vocabulary USING (term) WHERE idf > 0),
+    doc_units AS (
+        SELECT doc_id, term, tfidf / sqrt(sum(tfidf * tfidf) OVER (PARTITION BY doc_id)) AS d
+        FROM weights WHERE idf > 0),
+    cosines AS (
+        SELECT query_id, doc_id, sum(q * d) AS score
+        FROM query_units JOIN doc_units USING (term) GROUP BY ALL)"""
+
+TERM_HITS_SQL = f"""
+WITH {_COSINES}, {sql.ranked("hits", "FROM cosines", 10)}
+{_HITS_WITH_URLS}
+"""
+
+
 def hybrid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top ten of each search after fusing its best hundred by terms and by vector."""
     texts = read_table(spark, tables_dir, "search_queries")
@@ -69,6 +118,19 @@ def hybrid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+FUSED_HITS_SQL = f"""
+WITH {_COSINES}, {sql.VECTORS}, {sql.ASKED},
+    {sql.ranked("by_terms", "FROM cosines", 100)},
+    {sql.ranked("by_vector", sql.inner_products(_IN_CORPUS), 100)},
+    fused AS (
+        SELECT query_id, doc_id, by_terms.hit_rank AS term_rank, by_vector.hit_rank AS vector_rank,
+               coalesce(1 / (60 + term_rank), 0) + coalesce(1 / (60 + vector_rank), 0) AS score
+        FROM by_terms FULL JOIN by_vector USING (query_id, doc_id)),
+    {sql.ranked("hits", "FROM fused", 10, order="round(score, 9)")}
+SELECT query_id, hit_rank, doc_id, term_rank, vector_rank, score FROM hits
+"""
+
+
 def retrieval_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each search's exact top ten agrees with the relevance judgments."""
     queries = inputs.vector_queries(spark, tables_dir)
@@ -76,12 +138,43 @@ def retrieval_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_hits(queries, hits, read_table(spark, tables_dir, "query_judgments"), N_HITS)
 
 
+RETRIEVAL_METRICS_SQL = f"""
+WITH {sql.VECTORS}, {sql.ASKED}, {sql.ranked("hits", sql.inner_products(), 10)},
+    relevant AS (
+        SELECT query_id, doc_id, max(grade) AS gain,
+               row_number() OVER (PARTITION BY query_id ORDER BY max(grade) DESC) AS place
+        FROM query_judgments GROUP BY query_id, doc_id HAVING max(grade) > 0)
+SELECT query_id, count(*) AS n_relevant, count(hit_rank) / 10 AS precision_at_10,
+       coalesce(1 / min(hit_rank), 0) AS reciprocal_rank,
+       coalesce(sum(gain / log2(hit_rank + 1)), 0)
+       / sum(gain / log2(place + 1)) FILTER (place <= 10) AS ndcg_at_10
+FROM relevant SEMI JOIN asked USING (query_id) LEFT JOIN hits USING (query_id, doc_id)
+GROUP BY query_id
+"""
+
+
 def half_precision_search_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What keeping the vectors at half precision would do to each search's top ten."""
     vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
     return half_precision_loss(inputs.vector_queries(spark, tables_dir), vectors, N_HITS)
 
 
+HALF_PRECISION_LOSS_SQL = f"""
+WITH {sql.VECTORS}, {sql.ASKED},
+    halves AS (
+        SELECT doc_id, half AS v, list_transform(half, lambda x, i: whole[i] - x) AS lost
+        FROM (SELECT doc_id, v AS whole, {sql.half_precision("whole")} AS half FROM vectors)),
+    {sql.ranked("hits", sql.inner_products(), 10)},
+    {sql.ranked("half_hits", sql.inner_products("halves"), 10)}
+SELECT query_id, count(half_hits.hit_rank)::INT AS n_shared,
+       (count(*) FILTER (hits.hit_rank = half_hits.hit_rank))::INT AS n_same_rank,
+       max(abs(list_inner_product(asked.v, lost))) AS max_score_error
+FROM asked LEFT JOIN hits USING (query_id) LEFT JOIN halves USING (doc_id)
+     LEFT JOIN half_hits USING (query_id, doc_id)
+GROUP BY query_id
+"""
+
+
 def index_search(spark: SparkSession, tables_dir: str, n_probe: int | None = None) -> DataFrame:
     """Train and store an index, and answer each search from the lists near it."""
     deliveries = read_table(spark, tables_dir, "doc_vectors")

@@ -10,6 +10,7 @@ from shardloom.functions.names import is_shard_name
 from shardloom.operators.members import MEMBER_KEY, count_members, member_checksums
 from shardloom.operators.validation import check_shards
 from shardloom.plans.shards import decode_shards, rebalance
+from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
 from shardloom.runtime.workspace import scratch_location
 from shardloom.sources.tables import read_table, spread
@@ -34,11 +35,32 @@ def decode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+MEMBER_STATUS_SQL = f"""
+WITH {sql.SHARD_DOCUMENTS}
+SELECT shard, member_pos, p.member_name,
+       CASE WHEN content IS NOT NULL AND payload IS NULL THEN 'invalid_utf8'
+            WHEN p.status != 'ok' THEN p.status
+            WHEN p.url IS NULL THEN 'bad_url'
+            WHEN p.text IS NULL THEN 'bad_text' ELSE 'ok' END AS status,
+       d.url, d.text
+FROM payloads p LEFT JOIN shard_documents d USING (shard, member_pos)
+"""
+
+
 def shard_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The members, batches and bytes of each shard."""
     return count_members(read_table(spark, tables_dir, "shard_members"), DEFAULT_BATCH_SIZE)
 
 
+SHARD_SIZES_SQL = """
+SELECT shard, count(*) AS n_members, count(*) FILTER (is_file) AS n_files,
+       ceil(count(*) / 128)::BIGINT AS n_batches,
+       coalesce(sum(octet_length(content)) FILTER (is_file), 0)::BIGINT AS n_bytes,
+       coalesce(max(octet_length(content)) FILTER (is_file), 0) AS max_bytes
+FROM shard_members GROUP BY shard
+"""
+
+
 def rebalance_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repack the shards into as many even ones, and list the members of those."""
     folder = scratch_location(spark, "even-shards")
@@ -46,3 +68,15 @@ def rebalance_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_checksums(scan_tar_shards(spark, folder)).selectExpr(
         "shard AS new_shard", "member_pos AS new_pos", "member_name", "content_md5"
     )
+
+
+EVEN_SHARDS_SQL = """
+WITH files AS (
+        SELECT *, row_number() OVER (ORDER BY shard, member_pos) - 1 AS place,
+               count(*) OVER () AS n_files, count(DISTINCT shard) OVER () AS n_shards
+        FROM shard_members WHERE is_file)
+SELECT printf('data-%06d-%06d.tar', place * n_shards // n_files + 1, n_shards) AS new_shard,
+       row_number() OVER (PARTITION BY new_shard ORDER BY place) - 1 AS new_pos,
+       member_name, md5(coalesce(content, ''::BLOB)) AS content_md5
+FROM files
+"""

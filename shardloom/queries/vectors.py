@@ -14,6 +14,7 @@ from shardloom.operators.search.quality import recall_by_probes
 from shardloom.operators.search.quantizer import Quantizer
 from shardloom.operators.vectors import component_stats, coverage_by_shard, vector_status
 from shardloom.plans import vector_store
+from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
 from shardloom.runtime.workspace import checkpoint, scratch_location
 from shardloom.sources.tables import VECTOR_DIMENSION, read_table, write_table
@@ -29,11 +30,33 @@ def embedding_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage_by_shard(statuses)
 
 
+COVERAGE_SQL = f"""
+WITH delivered AS (
+        SELECT doc_id, count(DISTINCT vector_id) FILTER ({sql.is_usable()}) AS n_usable
+        FROM doc_vectors GROUP BY doc_id)
+SELECT coalesce(shard, '(unknown)') AS shard, count(*) AS n_docs,
+       count(*) FILTER (n_usable > 0) AS n_embedded, count(*) FILTER (n_usable = 0) AS n_unusable,
+       count(*) FILTER (n_usable IS NULL) AS n_missing, count(*) FILTER (n_usable > 1) AS n_redone
+FROM corpus_docs FULL JOIN delivered USING (doc_id) GROUP BY 1
+"""
+
+
 def embedding_component_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The range and spread of each component, at full and at half precision."""
     return component_stats(read_table(spark, tables_dir, "doc_vectors"), VECTOR_DIMENSION)
 
 
+COMPONENT_STATS_SQL = """
+WITH components AS (
+        SELECT half_precision, unnest(range(64))::INT AS component, unnest(embedding)::DOUBLE AS x
+        FROM (SELECT DISTINCT ON (vector_id) * FROM doc_vectors WHERE len(embedding) = 64))
+SELECT half_precision, component, count(finite) AS n_finite, count(*) - count(finite) AS n_bad,
+       avg(finite) AS mean_value, stddev_pop(finite) AS stddev_value,
+       min(finite) AS min_value, max(finite) AS max_value
+FROM (SELECT *, CASE WHEN isfinite(x) THEN x END AS finite FROM components) GROUP BY ALL
+"""
+
+
 def reduce_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's vector on 16 principal components, by a projection that is saved."""
     location = scratch_location(spark, "projection")
