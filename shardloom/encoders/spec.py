@@ -13,6 +13,7 @@ import numpy as np
 
 from shardloom.encoders.hashing import HASH_64, HashingEncoder
 from shardloom.encoders.pretrained import OnnxEncoder, SentenceTransformerEncoder, find_onnx_graph
+from shardloom.encoders.term_table import TABLE_FILE, TermTableEncoder
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 
@@ -42,6 +43,8 @@ def _find_factory(name: str, model_dir: Location | None) -> EncoderFactory:
         folder = storage.join(model_dir, name)
         if find_onnx_graph(folder):
             return partial(OnnxEncoder, folder)
+        if storage.stat(storage.join(folder, TABLE_FILE)):
+            return partial(TermTableEncoder, folder)
         raise ValueError(f"unknown model {name!r}: {folder} holds no model")
     if name in _factories:
         return _factories[name]

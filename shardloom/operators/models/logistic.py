@@ -98,7 +98,7 @@ class TermClassifier:
         sizes = count_topics(training)
         # Commonest first, since a text without known terms ties and gets the first topic.
         topics = sorted(sizes, key=sizes.get, reverse=True)
-        statistics = TermStatistics.fit(docs).with_ids()
+        statistics = TermStatistics.fit(docs).numbered()
         key = ["doc_id", "label"]
         weights = statistics.weigh_corpus(training.withColumn("label", topic_index(topics)), key)
         vectors = checkpoint(unit_vectors(weights, key))
@@ -141,15 +141,15 @@ def _fit_softmax(
     n_features, n_topics = shape
 
     def sum_by_topic(batch: pa.RecordBatch) -> np.ndarray:
-        features = SparseRows.from_arrow(batch).first_columns(n_features)
-        return features.transposed(n_features).times(np.eye(n_topics)[batch["label"]])
+        features = SparseRows.from_arrow(batch["embedding"]).first_columns(n_features)
+        return features.transposed_times(np.eye(n_topics)[batch["label"]], n_features)
 
     def loss_and_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
-        features = SparseRows.from_arrow(batch).first_columns(n_features)
+        features = SparseRows.from_arrow(batch["embedding"]).first_columns(n_features)
         logits = features.times(coefficients)
         log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
         truth = np.eye(n_topics)[batch["label"]]
-        gradient = features.transposed(n_features).times(np.exp(log_probabilities) - truth)
+        gradient = features.transposed_times(np.exp(log_probabilities) - truth, n_features)
         return np.append(-np.vdot(truth, log_probabilities), gradient)
 
     sums = sum_arrays(vectors, sum_by_topic, shape)

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardloom.functions import literal, once
-from shardloom.functions.text import terms
 from shardloom.functions.vectors import SCORE_DECIMALS
 from shardloom.operators.models.labels import N_FOLDS, count_topics, fold_of, topic_at, topic_index
 from shardloom.operators.skew import lookup
-from shardloom.operators.terms.counts import EVERY_DOCUMENT, IS_REAL_TERM
+from shardloom.operators.terms.counts import IS_REAL_TERM, marked_terms
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
@@ -142,7 +141,7 @@ def cross_validate(labelled: DataFrame, smoothings: Sequence[float]) -> DataFram
 
 
 def _occurrences() -> Column:
-    return F.explode(F.array_prepend(terms("text"), EVERY_DOCUMENT)).alias("term")
+    return F.explode(marked_terms()).alias("term")
 
 
 def _array_sql(element: str, length: int, element_type: str) -> str:

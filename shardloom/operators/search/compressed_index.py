@@ -87,7 +87,7 @@ class CompressedIndex:
 
         codes = self.codes.selectExpr("doc_id", "code AS embedding")
         rescored = (
-            nearest(queries, codes, max(short_list, k), Scoring(decode=decode))
+            nearest(queries, codes, max(short_list, k), Scoring(read_candidates=decode))
             .select("query_id", "doc_id")
             .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")
             .join(vectors.select("doc_id", "embedding"), "doc_id")

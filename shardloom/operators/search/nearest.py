@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from shardloom.operators.skew import broadcast_budget, cogroup_in_tiles, top_k
 from shardloom.runtime.batches import Batches, map_batches, to_matrix
 
 TILE_ROWS = 8192
+# Documents whose exact neighbours are found in order to measure an approximate search.
+AUDIT_SIZE = 512
 
 _HITS = "query_id bigint, doc_id bigint, score double"
 _BYTES_PER_QUERY = 16 << 10
@@ -31,10 +34,15 @@ def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Scoring:
-    """How candidates are read and scored, and to how many decimals (or all) scores compare."""
+    """How embeddings are read and scored, and to how many decimals (or all) scores compare.
 
-    decode: Callable[[pa.Array], np.ndarray] = to_matrix
-    score: Callable[[np.ndarray, np.ndarray], np.ndarray] = _inner_products
+    ``score`` gets some rows of the queries and all candidates of a batch, each as they were read.
+    A pair that it scores as minus infinity is never a hit.
+    """
+
+    read_queries: Callable[[pa.ChunkedArray], Any] = to_matrix
+    read_candidates: Callable[[pa.Array], Any] = to_matrix
+    score: Callable[[Any, Any], np.ndarray] = _inner_products
     decimals: int | None = SCORE_DECIMALS
 
     def comparable(self, scores: np.ndarray) -> np.ndarray:
@@ -152,7 +160,7 @@ class _Leaders:
 
     def __init__(self, queries: pa.Table, k: int, scoring: Scoring) -> None:
         self._query_ids = queries["query_id"].to_numpy()
-        self._queries = to_matrix(queries["embedding"])
+        self._queries = scoring.read_queries(queries["embedding"])
         self._k = k
         self._scoring = scoring
         self._doc_ids = np.zeros((len(queries), k), np.int64)
@@ -164,7 +172,7 @@ class _Leaders:
             return
         candidates = candidates.sort_by("doc_id")
         candidate_ids = candidates["doc_id"].to_numpy()
-        vectors = self._scoring.decode(candidates["embedding"])
+        vectors = self._scoring.read_candidates(candidates["embedding"])
         step = max(_SCORES_AT_ONCE // len(candidates), 1)
         for some in np.split(rows, range(step, len(rows), step)):
             scores = self._scoring.score(self._queries[some], vectors)

@@ -19,9 +19,12 @@ from shardloom.runtime.storage import Location
 
 # Bounds the codebooks, which every task receives, to 32 MiB.
 MAX_COMPONENTS = 1 << 22
+MAX_CODEWORDS = 1 << 16
 
 _DISTANCES_AT_ONCE = 1 << 17
 _SEED_SURPLUS = 4
+_SEED_TRIALS = 4
+_CAREFUL_SEEDS = 256
 
 
 @dataclass(frozen=True)
@@ -44,12 +47,14 @@ class Quantizer:
     def from_sample(
         cls, vectors: DataFrame, n_vectors: int, size: int, n_pieces: int = 1
     ) -> Quantizer:
-        """Codebooks of distinct pieces, drawn reproducibly from all over the table."""
+        """Codebooks to start from: distinct, well spread pieces of a repeatable sample."""
+        size = min(size, MAX_CODEWORDS)
         drawn = sample_by_hash(vectors, "doc_id", _SEED_SURPLUS * size, n_vectors)
         points = to_matrix(drawn.select("embedding").toArrow()["embedding"])
-        distinct = [piece[_first_occurrences(piece)] for piece in np.hsplit(points, n_pieces)]
-        size = min(size, max(map(len, distinct)), MAX_COMPONENTS // max(points.shape[1], 1))
-        return cls(np.stack([np.resize(piece, (size, piece.shape[1])) for piece in distinct]))
+        size = min(size, MAX_COMPONENTS // max(points.shape[1], 1))
+        seeds = [_spread_seeds(piece, size) for piece in np.hsplit(points, n_pieces)]
+        shape = max(map(len, seeds)), seeds[0].shape[1]
+        return cls(np.stack([np.resize(piece, shape) for piece in seeds]))
 
     @property
     def size(self) -> int:
@@ -132,3 +137,27 @@ class Quantizer:
 
 def _first_occurrences(rows: np.ndarray) -> np.ndarray:
     return np.sort(np.unique(rows, axis=0, return_index=True)[1])
+
+
+def _spread_seeds(points: np.ndarray, size: int) -> np.ndarray:
+    """At most ``size`` distinct points, by greedy k-means++ (Arthur and Vassilvitskii, 2007).
+
+    Among very many seeds luck evens out, so the later ones are simply taken as they come.
+    """
+    points = points[_first_occurrences(points)]
+    if len(points) <= size:
+        return points
+    random, sq_lengths = np.random.default_rng(0), np.square(points).sum(axis=1)
+
+    def sq_distances(rows: list[int]) -> np.ndarray:
+        return (sq_lengths[rows, None] + sq_lengths - 2 * points[rows] @ points.T).clip(1e-300)
+
+    chosen, gaps = [0], sq_distances([0])[0]
+    while len(chosen) < min(size, _CAREFUL_SEEDS):
+        gaps[chosen] = 0
+        trials = random.choice(len(points), _SEED_TRIALS, p=gaps / gaps.sum())
+        outcomes = np.minimum(gaps, sq_distances(trials))
+        best = outcomes.sum(axis=1).argmin()
+        chosen.append(trials[best])
+        gaps = outcomes[best]
+    return np.vstack([points[chosen], np.delete(points, chosen, axis=0)])[:size]

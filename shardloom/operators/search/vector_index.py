@@ -10,18 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardloom.operators.search.nearest import nearest_in_cells
+from shardloom.operators.reduce import sample_by_hash
+from shardloom.operators.search.nearest import AUDIT_SIZE, nearest, nearest_in_cells
 from shardloom.operators.search.quantizer import Quantizer
 from shardloom.operators.vectors import RECENCY, newest
 from shardloom.runtime import storage
 from shardloom.runtime.batches import with_vector_columns
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
+from shardloom.sources.tables import in_ranges
 from shardloom.sources.versioned_table import VersionedTable, last_write
 
 _MAX_ITERATIONS = 10
 _MIN_GAIN = 0.025
 _PROBE_ROWS = 128
+_ENTRY_KEY = ("list_id", "doc_id")
 _ENTRIES = (
     "doc_id bigint, vector_id bigint, embedded_at timestamp, embedding array<float>, "
     "sq_distance double, deleted boolean, list_id int"
@@ -78,19 +81,44 @@ def with_probes(
     return with_vector_columns(queries, probe, cells="array<bigint>")
 
 
+def probes_for_recall(
+    filed: DataFrame, centroids: Quantizer, sizes: np.ndarray, k: int, recall: float
+) -> int:
+    """How many lists to probe in order to find the share ``recall`` of the true top ``k``.
+
+    That depends on how well the vectors cluster, so it is measured: some of them are searched
+    exactly, and each true neighbour tells at which turn its list would have been probed.
+    """
+    if not sizes.any():
+        return max(centroids.size, 1)
+    drawn = sample_by_hash(filed, "doc_id", AUDIT_SIZE, sizes.sum())
+    audited = checkpoint(drawn.selectExpr("doc_id AS query_id", "embedding"))
+    turns = (
+        nearest(audited, filed, k + 1)
+        .where("doc_id != query_id")
+        .join(filed.select("doc_id", "list_id"), "doc_id")
+        .join(with_probes(audited, centroids, sizes, centroids.size, k), "query_id")
+        .selectExpr("array_position(cells, list_id) AS turn")
+    )
+    return turns.agg(F.percentile_approx("turn", recall)).first()[0] or 1
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """A stored index. Each list is a folder of its own, so a search reads only what it probes.
 
-    ``sizes`` are those of the lists when the index was built.
+    The lists' ``sizes``, and the default ``n_probe``, are as measured when the index was built.
     """
 
     centroids: Quantizer
     sizes: np.ndarray
+    n_probe: int
     table: VersionedTable
 
     @classmethod
-    def build(cls, vectors: DataFrame, centroids: Quantizer, folder: Location) -> VectorIndex:
+    def build(
+        cls, vectors: DataFrame, centroids: Quantizer, folder: Location, recall_at_10: float = 0.98
+    ) -> VectorIndex:
         """Store one vector per doc_id under the given centroids, in a folder without an index."""
         spark = vectors.sparkSession
         table = _entry_table(spark, folder)
@@ -99,8 +127,10 @@ class VectorIndex:
         filed = checkpoint(with_list(vectors, centroids))
         centroids.save(storage.join(folder, "centroids.parquet"))
         sizes = list_sizes(filed, centroids)
-        storage.write_json(storage.join(folder, "list_sizes.json"), sizes.tolist())
-        table.commit(filed.withColumn("deleted", F.lit(False)))
+        n_probe = probes_for_recall(filed, centroids, sizes, 10, recall_at_10)
+        measured = {"sizes": sizes.tolist(), "n_probe": n_probe}
+        storage.write_json(storage.join(folder, "index.json"), measured)
+        table.commit(in_ranges(filed, *_ENTRY_KEY).withColumn("deleted", F.lit(False)))
         return cls.load(spark, folder)
 
     @classmethod
@@ -108,22 +138,16 @@ class VectorIndex:
         table = _entry_table(spark, folder)
         if table.version < 0:
             raise FileNotFoundError(f"{folder} holds no finished index")
-        return cls(
-            Quantizer.load(storage.join(folder, "centroids.parquet")),
-            np.array(storage.read_json(storage.join(folder, "list_sizes.json")), np.int64),
-            table,
-        )
+        centroids = Quantizer.load(storage.join(folder, "centroids.parquet"))
+        measured = storage.read_json(storage.join(folder, "index.json"))
+        return cls(centroids, np.array(measured["sizes"], np.int64), measured["n_probe"], table)
 
     def entries(self) -> DataFrame:
         return self.table.read().drop("deleted")
 
     def search(self, queries: DataFrame, k: int, n_probe: int | None = None) -> DataFrame:
-        """Each query's ``k`` best vectors within the lists that it probes, with exact scores.
-
-        By default a query probes twice the root of the number of lists, and at least eight.
-        """
-        if n_probe is None:
-            n_probe = max(8, math.ceil(2 * math.sqrt(self.centroids.size)))
+        """Each query's ``k`` best vectors within the lists that it probes, with exact scores."""
+        n_probe = self.n_probe if n_probe is None else n_probe
         probing = checkpoint(with_probes(queries, self.centroids, self.sizes, n_probe, k))
         wanted = probing.selectExpr("explode(cells)").distinct().collect()
         in_wanted_list = f"list_id IN ({', '.join(str(row[0]) for row in wanted) or 'NULL'})"
@@ -151,9 +175,9 @@ class VectorIndex:
             .selectExpr("* EXCEPT (list_id)", f"inline({placements})")
             .withColumn("embedding", F.expr("if(deleted, NULL, embedding)"))
         )
-        self.table.commit(changes)
+        self.table.commit(changes.hint("rebalance", "list_id"))
 
 
 def _entry_table(spark: SparkSession, folder: Location) -> VersionedTable:
-    merge = last_write("list_id", "doc_id")
+    merge = last_write(*_ENTRY_KEY)
     return VersionedTable(spark, storage.join(folder, "lists"), _ENTRIES, merge, ("list_id",))

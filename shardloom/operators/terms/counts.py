@@ -16,9 +16,12 @@ EVERY_DOCUMENT = ""
 IS_REAL_TERM = f"term != '{EVERY_DOCUMENT}'"
 
 _RUN_ENDS = "filter(sequence(1, size(sorted)), n -> NOT get(sorted, n - 1) <=> get(sorted, n))"
-_RUNS = """
-    transform(ends, (n, i) -> struct(sorted[n - 1] AS term, n - coalesce(get(ends, i - 1), 0L) AS tf))
-"""
+_RUNS = "arrays_zip(array_distinct(sorted), ends, slice(array_prepend(ends, 0), 1, size(ends)))"
+
+
+def marked_terms() -> Column:
+    """The terms of ``text``, and ``EVERY_DOCUMENT``."""
+    return F.array_prepend(terms("text"), EVERY_DOCUMENT)
 
 
 def term_counts(docs: DataFrame, key: Sequence[str], mark_documents: bool = False) -> DataFrame:
@@ -27,18 +30,29 @@ def term_counts(docs: DataFrame, key: Sequence[str], mark_documents: bool = Fals
     Terms are sorted and counted within their row, which takes no shuffle. ``mark_documents``
     adds ``EVERY_DOCUMENT`` to each document.
     """
-    found = F.array_prepend(terms("text"), EVERY_DOCUMENT) if mark_documents else terms("text")
+    found = marked_terms() if mark_documents else terms("text")
     return (
         docs.select(*key, once(F.sort_array(found)).alias("sorted"))
         .withColumn("ends", once(F.expr(_RUN_ENDS)))
-        .selectExpr(*key, f"inline({_RUNS})")
+        .selectExpr(*key, f"inline({_RUNS}) AS (term, run_end, run_start)")
+        .selectExpr(*key, "term", "bigint(run_end - run_start) AS tf")
     )
 
 
 def term_totals(docs: DataFrame) -> DataFrame:
     """The df and n_occurrences of every term, ``EVERY_DOCUMENT`` included."""
-    counts = term_counts(docs, [], mark_documents=True)
-    return counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("n_occurrences"))
+    # A document lists its distinct terms and then all occurrences, so one pass counts both.
+    return (
+        docs.select(once(marked_terms()).alias("found"))
+        .withColumn("different", once(F.array_distinct("found")))
+        .selectExpr("size(different) AS n_different", "concat(different, found) AS listed")
+        .selectExpr("n_different", "posexplode_outer(listed) AS (place, term)")
+        .groupBy("term")
+        .agg(
+            F.expr("count_if(place < n_different) AS df"),
+            F.expr("count_if(place >= n_different) AS n_occurrences"),
+        )
+    )
 
 
 def add_totals(totals: DataFrame) -> DataFrame:

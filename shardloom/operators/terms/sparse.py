@@ -2,42 +2,63 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-class SparseRows(NamedTuple):
-    """The entries of a sparse matrix, row after row."""
+@dataclass(frozen=True)
+class SparseRows:
+    """The entries of a sparse matrix, row after row, and the number of entries in each row."""
 
-    n_rows: int
-    rows: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def from_arrow(cls, batch: pa.RecordBatch | pa.Table) -> SparseRows:
-        """Read the columns term_ids and weights."""
+    def from_arrow(cls, vectors: pa.Array | pa.ChunkedArray) -> SparseRows:
+        """Read a column of structs with the arrays term_ids and weights."""
+        term_ids, weights = vectors.flatten()
         return cls(
-            len(batch),
-            pc.list_parent_indices(batch["term_ids"]).to_numpy(),
-            pc.list_flatten(batch["term_ids"]).to_numpy(),
-            pc.list_flatten(batch["weights"]).to_numpy(),
+            pc.list_value_length(term_ids).to_numpy(),
+            pc.list_flatten(term_ids).to_numpy(),
+            pc.list_flatten(weights).to_numpy(),
         )
 
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def __getitem__(self, rows: np.ndarray) -> SparseRows:
+        lengths = self.lengths[rows]
+        shifts = self.ends[rows] - lengths.cumsum()
+        entries = np.arange(lengths.sum()) + np.repeat(shifts, lengths)
+        return SparseRows(lengths, self.columns[entries], self.values[entries])
+
+    @cached_property
+    def ends(self) -> np.ndarray:
+        return self.lengths.cumsum()
+
+    def per_entry(self, by_row: np.ndarray) -> np.ndarray:
+        """Repeat a value of each row for each of its entries."""
+        return np.repeat(by_row, self.lengths)
+
+    def row_sums(self, by_entry: np.ndarray) -> np.ndarray:
+        sums, filled = np.zeros(len(self)), self.lengths > 0
+        sums[filled] = np.add.reduceat(by_entry, (self.ends - self.lengths)[filled])
+        return sums
+
     def first_columns(self, n_columns: int) -> SparseRows:
         kept = self.columns < n_columns
-        return SparseRows(self.n_rows, self.rows[kept], self.columns[kept], self.values[kept])
-
-    def transposed(self, n_columns: int) -> SparseRows:
-        return SparseRows(n_columns, self.columns, self.rows, self.values)
+        lengths = self.row_sums(kept).astype(np.int64)
+        return SparseRows(lengths, self.columns[kept], self.values[kept])
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with a narrow matrix, which is quickest if that is stored by column."""
-        products = [
-            np.bincount(self.rows, column[self.columns] * self.values, self.n_rows)
-            for column in dense.T
-        ]
-        return np.array(products, np.float64).T
+        return np.array([self.row_sums(part.take(self.columns) * self.values) for part in dense.T]).T
+
+    def transposed_times(self, dense: np.ndarray, n_columns: int) -> np.ndarray:
+        products = (self.per_entry(part) * self.values for part in dense.T)
+        return np.array([np.bincount(self.columns, p, n_columns) for p in products], np.float64).T

@@ -13,7 +13,7 @@ from shardloom.plans.shards import quarantine_members
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import cached, checkpoint
-from shardloom.sources.tables import write_table
+from shardloom.sources.tables import in_ranges, write_table
 
 
 def train_model(
@@ -34,7 +34,7 @@ def classify_shards(members: DataFrame, model_dir: Location, output_dir: Locatio
     with cached(decode_members(members)) as decoded:
         quarantine_members(decoded, output_dir)
         predictions = model.predict(documents_of(decoded), keep=[*MEMBER_KEY, "url"])
-        by_shard = predictions.hint("rebalance", "shard")
+        by_shard = in_ranges(checkpoint(predictions), *MEMBER_KEY)
         return write_table(by_shard, storage.join(output_dir, "predictions"), "shard")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.encoders import EncoderSpec
-from shardloom.functions.names import EMBEDDINGS_SUFFIX, SHARD_GLOB, output_shard_name
+from shardloom.functions.names import EMBEDDINGS_SUFFIX, output_shard_name
 from shardloom.operators.embedding import embed_timed
 from shardloom.operators.members import bad_members_of, decode_members, documents_of
 from shardloom.plans.waves import WHOLE_RUN, RunOptions, reports_folder, run_in_waves
@@ -25,7 +25,7 @@ from shardloom.runtime.workspace import cached, checkpoint
 from shardloom.sources.embedding_shards import read_embedding_shards, write_embedding_segments
 from shardloom.sources.segmented_files import in_segments
 from shardloom.sources.tables import SCHEMAS
-from shardloom.sources.tar_reader import ShardListing, list_shards, read_archives
+from shardloom.sources.tar_reader import ShardListing, find_shards, read_archives
 from shardloom.sources.versioned_table import VersionedTable
 
 _BAD_MEMBERS = "shard string, member_pos bigint, member_name string, reason string, content binary"
@@ -42,6 +42,11 @@ class EmbeddingOutput:
     def records(self) -> DataFrame:
         return read_embedding_shards(self.spark, self.folder)
 
+    def failed_shards(self) -> DataFrame:
+        """The shards whose latest run wrote no output, each with the reason as ``failure``."""
+        latest = self.runs.read().groupBy("shard").agg(F.max_by("failure", "started_at"))
+        return latest.toDF("shard", "failure").where("failure IS NOT NULL")
+
     @property
     def quarantine(self) -> VersionedTable:
         """Each bad member once, with its bytes and a reason."""
@@ -75,14 +80,9 @@ def embed_corpus(
     shard gets no output, and the others go on. Nor does a shard with a bad member get one, unless
     ``skip_bad_members`` is set.
     """
-    listing = list_shards(path)
-    is_folder = listing.folder == storage.qualify(path)
-    if not is_folder and not storage.qualify(path).endswith(".tar"):
-        raise ValueError(f"not a .tar file: {path}")
-    if not listing.shards:
-        raise FileNotFoundError(f"no {SHARD_GLOB} in {path}")
+    listing = find_shards(path)
     output_dir = output_dir or listing.folder + EMBEDDINGS_SUFFIX
-    if is_folder and storage.same_place(path, output_dir):
+    if storage.same_place(path, output_dir):
         raise ValueError("outputs in the input folder would be taken for shards by the next run")
     return embed_archives(spark, listing, spec, output_dir, options, skip_bad_members)
 
@@ -159,6 +159,8 @@ class _Job:
         )
         settings = {
             "run_id": F.shiftrightunsigned(F.xxhash64(F.lit(uuid.uuid4().hex), "shard"), 1),
+            # Unknown rather than zero for an unreadable shard, which must not pass for finished.
+            "n_samples": F.expr("if(fault IS NULL, n_samples, NULL)"),
             "batch_size": F.lit(self.spec.batch_size),
             "half_precision": F.lit(self.spec.float16),
             "started_at": F.lit(datetime.now(UTC)),

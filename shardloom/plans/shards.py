@@ -17,7 +17,7 @@ from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import cached, checkpoint
 from shardloom.sources.tables import write_table
-from shardloom.sources.tar_reader import list_shards, scan_tar_shards
+from shardloom.sources.tar_reader import list_shards, refuse_faults, scan_tar_shards
 from shardloom.sources.tar_writer import write_tar_segments
 from shardloom.sources.text_files import (
     is_dump_file,
@@ -68,8 +68,9 @@ def decode_shards(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the tables ``documents`` and ``quarantine``, and return them.
 
-    With ``strict``, a bad member fails the job before any document is written.
+    With ``strict``, a bad member or archive fails the job before any document is written.
     """
+    members = refuse_faults(members) if strict else members
     bad_content = F.expr("if(status = 'ok', NULL, content)")
     with cached(decode_members(members, strict).withColumn("content", bad_content)) as decoded:
         quarantine = quarantine_members(decoded, output_dir)
@@ -80,7 +81,8 @@ def rebalance(members: DataFrame, output_dir: Location, n_shards: int | None = N
     """Repack the members into equally large shards, and return the shard and n_members of each.
 
     The new shards have names of the same form as the old, so the folder must not hold any yet.
+    An unreadable archive fails the job, since its members would be lost.
     """
     if storage.stat(output_dir) and list_shards(output_dir).shards:
         raise FileExistsError(f"{output_dir} already holds shards")
-    return write_tar_segments(even_out(members, n_shards), output_dir)
+    return write_tar_segments(even_out(refuse_faults(members), n_shards), output_dir)

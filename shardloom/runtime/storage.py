@@ -160,5 +160,5 @@ def read_parquet(location: Location) -> pa.Table:
 def write_parquet(location: Location, table: pa.Table) -> None:
     """Store model parameters of bounded size as one Parquet file, without starting a job."""
     buffer = pa.BufferOutputStream()
-    pq.write_table(table, buffer)
+    pq.write_table(table, buffer, use_dictionary=False, compression="none")
     write_bytes(location, buffer.getvalue())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shardloom.functions.names import RECORD_SUFFIX, output_shard_name, record_name
 from shardloom.runtime.storage import Location
 from shardloom.sources.segmented_files import in_segments
-from shardloom.sources.tar_reader import scan_tar_shards
+from shardloom.sources.tar_reader import refuse_faults, scan_tar_shards
 from shardloom.sources.tar_writer import write_tar_segments
 
 _RECORD = {
@@ -59,12 +59,10 @@ def read_embedding_shards(spark: SparkSession, path: Location, glob: str = "*")
 
     The columns are output_shard, record_pos, record_name, member_name and the record's fields.
     """
-    payload = F.expr(
-        "if(fault IS NULL, CAST(content AS string), raise_error(concat(shard, ': ', fault)))"
-    )
+    payload = F.expr("CAST(content AS string)")
     schema = ", ".join(f"{field} {data_type}" for field, data_type in _RECORD.items())
     return (
-        scan_tar_shards(spark, path, glob)
+        refuse_faults(scan_tar_shards(spark, path, glob))
         .withColumn("record", F.from_json(payload, schema, {"mode": "FAILFAST"}))
         .selectExpr(
             "shard AS output_shard",

@@ -62,7 +62,7 @@ def write_files(
     tasks = task_count(segments.sparkSession)
     storage.make_folder(folder)
     with storage.temporary_folder(f"{folder}.staging") as staging:
-        steps = _Steps(folder, staging, encode, trailer)
+        steps = _Steps(folder, staging, encode, trailer, storage.mounted_path(folder) is not None)
         drafts = checkpoint(map_batches(segments, steps.write_drafts, _SEGMENTS))
         if steps.joins_in_parallel and drafts.agg(F.bool_or(F.col("segment") != 0)).first()[0]:
             placed = _with_offsets(drafts).repartition(tasks, "file", "offset")
@@ -106,10 +106,7 @@ class _Steps:
     staging: str
     encode: Callable[..., bytes]
     trailer: bytes
-
-    @property
-    def joins_in_parallel(self) -> bool:
-        return storage.mounted_path(self.staging) is not None
+    joins_in_parallel: bool
 
     def write_drafts(self, batches: Batches) -> Batches:
         segments = groupby(rows_of(batches), itemgetter(0, 1))

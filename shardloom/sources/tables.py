@@ -41,6 +41,10 @@ SCHEMAS = {
 }
 
 
+def columns_of(name: str) -> list[str]:
+    return [column.split()[0] for column in SCHEMAS[name].split(", ")]
+
+
 def read_table(spark: SparkSession, tables_dir: Location, name: str) -> DataFrame:
     """One of the tables, read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(storage.join(tables_dir, f"{name}.parquet"))
@@ -55,6 +59,15 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_ranges(stored: DataFrame, *order: str) -> DataFrame:
+    """Arrange a stored frame for a write that is partitioned by the first column of ``order``.
+
+    Tasks get equal ranges, so a small partition becomes one file and a huge one is shared out.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartitionByRange(max(cores, stored.rdd.getNumPartitions()), *order)
+
+
 def write_table(frame: DataFrame, location: Location, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing table is never replaced."""
     location = storage.qualify(location)

@@ -80,6 +80,16 @@ def list_shards(path: Location, glob: str = SHARD_GLOB) -> ShardListing:
     return ShardListing(storage.qualify(path), matches)
 
 
+def find_shards(path: Location) -> ShardListing:
+    """The input of a job: the shards of a folder, of which there must be some, or one tar."""
+    listing = list_shards(path)
+    if not listing.shards:
+        raise FileNotFoundError(f"no {SHARD_GLOB} in {path}")
+    if not listing.shards[0][0].endswith(".tar"):
+        raise ValueError(f"not a .tar file: {path}")
+    return listing
+
+
 def scan_tar_shards(
     spark: SparkSession, path: Location, glob: str = SHARD_GLOB, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
@@ -117,6 +127,16 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     return map_batches(archives.select("shard", "content"), unpack, _MEMBERS)
 
 
+def refuse_faults(members: DataFrame) -> DataFrame:
+    """The members of a scan, for a job that must fail rather than pass over a damaged archive."""
+    if "fault" not in members.columns:
+        return members
+    verdict = F.expr("assert_true(fault IS NULL, shard || ': ' || fault)")
+    # Every column takes the detour, so that no later filter can drop a faulty row unseen.
+    columns = [name for name in members.columns if name != "fault"]
+    return members.select(F.inline(F.array(F.when(F.isnull(verdict), F.struct(columns)))))
+
+
 def _cut_into_parts(files: DataFrame, folder: str, range_bytes: int, tasks: int) -> DataFrame:
     """One row per run of members. An archive that cannot be cut has one, without n_members."""
     ranges = files.selectExpr(

@@ -89,8 +89,7 @@ class VersionedTable:
         if whole:
             history = self._scan(commits).unionByName(rows.withColumn("commit", F.lit(str(commit))))
             rows = self._current(history, len(commits) + 1)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         rows.write.parquet(self._data(commit), partitionBy=list(self.partition_by) or None)
         storage.write_bytes(storage.join(self.folder, "_commits", str(commit)), b"")
 

@@ -1 +1,5 @@
 """Helpers for the tests: comparisons, made-up inputs and brute-force versions of the jobs."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.checks", "tests.support.compare")

@@ -130,14 +130,17 @@ class UnitWeights:
     def cosines_with(self, row: int) -> np.ndarray:
         return self.times(self.sum_of_rows(np.arange(len(self.ids)) == row))
 
-    def leading_singular_values(self, steps: int = 150) -> np.ndarray:
+    def leading_singular_values(self) -> np.ndarray:
         """Exact for few documents; for more, from a Krylov space, in which the first converge."""
-        basis = np.eye(len(self.ids), min(len(self.ids), steps))
-        if len(self.ids) > steps:
+        if len(self.ids) <= 1000:
+            basis = np.eye(len(self.ids))
+        else:
+            basis = np.empty((0, len(self.ids)))
             vector = np.random.default_rng(0).standard_normal(len(self.ids))
-            for step in range(steps):
+            for _ in range(150):
                 for _ in range(2):
-                    vector -= basis[:, :step] @ (basis[:, :step].T @ vector)
-                basis[:, step] = vector / np.linalg.norm(vector)
-                vector = self.times(self.sum_of_rows(basis[:, step]))
-        return np.linalg.svd([self.sum_of_rows(column) for column in basis.T], compute_uv=False)
+                    vector -= basis @ vector @ basis
+                basis = np.vstack([basis, vector / np.linalg.norm(vector)])
+                vector = self.times(self.sum_of_rows(basis[-1]))
+        image = np.array([self.sum_of_rows(row) for row in basis])
+        return np.sqrt(np.linalg.eigvalsh(image @ image.T).clip(0))[::-1]

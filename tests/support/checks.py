@@ -276,21 +276,8 @@ def check_ranker(result: pa.Table, tables_dir: str) -> float:
     return ours - theirs
 
 
-CHECKS = {
-    "validate_shards": check_shard_verdicts,
-    "throughput_quantiles": check_rate_quantiles,
-    "corpus_size_estimates": check_size_estimates,
-    "reduce_embeddings": check_projection,
-    "train_index": check_index,
-    "train_compressed_index": check_codes,
-    "index_centroids": check_centroids,
-    "index_probe_recall": check_probe_recall,
-    "index_search": check_approximate_search,
-    "compressed_index_search": check_approximate_search,
-    "related_documents": check_related_by_vector,
-    "tfidf_related_documents": check_related_by_terms,
-    "tfidf_latent_vectors": check_singular_values,
-    "train_model_embeddings": check_embedding_classifier,
-    "train_model_tfidf": check_term_classifier,
-    "train_ranker": check_ranker,
-}
+def check_training_log(result: pa.Table, tables_dir: str) -> None:
+    log = result.sort_by("epoch").to_pydict()
+    assert log["epoch"] == list(range(1, len(result) + 1))
+    assert log["training_loss"][-1] < 0.75 * log["training_loss"][0]
+    assert log["held_out_loss"][-1] < log["held_out_loss"][0]
