@@ -110,7 +110,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     )
     parser.add_argument("--mode", required=True, choices=MODES, metavar="MODE")
     parser.add_argument("--input", "--tar_file", required=True, help="a folder, a tar or a table")
-    parser.add_argument("--output", "--output_dir", help="for embedding, INPUT_embeddings by default")
+    parser.add_argument("--output", "--output_dir", help="embedding defaults to INPUT_embeddings")
 
     runs = parser.add_argument_group("prepare and embedding")
     runs.add_argument("--resume", action="store_true", help="skip shards that have an output")

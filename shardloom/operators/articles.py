@@ -65,7 +65,7 @@ def outcome_counts() -> list[Column]:
 
 
 def number_articles(articles: DataFrame) -> DataFrame:
-    """Add article_id and member_name.
+    """Add article_id and member_name, and arrange each subfolder's articles in segments.
 
     Ids count from 0 in each subfolder, by file name and then line, so they depend neither on the
     order in which a file system lists files nor on how the rows are partitioned.
@@ -82,8 +82,7 @@ def build_manifest(entries: DataFrame) -> DataFrame:
     """
     keyed = entries.select("entry_name", "is_dir", natural_key("entry_name").alias("key"))
     numbered, n_entries = number_rows(keyed, ["key", "entry_name"], "place")
-    return (
-        numbered.where("is_dir")
-        .selectExpr("entry_name AS subfolder", "place + 1 AS shard_no", f"{n_entries}L AS n_entries")
-        .withColumn("shard", shard_name("shard_no", "n_entries"))
+    folders = numbered.where("is_dir").selectExpr(
+        "entry_name AS subfolder", "place + 1 AS shard_no", f"{n_entries}L AS n_entries"
     )
+    return folders.withColumn("shard", shard_name("shard_no", "n_entries"))

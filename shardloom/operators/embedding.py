@@ -35,7 +35,7 @@ def embed(docs: DataFrame, spec: EncoderSpec, text: str = "text") -> DataFrame:
 
 
 def embed_timed(docs: DataFrame, spec: EncoderSpec, text: str = "text") -> DataFrame:
-    """Like ``embed``, also adding device, finished_at and the row's share of its batch's seconds."""
+    """``embed``, also adding device, finished_at and the row's share of its batch's seconds."""
     ship_package(docs.sparkSession)
 
     @F.arrow_udf(_TIMED)

@@ -127,10 +127,9 @@ class TermClassifier:
 
 def _decide(scored: DataFrame, keep: Sequence[str], topics: Sequence[str]) -> DataFrame:
     odds = "aggregate(logits, 0D, (total, logit) -> total + exp(logit - array_max(logits)))"
+    best = F.expr("array_position(logits, array_max(logits)) - 1")
     return scored.where(F.lit(bool(topics))).select(
-        *keep,
-        topic_at(topics, F.expr("array_position(logits, array_max(logits)) - 1")).alias("predicted"),
-        F.expr(f"1 / {odds} AS probability"),
+        *keep, topic_at(topics, best).alias("predicted"), F.expr(f"1 / {odds} AS probability")
     )
 
 

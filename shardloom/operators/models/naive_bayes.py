@@ -100,43 +100,28 @@ def cross_validate(labelled: DataFrame, smoothings: Sequence[float]) -> DataFram
     Counts add up, so a fold's model is the total less that fold. All models therefore come from
     one pass over the texts, and are tested in one more. Ties go to the greater smoothing.
     """
-    docs = labelled.withColumn("fold", fold_of("doc_id"))
-    topics = list(count_topics(docs))
+    topics = list(count_topics(labelled))
     width = len(topics)
-    of_term = Window.partitionBy("term")
-    overall = F.array(*(F.sum(F.get("counts", i)).over(of_term) for i in range(width)))
-    by_fold = checkpoint(
-        _count_by_topic(docs, topics, "fold")
-        .withColumn("overall", overall.cast("array<bigint>"))
-        .selectExpr("term", "fold", "counts AS own", "zip_with(overall, counts, (a, b) -> a - b) AS counts")
-    )
+    docs = labelled.withColumns({"fold": fold_of("doc_id"), "label": topic_index(topics)})
+    by_fold = checkpoint(_count_by_fold(docs, topics))
+    evidence = _evidence(docs, ["doc_id", "fold", "label"], by_fold.drop("own"), width, smoothings)
     offsets = [[fold.offsets(s) for s in smoothings] for fold in _totals_by_fold(by_fold, width)]
-    evidence = _evidence(
-        docs.withColumn("label", topic_index(topics)),
-        ["doc_id", "fold", "label"],
-        by_fold.drop("own"),
-        width,
-        smoothings,
+    of_fold = F.get(literal(offsets, f"array<array<{_OFFSETS}>>"), "fold")
+    trials = evidence.select("*", F.posexplode(of_fold).alias("trial", "offsets")).withColumns(
+        {
+            "evidence": F.expr(f"slice(evidence, trial * {width} + 1, {width})"),
+            "smoothing": F.get(literal(list(smoothings), "array<double>"), "trial"),
+        }
     )
-    per_smoothing = F.posexplode(F.get(literal(offsets, f"array<array<{_OFFSETS}>>"), "fold"))
-    trials = evidence.select("*", per_smoothing.alias("trial", "offsets")).withColumn(
-        "evidence", F.expr(f"slice(evidence, trial * {width} + 1, {width})")
+    results = checkpoint(
+        _decide(trials)
+        .groupBy("smoothing", "fold")
+        .agg(F.expr("count(*) AS n_test"), F.expr("count_if(best = label) AS n_correct"))
     )
-    results = (
-        _decide(trials).groupBy("trial", "fold").agg(F.count("*"), F.count_if(F.expr("best = label")))
-    ).collect()
-
-    def merit(trial: int) -> tuple:
-        return sum(n_correct for t, _, _, n_correct in results if t == trial), smoothings[trial]
-
-    chosen = max(range(len(smoothings)), key=merit)
-    return docs.sparkSession.createDataFrame(
-        [
-            (f"{smoothings[trial]:g}", fold, n_test, n_correct, n_correct / n_test, trial == chosen)
-            for trial, fold, n_test, n_correct in sorted(results)
-        ],
-        "smoothing string, fold int, n_test bigint, n_correct bigint, accuracy double, "
-        "chosen boolean",
+    merits = results.groupBy("smoothing").agg(F.sum("n_correct")).collect()
+    _, best = max(((n_correct, smoothing) for smoothing, n_correct in merits), default=(0, 0))
+    return results.withColumns(
+        {"accuracy": F.expr("n_correct / n_test"), "chosen": F.col("smoothing") == best}
     )
 
 
@@ -161,6 +146,13 @@ def _count_by_topic(docs: DataFrame, topics: Sequence[str], *by: str) -> DataFra
     )
 
 
+def _count_by_fold(docs: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Per term and fold it occurs in: the fold's ``own`` counts, and the others' ``counts``."""
+    of_others = "sum(own[{i}]) OVER (PARTITION BY term) - own[{i}]"
+    own = _count_by_topic(docs, topics, "fold").withColumnRenamed("counts", "own")
+    return own.withColumn("counts", F.expr(_array_sql(of_others, len(topics), "bigint")))
+
+
 def _totals_sql(counts: str, width: int, is_counted_term: str = "true") -> str:
     """The aggregate that gives the fields of ``Totals``."""
     n_docs, n_occurrences = (

@@ -51,7 +51,8 @@ def progress_log(runs: DataFrame, reports: DataFrame, every: int = PROGRESS_EVER
     rated = _rated(runs.where(HAS_WORK).select("run_id", "batch_size", "n_samples"), reports)
     steps = (
         rated.where("batch_idx > 0")
-        .groupBy("run_id", "batch_size", "n_samples", F.expr(f"(batch_idx - 1) div {every} AS step"))
+        .withColumn("step", F.expr(f"(batch_idx - 1) div {every}"))
+        .groupBy("run_id", "batch_size", "n_samples", "step")
         .agg(
             F.sum("rate").alias("rate_sum"),
             F.count("rate").alias("n_rates"),

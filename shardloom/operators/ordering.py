@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardloom.functions import ColumnOrName, literal
+from shardloom.operators.skew import lookup
 from shardloom.runtime.workspace import checkpoint
 
 BLOCK_ROWS = 8192
@@ -53,11 +54,26 @@ def number_within(
     name: str,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Number each group's rows from 0. The last ``order`` column must be an integer position."""
+    """Number each group's rows from 0. The last ``order`` column must be an integer position.
+
+    Rows are first only counted, in blocks of positions. The counts then gather consecutive blocks
+    into segments of under twice ``block_rows``, each of which one task numbers. The result has the
+    ``segment`` of each row and lies in those segments in order, so that it can be written as it is.
+    """
     *outer, position = order
-    blocks = rows.withColumn("_block", F.expr(f"{position} div {block_rows}"))
-    counted = running_totals(blocks, group, [*outer, "_block"], [position], {name: F.lit(1)})
-    return counted.withColumn(name, F.expr(f"{name} - 1")).drop("_block")
+    block = [*group, *outer, "_block"]
+    rows = rows.withColumn("_block", F.expr(f"{position} div {block_rows}"))
+    counted_so_far = F.sum("count").over(Window.partitionBy(*group).orderBy(*outer, "_block"))
+    in_segment = Window.partitionBy(*group, "segment")
+    segments = checkpoint(
+        rows.groupBy(block)
+        .count()
+        .withColumn("_first", counted_so_far - F.col("count"))
+        .withColumn("segment", F.expr(f"_first div {block_rows}"))
+        .select(*block, "segment", F.min("_first").over(in_segment).alias("_first"))
+    )
+    number = F.col("_first") + F.row_number().over(in_segment.orderBy(*order)) - 1
+    return lookup(rows, segments, block).withColumn(name, number).drop("_block", "_first")
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tuple[DataFrame, int]:

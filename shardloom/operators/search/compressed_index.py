@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shardloom.functions.vectors import inner_product
 from shardloom.operators.search.nearest import Scoring, best_hits, nearest
 from shardloom.operators.search.quantizer import Quantizer
+from shardloom.operators.skew import fetch
 from shardloom.runtime import storage
 from shardloom.runtime.batches import with_vector_columns
 from shardloom.runtime.storage import Location
@@ -86,11 +87,10 @@ class CompressedIndex:
             return codebooks.decode(packed.reshape(len(codes), -1))
 
         codes = self.codes.selectExpr("doc_id", "code AS embedding")
+        listed = nearest(queries, codes, max(short_list, k), Scoring(read_candidates=decode))
         rescored = (
-            nearest(queries, codes, max(short_list, k), Scoring(read_candidates=decode))
-            .select("query_id", "doc_id")
+            fetch(listed.select("query_id", "doc_id"), vectors, ["doc_id"])
             .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")
-            .join(vectors.select("doc_id", "embedding"), "doc_id")
             .select("query_id", "doc_id", inner_product("query", "embedding").alias("score"))
         )
         return best_hits(rescored, k)

@@ -25,6 +25,7 @@ AUDIT_SIZE = 512
 
 _HITS = "query_id bigint, doc_id bigint, score double"
 _BYTES_PER_QUERY = 16 << 10
+_BYTES_PER_HIT = 16
 _SCORES_AT_ONCE = 1 << 18
 
 
@@ -62,14 +63,6 @@ def best_hits(scored: DataFrame, k: int, decimals: int | None = SCORE_DECIMALS)
     return ranked.selectExpr("query_id", "hit_rank", "* EXCEPT (query_id, hit_rank)")
 
 
-def collect_if_few(queries: DataFrame) -> pa.Table | None:
-    """The queries, if they fit the broadcast budget together with their running results."""
-    budget = broadcast_budget(queries.sparkSession)
-    max_queries = budget // _BYTES_PER_QUERY
-    few = queries.limit(max_queries + 1).toArrow()
-    return few if len(few) <= max_queries and few.nbytes <= budget else None
-
-
 def nearest(
     queries: DataFrame, candidates: DataFrame, k: int, scoring: Scoring = INNER_PRODUCT
 ) -> DataFrame:
@@ -91,7 +84,7 @@ def nearest_in_cells(
     """
     queries = queries.select("query_id", "embedding", "cells")
     candidates = candidates.select("doc_id", "embedding", "cell").where("cell IS NOT NULL")
-    few = collect_if_few(queries)
+    few = _collect_if_few(queries, k)
     if few is None:
         return nearest_by_shuffle(queries, candidates, k, scoring)
 
@@ -133,6 +126,14 @@ def nearest_by_shuffle(
     return best_hits(scored, k, scoring.decimals)
 
 
+def _collect_if_few(queries: DataFrame, k: int) -> pa.Table | None:
+    """The queries, if they fit the broadcast budget together with their running results."""
+    budget = broadcast_budget(queries.sparkSession)
+    max_queries = budget // (_BYTES_PER_QUERY + k * _BYTES_PER_HIT)
+    few = queries.limit(max_queries + 1).toArrow()
+    return few if len(few) <= max_queries and few.nbytes <= budget else None
+
+
 def _split_by_cell(batch: pa.RecordBatch) -> Iterator[tuple[object, pa.RecordBatch]]:
     cells = batch["cell"].dictionary_encode()
     codes = cells.indices.to_numpy()

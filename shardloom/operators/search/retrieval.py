@@ -13,28 +13,23 @@ from shardloom.encoders import HASH_64, EncoderSpec
 from shardloom.encoders.hashing import HashingEncoder
 from shardloom.functions.text import terms, url_host
 from shardloom.operators.embedding import embed
-from shardloom.operators.search.nearest import (
-    TILE_ROWS,
-    Scoring,
-    best_hits,
-    collect_if_few,
-    nearest,
-    nearest_in_cells,
-)
-from shardloom.operators.skew import cogroup_in_tiles
+from shardloom.operators.search.nearest import Scoring, best_hits, nearest, nearest_in_cells
+from shardloom.operators.skew import fetch
+from shardloom.runtime import storage
 from shardloom.runtime.batches import Batches, from_matrix, map_batches, to_matrix
-from shardloom.runtime.workspace import ship_package
+from shardloom.runtime.workspace import scratch_location, ship_package
+from shardloom.sources.tables import write_table
 
 # The damping constant of reciprocal rank fusion (Cormack et al., 2009).
 FUSION_DAMPING = 60
 
 _FUSION_DECIMALS = 9
-_MATCH_ROWS = 1024
+_QUERIES_AT_ONCE = 256
 
 
 def with_urls(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """Look up the url of each hit, which is cheaper than carrying every url through a search."""
-    joined = hits.join(docs.select("doc_id", "url"), "doc_id")
+    joined = fetch(hits, docs.select("doc_id", "url"), ["doc_id"])
     return joined.select("query_id", "hit_rank", "doc_id", "url", "score")
 
 
@@ -80,36 +75,24 @@ def close_matches(queries: DataFrame, vectors: DataFrame, closeness: float) -> D
     """The distinct query_id and doc_id of all vectors that come close to a query.
 
     A vector does if its inner product with the query exceeds ``closeness`` times the query's own.
+    ``vectors`` may be a stream. Tasks read the queries from the shared folder a block at a time,
+    so there may be any number of them.
     """
+    stored_queries = scratch_location(queries.sparkSession, "queries")
+    write_table(queries.select("query_id", "embedding"), stored_queries)
 
-    def match(some_queries: pa.Table, some_vectors: pa.Table) -> pa.Table:
-        found = [np.empty((0, 2), np.int64)]
-        if len(some_queries):
-            asked, points = (to_matrix(side["embedding"]) for side in (some_queries, some_vectors))
-            bars = closeness * np.square(asked).sum(axis=1)
-            found += [
-                np.argwhere(points[start : start + _MATCH_ROWS] @ asked.T > bars) + [start, 0]
-                for start in range(0, len(points), _MATCH_ROWS)
-            ]
-        vector_rows, query_rows = np.concatenate(found).T
-        return pa.table(
-            {
-                "query_id": some_queries["query_id"].take(query_rows),
-                "doc_id": some_vectors["doc_id"].take(vector_rows),
-            }
-        )
-
-    def scan(batches: Batches) -> Batches:
+    def match(batches: Batches) -> Batches:
         for batch in batches:
-            yield from match(few, pa.table(batch)).to_batches()
-
-    queries = queries.selectExpr("query_id", "embedding", "0 AS cell")
-    vectors = vectors.selectExpr("doc_id", "embedding", "0 AS cell")
-    schema = "query_id bigint, doc_id bigint"
-    few = collect_if_few(queries)
-    if few is None:
-        return cogroup_in_tiles(queries, vectors, match, schema, TILE_ROWS).distinct()
-    return map_batches(vectors, scan, schema).distinct()
+            points = to_matrix(batch["embedding"])
+            for block in storage.stream_parquet(stored_queries, _QUERIES_AT_ONCE):
+                asked = to_matrix(block["embedding"])
+                bars = closeness * np.square(asked).sum(axis=1)
+                docs, askers = np.nonzero(points @ asked.T > bars)
+                ids = [block["query_id"].take(askers), batch["doc_id"].take(docs)]
+                yield pa.record_batch(ids, ["query_id", "doc_id"])
+
+    candidates = vectors.select("doc_id", "embedding")
+    return map_batches(candidates, match, "query_id bigint, doc_id bigint").distinct()
 
 
 def fuse_rankings(k: int, **rankings: DataFrame) -> DataFrame:

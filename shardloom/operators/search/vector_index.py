@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from shardloom.operators.reduce import sample_by_hash
 from shardloom.operators.search.nearest import AUDIT_SIZE, nearest, nearest_in_cells
 from shardloom.operators.search.quantizer import Quantizer
+from shardloom.operators.skew import fits_broadcast
 from shardloom.operators.vectors import RECENCY, newest
 from shardloom.runtime import storage
-from shardloom.runtime.batches import with_vector_columns
+from shardloom.runtime.batches import to_matrix, with_vector_columns
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
 from shardloom.sources.tables import in_ranges
@@ -92,15 +93,19 @@ def probes_for_recall(
     if not sizes.any():
         return max(centroids.size, 1)
     drawn = sample_by_hash(filed, "doc_id", AUDIT_SIZE, sizes.sum())
-    audited = checkpoint(drawn.selectExpr("doc_id AS query_id", "embedding"))
-    turns = (
-        nearest(audited, filed, k + 1)
-        .where("doc_id != query_id")
-        .join(filed.select("doc_id", "list_id"), "doc_id")
-        .join(with_probes(audited, centroids, sizes, centroids.size, k), "query_id")
-        .selectExpr("array_position(cells, list_id) AS turn")
+    audited = drawn.selectExpr("doc_id AS query_id", "embedding").toArrow()
+    hits = nearest(filed.sparkSession.createDataFrame(audited), filed, k + 1)
+    true_lists = (
+        filed.join(F.broadcast(hits.where("doc_id != query_id")), "doc_id")
+        .select("query_id", "list_id")
+        .toPandas()
     )
-    return turns.agg(F.percentile_approx("turn", recall)).first()[0] or 1
+    points = dict(zip(audited["query_id"].to_pylist(), to_matrix(audited["embedding"])))
+    turns = [1]
+    for query_id, lists in true_lists.groupby("query_id")["list_id"]:
+        scores = centroids.codebooks[0] @ points[query_id]
+        turns.extend((scores >= scores[lists.to_numpy(), None]).sum(axis=1))
+    return int(np.quantile(turns, recall, method="higher"))
 
 
 @dataclass(frozen=True)
@@ -161,14 +166,13 @@ class VectorIndex:
         can still be read by itself.
         """
         arrivals = checkpoint(with_list(newest(vectors), self.centroids))
-        stored = self.table.read(only=arrivals.select("doc_id")).select(
+        ids = arrivals.select("doc_id")
+        stored = self.table.read(only=F.broadcast(ids) if fits_broadcast(ids) else ids).select(
             "doc_id", F.struct(*RECENCY).alias("old_recency"), F.col("list_id").alias("old_list")
         )
-        placements = """
-            if(old_list != list_id,
-               array(struct(list_id, false AS deleted), struct(old_list AS list_id, true AS deleted)),
-               array(struct(list_id, false AS deleted)))
-        """
+        entry = "struct(list_id, false AS deleted)"
+        mark = "struct(old_list AS list_id, true AS deleted)"
+        placements = f"if(old_list != list_id, array({entry}, {mark}), array({entry}))"
         changes = (
             arrivals.join(stored, "doc_id", "left")
             .where(F.isnull("old_recency") | (F.struct(*RECENCY) > F.col("old_recency")))

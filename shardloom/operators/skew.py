@@ -36,6 +36,16 @@ def _size_sql(value: str, data_type: T.DataType) -> str:
     return "8L"
 
 
+def _row_size_sql(table: DataFrame) -> str:
+    return " + ".join(_size_sql(field.name, field.dataType) for field in table.schema)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table against the budget."""
+    n_bytes = table.selectExpr(f"sum({_row_size_sql(table)})").first()[0] or 0
+    return n_bytes <= broadcast_budget(table.sparkSession)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -54,9 +64,7 @@ def lookup(
     read more than once, so it should be stored or cheap.
     """
     on = list(on)
-    budget = broadcast_budget(rows.sparkSession)
-    size = " + ".join(_size_sql(field.name, field.dataType) for field in table.schema)
-    if (table.selectExpr(f"sum({size})").first()[0] or 0) <= budget:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
     if frequency is None:
@@ -65,7 +73,8 @@ def lookup(
     else:
         counted = table.withColumn("_n", F.col(frequency))
     n_rows = counted.selectExpr("sum(_n)").first()[0] or 1
-    is_frequent = F.expr(f"_n / {n_rows} * {budget} >= {size}")
+    budget = broadcast_budget(rows.sparkSession)
+    is_frequent = F.expr(f"_n / {n_rows} * {budget} >= {_row_size_sql(table)}")
     frequent = counted.where(is_frequent).drop("_n")
     rare = counted.where(~is_frequent).drop("_n")
     with_rare_key = rows.join(F.broadcast(frequent.select(on)), on, "left_anti")
@@ -74,6 +83,17 @@ def lookup(
     )
 
 
+def fetch(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` for rows that are usually few, such as search hits, in a large table.
+
+    If the rows fit the budget they are broadcast, and the table is scanned where it lies.
+    """
+    rows = checkpoint(rows)
+    if fits_broadcast(rows):
+        return F.broadcast(rows).join(table, list(on))
+    return lookup(rows, table, on)
+
+
 def top_k(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str
 ) -> DataFrame:

@@ -57,7 +57,8 @@ class SparseRows:
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with a narrow matrix, which is quickest if that is stored by column."""
-        return np.array([self.row_sums(part.take(self.columns) * self.values) for part in dense.T]).T
+        products = (part.take(self.columns) * self.values for part in dense.T)
+        return np.array([self.row_sums(product) for product in products]).T
 
     def transposed_times(self, dense: np.ndarray, n_columns: int) -> np.ndarray:
         products = (self.per_entry(part) * self.values for part in dense.T)

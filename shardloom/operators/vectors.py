@@ -67,7 +67,7 @@ def coverage_by_shard(statuses: DataFrame) -> DataFrame:
 
 
 def component_stats(deliveries: DataFrame, dimension: int) -> DataFrame:
-    """The range and spread of every component by precision, over all vectors of the right length."""
+    """The range and spread of each component by precision, over vectors of the right length."""
     components = (
         deliveries.where(f"size(embedding) = {dimension}")
         .dropDuplicates(["vector_id"])

@@ -18,8 +18,9 @@ from shardloom.encoders import EncoderSpec
 from shardloom.functions.names import EMBEDDINGS_SUFFIX, output_shard_name
 from shardloom.operators.embedding import embed_timed
 from shardloom.operators.members import bad_members_of, decode_members, documents_of
-from shardloom.plans.waves import WHOLE_RUN, RunOptions, reports_folder, run_in_waves
+from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, reports_folder, run_in_waves
 from shardloom.runtime import storage
+from shardloom.runtime.batches import rows_of
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import cached, checkpoint
 from shardloom.sources.embedding_shards import read_embedding_shards, write_embedding_segments
@@ -97,8 +98,8 @@ def embed_archives(
 ) -> EmbeddingOutput:
     """``embed_corpus`` for a given list of archives."""
 
-    def read_wave(wave: DataFrame) -> DataFrame:
-        return read_archives(spark, ShardListing(listing.folder, wave.collect()))
+    def read_wave(wave: Wave) -> DataFrame:
+        return read_archives(spark, ShardListing(listing.folder, list(rows_of([wave.rows]))))
 
     job = _Job(EmbeddingOutput(spark, output_dir), spec, skip_bad_members, read_wave)
     return job.run(listing.to_frame(spark), options)
@@ -113,9 +114,8 @@ def embed_members(
 ) -> EmbeddingOutput:
     """``embed_corpus`` for shards held as a table with one row per member."""
 
-    def read_wave(wave: DataFrame) -> DataFrame:
-        of_wave = members.join(F.broadcast(wave), "shard", "left_semi")
-        return of_wave.withColumn("fault", F.expr("string(NULL)"))
+    def read_wave(wave: Wave) -> DataFrame:
+        return wave.part_of(members, "shard").withColumn("fault", F.expr("string(NULL)"))
 
     job = _Job(EmbeddingOutput(members.sparkSession, output_dir), spec, skip_bad_members, read_wave)
     return job.run(members.select("shard").distinct(), options)
@@ -126,13 +126,13 @@ class _Job:
     output: EmbeddingOutput
     spec: EncoderSpec
     skip_bad_members: bool
-    read_wave: Callable[[DataFrame], DataFrame]
+    read_wave: Callable[[Wave], DataFrame]
 
     def run(self, shards: DataFrame, options: RunOptions) -> EmbeddingOutput:
         run_in_waves(shards, self.output.folder, output_shard_name("shard"), options, self._embed)
         return self.output
 
-    def _embed(self, wave: DataFrame) -> DataFrame:
+    def _embed(self, wave: Wave) -> DataFrame:
         members = decode_members(self.read_wave(wave))
         bad_content = F.expr("if(status = 'ok', NULL, content)")
         with cached(members.withColumn("content", bad_content)) as decoded:
@@ -147,7 +147,7 @@ class _Job:
                 self._log(runs, embedded, accepted.where("status IS DISTINCT FROM 'ok'"))
         return runs
 
-    def _plan_runs(self, wave: DataFrame, decoded: DataFrame) -> DataFrame:
+    def _plan_runs(self, wave: Wave, decoded: DataFrame) -> DataFrame:
         """A run for each shard of the wave, with its counts and any reason not to embed it."""
         complaint = "format_string('member %d (%s): %s', member_pos, member_name, status)"
         found = decoded.groupBy("shard").agg(
@@ -166,7 +166,7 @@ class _Job:
             "started_at": F.lit(datetime.now(UTC)),
             "failure": F.expr("fault" if self.skip_bad_members else "coalesce(fault, first_bad)"),
         }
-        return wave.select("shard").join(found, "shard", "left").fillna(0).withColumns(settings)
+        return wave.shards.join(found, "shard", "left").fillna(0).withColumns(settings)
 
     def _log(self, runs: DataFrame, embedded: DataFrame, skipped: DataFrame) -> None:
         """Log the runs, with a report for every ``batch_size`` consecutive members of a shard."""

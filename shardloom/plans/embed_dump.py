@@ -8,12 +8,11 @@ from shardloom.encoders import EncoderSpec
 from shardloom.functions.names import output_shard_name
 from shardloom.operators.articles import PLACE, articles_of, build_manifest, parse_lines
 from shardloom.operators.embedding import embed
-from shardloom.plans.prepare import line_quarantine, lines_of_wave, place_in_shards
-from shardloom.plans.waves import WHOLE_RUN, RunOptions, run_in_waves
+from shardloom.plans.prepare import line_quarantine, place_in_shards
+from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, run_in_waves
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import cached
 from shardloom.sources.embedding_shards import write_embedding_segments
-from shardloom.sources.segmented_files import in_segments
 
 _REASON = """
     CASE WHEN outcome = 'rejected' THEN status
@@ -37,8 +36,8 @@ def embed_dump(
     """
     quarantine = line_quarantine(entries.sparkSession, output_dir)
 
-    def embed_wave(wave: DataFrame) -> DataFrame:
-        judged = parse_lines(lines_of_wave(lines, wave)).selectExpr(
+    def embed_wave(wave: Wave) -> DataFrame:
+        judged = parse_lines(wave.part_of(lines, "subfolder")).selectExpr(
             *PLACE,
             "outcome",
             "url",
@@ -49,8 +48,7 @@ def embed_dump(
         with cached(judged):
             quarantine.add_new(judged.where("reason IS NOT NULL"))
             docs = place_in_shards(articles_of(judged), wave).where("reason IS NULL")
-            embedded = embed(in_segments(docs, "shard", "member_pos"), spec, "document")
-            return write_embedding_segments(embedded, output_dir, shards=wave)
+            return write_embedding_segments(embed(docs, spec, "document"), output_dir, wave.shards)
 
     output_name = output_shard_name("shard")
     return run_in_waves(build_manifest(entries), output_dir, output_name, options, embed_wave)

@@ -16,11 +16,11 @@ from shardloom.operators.articles import (
     parse_lines,
     rejects_of,
 )
-from shardloom.plans.waves import WHOLE_RUN, RunOptions, reports_folder, run_in_waves
+from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, reports_folder, run_in_waves
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import cached, checkpoint
-from shardloom.sources.tar_writer import write_tar_shards
+from shardloom.sources.tar_writer import write_tar_segments
 from shardloom.sources.text_files import list_files, list_root, read_text_files, with_place
 from shardloom.sources.versioned_table import VersionedTable
 
@@ -29,7 +29,8 @@ _QUARANTINE = "subfolder string, file_name string, line_no bigint, reason string
 
 def line_quarantine(spark: SparkSession, output_dir: Location) -> VersionedTable:
     """The lines that runs into ``output_dir`` set aside. A whole file has no line_no."""
-    return VersionedTable(spark, storage.join(reports_folder(output_dir), "quarantine"), _QUARANTINE)
+    folder = storage.join(reports_folder(output_dir), "quarantine")
+    return VersionedTable(spark, folder, _QUARANTINE)
 
 
 def prepare_corpus(
@@ -45,8 +46,8 @@ def prepare_corpus(
     if any(storage.same_place(input_dir, p) for p in (output_dir, storage.parent(output_dir))):
         raise ValueError("an output folder in the dump's root would change the shard numbers")
 
-    def read_wave(wave: DataFrame) -> tuple[DataFrame, DataFrame]:
-        scan = read_text_files(list_files(wave, input_dir), input_dir)
+    def read_wave(wave: Wave) -> tuple[DataFrame, DataFrame]:
+        scan = read_text_files(list_files(wave.shards, input_dir), input_dir)
         return with_place(scan.lines), with_place(scan.unreadable)
 
     return _prepare(list_root(spark, input_dir), read_wave, output_dir, options)
@@ -57,33 +58,29 @@ def prepare_lines(
 ) -> DataFrame:
     """``prepare_corpus`` for a dump held as tables. Lines of unlisted subfolders are ignored."""
 
-    def read_wave(wave: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def read_wave(wave: Wave) -> tuple[DataFrame, DataFrame]:
         no_files = lines.select("subfolder", "file_name").limit(0)
-        return lines_of_wave(lines, wave).withColumn("terminated", F.lit(True)), no_files
+        return wave.part_of(lines, "subfolder").withColumn("terminated", F.lit(True)), no_files
 
     return _prepare(entries, read_wave, output_dir, options)
 
 
-def lines_of_wave(lines: DataFrame, wave: DataFrame) -> DataFrame:
-    return lines.select(*PLACE, "raw_line").join(F.broadcast(wave), "subfolder", "left_semi")
-
-
-def place_in_shards(articles: DataFrame, wave: DataFrame) -> DataFrame:
-    """Add the shard, member_pos and member_name of each article."""
+def place_in_shards(articles: DataFrame, wave: Wave) -> DataFrame:
+    """Add the shard, member_pos and member_name of each article. The result lies in segments."""
     numbered = number_articles(articles).withColumnRenamed("article_id", "member_pos")
-    return numbered.join(F.broadcast(wave.select("subfolder", "shard")), "subfolder")
+    return numbered.join(F.broadcast(wave.shards.select("subfolder", "shard")), "subfolder")
 
 
 def _prepare(
     entries: DataFrame,
-    read_wave: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    read_wave: Callable[[Wave], tuple[DataFrame, DataFrame]],
     output_dir: Location,
     options: RunOptions,
 ) -> DataFrame:
     quarantine = line_quarantine(entries.sparkSession, output_dir)
     content = F.expr(r"CAST(concat(raw_line, if(terminated, '\n', '')) AS binary)")
 
-    def pack(wave: DataFrame) -> DataFrame:
+    def pack(wave: Wave) -> DataFrame:
         lines, unreadable = read_wave(wave)
         kept = [*PLACE, "raw_line", "terminated", "status", "outcome"]
         with cached(parse_lines(lines).select(kept)) as parsed:
@@ -92,9 +89,9 @@ def _prepare(
             )
             quarantine.add_new(rejects)
             members = place_in_shards(articles_of(parsed), wave).withColumn("content", content)
-            written = write_tar_shards(members, output_dir, shards=wave)
+            written = write_tar_segments(members, output_dir, wave.shards)
             return checkpoint(
-                wave.join(written, "shard")
+                wave.shards.join(written, "shard")
                 .join(count_outcomes(parsed, "subfolder"), "subfolder", "left")
                 .fillna(0)
                 .selectExpr(

@@ -11,6 +11,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,21 @@ class RunOptions:
 WHOLE_RUN = RunOptions()
 
 
+@dataclass(frozen=True)
+class Wave:
+    """The rows of a wave's shards, at most ``MAX_SHARDS_PER_WAVE``: as they are and as a frame."""
+
+    rows: pa.Table
+    shards: DataFrame
+
+    def part_of(self, table: DataFrame, column: str) -> DataFrame:
+        """The rows of a table whose ``column`` has a value that some shard of the wave has."""
+        # The range is redundant, but reaches the scan, which can then skip other waves' files.
+        span = pc.min_max(self.rows[column]).as_py()
+        near = table.where(F.col(column).between(span["min"], span["max"]))
+        return near.join(F.broadcast(self.shards), column, "left_semi")
+
+
 def first_half(n_shards: int) -> RunOptions:
     """Options for a run that stops after one wave, of at most half of the shards."""
     size = min(max(n_shards // 2, 1), WHOLE_RUN.shards_per_wave)
@@ -58,7 +75,7 @@ def run_in_waves(
     output_dir: Location,
     output_name: Column,
     options: RunOptions,
-    process: Callable[[DataFrame], DataFrame],
+    process: Callable[[Wave], DataFrame],
 ) -> DataFrame:
     """Call ``process`` on the rows of ``shards``, wave after wave, and unite what it returns.
 
@@ -73,7 +90,7 @@ def run_in_waves(
     while True:
         upcoming = shards.orderBy("shard").limit(options.shards_per_wave + 1).toArrow()
         wave, beyond = upcoming[: options.shards_per_wave], upcoming[options.shards_per_wave :]
-        summaries.append(process(spark.createDataFrame(wave)))
+        summaries.append(process(Wave(wave, spark.createDataFrame(wave))))
         out_of_time = options.time_limit is not None and (
             time.monotonic() - began >= options.time_limit
         )

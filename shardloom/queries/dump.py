@@ -106,7 +106,8 @@ MANIFEST_SQL = f"WITH {sql.manifest('dump_entries')} SELECT * FROM manifest"
 def assign_article_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The id and member name of every article."""
     articles = articles_of(parse_lines(inputs.dump_lines(spark, tables_dir)))
-    return number_articles(checkpoint(articles.select(*PLACE)))
+    numbered = number_articles(checkpoint(articles.select(*PLACE)))
+    return numbered.select(*PLACE, "article_id", "member_name")
 
 
 ARTICLE_IDS_SQL = f"""

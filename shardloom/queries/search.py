@@ -185,7 +185,8 @@ def index_search(spark: SparkSession, tables_dir: str, n_probe: int | None = Non
 def compressed_index_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer each search from eight-byte codes, rescoring a short list with the full vectors."""
     vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
-    index = CompressedIndex.build(vectors, train_codebooks(vectors), scratch_location(spark, "codes"))
+    codebooks = train_codebooks(vectors)
+    index = CompressedIndex.build(vectors, codebooks, scratch_location(spark, "codes"))
     return index.search(inputs.vector_queries(spark, tables_dir), vectors, N_HITS)
 
 

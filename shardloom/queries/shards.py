@@ -25,7 +25,7 @@ def validate_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split the shards' files into a document table and a quarantine, and give each one's status."""
+    """Split the shards' files into a document table and a quarantine, and give their status."""
     members = inputs.shard_members(spark, tables_dir)
     documents, quarantine = decode_shards(members, scratch_location(spark, "decoded"))
     return (

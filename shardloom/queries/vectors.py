@@ -75,7 +75,8 @@ def train_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_compressed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn and store codebooks, and give each document's eight codes with their error."""
     vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
-    index = CompressedIndex.build(vectors, train_codebooks(vectors), scratch_location(spark, "codes"))
+    codebooks = train_codebooks(vectors)
+    index = CompressedIndex.build(vectors, codebooks, scratch_location(spark, "codes"))
     return index.codes.select("doc_id", "vector_id", code_numbers().alias("codes"), "sq_error")
 
 
@@ -99,5 +100,5 @@ def index_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_probe_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The work and the recall of the saved searches when they probe 1, 2, 4, 8 or 16 lists."""
     vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
-    queries = inputs.vector_queries(spark, tables_dir)
-    return recall_by_probes(queries, vectors, _repeatable_centroids(vectors), (1, 2, 4, 8, 16), k=10)
+    queries, centroids = inputs.vector_queries(spark, tables_dir), _repeatable_centroids(vectors)
+    return recall_by_probes(queries, vectors, centroids, probes=(1, 2, 4, 8, 16), k=10)

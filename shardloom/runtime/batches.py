@@ -39,7 +39,7 @@ def with_vector_columns(
     return frame.withColumn("_new", compute("embedding")).select(*frame.columns, "_new.*")
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def rows_of(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple]:
     """The rows of a task as tuples, holding one batch in memory at a time."""
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))

@@ -157,6 +157,14 @@ def read_parquet(location: Location) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(read_bytes(location))).read()
 
 
+def stream_parquet(folder: Location, batch_rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a table that Spark wrote, a batch at a time."""
+    for entry in list_folder(folder):
+        if entry.name.endswith(".parquet"):
+            with open_read(join(folder, entry.name)) as file:
+                yield from pq.ParquetFile(file).iter_batches(batch_rows, use_threads=False)
+
+
 def write_parquet(location: Location, table: pa.Table) -> None:
     """Store model parameters of bounded size as one Parquet file, without starting a job."""
     buffer = pa.BufferOutputStream()

@@ -29,12 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or _own_folder_in(tempfile.gettempdir()))
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return _use_for_checkpoints(context, configured)
+    if context.getCheckpointDir():
+        return context.getCheckpointDir()
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _use_for_checkpoints(context, _own_folder_in(tempfile.gettempdir()))
+
+
+@cache
+def _use_for_checkpoints(context: SparkContext, folder: str) -> str:
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

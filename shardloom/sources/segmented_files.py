@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -142,24 +142,27 @@ class _Steps:
             sink.writelines(_read_draft(draft, n_bytes + (len(self.trailer) if is_last else 0)))
         return {"file": file}
 
-    def _copy_in_turn(self, drafts: list[tuple]) -> str:
-        joined = storage.join(self.staging, uuid.uuid4().hex)
-        pieces = (_read_draft(draft, n_bytes) for draft, n_bytes, _ in drafts)
+    def _copy_in_turn(self, drafts: Iterator[tuple]) -> tuple[str, int]:
+        joined, total = storage.join(self.staging, uuid.uuid4().hex), 0
         with storage.open_write(joined) as sink:
-            sink.writelines(chain.from_iterable(pieces))
+            for draft, n_bytes, n_rows in drafts:
+                sink.writelines(_read_draft(draft, n_bytes))
+                total += n_rows
             sink.write(self.trailer)
-        return joined
+        return joined, total
 
     def _publish(self, file: str, rows: Iterator[tuple]) -> dict:
         if {"", ".", ".."} & set(file.split("/")):
             raise ValueError(f"{file!r} does not name a file inside the output folder")
-        drafts = [row[2:] for row in rows if row[2] is not None]
-        if len(drafts) == 1:
-            complete = drafts[0][0]
-        elif drafts and self.joins_in_parallel:
-            complete = self._joined(file)
+        remaining = (row[2:] for row in rows if row[2] is not None)
+        first_two = list(islice(remaining, 2))
+        drafts = chain(first_two, remaining)
+        if len(first_two) == 1:
+            complete, _, n_rows = first_two[0]
+        elif first_two and self.joins_in_parallel:
+            complete, n_rows = self._joined(file), sum(n_rows for _, _, n_rows in drafts)
         else:
-            complete = self._copy_in_turn(drafts)
+            complete, n_rows = self._copy_in_turn(drafts)
         target = storage.join(self.folder, file)
         try:
             storage.rename(complete, target)
@@ -167,4 +170,4 @@ class _Steps:
             # An earlier attempt of this task may have published the file already.
             if storage.stat(target) is None or storage.stat(self.staging) is None:
                 raise
-        return {"file": file, "n_rows": sum(n_rows for _, _, n_rows in drafts)}
+        return {"file": file, "n_rows": n_rows}

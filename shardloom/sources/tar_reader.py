@@ -183,7 +183,9 @@ def _headers(archive: tarfile.TarFile) -> Iterator[tarfile.TarInfo]:
         raise tarfile.ReadError("cut or damaged header")
 
 
-def _member(shard: str, position: int, archive: tarfile.TarFile, header: tarfile.TarInfo) -> _Member:
+def _member(
+    shard: str, position: int, archive: tarfile.TarFile, header: tarfile.TarInfo
+) -> _Member:
     content = archive.extractfile(header).read() if header.isreg() else None
     return _Member(shard, position, header.name, header.isreg(), content)
 

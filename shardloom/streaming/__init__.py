@@ -1 +1 @@
-"""Structured Streaming jobs that keep tables current as lines, shards, vectors and reports arrive."""
+"""Structured Streaming jobs on arriving lines, shards, vectors and reports."""

@@ -109,6 +109,7 @@ class ShardWatcher(StreamJob):
             listing = ShardListing(storage.qualify(self.watched), found)
             embed_archives(self.spark, listing, self.spec, self.output.folder, _RESUMING)
 
+        storage.make_folder(self.output.folder)
         return stream.writeStream.foreachBatch(embed)
 
     def _unreported_empty_files(self) -> list[tuple[str, int]]:

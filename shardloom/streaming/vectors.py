@@ -11,7 +11,6 @@ from shardloom.operators.search.retrieval import close_matches
 from shardloom.operators.search.vector_index import VectorIndex
 from shardloom.operators.vectors import unusable, usable
 from shardloom.plans.vector_store import vector_quarantine
-from shardloom.sources.versioned_table import VersionedTable
 from shardloom.streaming.job import StreamJob
 
 
@@ -34,23 +33,20 @@ class IndexUpdater(StreamJob):
 
 @dataclass(frozen=True)
 class StandingQueries(StreamJob):
-    """Alerts each of ``queries`` once per document for which a close vector arrives."""
+    """Alerts each of ``queries`` once per document for which a close vector arrives.
+
+    A document may be embedded again at any time, so the state keeps the key of every alert.
+    """
 
     queries: DataFrame
     dimension: int
     closeness: float = 0.9
 
     def alerts(self) -> DataFrame:
-        return self._alerts().read()
-
-    def _alerts(self) -> VersionedTable:
-        return VersionedTable(self.spark, self._place("alerts"), "query_id bigint, doc_id bigint")
+        reader = self.spark.read.schema("query_id bigint, doc_id bigint")
+        return reader.parquet(self._place("alerts"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        queries = usable(self.queries, self.dimension)
-
-        def alert(deliveries: DataFrame, _: int) -> None:
-            vectors = usable(deliveries, self.dimension)
-            self._alerts().add_new(close_matches(queries, vectors, self.closeness))
-
-        return stream.writeStream.foreachBatch(alert)
+        queries, vectors = (usable(side, self.dimension) for side in (self.queries, stream))
+        alerts = close_matches(queries, vectors, self.closeness)
+        return alerts.writeStream.format("parquet").option("path", self._place("alerts"))

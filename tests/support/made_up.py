@@ -159,9 +159,10 @@ def _shard_tables(texts: list[str]) -> dict[str, list[tuple]]:
         for shard, contents in shards.items()
         for place, (name, content) in enumerate(contents)
     ]
+    members += [("x.tar", 0, "sub", False, None), ("y.tar", 0, "null", True, None)]
     return {
         "shard_archives": [(name, content, NOON) for name, content in archives.items()],
-        "shard_members": [*members, ("x.tar", 0, "sub", False, None), ("y.tar", 0, "n", True, None)],
+        "shard_members": members,
     }
 
 
@@ -187,7 +188,8 @@ def _corpus_tables(texts: list[str | None], random: np.random.Generator) -> dict
         (number - 3, doc_id, vector, number % 4 == 0, NOON + timedelta(days=days))
         for number, (doc_id, vector, days) in enumerate(offered)
     ]
-    topics = [(doc_id, ["b", "a", "é", None, "", "B"][n % 11 % 6]) for n, doc_id in enumerate(ids[9:])]
+    names = ["b", "a", "é", None, "", "B"]
+    topics = [(doc_id, names[n % 11 % 6]) for n, doc_id in enumerate(ids[9:])]
     return {
         "corpus_docs": docs,
         "doc_vectors": vectors + vectors[:20],

@@ -70,7 +70,7 @@ def field(number: int, value: int | bytes) -> bytes:
 
 @pytest.fixture
 def model_dir(tmp_path):
-    """A made-up ONNX model whose token states are (9, 9) for padding, (3, 0) for a, (0, 4) for b."""
+    """A made-up ONNX model that gives (9, 9) for padding, (3, 0) for a and (0, 4) for b."""
     table = np.array([[9, 9], [3, 0], [0, 4]], "<f4")
     node = field(1, b"t") + field(1, b"input_ids") + field(2, b"s") + field(4, b"Gather")
     weights = field(1, 3) + field(1, 2) + field(2, 1) + field(8, b"t") + field(9, table.tobytes())

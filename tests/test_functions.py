@@ -18,7 +18,8 @@ from tests.support.made_up import AWKWARD_LINES
 few_large_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=4),
-    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.text(max_size=2), inner, max_size=2),
+    lambda inner: st.lists(inner, max_size=2)
+    | st.dictionaries(st.text(max_size=2), inner, max_size=2),
     max_leaves=3,
 )
 records = st.dictionaries(st.sampled_from(["url", "text", "Text"]), json_values).map(json.dumps)
@@ -40,7 +41,8 @@ def assert_parsed_as_python_does(spark, lines):
     for row in parsed.collect():
         value = brute.parse_json(row.raw_line)
         record = value if isinstance(value, dict) else {}
-        status = "ok" if record is value else "malformed" if value is brute.MALFORMED else "not_object"
+        fault = "malformed" if value is brute.MALFORMED else "not_object"
+        status = "ok" if record is value else fault
         outcome = "rejected" if status != "ok" else "article" if record.get("text") else "empty"
         strings = [v if isinstance(v := record.get(key), str) else None for key in ("url", "text")]
         assert [row.status, row.outcome, row.url, row.text] == [status, outcome, *strings], row

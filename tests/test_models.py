@@ -91,9 +91,10 @@ def test_agreement_equals_counting_all_couples(spark):
 def test_held_out_grades_never_reach_the_ranker(spark, awkward_tables, tmp_path):
     judgments = read_table(spark, awkward_tables, "query_judgments")
     altered = judgments.withColumn("grade", F.expr("if(query_id % 5 = 0, -grade, grade)"))
-    sides = [read(spark, awkward_tables) for read in (inputs.vector_queries, inputs.document_vectors)]
+    queries = inputs.vector_queries(spark, awkward_tables)
+    vectors = inputs.document_vectors(spark, awkward_tables)
     first, second = (
-        train_ranking_model(labels, *sides, tmp_path / name).drop("grade").collect()
+        train_ranking_model(labels, queries, vectors, tmp_path / name).drop("grade").collect()
         for name, labels in (("first", judgments), ("second", altered))
     )
     assert_same_rows(first, second)

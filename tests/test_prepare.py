@@ -67,7 +67,10 @@ def test_the_output_may_not_lie_in_the_dumps_root(spark, dump):
 def test_a_crashed_run_resumes_without_rewriting_finished_shards(spark, tmp_path):
     entries = spark.range(3).selectExpr("string(id) AS entry_name", "true AS is_dir")
     lines = spark.range(30).selectExpr(
-        "string(id % 3) AS subfolder", "'f' AS file_name", "id AS line_no", """'{"text":1}' raw_line"""
+        "string(id % 3) AS subfolder",
+        "'f' AS file_name",
+        "id AS line_no",
+        "to_json(struct('a' AS text)) AS raw_line",
     )
     crashing = F.expr("if(line_no = 28, raise_error('made-up crash'), raw_line)")
     folder = tmp_path / "out"

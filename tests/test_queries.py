@@ -98,7 +98,7 @@ def test_sample_tables(query, spark, sample_tables):
 
 
 @each_query
-def test_awkward_tables_that_are_too_large_to_broadcast(query, spark, awkward_tables, tiny_broadcasts):
+def test_awkward_tables_too_large_to_broadcast(query, spark, awkward_tables, tiny_broadcasts):
     verify(query, spark, awkward_tables)
 
 

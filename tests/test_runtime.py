@@ -9,7 +9,7 @@ from shardloom.runtime.workspace import scratch_location, shared_folder
 
 
 def test_locations_are_qualified_alike():
-    assert {storage.qualify(path) for path in ("/a b/", "file:/a b", "file:///a b")} == {"file:/a b"}
+    assert set(map(storage.qualify, ["/a b/", "file:/a b", "file:///a b"])) == {"file:/a b"}
     assert storage.join("s3a://bucket/a/", "b") == "s3a://bucket/a/b"
     assert storage.mounted_path("hdfs://host:8020/a") is None
 

@@ -93,5 +93,6 @@ def test_arrays_are_summed_through_a_tree(spark):
 
 
 def test_a_sample_does_not_depend_on_partitioning(rows):
-    first, second = (sample_by_hash(r, "id", 50, N_ROWS).collect() for r in (rows, rows.coalesce(1)))
-    assert first == second and len(first) == 50
+    sample = sample_by_hash(rows, "id", 50, N_ROWS).collect()
+    assert sample == sample_by_hash(rows.coalesce(1), "id", 50, N_ROWS).collect()
+    assert len(sample) == 50

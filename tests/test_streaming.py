@@ -64,11 +64,11 @@ def test_each_landed_shard_is_embedded_once(spark, tmp_path):
     write_tree(watched, {"data-1.tar": tar_bytes([("m", document("one"))]), "data-2.tar": b""})
     job.start(job.arrivals(), until_caught_up=True).awaitTermination()
     forget_first_batch(job)
-    write_tree(watched, {"data-3.tar": b"no tar", "data-4.tar": tar_bytes([("m", document("four"))])})
+    write_tree(watched, {"data-3.tar": b"?", "data-4.tar": tar_bytes([("m", document("four"))])})
     job.start(job.arrivals(), until_caught_up=True).awaitTermination()
 
     assert encoded_texts(tmp_path / "log") == ["four", "one"]
-    assert sorted(row.shard for row in job.output.records().collect()) == ["data-1.tar", "data-4.tar"]
+    assert sorted(row.document for row in job.output.records().collect()) == ["four", "one"]
     failed = dict(job.output.failed_shards().collect())
     assert failed == {"data-2.tar": "zero_bytes", "data-3.tar": "not_a_tar"}
 

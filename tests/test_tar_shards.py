@@ -29,7 +29,10 @@ MEMBER_ROWS = "shard string, member_pos bigint, member_name string, content bina
 
 
 def scanned(shard, members):
-    return [(shard, n, name, data is not None, data, None) for n, (name, data) in enumerate(members)]
+    return [
+        (shard, place, name, content is not None, content, None)
+        for place, (name, content) in enumerate(members)
+    ]
 
 
 @pytest.mark.parametrize("range_bytes", [700, 6144, 1 << 24])
@@ -60,10 +63,11 @@ def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path):
 def test_a_damaged_archive_gives_only_its_fault(spark, tmp_path, range_bytes):
     members = [(f"m{n}", random.Random(n).randbytes(600)) for n in range(40)]
     whole, member_bytes = tar_bytes(members), 1536
+    garbled = whole[:member_bytes] + b"?" + whole[member_bytes + 1 :]
     faults = {
         "data-header.tar": (whole[: 5 * member_bytes + 100], "cut_or_damaged"),
         "data-content.tar": (whole[: 5 * member_bytes + 800], "cut_or_damaged"),
-        "data-garbled.tar": (whole[:member_bytes] + b"?" + whole[member_bytes + 1 :], "cut_or_damaged"),
+        "data-garbled.tar": (garbled, "cut_or_damaged"),
         "data-gzip.tar": (gzip.compress(whole)[:20_000], "cut_or_damaged"),
         "data-text.tar": (b"plain text\n" * 500, "not_a_tar"),
         "data-zero.tar": (b"", "zero_bytes"),

@@ -37,7 +37,7 @@ def test_terms_are_counted_without_a_shuffle(docs):
 
 
 def test_a_term_of_every_document_matches_nothing(spark, docs):
-    queries = spark.createDataFrame([(1, "a"), (2, "a c new")], "query_id bigint, query_text string")
+    queries = spark.createDataFrame([(1, "a"), (2, "a c new")], ["query_id", "query_text"])
     assert search_terms(queries, docs, k=3).collect() == [(2, 1, 2, 1.0)]
 
 

@@ -45,7 +45,7 @@ def test_a_refresh_encodes_and_writes_only_changes(spark, tmp_path):
 
 
 def test_a_saved_projection_applies_to_new_vectors(spark, tmp_path):
-    on_a_line = spark.createDataFrame([([3.0 * n, 4.0 * n],) for n in range(3)], "embedding array<float>")
+    on_a_line = spark.range(3).selectExpr("array(float(3 * id), float(4 * id)) AS embedding")
     Projection.fit(on_a_line, dimension=2, n_components=1).save(tmp_path / "projection")
     new = spark.createDataFrame([([10.0, 5.0],)], "embedding array<float>")
     row = Projection.load(tmp_path / "projection").apply(new).first()

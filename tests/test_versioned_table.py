@@ -13,7 +13,8 @@ def test_later_commits_win_also_across_compaction(spark, tmp_path):
     assert table.read().isEmpty()
     expected = {}
     for step in range(7):
-        changes = [(step % 4, f"v{step}", False), ((step + 2) % 4, None, True), (10 + step, "", False)]
+        update, deletion = (step % 4, f"v{step}", False), ((step + 2) % 4, None, True)
+        changes = [update, deletion, (10 + step, "", False)]
         table.commit(spark.createDataFrame(changes, SCHEMA))
         expected.update({key: value for key, value, _ in changes})
         current = table.read().select("key", "value").collect()
