@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,7 +117,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     runs = parser.add_argument_group("prepare and embedding")
     runs.add_argument("--resume", action="store_true", help="skip shards that have an output")
     runs.add_argument("--shards_per_wave", type=int, default=WHOLE_RUN.shards_per_wave)
-    runs.add_argument("--time_limit", type=float, help="seconds after which no new wave starts")
+    runs.add_argument(
+        "--time_limit", type=float, default=math.inf, help="seconds after which no new wave starts"
+    )
 
     encoder = parser.add_argument_group("embedding")
     encoder.add_argument("--model_name", default=DEFAULT_MODEL)
@@ -144,6 +148,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shardloom").setLevel(logging.INFO)
     spark = (
         SparkSession.builder.appName(f"shardloom {args.mode}")
         .config("spark.ui.enabled", "false")

@@ -45,14 +45,17 @@ class EmbeddingClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, regularization: float = 0.01, iterations: int = 20
+        cls, docs: DataFrame, regularization: float = 15.0, iterations: int = 20
     ) -> EmbeddingClassifier:
+        """Fit by MLlib. The penalty weighs against the summed loss, so it fades as data grows."""
         training = docs.where("in_training")
-        topics = list(count_topics(training))
+        sizes = count_topics(training)
+        topics = list(sizes)
         if len(topics) < 2:
             return cls(topics, [], [0.0])
+        penalty = regularization / sum(sizes.values())
         learner = LogisticRegression(
-            family="multinomial", regParam=regularization, maxIter=iterations, tol=1e-4
+            family="multinomial", regParam=penalty, maxIter=iterations, tol=1e-4
         )
         features = array_to_vector(F.col("embedding")).alias("features")
         model = learner.fit(training.select(features, topic_index(topics).alias("label")))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardloom.runtime.batches import Batches, map_batches, rows_of
+from shardloom.runtime.batches import Batches, map_batches
 
 _FAN_IN = 16
 
@@ -27,14 +28,14 @@ def sum_arrays(
         yield _pack(_total(map(summand, filter(len, batches)), shape))
 
     def add_sums(batches: Batches) -> Batches:
-        yield _pack(_total((_unpack(packed) for (packed,) in rows_of(batches)), shape))
+        yield _pack(_total(_unpack(batches), shape))
 
     sums = map_batches(frame, add_batches, "packed binary")
     n_sums = frame.rdd.getNumPartitions()
     while n_sums > _FAN_IN:
-        n_sums = -(-n_sums // _FAN_IN)
+        n_sums = math.ceil(n_sums / _FAN_IN)
         sums = map_batches(sums.repartition(n_sums), add_sums, "packed binary")
-    return _total((_unpack(packed) for (packed,) in sums.collect()), shape)
+    return _total(_unpack(sums.toArrow().to_batches()), shape)
 
 
 def sample_by_hash(frame: DataFrame, key: str, size: int, n_rows: int) -> DataFrame:
@@ -55,5 +56,5 @@ def _pack(array: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"packed": [array.tobytes()]})
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed)
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(packed.as_buffer()) for batch in batches for packed in batch["packed"])

@@ -22,6 +22,9 @@ from shardloom.runtime.workspace import checkpoint
 from shardloom.sources.tables import in_ranges
 from shardloom.sources.versioned_table import VersionedTable, last_write
 
+# The share of the true top ten that an index's default number of probes is set to find.
+RECALL_AT_10 = 0.98
+
 _MAX_ITERATIONS = 10
 _MIN_GAIN = 0.025
 _PROBE_ROWS = 128
@@ -68,7 +71,7 @@ def with_probes(
     def probes_of(scores: np.ndarray) -> np.ndarray:
         best = np.argpartition(-scores, min(n_probe, len(scores)) - 1)[:n_probe]
         if sizes[best].sum() >= k:
-            return best[np.argsort(-scores[best])]
+            return best
         order = np.argsort(-scores)
         return order[: np.searchsorted(sizes[order].cumsum(), k) + 1]
 
@@ -93,7 +96,7 @@ def probes_for_recall(
     if not sizes.any():
         return max(centroids.size, 1)
     drawn = sample_by_hash(filed, "doc_id", AUDIT_SIZE, sizes.sum())
-    audited = drawn.selectExpr("doc_id AS query_id", "embedding").toArrow()
+    audited = drawn.groupBy("embedding").agg(F.min("doc_id").alias("query_id")).toArrow()
     hits = nearest(filed.sparkSession.createDataFrame(audited), filed, k + 1)
     true_lists = (
         filed.join(F.broadcast(hits.where("doc_id != query_id")), "doc_id")
@@ -112,7 +115,8 @@ def probes_for_recall(
 class VectorIndex:
     """A stored index. Each list is a folder of its own, so a search reads only what it probes.
 
-    The lists' ``sizes``, and the default ``n_probe``, are as measured when the index was built.
+    The lists' ``sizes``, and the default ``n_probe``, are measured when the index is built.
+    Upserts leave them as they are, until ``remeasure``.
     """
 
     centroids: Quantizer
@@ -122,7 +126,11 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, centroids: Quantizer, folder: Location, recall_at_10: float = 0.98
+        cls,
+        vectors: DataFrame,
+        centroids: Quantizer,
+        folder: Location,
+        recall_at_10: float = RECALL_AT_10,
     ) -> VectorIndex:
         """Store one vector per doc_id under the given centroids, in a folder without an index."""
         spark = vectors.sparkSession
@@ -131,10 +139,7 @@ class VectorIndex:
             raise FileExistsError(f"{folder} already holds an index")
         filed = checkpoint(with_list(vectors, centroids))
         centroids.save(storage.join(folder, "centroids.parquet"))
-        sizes = list_sizes(filed, centroids)
-        n_probe = probes_for_recall(filed, centroids, sizes, 10, recall_at_10)
-        measured = {"sizes": sizes.tolist(), "n_probe": n_probe}
-        storage.write_json(storage.join(folder, "index.json"), measured)
+        _measure(filed, centroids, folder, recall_at_10)
         table.commit(in_ranges(filed, *_ENTRY_KEY).withColumn("deleted", F.lit(False)))
         return cls.load(spark, folder)
 
@@ -181,6 +186,19 @@ class VectorIndex:
         )
         self.table.commit(changes.hint("rebalance", "list_id"))
 
+    def remeasure(self, recall_at_10: float = RECALL_AT_10) -> VectorIndex:
+        """Store the sizes and number of probes that fit the entries as they now are."""
+        folder = storage.parent(self.table.folder)
+        _measure(self.entries(), self.centroids, folder, recall_at_10)
+        return self.load(self.table.spark, folder)
+
+
+def _measure(filed: DataFrame, centroids: Quantizer, folder: Location, recall_at_10: float) -> None:
+    sizes = list_sizes(filed, centroids)
+    n_probe = probes_for_recall(filed, centroids, sizes, 10, recall_at_10)
+    measured = {"sizes": sizes.tolist(), "n_probe": n_probe}
+    storage.write_json(storage.join(folder, "index.json"), measured)
+
 
 def _entry_table(spark: SparkSession, folder: Location) -> VersionedTable:
     merge = last_write(*_ENTRY_KEY)

@@ -8,7 +8,7 @@ from shardloom.encoders import EncoderSpec
 from shardloom.functions.names import output_shard_name
 from shardloom.operators.articles import PLACE, articles_of, build_manifest, parse_lines
 from shardloom.operators.embedding import embed
-from shardloom.plans.prepare import line_quarantine, place_in_shards
+from shardloom.plans.prepare import Dump, line_quarantine, place_in_shards
 from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, run_in_waves
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import cached
@@ -22,22 +22,19 @@ _REASON = """
 
 
 def embed_dump(
-    entries: DataFrame,
-    lines: DataFrame,
-    spec: EncoderSpec,
-    output_dir: Location,
-    options: RunOptions = WHOLE_RUN,
+    dump: Dump, spec: EncoderSpec, output_dir: Location, options: RunOptions = WHOLE_RUN
 ) -> DataFrame:
     """Write one output shard per listed subfolder, and return the output_shard and n_records.
 
     Outputs and records get the names that the two separate jobs would give them. So an article
     that cannot be embedded still uses up its number; it goes to the ``line_quarantine``, as do
-    rejected lines.
+    rejected lines and unreadable files.
     """
-    quarantine = line_quarantine(entries.sparkSession, output_dir)
+    quarantine = line_quarantine(dump.entries.sparkSession, output_dir)
 
     def embed_wave(wave: Wave) -> DataFrame:
-        judged = parse_lines(wave.part_of(lines, "subfolder")).selectExpr(
+        lines, unreadable = dump.read(wave)
+        judged = parse_lines(lines).selectExpr(
             *PLACE,
             "outcome",
             "url",
@@ -46,9 +43,10 @@ def embed_dump(
             "if(embeddable, NULL, raw_line) AS raw_line",
         )
         with cached(judged):
-            quarantine.add_new(judged.where("reason IS NOT NULL"))
+            rejects = judged.where("reason IS NOT NULL")
+            quarantine.add_new(rejects.unionByName(unreadable, allowMissingColumns=True))
             docs = place_in_shards(articles_of(judged), wave).where("reason IS NULL")
             return write_embedding_segments(embed(docs, spec, "document"), output_dir, wave.shards)
 
-    output_name = output_shard_name("shard")
-    return run_in_waves(build_manifest(entries), output_dir, output_name, options, embed_wave)
+    manifest = build_manifest(dump.entries)
+    return run_in_waves(manifest, output_dir, output_shard_name("shard"), options, embed_wave)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,38 @@ from shardloom.sources.versioned_table import VersionedTable
 _QUARANTINE = "subfolder string, file_name string, line_no bigint, reason string, raw_line string"
 
 
+@dataclass(frozen=True)
+class Dump:
+    """The entries of a dump's root, and a way to read the subfolders of a wave.
+
+    ``read`` gives their lines, and the files that cannot be read, each with a reason.
+    """
+
+    entries: DataFrame
+    read: Callable[[Wave], tuple[DataFrame, DataFrame]]
+
+    @classmethod
+    def on_disk(cls, spark: SparkSession, root: Location) -> Dump:
+        """The files at ``root/SUBFOLDER/FILE``."""
+
+        def read(wave: Wave) -> tuple[DataFrame, DataFrame]:
+            scan = read_text_files(list_files(wave.shards, root), root)
+            unreadable = with_place(scan.unreadable).withColumn("reason", F.lit("invalid_utf8"))
+            return with_place(scan.lines), unreadable
+
+        return cls(list_root(spark, root), read)
+
+    @classmethod
+    def in_tables(cls, entries: DataFrame, lines: DataFrame) -> Dump:
+        """A dump with one row per line. Lines of unlisted subfolders are ignored."""
+
+        def read(wave: Wave) -> tuple[DataFrame, DataFrame]:
+            of_wave = wave.part_of(lines, "subfolder").withColumn("terminated", F.lit(True))
+            return of_wave, lines.select("subfolder", "file_name").limit(0)
+
+        return cls(entries, read)
+
+
 def line_quarantine(spark: SparkSession, output_dir: Location) -> VersionedTable:
     """The lines that runs into ``output_dir`` set aside. A whole file has no line_no."""
     folder = storage.join(reports_folder(output_dir), "quarantine")
@@ -36,72 +69,41 @@ def line_quarantine(spark: SparkSession, output_dir: Location) -> VersionedTable
 def prepare_corpus(
     spark: SparkSession, input_dir: Location, output_dir: Location, options: RunOptions = WHOLE_RUN
 ) -> DataFrame:
-    """Turn the tree ``input_dir/SUBFOLDER/FILE`` into numbered shards in ``output_dir``.
-
-    Every subfolder gets a shard, even an empty one. A member holds its article's line unchanged,
-    with an LF if the line had any ending. Rejected lines and files that are not UTF-8 go to the
-    ``line_quarantine``. The result accounts for the lines of each shard that this run wrote:
-    shard, subfolder, n_lines, n_rejected, n_empty and n_articles.
-    """
+    """``pack_dump`` for the dump in the folder ``input_dir``."""
     if any(storage.same_place(input_dir, p) for p in (output_dir, storage.parent(output_dir))):
         raise ValueError("an output folder in the dump's root would change the shard numbers")
+    return pack_dump(Dump.on_disk(spark, input_dir), output_dir, options)
 
-    def read_wave(wave: Wave) -> tuple[DataFrame, DataFrame]:
-        scan = read_text_files(list_files(wave.shards, input_dir), input_dir)
-        return with_place(scan.lines), with_place(scan.unreadable)
-
-    return _prepare(list_root(spark, input_dir), read_wave, output_dir, options)
 
+def pack_dump(dump: Dump, output_dir: Location, options: RunOptions = WHOLE_RUN) -> DataFrame:
+    """Write a numbered shard for every subfolder, even an empty one.
 
-def prepare_lines(
-    entries: DataFrame, lines: DataFrame, output_dir: Location, options: RunOptions = WHOLE_RUN
-) -> DataFrame:
-    """``prepare_corpus`` for a dump held as tables. Lines of unlisted subfolders are ignored."""
+    A member holds its article's line unchanged, with an LF if the line had any ending. Rejected
+    lines and unreadable files go to the ``line_quarantine``. The result accounts for the lines of
+    each shard that this run wrote: shard, subfolder, n_lines, n_rejected, n_empty and n_articles.
+    """
+    quarantine = line_quarantine(dump.entries.sparkSession, output_dir)
+    content = F.expr(r"CAST(concat(raw_line, if(terminated, '\n', '')) AS binary)")
 
-    def read_wave(wave: Wave) -> tuple[DataFrame, DataFrame]:
-        no_files = lines.select("subfolder", "file_name").limit(0)
-        return wave.part_of(lines, "subfolder").withColumn("terminated", F.lit(True)), no_files
+    def pack(wave: Wave) -> DataFrame:
+        lines, unreadable = dump.read(wave)
+        kept = [*PLACE, "raw_line", "terminated", "status", "outcome"]
+        with cached(parse_lines(lines).select(kept)) as parsed:
+            quarantine.add_new(rejects_of(parsed).unionByName(unreadable, allowMissingColumns=True))
+            members = place_in_shards(articles_of(parsed), wave).withColumn("content", content)
+            written = write_tar_segments(members, output_dir, wave.shards)
+            counts = checkpoint(count_outcomes(parsed, "subfolder"))
+        return (
+            wave.shards.select("subfolder", "shard")
+            .join(counts.drop("n_articles"), "subfolder", "left")
+            .join(written.withColumnRenamed("n_members", "n_articles"), "shard")
+            .fillna(0)
+        )
 
-    return _prepare(entries, read_wave, output_dir, options)
+    return run_in_waves(build_manifest(dump.entries), output_dir, F.col("shard"), options, pack)
 
 
 def place_in_shards(articles: DataFrame, wave: Wave) -> DataFrame:
     """Add the shard, member_pos and member_name of each article. The result lies in segments."""
     numbered = number_articles(articles).withColumnRenamed("article_id", "member_pos")
     return numbered.join(F.broadcast(wave.shards.select("subfolder", "shard")), "subfolder")
-
-
-def _prepare(
-    entries: DataFrame,
-    read_wave: Callable[[Wave], tuple[DataFrame, DataFrame]],
-    output_dir: Location,
-    options: RunOptions,
-) -> DataFrame:
-    quarantine = line_quarantine(entries.sparkSession, output_dir)
-    content = F.expr(r"CAST(concat(raw_line, if(terminated, '\n', '')) AS binary)")
-
-    def pack(wave: Wave) -> DataFrame:
-        lines, unreadable = read_wave(wave)
-        kept = [*PLACE, "raw_line", "terminated", "status", "outcome"]
-        with cached(parse_lines(lines).select(kept)) as parsed:
-            rejects = rejects_of(parsed).unionByName(
-                unreadable.withColumn("reason", F.lit("invalid_utf8")), allowMissingColumns=True
-            )
-            quarantine.add_new(rejects)
-            members = place_in_shards(articles_of(parsed), wave).withColumn("content", content)
-            written = write_tar_segments(members, output_dir, wave.shards)
-            return checkpoint(
-                wave.shards.join(written, "shard")
-                .join(count_outcomes(parsed, "subfolder"), "subfolder", "left")
-                .fillna(0)
-                .selectExpr(
-                    "shard",
-                    "subfolder",
-                    "n_lines",
-                    "n_rejected",
-                    "n_empty",
-                    "n_members AS n_articles",
-                )
-            )
-
-    return run_in_waves(build_manifest(entries), output_dir, F.col("shard"), options, pack)

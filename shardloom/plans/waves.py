@@ -6,10 +6,13 @@ space, and what a crash can cost.
 
 from __future__ import annotations
 
+import logging
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +26,8 @@ from shardloom.runtime.workspace import checkpoint
 # The names of a wave's shards are broadcast, which this bound keeps safe.
 MAX_SHARDS_PER_WAVE = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -34,7 +39,7 @@ class RunOptions:
 
     resume: bool = False
     shards_per_wave: int = 10_000
-    time_limit: float | None = None
+    time_limit: float = math.inf
 
     def __post_init__(self) -> None:
         if not 1 <= self.shards_per_wave <= MAX_SHARDS_PER_WAVE:
@@ -59,12 +64,6 @@ class Wave:
         return near.join(F.broadcast(self.shards), column, "left_semi")
 
 
-def first_half(n_shards: int) -> RunOptions:
-    """Options for a run that stops after one wave, of at most half of the shards."""
-    size = min(max(n_shards // 2, 1), WHOLE_RUN.shards_per_wave)
-    return RunOptions(shards_per_wave=size, time_limit=0)
-
-
 def reports_folder(output_dir: Location) -> str:
     """Where a job keeps its quarantine and logs: beside the output, which holds only shards."""
     return f"{storage.qualify(output_dir)}_reports"
@@ -87,15 +86,18 @@ def run_in_waves(
         finished = spark.createDataFrame(names, "_finished string")
         shards = shards.join(finished, output_name == F.col("_finished"), "left_anti")
     summaries = []
-    while True:
+    for number in count(1):
         upcoming = shards.orderBy("shard").limit(options.shards_per_wave + 1).toArrow()
         wave, beyond = upcoming[: options.shards_per_wave], upcoming[options.shards_per_wave :]
         summaries.append(process(Wave(wave, spark.createDataFrame(wave))))
-        out_of_time = options.time_limit is not None and (
-            time.monotonic() - began >= options.time_limit
-        )
-        if out_of_time or not len(beyond):
-            return reduce(DataFrame.unionByName, summaries)
-        if len(summaries) == 1:
+        elapsed = time.monotonic() - began
+        _log.info("%s: wave %d of %d shards done at %.0f s", output_dir, number, len(wave), elapsed)
+        if not len(beyond):
+            break
+        if elapsed >= options.time_limit:
+            _log.warning("%s: stopped at the time limit; resume to finish", output_dir)
+            break
+        if number == 1:
             shards = checkpoint(shards)
         shards = shards.where(F.col("shard") >= beyond["shard"][0].as_py())
+    return reduce(DataFrame.unionByName, summaries)

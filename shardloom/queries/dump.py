@@ -16,8 +16,8 @@ from shardloom.operators.articles import (
 from shardloom.operators.members import member_checksums
 from shardloom.operators.profiling import profile_fields
 from shardloom.operators.validation import check_dump_files
-from shardloom.plans.prepare import prepare_lines
-from shardloom.plans.waves import RunOptions, first_half
+from shardloom.plans.prepare import pack_dump
+from shardloom.plans.waves import RunOptions
 from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
 from shardloom.runtime.workspace import checkpoint, scratch_location
@@ -119,8 +119,7 @@ SELECT subfolder, file_name, line_no, article_id, member_name FROM articles
 def write_tar_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the dump into tar shards, and list their members with size and checksum."""
     folder = scratch_location(spark, "shards")
-    entries = read_table(spark, tables_dir, "dump_entries")
-    prepare_lines(entries, inputs.dump_lines(spark, tables_dir), folder)
+    pack_dump(inputs.dump(spark, tables_dir), folder)
     return member_checksums(scan_tar_shards(spark, folder)).drop("is_file", "fault")
 
 
@@ -135,10 +134,9 @@ FROM articles JOIN manifest USING (subfolder)
 def prepare_corpus_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the dump in a run that stops halfway and one that resumes, and sum up each shard."""
     folder = scratch_location(spark, "shards")
-    entries = read_table(spark, tables_dir, "dump_entries")
-    lines = inputs.dump_lines(spark, tables_dir)
-    stopped = prepare_lines(entries, lines, folder, first_half(entries.where("is_dir").count()))
-    resumed = prepare_lines(entries, lines, folder, RunOptions(resume=True))
+    dump = inputs.dump(spark, tables_dir)
+    stopped = pack_dump(dump, folder, inputs.stopping_halfway(dump.entries.where("is_dir").count()))
+    resumed = pack_dump(dump, folder, RunOptions(resume=True))
     contents = (
         scan_tar_shards(spark, folder, "*")
         .groupBy("shard")

@@ -13,7 +13,7 @@ from shardloom.operators.profiling import measure_truncation
 from shardloom.plans.embed import embed_members
 from shardloom.plans.embed_dump import embed_dump
 from shardloom.plans.vector_store import PageEmbeddings, latest_pages
-from shardloom.plans.waves import RunOptions, first_half
+from shardloom.plans.waves import RunOptions
 from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
 from shardloom.runtime.workspace import scratch_location
@@ -84,7 +84,7 @@ def embed_corpus_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embed the shards in a run that stops halfway and one that resumes, and read the output."""
     members = read_table(spark, tables_dir, "shard_members")
     spec, folder = EncoderSpec(HASH_64), scratch_location(spark, "embeddings")
-    stopping = first_half(members.select("shard").distinct().count())
+    stopping = inputs.stopping_halfway(members.select("shard").distinct().count())
     embed_members(members, spec, folder, stopping, skip_bad_members=True)
     output = embed_members(members, spec, folder, RunOptions(resume=True), skip_bad_members=True)
     return output.records().select("shard", "member_pos", "member_name", "url", "embedding")
@@ -99,8 +99,7 @@ SELECT shard, member_pos, member_name, url, embedding FROM embedded
 def dump_to_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw lines to stored vectors: the member name, url and vector of every sound article."""
     folder = scratch_location(spark, "embeddings")
-    entries = read_table(spark, tables_dir, "dump_entries")
-    embed_dump(entries, inputs.dump_lines(spark, tables_dir), EncoderSpec(HASH_64), folder)
+    embed_dump(inputs.dump(spark, tables_dir), EncoderSpec(HASH_64), folder)
     subfolder = F.regexp_replace("member_name", r"_\d+\.txt\z", "").alias("subfolder")
     records = embedding_shards.read_embedding_shards(spark, folder)
     return records.select(subfolder, "member_name", "url", "embedding")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardloom.operators.vectors import current_vectors, usable
+from shardloom.plans.prepare import Dump
+from shardloom.plans.waves import WHOLE_RUN, RunOptions
 from shardloom.sources.tables import VECTOR_DIMENSION, read_table, spread
 
 
@@ -13,6 +15,11 @@ def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(lines, "subfolder", "file_name", "line_no")
 
 
+def dump(spark: SparkSession, tables_dir: str) -> Dump:
+    entries = read_table(spark, tables_dir, "dump_entries")
+    return Dump.in_tables(entries, dump_lines(spark, tables_dir))
+
+
 def shard_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "shard_members"), "shard", "member_pos")
 
@@ -29,3 +36,9 @@ def document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved searches that have a usable vector."""
     return usable(read_table(spark, tables_dir, "search_queries"), VECTOR_DIMENSION)
+
+
+def stopping_halfway(n_shards: int) -> RunOptions:
+    """Options for a run that is out of time after one wave, of at most half of the shards."""
+    size = min(max(n_shards // 2, 1), WHOLE_RUN.shards_per_wave)
+    return RunOptions(shards_per_wave=size, time_limit=0)

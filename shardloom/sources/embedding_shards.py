@@ -45,6 +45,7 @@ def write_embedding_segments(
     records = segments.select(
         output_shard,
         "segment",
+        "member_pos",
         record_name("member_name").alias("member_name"),
         F.to_json(F.struct(*_RECORD), {"ignoreNullFields": "false"})
         .cast("binary")

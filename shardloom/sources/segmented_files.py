@@ -8,6 +8,7 @@ retried, and the output folder never holds a partial or temporary file.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -52,11 +53,11 @@ def write_files(
 ) -> DataFrame:
     """Write the files and return the ``file`` name and ``n_rows`` of each.
 
-    The first two columns of ``segments`` are the file's name and the segment's number, and the
-    rows of a segment lie together and in order, as after ``in_segments``. ``encode`` turns the
-    other columns of a row into bytes, and ``trailer`` ends each file. Files named in the one
-    column of ``expected`` are written even if they have no rows. A file takes the place of an
-    existing one of the same name; nothing else in the folder is touched.
+    The first three columns of ``segments`` are the file's name, the segment's number and the row's
+    position. The rows of a segment must lie together and in order, as after ``in_segments``, or
+    else the job fails. ``encode`` turns the other columns of a row into bytes, and ``trailer``
+    ends each file. Files named in the one column of ``expected`` are written even if they have no
+    rows. A file takes the place of one of the same name; nothing else in the folder is touched.
     """
     folder = storage.qualify(folder)
     tasks = task_count(segments.sparkSession)
@@ -85,6 +86,17 @@ def _with_offsets(drafts: DataFrame) -> DataFrame:
     )
 
 
+def _drafts_of(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The location, bytes and rows of each draft among one file's rows, which are in order."""
+    last_segment = None
+    for file, segment, *draft in rows:
+        if segment is not None:
+            if segment == last_segment:
+                raise ValueError(f"the rows of segment {segment} of {file} did not lie together")
+            last_segment = segment
+            yield tuple(draft)
+
+
 def _read_draft(draft: str, n_bytes: int) -> Iterator[bytes]:
     with storage.open_read(draft) as source:
         if source.size() < n_bytes:
@@ -124,11 +136,13 @@ class _Steps:
 
     def _write_draft(self, file: str, segment: int, rows: Iterator[tuple]) -> dict:
         draft = storage.join(self.staging, uuid.uuid4().hex)
-        n_bytes = n_rows = 0
+        n_bytes, n_rows, last_position = 0, 0, -math.inf
         with pa.BufferedOutputStream(storage.open_write(draft), _BUFFER_BYTES) as sink:
-            for row in rows:
-                n_bytes += sink.write(self.encode(*row[2:]))
-                n_rows += 1
+            for _, _, position, *values in rows:
+                if position <= last_position:
+                    raise ValueError(f"position {position} of {file} is repeated or out of order")
+                n_bytes += sink.write(self.encode(*values))
+                n_rows, last_position = n_rows + 1, position
             sink.write(self.trailer)
         return dict(file=file, segment=segment, draft=draft, n_bytes=n_bytes, n_rows=n_rows)
 
@@ -154,7 +168,7 @@ class _Steps:
     def _publish(self, file: str, rows: Iterator[tuple]) -> dict:
         if {"", ".", ".."} & set(file.split("/")):
             raise ValueError(f"{file!r} does not name a file inside the output folder")
-        remaining = (row[2:] for row in rows if row[2] is not None)
+        remaining = _drafts_of(rows)
         first_two = list(islice(remaining, 2))
         drafts = chain(first_two, remaining)
         if len(first_two) == 1:

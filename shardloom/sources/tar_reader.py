@@ -12,15 +12,10 @@ can only be read from the start, one task streams the archive in bounded memory.
 from __future__ import annotations
 
 import fnmatch
-import gzip
 import io
-import lzma
 import tarfile
-import zlib
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -29,16 +24,15 @@ from pyspark.sql import functions as F
 
 from shardloom.functions.names import SHARD_GLOB
 from shardloom.runtime import storage
-from shardloom.runtime.batches import Batches, map_batches, rows_of
+from shardloom.runtime.batches import Batches, batches_of, map_batches, rows_of
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint, task_count
+from shardloom.sources import tar_walk
 
 RANGE_BYTES = 16 << 20
 
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
-_KEPT_HEADERS = 100_000
-_DAMAGE = (tarfile.TarError, EOFError, ValueError, gzip.BadGzipFile, zlib.error, lzma.LZMAError)
 _MEMBERS = (
     "shard string, member_pos bigint, member_name string, is_file boolean, content binary, "
     "fault string"
@@ -161,98 +155,25 @@ def _open_file(folder: str, shard: str) -> BinaryIO:
     return io.BufferedReader(storage.open_read(storage.join(folder, shard)), _BUFFER_BYTES)
 
 
-def _open_tar(file: BinaryIO, offset: int = 0, mode: str = "r:") -> tarfile.TarFile:
-    file.seek(offset)
-    return tarfile.open(fileobj=file, mode=mode, encoding="utf-8", errors="replace")
-
-
-def _open_any_tar(file: BinaryIO) -> tarfile.TarFile:
-    try:
-        return _open_tar(file)
-    except tarfile.ReadError:
-        return _open_tar(file, mode="r:*")
-
+def _count_ranges(batches: Batches, folder: str, range_bytes: int) -> Batches:
+    def count(shard: str, offset: int) -> dict:
+        with _open_file(folder, shard) as file:
+            counted = tar_walk.count_range(file, offset, range_bytes)
+        return {"shard": shard, "offset": offset, **counted._asdict()}
 
-def _headers(archive: tarfile.TarFile) -> Iterator[tarfile.TarInfo]:
-    """Walk an archive. Where ``tarfile`` would stop in silence at a broken header, this raises."""
-    while (header := archive.next()) is not None:
-        archive.members.clear()
-        yield header
-    archive.fileobj.seek(archive.offset)
-    if archive.fileobj.read(tarfile.BLOCKSIZE).strip(b"\0"):
-        raise tarfile.ReadError("cut or damaged header")
+    return batches_of(count(*row) for row in rows_of(batches))
 
 
-def _member(
-    shard: str, position: int, archive: tarfile.TarFile, header: tarfile.TarInfo
-) -> _Member:
-    content = archive.extractfile(header).read() if header.isreg() else None
-    return _Member(shard, position, header.name, header.isreg(), content)
+def _numbered(shard: str, members: Iterable[tar_walk.Member], first_pos: int) -> Iterator[_Member]:
+    for position, (name, content) in enumerate(members, first_pos):
+        yield _Member(shard, position, name, content is not None, content)
 
 
-def _whole_archive(shard: str, file: BinaryIO) -> Iterator[_Member]:
-    """Check an archive to its end, and only then give its members."""
-    archive = None
+def _whole_archive(shard: str, file: BinaryIO) -> Iterable[_Member]:
     try:
-        archive = _open_any_tar(file)
-        headers = deque(_headers(archive), maxlen=_KEPT_HEADERS)
-    except (*_DAMAGE, OSError) as error:
-        # Only bzip2 reports damage as a plain OSError. A failing store must fail the task.
-        if not isinstance(error, _DAMAGE) and str(error) != "Invalid data stream":
-            raise
-        unopened = "not_a_tar" if file.seek(0, io.SEEK_END) else "zero_bytes"
-        yield _Member(shard, fault=unopened if archive is None else "cut_or_damaged")
-        return
-    if len(headers) == _KEPT_HEADERS:
-        archive = _open_any_tar(file)
-        headers = _headers(archive)
-    for position, header in enumerate(headers):
-        yield _member(shard, position, archive, header)
-
-
-def _member_border(file: BinaryIO, offset: int, size: int) -> int:
-    """The end of the first member with a header from ``offset`` on, or else the file's size.
-
-    Its end is taken because its start is in doubt: extended headers may precede the one found.
-    """
-    if offset == 0:
-        return 0
-    for position in range(offset + -offset % tarfile.BLOCKSIZE, size, tarfile.BLOCKSIZE):
-        try:
-            archive = _open_tar(file, position)
-        except _DAMAGE:
-            continue
-        if archive.offset > position:
-            return min(archive.offset, size)
-    return size
-
-
-def _count_range(file: BinaryIO, offset: int, range_bytes: int) -> dict:
-    """Count a range's members, and tell whether they fit between its two borders."""
-    size = file.seek(0, io.SEEK_END)
-    start = end = n_members = 0
-    try:
-        _open_tar(file)
-        start = _member_border(file, offset, size)
-        end = _member_border(file, offset + range_bytes, size)
-        fits = start == end
-        if start < end:
-            archive = _open_tar(file, start)
-            for _ in _headers(archive):
-                n_members += 1
-                if end <= archive.offset and end < size:
-                    break
-            fits = end in (archive.offset, size)
-    except _DAMAGE:
-        fits = False
-    return {"start": start, "n_members": n_members, "fits": fits}
-
-
-def _count_ranges(batches: Batches, folder: str, range_bytes: int) -> Batches:
-    for shard, offset in rows_of(batches):
-        with _open_file(folder, shard) as file:
-            counted = _count_range(file, offset, range_bytes)
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "offset": offset, **counted}])
+        return _numbered(shard, tar_walk.read_whole(file), 0)
+    except tar_walk.UnreadableArchive as fault:
+        return [_Member(shard, fault=str(fault))]
 
 
 def _read_parts(batches: Batches, folder: str) -> Batches:
@@ -261,10 +182,9 @@ def _read_parts(batches: Batches, folder: str) -> Batches:
             with _open_file(folder, shard) as file:
                 if n_members is None:
                     yield from _whole_archive(shard, file)
-                    continue
-                archive = _open_tar(file, start)
-                for position, header in enumerate(islice(_headers(archive), n_members), first_pos):
-                    yield _member(shard, position, archive, header)
+                else:
+                    run = tar_walk.read_run(file, start, n_members)
+                    yield from _numbered(shard, run, first_pos)
 
     return _in_batches(members())
 

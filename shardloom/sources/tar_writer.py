@@ -13,6 +13,9 @@ from shardloom.runtime.storage import Location
 from shardloom.sources.segmented_files import SEGMENT_ROWS, in_segments, write_files
 
 _END_OF_ARCHIVE = bytes(2 * tarfile.BLOCKSIZE)
+_BLANK_HEADER = tarfile.TarInfo().tobuf(tarfile.GNU_FORMAT)
+_SIZE_FIELD, _CHECKSUM_FIELD = slice(124, 135), slice(148, 154)
+_CHECKSUM_OF_REST = int(_BLANK_HEADER[_CHECKSUM_FIELD], 8) - sum(_BLANK_HEADER[_SIZE_FIELD])
 
 
 def write_tar_shards(
@@ -37,7 +40,7 @@ def write_tar_segments(
 ) -> DataFrame:
     """Like ``write_tar_shards``, without a shuffle, for members that already lie in segments."""
     written = write_files(
-        segments.select("shard", "segment", "member_name", "content"),
+        segments.select("shard", "segment", "member_pos", "member_name", "content"),
         folder,
         _encode_member,
         _END_OF_ARCHIVE,
@@ -48,7 +51,22 @@ def write_tar_segments(
 
 def _encode_member(name: str, content: bytes | None) -> bytes:
     content = content or b""
-    header = tarfile.TarInfo(name)
-    header.size = len(content)
-    padding = bytes(-len(content) % tarfile.BLOCKSIZE)
-    return header.tobuf(tarfile.GNU_FORMAT, "utf-8") + content + padding
+    return member_header(name, len(content)) + content + bytes(-len(content) % tarfile.BLOCKSIZE)
+
+
+def member_header(name: str, size: int) -> bytes:
+    """The header that ``tarfile`` writes for a regular file.
+
+    Building one takes ``tarfile`` longer than all else that a small member needs. So where the
+    name fits its field, a blank header is filled in: name, size and checksum.
+    """
+    encoded = name.encode()
+    if len(encoded) > tarfile.LENGTH_NAME:
+        header = tarfile.TarInfo(name)
+        header.size = size
+        return header.tobuf(tarfile.GNU_FORMAT, "utf-8")
+    filled, digits = bytearray(_BLANK_HEADER), b"%011o" % size
+    filled[: len(encoded)] = encoded
+    filled[_SIZE_FIELD] = digits
+    filled[_CHECKSUM_FIELD] = b"%06o" % (_CHECKSUM_OF_REST + sum(encoded) + sum(digits))
+    return bytes(filled)

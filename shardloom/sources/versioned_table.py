@@ -23,17 +23,19 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
+    """Holds the changes of the versions from ``since`` to ``version``."""
+
     version: int
-    kind: str
+    since: int
     attempt: str
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        version, kind, attempt = name.split("-")
-        return cls(int(version), kind, attempt)
+        version, since, attempt = name.split("-")
+        return cls(int(version), int(since), attempt)
 
     def __str__(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.attempt}"
+        return f"{self.version:010d}-{self.since:010d}-{self.attempt}"
 
 
 def last_write(*key: str) -> Merge:
@@ -52,9 +54,11 @@ class VersionedTable:
     """A table in ``folder`` that has one writer at a time.
 
     ``merge`` reduces the rows of several commits, each of them already reduced, to the current
-    rows; it may order them by the column ``commit``. Without it, commits append. After
-    ``max_changes`` commits a merged table is stored whole again, so that reads stay short. Rows
-    with a true ``deleted`` column, if the schema has one, are not part of the table.
+    rows; it may order them by the column ``commit``. Without it, commits append. Rows with a true
+    ``deleted`` column, if the schema has one, are not part of the table.
+
+    Once there are ``max_commits``, the next one absorbs the recent ones, so that reads stay short.
+    An old commit is rewritten only when the later ones together have grown as large as it is.
     """
 
     spark: SparkSession
@@ -62,7 +66,7 @@ class VersionedTable:
     schema: str
     merge: Merge | None = None
     partition_by: tuple[str, ...] = ()
-    max_changes: int = 16
+    max_commits: int = 16
 
     @property
     def version(self) -> int:
@@ -75,7 +79,7 @@ class VersionedTable:
         rows = self._scan(commits)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
-        return self._current(rows, len(commits))
+        return _without_deleted(self._merged(rows) if len(commits) > 1 else rows.drop("commit"))
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply changes as the given or the next version. An applied version is skipped."""
@@ -83,13 +87,14 @@ class VersionedTable:
         next_version = commits[-1].version + 1 if commits else 0
         if version is not None and version < next_version:
             return
-        whole = self.merge is not None and len(commits) >= self.max_changes
-        commit = _Commit(version or next_version, "whole" if whole else "change", uuid.uuid4().hex)
+        absorbed = self._due_for_absorbing(commits)
+        since = absorbed[0].since if absorbed else next_version
+        commit = _Commit(version or next_version, since, uuid.uuid4().hex)
         rows = changes.select(self._columns())
-        if whole:
-            history = self._scan(commits).unionByName(rows.withColumn("commit", F.lit(str(commit))))
-            rows = self._current(history, len(commits) + 1)
-            rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if absorbed:
+            latest = rows.withColumn("commit", F.lit(str(commit)))
+            rows = self._merged(self._scan(absorbed).unionByName(latest))
+            rows = (rows if since else _without_deleted(rows)).hint("rebalance", *self.partition_by)
         rows.write.parquet(self._data(commit), partitionBy=list(self.partition_by) or None)
         storage.write_bytes(storage.join(self.folder, "_commits", str(commit)), b"")
 
@@ -102,11 +107,24 @@ class VersionedTable:
         self.commit(rows)
 
     def _live_commits(self) -> list[_Commit]:
-        """The commits from the latest whole one on, oldest first."""
+        """The commits that no later one has absorbed, oldest first."""
         markers = storage.list_folder(storage.join(self.folder, "_commits"), missing_ok=True)
-        commits = [_Commit.parse(marker.name) for marker in markers if marker.name[0].isdigit()]
-        wholes = [place for place, commit in enumerate(commits) if commit.kind == "whole"]
-        return commits[max(wholes, default=0) :]
+        live: list[_Commit] = []
+        for commit in (_Commit.parse(m.name) for m in markers if m.name[0].isdigit()):
+            live = [*(earlier for earlier in live if earlier.version < commit.since), commit]
+        return live
+
+    def _due_for_absorbing(self, commits: list[_Commit]) -> list[_Commit]:
+        if len(commits) < self.max_commits:
+            return []
+        sizes = [
+            sum(file.n_bytes for file in storage.list_folder(self._data(commit), recursive=True))
+            for commit in commits
+        ]
+        start = len(commits) // 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        return commits[start:]
 
     def _data(self, commit: _Commit) -> str:
         return storage.join(self.folder, f"commit={commit}")
@@ -121,8 +139,9 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", storage.qualify(self.folder))
         return reader.parquet(*map(self._data, commits))
 
-    def _current(self, rows: DataFrame, n_commits: int) -> DataFrame:
-        if self.merge is not None and n_commits > 1:
-            rows = self.merge(rows)
-        rows = rows.select(self._columns())
-        return rows.where("NOT deleted") if "deleted" in rows.columns else rows
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return (self.merge(rows) if self.merge else rows).select(self._columns())
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT deleted") if "deleted" in rows.columns else rows

@@ -14,7 +14,7 @@ from shardloom.operators.members import decode_members, documents_of
 from shardloom.operators.terms.counts import add_totals, term_totals
 from shardloom.operators.terms.statistics import TermStatistics
 from shardloom.plans.embed import EmbeddingOutput, embed_archives
-from shardloom.plans.waves import RunOptions
+from shardloom.plans.waves import MAX_SHARDS_PER_WAVE, RunOptions
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 from shardloom.sources.tar_reader import ShardListing, list_shards
@@ -92,13 +92,13 @@ class ShardWatcher(StreamJob):
         """The output shards, and the log of runs that names the shards that failed."""
         return EmbeddingOutput(self.spark, self._place("embeddings"))
 
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, max_shards: int = _RESUMING.shards_per_wave) -> DataFrame:
         """The stream to start the job on: the name and size of each new shard, not its bytes."""
         return (
             self.spark.readStream.format("binaryFile")
             .schema(_FILES)
             .options(pathGlobFilter=SHARD_GLOB, maxFileAge=ANY_AGE)
-            .option("maxFilesPerTrigger", _RESUMING.shards_per_wave)
+            .option("maxFilesPerTrigger", min(max_shards, MAX_SHARDS_PER_WAVE))
             .load(storage.qualify(self.watched))
             .selectExpr("substring_index(path, '/', -1) AS shard", "length AS n_bytes")
         )

@@ -8,7 +8,7 @@ from shardloom.encoders import HASH_64, EncoderSpec
 from shardloom.operators.monitoring import progress_log, summarize_runs, unfinished_shards
 from shardloom.plans.embed import embed_corpus
 from shardloom.plans.embed_dump import embed_dump
-from shardloom.plans.prepare import line_quarantine
+from shardloom.plans.prepare import Dump, line_quarantine
 from shardloom.plans.shards import decode_shards
 from shardloom.plans.waves import RunOptions
 from shardloom.sources.embedding_shards import read_embedding_shards
@@ -136,7 +136,7 @@ def test_an_article_that_cannot_be_embedded_keeps_its_number(spark, tmp_path):
         "subfolder string, file_name string, line_no bigint, raw_line string",
     )
     entries = spark.createDataFrame([("AA", True), ("AB", True)], SCHEMAS["dump_entries"])
-    written = embed_dump(entries, lines, SPEC, tmp_path / "out")
+    written = embed_dump(Dump.in_tables(entries, lines), SPEC, tmp_path / "out")
     assert [row.n_records for row in sorted(written.collect())] == [1, 0]
     assert read_embedding_shards(spark, tmp_path / "out").first().record_name == "AA_2.txt.pth"
     assert_same_rows(

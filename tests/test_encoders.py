@@ -11,11 +11,12 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shardloom.encoders import DEFAULT_MODEL, HASH_64, EncoderSpec
+from shardloom.encoders.hashing import term_hashes
 from shardloom.encoders.pretrained import SentenceTransformerEncoder
 from shardloom.operators.embedding import embed
 from shardloom.plans.finetune import finetune_encoder
 from shardloom.sources.tables import read_table
-from tests.support.brute_force import hash_64
+from tests.support.brute_force import hash_64, terms
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import write_tree
 
@@ -34,6 +35,11 @@ def test_hash_64_does_not_depend_on_the_batch_size(spark, batch_size):
     assert {i: x for i, x in enumerate(vectors[2]) if x} == {21: -0.25, 56: 0.25, 58: -0.5}
 
 
+def test_hash_64_takes_exactly_the_letters_and_numbers_for_terms():
+    characters = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
+    assert term_hashes(characters)[1].tolist() == [len(terms(char)) for char in characters]
+
+
 def test_half_precision_rounds_the_vector(spark):
     (vector,) = encode(spark, ["spark data index"], EncoderSpec(HASH_64, float16=True))
     assert vector[56] == 0.333251953125

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shardloom.plans.prepare import line_quarantine, prepare_corpus, prepare_lines
+from shardloom.plans.prepare import Dump, line_quarantine, pack_dump, prepare_corpus
 from shardloom.plans.waves import RunOptions
 from tests.support.brute_force import read_tar
 from tests.support.compare import assert_same_rows
@@ -76,11 +76,12 @@ def test_a_crashed_run_resumes_without_rewriting_finished_shards(spark, tmp_path
     folder = tmp_path / "out"
     with pytest.raises(Exception, match="made-up crash"):
         options = RunOptions(shards_per_wave=1)
-        prepare_lines(entries, lines.withColumn("raw_line", crashing), folder, options)
+        pack_dump(Dump.in_tables(entries, lines.withColumn("raw_line", crashing)), folder, options)
     (finished,) = folder.iterdir()
     written_at = finished.stat().st_mtime_ns
 
-    summary = prepare_lines(entries, lines, folder, RunOptions(resume=True, shards_per_wave=1))
+    resuming = RunOptions(resume=True, shards_per_wave=1)
+    summary = pack_dump(Dump.in_tables(entries, lines), folder, resuming)
     assert sorted(row.subfolder for row in summary.collect()) == ["1", "2"]
     assert finished.stat().st_mtime_ns == written_at
     assert [len(members) for members in contents(folder).values()] == [10, 10, 10]

@@ -100,6 +100,7 @@ def test_an_index_follows_the_stream(spark, tmp_path):
     entries = index.entries().select("doc_id", "vector_id", "list_id", "sq_distance")
     assert sorted(entries.collect()) == [(7, 4, 1, 4), (8, 2, 0, 1)]
     assert vector_quarantine(spark, tmp_path / "job").read().count() == 1
+    assert index.remeasure().sizes.tolist() == [1, 1]
 
 
 def test_a_search_is_alerted_once_per_document(spark, tmp_path):

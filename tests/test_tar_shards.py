@@ -9,13 +9,15 @@ import random
 import tarfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shardloom.plans.shards import list_shard_members, rebalance, validate_shard_folder
 from shardloom.runtime import storage
 from shardloom.sources.segmented_files import in_segments, write_files
 from shardloom.sources.tar_reader import scan_tar_shards
-from shardloom.sources.tar_writer import write_tar_shards
+from shardloom.sources.tar_writer import member_header, write_tar_shards
 from tests.support.brute_force import read_tar
 from tests.support.compare import assert_same_rows
 from tests.support.faults import fail_once
@@ -92,6 +94,14 @@ def test_unreadable_archives_are_reported_or_fail_the_job(spark, tmp_path):
         rebalance(scan_tar_shards(spark, folder), folder)
 
 
+@settings(deadline=None, database=None)
+@given(st.text(max_size=120), st.integers(0, 1 << 31))
+def test_headers_equal_those_of_the_standard_library(name, size):
+    header = tarfile.TarInfo(name)
+    header.size = size
+    assert member_header(name, size) == header.tobuf(tarfile.GNU_FORMAT, "utf-8")
+
+
 @pytest.fixture
 def member_rows(spark):
     rows = [("big.tar", 3 * n - 9, name, data) for n, (name, data) in enumerate(MEMBERS)]
@@ -121,7 +131,7 @@ def test_writing_replaces_its_own_shards_and_nothing_else(spark, tmp_path, membe
 
 def numbered_rows(spark, file="'file'"):
     rows = spark.range(100).selectExpr(f"{file} AS file", "id")
-    return in_segments(rows, "file", "id", 10).select("file", "segment", "id")
+    return in_segments(rows, "file", "id", 10).selectExpr("file", "segment", "id", "id AS value")
 
 
 def test_a_task_that_dies_while_writing_is_retried_cleanly(spark, tmp_path):
@@ -144,6 +154,17 @@ def test_a_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
     assert [(path.name, path.read_bytes()) for path in folder.iterdir()] == [("file", b"old")]
 
 
+@pytest.mark.parametrize(
+    ("segment", "position", "complaint"),
+    [("0L", "-id", "out of order"), ("id % 2", "id", "did not lie together")],
+)
+def test_disordered_rows_are_refused(spark, tmp_path, segment, position, complaint):
+    rows = spark.range(0, 4, 1, 1).selectExpr("'file'", f"{segment} AS s", f"{position} AS p")
+    with pytest.raises(Exception, match=complaint):
+        write_files(rows, tmp_path / "out", bytes)
+    assert not list((tmp_path / "out").iterdir())
+
+
 def test_names_cannot_leave_the_output_folder(spark, tmp_path):
     with pytest.raises(Exception, match="inside the output folder"):
         write_files(numbered_rows(spark, "'../escaped'"), tmp_path / "out", bytes)

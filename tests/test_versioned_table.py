@@ -9,7 +9,7 @@ SCHEMA = "key int, value string, deleted boolean"
 
 
 def test_later_commits_win_also_across_compaction(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path, SCHEMA, last_write("key"), max_changes=3)
+    table = VersionedTable(spark, tmp_path, SCHEMA, last_write("key"), max_commits=3)
     assert table.read().isEmpty()
     expected = {}
     for step in range(7):
@@ -22,6 +22,17 @@ def test_later_commits_win_also_across_compaction(spark, tmp_path):
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 3
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, SCHEMA, last_write("key"), max_commits=3)
+    rows = spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    table.commit(rows.selectExpr("*", "false AS deleted"))
+    first_files = set(table.read().inputFiles())
+    for key in range(5):
+        table.commit(spark.createDataFrame([(key, None, True)], SCHEMA))
+    assert first_files < set(table.read().inputFiles())
+    assert table.read().count() == 4995
+
+
 def test_a_failed_commit_leaves_the_table_readable(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, "id bigint")
     table.commit(spark.range(3))
