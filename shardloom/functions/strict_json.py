@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shardloom.functions import ColumnOrName, once
 
 
-def with_json_object(frame: DataFrame, source: ColumnOrName) -> DataFrame:
+def with_json_object(frame: DataFrame, source: str) -> DataFrame:
     """Parse a text column, adding ``json_status`` and ``record``.
 
     The status is ``ok`` for exactly one object, ``not_object`` for any other single value, and
@@ -25,7 +25,7 @@ def with_json_object(frame: DataFrame, source: ColumnOrName) -> DataFrame:
     seal = F.xxhash64(source)
     wrapped = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
     is_single_value = F.try_variant_get("_wrapped", "$[1]", "bigint") == seal
-    is_object = F.ltrim(source, F.lit(" \t\r\n")).startswith("{")
+    is_object = F.expr(rf"trim(LEADING ' \t\r\n' FROM {source})").startswith("{")
     status = F.when(is_single_value, F.when(is_object, "ok").otherwise("not_object"))
     record = F.expr("if(json_status = 'ok', try_variant_get(_wrapped, '$[0]'), NULL)")
     return (

@@ -49,11 +49,11 @@ def train_logistic_model(
     The accuracy on the held-out documents goes to ``held_out.json``.
     """
     folder = storage.join(output_dir, "model")
-    with cached(with_topics(docs, labels)) as labelled:
-        classifier.fit(labelled).save(folder)
-        model = classifier.load(docs.sparkSession, folder)
-        scored = model.predict(labelled, keep=["doc_id", "topic", "in_training"])
-        predictions = write_table(scored, storage.join(output_dir, "predictions"))
+    labelled = checkpoint(with_topics(docs, labels))
+    classifier.fit(labelled).save(folder)
+    model = classifier.load(docs.sparkSession, folder)
+    scored = model.predict(labelled, keep=["doc_id", "topic", "in_training"])
+    predictions = write_table(scored, storage.join(output_dir, "predictions"))
     storage.write_json(storage.join(output_dir, "held_out.json"), accuracy(held_out(predictions)))
     return predictions
 
@@ -68,9 +68,9 @@ def train_ranking_model(
     """
     location = storage.join(output_dir, "model.json")
     pairs = judged_pairs(judgments, queries, vectors)
-    with cached(pairs.withColumn("held_out", fold_of("query_id") == 0)) as pairs:
-        Ranker.fit(pairs.where("NOT held_out")).save(location)
-        scored = checkpoint(Ranker.load(location).score(pairs).drop("features"))
+    pairs = checkpoint(pairs.withColumn("held_out", fold_of("query_id") == 0))
+    Ranker.fit(pairs.where("NOT held_out")).save(location)
+    scored = checkpoint(Ranker.load(location).score(pairs).drop("features"))
     report = agreement(scored.where("held_out"), "score", "inner_product")
     storage.write_json(storage.join(output_dir, "held_out.json"), {"agreement": report})
     return scored.select("query_id", "doc_id", "grade", "held_out", "score")

@@ -22,13 +22,14 @@ from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, reports_folder, r
 from shardloom.runtime import storage
 from shardloom.runtime.batches import rows_of
 from shardloom.runtime.storage import Location
-from shardloom.runtime.workspace import cached, checkpoint
+from shardloom.runtime.workspace import cached, task_count
 from shardloom.sources.embedding_shards import read_embedding_shards, write_embedding_segments
 from shardloom.sources.segmented_files import in_segments
 from shardloom.sources.tables import SCHEMAS
 from shardloom.sources.tar_reader import ShardListing, find_shards, read_archives
 from shardloom.sources.versioned_table import VersionedTable
 
+_DOCUMENTS_PER_TASK = 32768
 _BAD_MEMBERS = "shard string, member_pos bigint, member_name string, reason string, content binary"
 _RUNS = f"{SCHEMAS['embed_runs']}, n_documents bigint, n_bad bigint, failure string"
 
@@ -133,15 +134,19 @@ class _Job:
         return self.output
 
     def _embed(self, wave: Wave) -> DataFrame:
-        members = decode_members(self.read_wave(wave))
+        spark, members = self.output.spark, decode_members(self.read_wave(wave))
         bad_content = F.expr("if(status = 'ok', NULL, content)")
         with cached(members.withColumn("content", bad_content)) as decoded:
-            runs = checkpoint(self._plan_runs(wave, decoded))
+            planned = self._plan_runs(wave, decoded).toArrow()
+            runs = spark.createDataFrame(planned)
             self.output.quarantine.add_new(bad_members_of(decoded))
             sound = runs.where("failure IS NULL").select("shard", "run_id")
             accepted = decoded.join(F.broadcast(sound), "shard")
             docs = documents_of(accepted, "run_id").withColumnRenamed("text", "document")
-            segments = in_segments(docs, "shard", "member_pos")
+            # Encoding costs by the document, so its tasks are sized by count and not by bytes.
+            n_documents = sum(planned["n_documents"].to_pylist())
+            tasks = max(task_count(spark), n_documents // _DOCUMENTS_PER_TASK)
+            segments = in_segments(docs, "shard", "member_pos", tasks=tasks)
             with cached(embed_timed(segments, self.spec, "document")) as embedded:
                 write_embedding_segments(embedded, self.output.folder, shards=sound)
                 self._log(runs, embedded, accepted.where("status IS DISTINCT FROM 'ok'"))

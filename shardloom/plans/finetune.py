@@ -17,6 +17,12 @@ from shardloom.runtime.storage import Location
 _LOG = "epoch int, training_loss double, held_out_loss double"
 
 
+class _Epoch(NamedTuple):
+    epoch: int
+    training_loss: float | None
+    held_out_loss: float | None
+
+
 class _Adam(NamedTuple):
     """The table, and the running moments of its gradient (Kingma and Ba, 2015)."""
 
@@ -24,6 +30,11 @@ class _Adam(NamedTuple):
     mean: np.ndarray
     square: np.ndarray
 
+    @classmethod
+    def start(cls, table: np.ndarray) -> _Adam:
+        zeros = np.zeros(table.shape, np.float32)
+        return cls(table.astype(np.float32), zeros, zeros)
+
     def step(self, gradient: np.ndarray, number: int, learning_rate: float) -> _Adam:
         mean = 0.9 * self.mean + 0.1 * gradient
         square = 0.999 * self.square + 0.001 * np.square(gradient)
@@ -44,29 +55,32 @@ def finetune_encoder(
     queries: DataFrame,
     docs: DataFrame,
     folder: Location,
-    epochs: int = 12,
+    epochs: int = 8,
     learning_rate: float = 0.1,
 ) -> DataFrame:
-    """Train from hash-64 up to ``epochs``, going on from any checkpoint in ``folder``.
+    """Train up to ``epochs``, going on from any checkpoint in ``folder``. Epoch 0 is hash-64.
 
-    The folder becomes a model that ``EncoderSpec`` loads by name. The result has each epoch's
-    training_loss and held_out_loss, measured before its step; queries of fold 0 are held out.
+    The result has the training_loss and held_out_loss of each epoch; queries of fold 0 are held
+    out. The folder becomes a model that ``EncoderSpec`` loads by name. Training for long overfits,
+    so that model is the epoch with the lowest held-out loss, or without any such loss the last.
     """
 
     def checkpoint_of(epoch: int) -> str:
         return storage.join(folder, "checkpoints", f"epoch-{epoch:04d}.parquet")
 
+    def state_at(epoch: int) -> _Adam:
+        return _Adam.load(checkpoint_of(epoch)) if epoch else _Adam.start(hash_64_table())
+
     log_file = storage.join(folder, "training_log.json")
-    log = storage.read_json(log_file) if storage.stat(log_file) else []
-    start = hash_64_table().astype(np.float32)
-    state = _Adam.load(checkpoint_of(len(log))) if log else _Adam(start, 0 * start, 0 * start)
-    pairs = training_pairs(judgments, queries, docs)
-    for epoch in range(len(log) + 1, epochs + 1):
+    log = [_Epoch(*row) for row in storage.read_json(log_file)] if storage.stat(log_file) else []
+    state, pairs = state_at(len(log)), training_pairs(judgments, queries, docs)
+    for epoch in range(len(log), epochs + 1):
         *losses, gradient = evaluate_table(pairs, state.vector)
-        state = state.step(gradient, epoch, learning_rate)
-        state.save(checkpoint_of(epoch))
-        log.append([epoch, *losses])
+        state = state.step(gradient, epoch + 1, learning_rate)
+        state.save(checkpoint_of(epoch + 1))
+        log.append(_Epoch(epoch, *losses))
         storage.write_json(log_file, log)
-    table = pa.table({"vector": from_matrix(state.vector)})
+    best = min(reversed(log), key=lambda row: row.held_out_loss or 0)
+    table = pa.table({"vector": from_matrix(state_at(best.epoch).vector)})
     storage.write_parquet(storage.join(folder, TABLE_FILE), table)
     return docs.sparkSession.createDataFrame(log, _LOG)

@@ -40,7 +40,7 @@ def list_shard_members(spark: SparkSession, path: Location, report: Location) ->
     listed = checkpoint(member_checksums(scan_tar_shards(spark, path)))
     write_table(listed.where("fault IS NOT NULL").select("shard", "fault"), report)
     members = listed.where("fault IS NULL").drop("fault")
-    return members.withColumn("member_name", F.rtrim("member_name", F.lit("/")))
+    return members.withColumn("member_name", F.expr("trim(TRAILING '/' FROM member_name)"))
 
 
 def validate_dump(spark: SparkSession, root: Location) -> DataFrame:

@@ -34,14 +34,16 @@ _SEGMENTS = "file string, segment bigint, draft string, n_bytes bigint, n_rows b
 
 
 def in_segments(
-    rows: DataFrame, file: str, position: str, segment_rows: int = SEGMENT_ROWS
+    rows: DataFrame,
+    file: str,
+    position: str,
+    segment_rows: int = SEGMENT_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add a ``segment`` number, and bring the rows of each segment together in order."""
-    return (
-        rows.withColumn("segment", F.expr(f"{position} div {segment_rows}"))
-        .repartition(file, "segment")
-        .sortWithinPartitions(file, position)
-    )
+    rows = rows.withColumn("segment", F.expr(f"{position} div {segment_rows}"))
+    rows = rows.repartition(tasks, file, "segment") if tasks else rows.repartition(file, "segment")
+    return rows.sortWithinPartitions(file, position)
 
 
 def write_files(

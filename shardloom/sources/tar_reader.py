@@ -31,8 +31,11 @@ from shardloom.sources import tar_walk
 
 RANGE_BYTES = 16 << 20
 
+_MAX_WHOLE_RANGES = 64
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
+# What one reader takes: some members from a byte offset on, or without n_members a whole archive.
+_PARTS = "shard string, start bigint, first_pos bigint, n_members bigint"
 _MEMBERS = (
     "shard string, member_pos bigint, member_name string, is_file boolean, content binary, "
     "fault string"
@@ -94,18 +97,14 @@ def scan_tar_shards(
 def read_archives(
     spark: SparkSession, listing: ShardListing, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
-    """Scan the listed archives."""
-    sizes = [n_bytes for _, n_bytes in listing.shards]
-    tasks = task_count(spark, sum(sizes))
-    files = listing.to_frame(spark)
-    parts = files.where(f"n_bytes <= {range_bytes}").selectExpr(
-        "shard", "0L AS start", "0L AS first_pos", "CAST(NULL AS bigint) AS n_members"
-    )
-    if max(sizes, default=0) > range_bytes:
-        large = files.where(f"n_bytes > {range_bytes}")
-        parts = parts.unionByName(_cut_into_parts(large, listing.folder, range_bytes, tasks))
-    reader = partial(_read_parts, folder=listing.folder)
-    return map_batches(parts.repartition(tasks, "shard", "start"), reader, _MEMBERS)
+    """Scan the listed archives. Cutting one costs a pass over it, so only outsized ones are cut."""
+    half_a_share = sum(n_bytes for _, n_bytes in listing.shards) // (2 * task_count(spark))
+    limit = max(range_bytes, min(half_a_share, _MAX_WHOLE_RANGES * range_bytes))
+    parts = _as_whole_parts(spark, [shard for shard in listing.shards if shard[1] <= limit])
+    outsized = listing._replace(shards=[shard for shard in listing.shards if shard[1] > limit])
+    if outsized.shards:
+        parts = parts.unionByName(_cut_into_parts(spark, outsized, range_bytes))
+    return map_batches(parts, partial(_read_parts, folder=listing.folder), _MEMBERS)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
@@ -131,14 +130,23 @@ def refuse_faults(members: DataFrame) -> DataFrame:
     return members.select(F.inline(F.array(F.when(F.isnull(verdict), F.struct(columns)))))
 
 
-def _cut_into_parts(files: DataFrame, folder: str, range_bytes: int, tasks: int) -> DataFrame:
-    """One row per run of members. An archive that cannot be cut has one, without n_members."""
-    ranges = files.selectExpr(
+def _as_whole_parts(spark: SparkSession, shards: list[tuple[str, int]]) -> DataFrame:
+    """One part per archive, dealt out by size so that all tasks get about as many bytes."""
+    tasks = max(min(task_count(spark, sum(n_bytes for _, n_bytes in shards)), len(shards)), 1)
+    by_size = sorted(shards, key=lambda shard: -shard[1])
+    dealt = [(name, 0, 0, None) for task in range(tasks) for name, _ in by_size[task::tasks]]
+    return spark.createDataFrame(spark.sparkContext.parallelize(dealt, tasks), _PARTS)
+
+
+def _cut_into_parts(spark: SparkSession, listing: ShardListing, range_bytes: int) -> DataFrame:
+    """One part per run of members. An archive that cannot be cut stays a whole part."""
+    tasks = task_count(spark, sum(n_bytes for _, n_bytes in listing.shards))
+    ranges = listing.to_frame(spark).selectExpr(
         "shard", f"explode(sequence(0L, n_bytes - 1, {range_bytes}L)) AS offset"
     )
     counted = map_batches(
-        ranges.repartition(tasks, "shard", "offset"),
-        partial(_count_ranges, folder=folder, range_bytes=range_bytes),
+        ranges.repartition(tasks),
+        partial(_count_ranges, folder=listing.folder, range_bytes=range_bytes),
         "shard string, offset bigint, start bigint, n_members bigint, fits boolean",
     )
     in_shard = Window.partitionBy("shard")
@@ -148,7 +156,7 @@ def _cut_into_parts(files: DataFrame, folder: str, range_bytes: int, tasks: int)
         .withColumn("all_fit", F.bool_and("fits").over(in_shard))
         .where("if(all_fit, n_members > 0, offset = 0)")
         .selectExpr("shard", "start", "first_pos", "if(all_fit, n_members, NULL) AS n_members")
-    )
+    ).repartition(tasks)
 
 
 def _open_file(folder: str, shard: str) -> BinaryIO:

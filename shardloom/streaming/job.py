@@ -15,6 +15,8 @@ from shardloom.sources.tables import SCHEMAS
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 ANY_AGE = "36500d"
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(
     spark: SparkSession, inbox: Location, table: str, max_files: int | None = None
@@ -37,10 +39,21 @@ class StreamJob(ABC):
     spark: SparkSession
     folder: Location
 
-    def start(self, stream: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
-        """Run until stopped, or only until what has arrived so far is done."""
+    def start(
+        self, stream: DataFrame, until_caught_up: bool = False, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run until stopped, or only until what has arrived so far is done.
+
+        Every batch visits every partition of a job's state, and the first start fixes their
+        number. ``partitions`` sets it apart from the session's setting; one per core is usual.
+        """
         writer = self._writer(stream).option("checkpointLocation", self._place("_checkpoint"))
-        return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, partitions or usual)
+        try:
+            return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

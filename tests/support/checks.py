@@ -278,6 +278,6 @@ def check_ranker(result: pa.Table, tables_dir: str) -> float:
 
 def check_training_log(result: pa.Table, tables_dir: str) -> None:
     log = result.sort_by("epoch").to_pydict()
-    assert log["epoch"] == list(range(1, len(result) + 1))
+    assert log["epoch"] == list(range(len(result)))
     assert log["training_loss"][-1] < 0.75 * log["training_loss"][0]
     assert log["held_out_loss"][-1] < log["held_out_loss"][0]

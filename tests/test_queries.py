@@ -76,7 +76,7 @@ ROWS_WITHOUT_INPUT = {
     terms.corpus_size_estimates: 1,
     terms.tfidf_latent_vectors: 8,
     vectors.index_probe_recall: 5,
-    models.finetune_encoder: 12,
+    models.finetune_encoder: 9,
 }
 
 each_query = pytest.mark.parametrize(
