@@ -78,6 +78,11 @@ class EncoderSpec:
             raise ValueError("batch_size must be positive")
         object.__setattr__(self, "_factory", _find_factory(self.model_name, self.model_dir))
 
+    @property
+    def label(self) -> str:
+        """What decides the vectors. Those of specs with different labels must not be mixed."""
+        return f"{self.model_name} (float16)" if self.float16 else self.model_name
+
     def load(self) -> Encoder:
         """The encoder. A Python worker loads it once and keeps it for its later tasks."""
         return _load(self)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardloom.functions import ColumnOrName, once
+from shardloom.functions import once
 
 
 def with_json_object(frame: DataFrame, source: str) -> DataFrame:
@@ -21,48 +21,48 @@ def with_json_object(frame: DataFrame, source: str) -> DataFrame:
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first value. Wrapped as [text, hash of text], the hash is
-    # the second element only if the text is one whole value; a text cannot forge its own hash.
-    seal = F.xxhash64(source)
-    wrapped = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_single_value = F.try_variant_get("_wrapped", "$[1]", "bigint") == seal
-    is_object = F.expr(rf"trim(LEADING ' \t\r\n' FROM {source})").startswith("{")
-    status = F.when(is_single_value, F.when(is_object, "ok").otherwise("not_object"))
-    record = F.expr("if(json_status = 'ok', try_variant_get(_wrapped, '$[0]'), NULL)")
+    # the second element only if the text is one whole value; no text holds its own hash.
+    wrapped = f"try_parse_json('[' || {source} || ',' || xxhash64({source}) || ']')"
+    status = rf"""
+        CASE WHEN NOT try_variant_get(_wrapped, '$[1]', 'bigint') <=> xxhash64({source})
+             THEN 'malformed'
+             WHEN startswith(trim(LEADING ' \t\r\n' FROM {source}), '{{') THEN 'ok'
+             ELSE 'not_object' END"""
+    record = "if(json_status = 'ok', try_variant_get(_wrapped, '$[0]'), NULL) AS record"
     return (
-        frame.withColumn("_wrapped", once(F.try_parse_json(wrapped)))
-        .withColumn("json_status", once(status.otherwise("malformed")))
-        .withColumn("record", record)
-        .drop("_wrapped")
+        frame.withColumn("_wrapped", once(F.expr(wrapped)))
+        .withColumn("json_status", once(F.expr(status)))
+        .selectExpr("* EXCEPT (_wrapped)", record)
     )
 
 
-def json_string(value: ColumnOrName, path: str = "$") -> Column:
-    """The string at a path of a variant; null if something else or nothing is there."""
-    # Every JSON value can be cast to a string, but only a string can be cast to binary.
-    return F.try_variant_get(value, path, "binary").cast("string")
+def json_string(variant: str, path: str = "$") -> Column:
+    """The string at a path of a variant column; null if something else or nothing is there."""
+    return F.expr(_string_sql(variant, path))
 
 
-def json_type(value: ColumnOrName, path: str = "$") -> Column:
+def json_type(variant: str, path: str = "$") -> Column:
     """One of string, number, boolean, null, array and object; null if the path is missing."""
-    first_character = F.substring(_json_text(value, path), 1, 1)
-    by_first_character = F.expr(
-        "map('{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'n', 'null')"
-    )
-    return F.when(F.isnotnull(json_string(value, path)), "string").when(
-        F.isnotnull(first_character),
-        F.coalesce(F.try_element_at(by_first_character, first_character), F.lit("number")),
+    first_character = f"left({_json_sql(variant, path)}, 1)"
+    types = "map('{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'n', 'null')"
+    return F.expr(
+        f"""CASE WHEN {_string_sql(variant, path)} IS NOT NULL THEN 'string'
+                 WHEN try_variant_get({variant}, '{path}') IS NOT NULL
+                 THEN coalesce(try_element_at({types}, {first_character}), 'number') END"""
     )
 
 
-def is_filled(value: ColumnOrName, path: str = "$") -> Column:
+def is_filled(variant: str, path: str = "$") -> Column:
     """Whether a path holds anything other than null, false, zero, ``""``, ``[]`` or ``{}``."""
-    empty = r"^(null|false|-?0(\.0*)?|\[\]|\{\})$"
-    return F.coalesce(
-        json_string(value, path) != "",
-        ~_json_text(value, path).rlike(empty),
-        F.lit(False),
-    )
+    empty = "'null', 'false', '0', '0.0', '-0.0', '[]', '{}'"
+    string, other = _string_sql(variant, path), _json_sql(variant, path)
+    return F.expr(f"coalesce({string} != '', {other} NOT IN ({empty}), false)")
+
+
+def _string_sql(variant: str, path: str) -> str:
+    # Every JSON value can be cast to a string, but only a string can be cast to binary.
+    return f"string(try_variant_get({variant}, '{path}', 'binary'))"
 
 
-def _json_text(value: ColumnOrName, path: str) -> Column:
-    return F.to_json(F.try_variant_get(value, path, "variant"))
+def _json_sql(variant: str, path: str) -> str:
+    return f"to_json(try_variant_get({variant}, '{path}'))"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,16 +10,16 @@ from shardloom.functions import ColumnOrName
 SCORE_DECIMALS = 6
 
 
-def vector_fault(vector: ColumnOrName, dimension: int) -> Column:
+def vector_fault(vector: str, dimension: int) -> Column:
     """Why a vector cannot be used; null if it has ``dimension`` components, all finite."""
     # Searching an array in vain gives null rather than false when it has a null element.
-    has_nan = F.array_contains(vector, math.nan)
-    has_infinity = F.array_contains(vector, math.inf) | F.array_contains(vector, -math.inf)
-    return (
-        F.when(F.isnull(vector), "missing")
-        .when(F.size(vector) != dimension, "wrong_length")
-        .when(F.isnull(has_nan), "null_component")
-        .when(has_nan | has_infinity, "not_finite")
+    # NaN sorts above infinity, so the test of the maximum finds both.
+    return F.expr(
+        f"""CASE WHEN {vector} IS NULL THEN 'missing'
+                 WHEN size({vector}) != {dimension} THEN 'wrong_length'
+                 WHEN array_contains({vector}, float('nan')) IS NULL THEN 'null_component'
+                 WHEN array_max({vector}) >= float('inf') OR array_min({vector}) = float('-inf')
+                 THEN 'not_finite' END"""
     )
 
 

@@ -23,7 +23,7 @@ _STATUS = """
 
 
 def decode_members(members: DataFrame, strict: bool = False) -> DataFrame:
-    """Add status, url and text to each member.
+    """Add status, url and text to each member. Only bad members keep their content.
 
     A file is a document, with status ``ok``, if it holds one strict UTF-8 JSON object with a
     string url and text; the text may be empty. Other files get the first that applies of
@@ -41,6 +41,7 @@ def decode_members(members: DataFrame, strict: bool = False) -> DataFrame:
         .withColumns({name: json_string("record", f"$.{name}") for name in fields})
         .withColumn("status", once(status))
         .withColumns({name: F.expr(f"if(status = 'ok', {name}, NULL)") for name in fields})
+        .withColumn("content", F.expr("if(status = 'ok', NULL, content)"))
         .drop("payload", "json_status", "record")
     )
 
@@ -69,9 +70,9 @@ def count_members(members: DataFrame, batch_size: int) -> DataFrame:
     """The members, files, batches and bytes of each shard. Directories take up batch slots too."""
     size = "CAST(if(is_file, coalesce(octet_length(content), 0), 0) AS bigint)"
     return members.groupBy("shard").agg(
-        F.expr("count(*) AS n_members"),
+        F.expr("count(member_pos) AS n_members"),
         F.expr("count_if(is_file) AS n_files"),
-        F.expr(f"(count(*) + {batch_size - 1}) div {batch_size} AS n_batches"),
+        F.expr(f"(count(member_pos) + {batch_size - 1}) div {batch_size} AS n_batches"),
         F.expr(f"sum({size}) AS n_bytes"),
         F.expr(f"max({size}) AS max_bytes"),
     )

@@ -130,13 +130,16 @@ class _Job:
     read_wave: Callable[[Wave], DataFrame]
 
     def run(self, shards: DataFrame, options: RunOptions) -> EmbeddingOutput:
+        note = storage.join(reports_folder(self.output.folder), "encoder.json")
+        if options.resume and storage.stat(note) and storage.read_json(note) != self.spec.label:
+            raise ValueError(f"the finished shards were embedded by {storage.read_json(note)}")
+        storage.write_json(note, self.spec.label)
         run_in_waves(shards, self.output.folder, output_shard_name("shard"), options, self._embed)
         return self.output
 
     def _embed(self, wave: Wave) -> DataFrame:
-        spark, members = self.output.spark, decode_members(self.read_wave(wave))
-        bad_content = F.expr("if(status = 'ok', NULL, content)")
-        with cached(members.withColumn("content", bad_content)) as decoded:
+        spark = self.output.spark
+        with cached(decode_members(self.read_wave(wave))) as decoded:
             planned = self._plan_runs(wave, decoded).toArrow()
             runs = spark.createDataFrame(planned)
             self.output.quarantine.add_new(bad_members_of(decoded))

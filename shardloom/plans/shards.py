@@ -71,8 +71,7 @@ def decode_shards(
     With ``strict``, a bad member or archive fails the job before any document is written.
     """
     members = refuse_faults(members) if strict else members
-    bad_content = F.expr("if(status = 'ok', NULL, content)")
-    with cached(decode_members(members, strict).withColumn("content", bad_content)) as decoded:
+    with cached(decode_members(members, strict)) as decoded:
         quarantine = quarantine_members(decoded, output_dir)
         return write_table(documents_of(decoded), storage.join(output_dir, "documents")), quarantine
 

@@ -17,7 +17,7 @@ from shardloom.runtime.workspace import checkpoint
 from shardloom.sources.tables import SCHEMAS
 from shardloom.sources.versioned_table import VersionedTable, last_write
 
-_PAGES = "url string, text_sha256 string, embedding array<float>, deleted boolean"
+_PAGES = "url string, digest string, embedding array<float>, deleted boolean"
 
 
 def vector_quarantine(spark: SparkSession, folder: Location) -> VersionedTable:
@@ -70,18 +70,18 @@ class PageEmbeddings:
     def refresh(self, pages: DataFrame) -> DataFrame:
         """Make the table match ``pages``, which has each url once with its text.
 
-        Only new and changed texts are encoded, and only changes are written. The result has the
-        action taken for each url: insert, update, delete or keep.
+        Only new and changed texts are encoded, and only changes are written. Under another
+        encoder every text counts as changed. The result has the action taken for each url: insert,
+        update, delete or keep.
         """
-        stored = self.read().selectExpr("url", "text_sha256 AS stored_sha256")
-        action = """CASE WHEN stored_sha256 IS NULL THEN 'insert'
-                         WHEN text_sha256 IS NULL THEN 'delete'
-                         WHEN text_sha256 = stored_sha256 THEN 'keep' ELSE 'update' END"""
+        stored = self.read().selectExpr("url", "digest AS stored_digest")
+        action = """CASE WHEN stored_digest IS NULL THEN 'insert' WHEN digest IS NULL THEN 'delete'
+                         WHEN digest = stored_digest THEN 'keep' ELSE 'update' END"""
         plan = checkpoint(
-            pages.withColumn("text_sha256", F.sha2("text", 256))
+            pages.withColumn("digest", F.sha2(F.concat(F.lit(f"{self.spec.label}\n"), "text"), 256))
             .join(stored, "url", "full")
             .withColumn("action", F.expr(action))
-            .selectExpr("url", "action", "text_sha256", "if(action = 'keep', NULL, text) AS text")
+            .selectExpr("url", "action", "digest", "if(action = 'keep', NULL, text) AS text")
         )
         changes = plan.where("action != 'keep'").withColumn("deleted", F.expr("action = 'delete'"))
         if not changes.isEmpty():

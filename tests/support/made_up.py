@@ -144,7 +144,7 @@ def _shard_tables(texts: list[str]) -> dict[str, list[tuple]]:
     archives = {
         "data-pax.tar": tar_bytes(good),
         "data-gnu.tar.old.tar": tar_bytes(good[-5:], tarfile.GNU_FORMAT),
-        "data zipped%20[1].tar": gzip.compress(tar_bytes(good[:3])),
+        "data zippé:%20[1].tar": gzip.compress(tar_bytes(good[:3])),
         "data-bad.tar": tar_bytes(good[:2] + bad),
         "data-folders.tar": tar_bytes([("sub", None)]),
         "data-cut.tar": tar_bytes(good)[:1560],
@@ -153,7 +153,7 @@ def _shard_tables(texts: list[str]) -> dict[str, list[tuple]]:
         "data.tar": tar_bytes([]),
         **dict.fromkeys(["Data-1.tar", "data-1.tar.tmp", "other.tar"], tar_bytes(good[:1])),
     }
-    shards = {"data-1.tar": good + bad, "a.tar.tar": good[:9], "007": good[5:8], "_b=c d": bad[:9]}
+    shards = {"data-1.tar": good + bad, "a.tar.tar": good[:9], "007": good[5:8], "_é=: d": bad[:9]}
     members = [
         (shard, 300 * place, name, content is not None, content)
         for shard, contents in shards.items()

@@ -3,6 +3,8 @@ from __future__ import annotations
 import pytest
 
 from shardloom.cli import main
+from shardloom.encoders import EncoderSpec
+from shardloom.operators.embedding import embed
 from shardloom.operators.search.vector_index import VectorIndex
 from shardloom.queries.monitoring import embedding_run_summary
 from tests.support.made_up import document, write_rows, write_tree
@@ -33,7 +35,9 @@ def test_from_a_dump_to_an_index_and_a_classifier(spark, tmp_path, monkeypatch):
     assert read("terms/weights").count() == 3
     assert all(row.half_precision for row in read("tables/doc_vectors.parquet").collect())
     assert {row.status for row in embedding_run_summary(spark, "tables").collect()} == {"complete"}
-    assert VectorIndex.load(spark, "index").entries().count() == 4
+    question = spark.createDataFrame([(1, "which shard")], "query_id bigint, text string")
+    hits = VectorIndex.load(spark, "index").search(embed(question, EncoderSpec("hash-64")), k=1)
+    assert [hit.doc_id for hit in hits.collect()] == [3]
     topics = [row.predicted for row in sorted(read("classifier/predictions").collect())]
     assert topics == ["engine", "engine", "engine", "storage"]
 

@@ -110,6 +110,8 @@ def test_a_crashed_run_resumes_without_encoding_finished_shards(spark, shards, t
     assert encoded_texts(tmp_path / "second") == ["five", "two"]
     assert sorted(row.document for row in output.records().collect()) == ["", "five", "one", "two"]
     assert output.quarantine.read().count() == 1
+    with pytest.raises(ValueError, match="were embedded by spy"):
+        embed_corpus(spark, shards, SPEC, folder, resuming)
 
 
 def test_a_lost_task_doubles_nothing(spark, shards, tmp_path):

@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from shardloom.encoders import HASH_64, EncoderSpec
 from shardloom.operators.projection import Projection
 from shardloom.plans.vector_store import PageEmbeddings, VectorStore, vector_quarantine
 from shardloom.sources.tables import SCHEMAS
@@ -44,6 +45,13 @@ def test_a_refresh_encodes_and_writes_only_changes(spark, tmp_path):
     assert set((tmp_path / "store").rglob("*")) == files
 
 
+def test_another_encoder_redoes_every_page(spark, tmp_path):
+    pages = spark.createDataFrame([("a", "same")], "url string, text string")
+    PageEmbeddings(spark, tmp_path, EncoderSpec(HASH_64)).refresh(pages)
+    halved = PageEmbeddings(spark, tmp_path, EncoderSpec(HASH_64, float16=True))
+    assert halved.refresh(pages).collect() == [("a", "update")]
+
+
 def test_a_saved_projection_applies_to_new_vectors(spark, tmp_path):
     on_a_line = spark.range(3).selectExpr("array(float(3 * id), float(4 * id)) AS embedding")
     Projection.fit(on_a_line, dimension=2, n_components=1).save(tmp_path / "projection")
