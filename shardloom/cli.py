@@ -5,15 +5,17 @@ from __future__ import annotations
 import argparse
 import logging
 import math
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shardloom.encoders.spec import DEFAULT_BATCH_SIZE, DEFAULT_MODEL, EncoderSpec
 from shardloom.plans.classify import train_model
 from shardloom.plans.embed import EmbeddingOutput, embed_corpus
+from shardloom.plans.embed_dump import embed_dump
 from shardloom.plans.export import export_tables
-from shardloom.plans.prepare import prepare_corpus
+from shardloom.plans.prepare import Dump, prepare_corpus
 from shardloom.plans.shards import rebalance, validate_dump, validate_shard_folder
 from shardloom.plans.tfidf import compute_tfidf
 from shardloom.plans.vector_store import train_index
@@ -54,6 +56,11 @@ def _embedding(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1
 
 
+def _embed_dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Prepare and embed a dump in one job."""
+    embed_dump(Dump.on_disk(spark, args.input), args.spec, args.output, _run_options(args))
+
+
 def _tfidf(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the term weights of the documents in shards."""
     compute_tfidf(_members(spark, args), args.output)
@@ -90,9 +97,25 @@ def _rebalance(spark: SparkSession, args: argparse.Namespace) -> None:
     rebalance(_members(spark, args), args.output)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made --query on a folder of tables, and write its result."""
+    write_table(args.query(spark, args.input), args.output).show()
+
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        query = pkgutil.resolve_name(f"shardloom.queries.{name}")
+    except (ImportError, AttributeError, ValueError):
+        query = None
+    if not callable(query):
+        raise argparse.ArgumentTypeError(f"unknown query {name!r}")
+    return query
+
+
 MODES = {
     "prepare": _prepare,
     "embedding": _embedding,
+    "embed_dump": _embed_dump,
     "tfidf": _tfidf,
     "train_index": _train_index,
     "train_model": _train_model,
@@ -100,6 +123,7 @@ MODES = {
     "validate_dump": _validate_dump,
     "validate_shards": _validate_shards,
     "rebalance": _rebalance,
+    "query": _query,
 }
 
 
@@ -113,15 +137,16 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--mode", required=True, choices=MODES, metavar="MODE")
     parser.add_argument("--input", "--tar_file", required=True, help="a folder, a tar or a table")
     parser.add_argument("--output", "--output_dir", help="embedding defaults to INPUT_embeddings")
+    parser.add_argument("--query", type=_find_query, help="such as search.exact_search")
 
-    runs = parser.add_argument_group("prepare and embedding")
+    runs = parser.add_argument_group("prepare, embedding and embed_dump")
     runs.add_argument("--resume", action="store_true", help="skip shards that have an output")
     runs.add_argument("--shards_per_wave", type=int, default=WHOLE_RUN.shards_per_wave)
     runs.add_argument(
         "--time_limit", type=float, default=math.inf, help="seconds after which no new wave starts"
     )
 
-    encoder = parser.add_argument_group("embedding")
+    encoder = parser.add_argument_group("embedding and embed_dump")
     encoder.add_argument("--model_name", default=DEFAULT_MODEL)
     encoder.add_argument("--model_dir", help="a folder that holds a folder per model")
     encoder.add_argument("--batch_size", type=int, default=DEFAULT_BATCH_SIZE)
@@ -134,15 +159,17 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     training.add_argument("--labels", help="a Parquet table with doc_id and topic")
 
     args = parser.parse_args(argv)
-    if args.mode == "embedding":
+    if args.mode != "embedding" and args.output is None:
+        parser.error(f"mode {args.mode} needs --output")
+    if args.mode == "train_model" and args.labels is None:
+        parser.error("mode train_model needs --labels")
+    if args.mode == "query" and args.query is None:
+        parser.error("mode query needs --query")
+    if args.mode in ("embedding", "embed_dump"):
         try:
             args.spec = EncoderSpec(args.model_name, args.batch_size, args.float16, args.model_dir)
         except (ValueError, ImportError) as error:
             parser.error(str(error))
-    elif args.output is None:
-        parser.error(f"mode {args.mode} needs --output")
-    if args.mode == "train_model" and args.labels is None:
-        parser.error("mode train_model needs --labels")
     return args
 
 

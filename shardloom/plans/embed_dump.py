@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shardloom.encoders import EncoderSpec
 from shardloom.functions.names import output_shard_name
-from shardloom.operators.articles import PLACE, articles_of, build_manifest, parse_lines
+from shardloom.operators.articles import PLACE, articles_of, parse_lines
 from shardloom.operators.embedding import embed
 from shardloom.plans.prepare import Dump, line_quarantine, place_in_shards
 from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, run_in_waves
@@ -48,5 +48,5 @@ def embed_dump(
             docs = place_in_shards(articles_of(judged), wave).where("reason IS NULL")
             return write_embedding_segments(embed(docs, spec, "document"), output_dir, wave.shards)
 
-    manifest = build_manifest(dump.entries)
+    manifest = dump.manifest_for(output_dir)
     return run_in_waves(manifest, output_dir, output_shard_name("shard"), options, embed_wave)

@@ -37,6 +37,7 @@ class Dump:
 
     entries: DataFrame
     read: Callable[[Wave], tuple[DataFrame, DataFrame]]
+    root: Location | None = None
 
     @classmethod
     def on_disk(cls, spark: SparkSession, root: Location) -> Dump:
@@ -47,7 +48,7 @@ class Dump:
             unreadable = with_place(scan.unreadable).withColumn("reason", F.lit("invalid_utf8"))
             return with_place(scan.lines), unreadable
 
-        return cls(list_root(spark, root), read)
+        return cls(list_root(spark, root), read, root)
 
     @classmethod
     def in_tables(cls, entries: DataFrame, lines: DataFrame) -> Dump:
@@ -59,6 +60,13 @@ class Dump:
 
         return cls(entries, read)
 
+    def manifest_for(self, output_dir: Location) -> DataFrame:
+        """The shard of each subfolder, for a job that writes to ``output_dir``."""
+        places = output_dir, storage.parent(output_dir)
+        if self.root is not None and any(storage.same_place(self.root, p) for p in places):
+            raise ValueError("an output folder in the dump's root would change the shard numbers")
+        return build_manifest(self.entries)
+
 
 def line_quarantine(spark: SparkSession, output_dir: Location) -> VersionedTable:
     """The lines that runs into ``output_dir`` set aside. A whole file has no line_no."""
@@ -70,8 +78,6 @@ def prepare_corpus(
     spark: SparkSession, input_dir: Location, output_dir: Location, options: RunOptions = WHOLE_RUN
 ) -> DataFrame:
     """``pack_dump`` for the dump in the folder ``input_dir``."""
-    if any(storage.same_place(input_dir, p) for p in (output_dir, storage.parent(output_dir))):
-        raise ValueError("an output folder in the dump's root would change the shard numbers")
     return pack_dump(Dump.on_disk(spark, input_dir), output_dir, options)
 
 
@@ -100,7 +106,7 @@ def pack_dump(dump: Dump, output_dir: Location, options: RunOptions = WHOLE_RUN)
             .fillna(0)
         )
 
-    return run_in_waves(build_manifest(dump.entries), output_dir, F.col("shard"), options, pack)
+    return run_in_waves(dump.manifest_for(output_dir), output_dir, F.col("shard"), options, pack)
 
 
 def place_in_shards(articles: DataFrame, wave: Wave) -> DataFrame:

@@ -6,7 +6,7 @@ from shardloom.cli import main
 from shardloom.encoders import EncoderSpec
 from shardloom.operators.embedding import embed
 from shardloom.operators.search.vector_index import VectorIndex
-from shardloom.queries.monitoring import embedding_run_summary
+from shardloom.sources.embedding_shards import read_embedding_shards
 from tests.support.made_up import document, write_rows, write_tree
 
 
@@ -22,7 +22,9 @@ def test_from_a_dump_to_an_index_and_a_classifier(spark, tmp_path, monkeypatch):
         "rebalance --input uneven --output shards",
         "tfidf --tar_file shards/data-000001-000002.tar --output_dir terms",
         "embedding --input shards --model_name hash-64 --batch_size 1024 --float16",
+        "embed_dump --input dump --output direct --model_name hash-64",
         "export --input shards_embeddings --output tables",
+        "query --query monitoring.embedding_run_summary --input tables --output runs",
         "train_index --input tables/doc_vectors.parquet --output index",
         "train_model --input tables/corpus_docs.parquet --labels labels --output classifier",
     ]
@@ -32,9 +34,10 @@ def test_from_a_dump_to_an_index_and_a_classifier(spark, tmp_path, monkeypatch):
     def read(name):
         return spark.read.parquet(str(tmp_path / name))
 
+    assert read_embedding_shards(spark, "direct").count() == 4
     assert read("terms/weights").count() == 3
     assert all(row.half_precision for row in read("tables/doc_vectors.parquet").collect())
-    assert {row.status for row in embedding_run_summary(spark, "tables").collect()} == {"complete"}
+    assert {row.status for row in read("runs").collect()} == {"complete"}
     question = spark.createDataFrame([(1, "which shard")], "query_id bigint, text string")
     hits = VectorIndex.load(spark, "index").search(embed(question, EncoderSpec("hash-64")), k=1)
     assert [hit.doc_id for hit in hits.collect()] == [3]
@@ -53,6 +56,7 @@ def test_a_failed_shard_shows_in_the_exit_code(spark, tmp_path, capsys):
     [
         ("--mode unknown --input x", "invalid choice"),
         ("--mode embedding --input x --model_name unknown", "unknown model"),
+        ("--mode query --input x --output y --query search", "unknown query"),
         ("--mode tfidf --input x", "needs --output"),
         ("--mode train_model --input x --output y", "needs --labels"),
     ],
