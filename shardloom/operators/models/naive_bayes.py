@@ -7,8 +7,11 @@ a row per term: training is one aggregation, and scoring is a join and another a
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from shardloom.functions import literal, once
 from shardloom.functions.vectors import SCORE_DECIMALS
 from shardloom.operators.models.labels import N_FOLDS, count_topics, fold_of, topic_at, topic_index
+from shardloom.operators.reduce import sum_by_key
 from shardloom.operators.skew import lookup
 from shardloom.operators.terms.counts import IS_REAL_TERM, marked_terms
 from shardloom.runtime import storage
@@ -59,8 +63,7 @@ class NaiveBayesModel:
         """Count the terms of each ``text`` by ``topic``."""
         topics = list(count_topics(training))
         counts = checkpoint(_count_by_topic(training, topics))
-        totals = counts.selectExpr(_totals_sql("counts", len(topics))).first()[0]
-        return cls(topics, Totals(*totals), smoothing, counts)
+        return cls(topics, _totals(counts, len(topics))[0], smoothing, counts)
 
     def predict(self, docs: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per document the ``keep`` columns, which must identify it, and its best topic.
@@ -129,43 +132,63 @@ def _occurrences() -> Column:
     return F.explode(marked_terms()).alias("term")
 
 
-def _array_sql(element: str, length: int, element_type: str) -> str:
-    """SQL for an array of ``element`` with ``{i}`` running from 0."""
-    elements = ", ".join(element.format(i=i) for i in range(length))
-    return f"CAST(array({elements}) AS array<{element_type}>)"
-
-
 def _count_by_topic(docs: DataFrame, topics: Sequence[str], *by: str) -> DataFrame:
     """Each term's occurrences per topic. Those of ``EVERY_DOCUMENT`` count the documents."""
-    counts = _array_sql("count_if(label = {i})", len(topics), "bigint")
+    in_order = F.transform(
+        literal(list(topics), "array<string>"),
+        lambda topic: F.zeroifnull(F.try_element_at("by_topic", topic)),
+    )
     return (
-        docs.withColumn("label", topic_index(topics))
-        .select(*by, "label", _occurrences())
+        docs.select(*by, "topic", _occurrences())
+        .groupBy("term", *by, "topic")
+        .count()
         .groupBy("term", *by)
-        .agg(F.expr(counts).alias("counts"))
+        .agg(F.expr("map_from_entries(collect_list(struct(topic, count))) AS by_topic"))
+        .select("term", *by, in_order.alias("counts"))
     )
 
 
 def _count_by_fold(docs: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Per term and fold it occurs in: the fold's ``own`` counts, and the others' ``counts``."""
-    of_others = "sum(own[{i}]) OVER (PARTITION BY term) - own[{i}]"
-    own = _count_by_topic(docs, topics, "fold").withColumnRenamed("counts", "own")
-    return own.withColumn("counts", F.expr(_array_sql(of_others, len(topics), "bigint")))
+    add = "(total, fold) -> zip_with(total, fold, (m, n) -> m + n)"
+    of_others = f"aggregate(folds, transform(own, n -> -n), {add})"
+    return (
+        _count_by_topic(docs, topics, "fold")
+        .withColumnRenamed("counts", "own")
+        .withColumn("folds", F.expr("collect_list(own) OVER (PARTITION BY term)"))
+        .selectExpr("term", "fold", "own", f"{of_others} AS counts")
+    )
 
 
-def _totals_sql(counts: str, width: int, is_counted_term: str = "true") -> str:
-    """The aggregate that gives the fields of ``Totals``."""
-    n_docs, n_occurrences = (
-        _array_sql(f"coalesce(sum({counts}[{{i}}]) FILTER (WHERE {rows}), 0)", width, "bigint")
-        for rows in (f"NOT {IS_REAL_TERM}", IS_REAL_TERM)
+def _totals(
+    counts: DataFrame, width: int, by: str = "0", counted: str = "true"
+) -> dict[int, Totals]:
+    """The totals of ``counts`` for each value of ``by``. n_terms takes the ``counted`` terms."""
+    sums = (
+        counts.selectExpr(
+            f"{by} AS part",
+            f"{IS_REAL_TERM} AS is_real",
+            f"{counted} AS counted",
+            "posexplode(counts) AS (label, n)",
+        )
+        .groupBy("part", "label")
+        .agg(
+            F.expr("sum(if(is_real, 0, n))"),
+            F.expr("sum(if(is_real, n, 0))"),
+            F.expr("count_if(is_real AND counted)"),
+        )
     )
-    return f"struct({n_docs}, {n_occurrences}, count_if({IS_REAL_TERM} AND {is_counted_term}))"
+    totals = defaultdict(lambda: Totals([0] * width, [0] * width, 0))
+    for part, rows in groupby(sorted(sums.collect()), itemgetter(0)):
+        _, _, n_docs, n_occurrences, n_terms = map(list, zip(*rows))
+        totals[part] = Totals(n_docs, n_occurrences, n_terms[0])
+    return totals
 
 
 def _totals_by_fold(by_fold: DataFrame, width: int) -> list[Totals]:
     """For each fold, the totals of all other folds."""
-    only_here = _totals_sql("own", width, is_counted_term="array_max(counts) = 0")
-    own = {fold: Totals(*t) for fold, t in by_fold.groupBy("fold").agg(F.expr(only_here)).collect()}
+    own_counts = by_fold.withColumnsRenamed({"counts": "others", "own": "counts"})
+    own = _totals(own_counts, width, by="fold", counted="array_max(others) = 0")
     n_terms = by_fold.where(IS_REAL_TERM).select("term").distinct().count()
 
     def without(fold: int) -> Totals:
@@ -173,7 +196,7 @@ def _totals_by_fold(by_fold: DataFrame, width: int) -> list[Totals]:
         return Totals(
             [sum(totals.n_docs[i] for totals in others) for i in range(width)],
             [sum(totals.n_occurrences[i] for totals in others) for i in range(width)],
-            n_terms - (own[fold].n_terms if fold in own else 0),
+            n_terms - own[fold].n_terms,
         )
 
     return [without(fold) for fold in range(N_FOLDS)]
@@ -186,15 +209,12 @@ def _evidence(
     if min(smoothings) <= 0:
         raise ValueError("smoothing must be positive")
     on = [name for name in counts.columns if name != "counts"]
-    logs = ", ".join(_array_sql(f"ln(counts[{{i}}] + {s}D)", width, "double") for s in smoothings)
+    logs = ", ".join(f"transform(counts, n -> ln(n + {amount}D))" for amount in smoothings)
     vocabulary = counts.where(f"{IS_REAL_TERM} AND array_max(counts) > 0")
     table = vocabulary.selectExpr(*on, f"concat({logs}) AS logs")
-    sums = _array_sql("coalesce(sum(logs[{i}]), 0)", width * len(smoothings), "double")
-    return (
-        lookup(docs.select(*keep, _occurrences()), table, on, "left")
-        .groupBy(*keep)
-        .agg(F.count("logs").alias("n_known"), F.expr(sums).alias("evidence"))
-    )
+    occurrences = lookup(docs.select(*keep, _occurrences()), table, on, "left")
+    summed = sum_by_key(occurrences, keep, "logs", width * len(smoothings), "int(logs IS NOT NULL)")
+    return summed.withColumnsRenamed({"sums": "evidence", "total": "n_known"})
 
 
 def _decide(evidence: DataFrame) -> DataFrame:

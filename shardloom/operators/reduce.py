@@ -1,9 +1,9 @@
-"""Passes over a table that bring back a result of fixed size, for fitting models."""
+"""Sums of arrays, by key or over a whole table, and samples, for fitting and applying models."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,33 @@ from pyspark.sql import functions as F
 from shardloom.runtime.batches import Batches, map_batches
 
 _FAN_IN = 16
+_MAX_AGGREGATES = 48
+
+
+def sum_by_key(
+    rows: DataFrame, key: Sequence[str], array: str, width: int, scalar: str, weight: str = "1D"
+) -> DataFrame:
+    """Per key: the weighted sum of a column of arrays as ``sums``, and of ``scalar`` as ``total``.
+
+    Null arrays count as zeros. Spark compiles only so many aggregates at once, so long arrays
+    are summed in stretches, which are then put together again.
+    """
+    step = min(width, _MAX_AGGREGATES)
+    sums = ", ".join(f"coalesce(sum({weight} * get({array}, _at + {i})), 0)" for i in range(step))
+    aggregates = (
+        F.expr(f"CAST(array({sums}) AS array<double>) AS sums"),
+        F.expr(f"coalesce(sum({scalar}), 0) AS total"),
+    )
+    if step == width:
+        return rows.withColumn("_at", F.lit(0)).groupBy(*key).agg(*aggregates)
+    in_order = "flatten(sort_array(collect_list(struct(_at, sums))).sums)"
+    return (
+        rows.withColumn("_at", F.expr(f"explode(sequence(0, {width - 1}, {step}))"))
+        .groupBy(*key, "_at")
+        .agg(*aggregates)
+        .groupBy(*key)
+        .agg(F.expr(f"slice({in_order}, 1, {width}) AS sums"), F.expr("max(total) AS total"))
+    )
 
 
 def sum_arrays(

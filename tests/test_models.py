@@ -42,6 +42,17 @@ def test_a_fold_without_training_documents_is_left_out(spark):
     assert cross_validate(one_fold, [1.0]).isEmpty()
 
 
+def test_hundreds_of_topics(spark):
+    docs = spark.range(1005).selectExpr(
+        "id AS doc_id", "'word' || id % 201 AS text", "string(id % 201) AS topic"
+    )
+    assert {row.accuracy for row in cross_validate(docs, [0.1, 1.0]).collect()} == {1.0}
+    training = docs.withColumn("in_training", F.lit(True))
+    for model in (NaiveBayesModel.fit(training), TermClassifier.fit(training)):
+        predictions = model.predict(docs, ["doc_id", "topic"]).collect()
+        assert sum(row.predicted == row.topic for row in predictions) == 1005
+
+
 @pytest.fixture
 def two_kinds(spark):
     return spark.range(40).selectExpr(
