@@ -142,7 +142,7 @@ def _split_by_cell(batch: pa.RecordBatch) -> Iterator[tuple[object, pa.RecordBat
         yield cell, batch.take(rows)
 
 
-def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     """The columns of each row's ``k`` highest scores, in linear time. Ties go to the left."""
     n_rows, width = scores.shape
     k = min(k, width)
@@ -177,7 +177,7 @@ class _Leaders:
         step = max(_SCORES_AT_ONCE // len(candidates), 1)
         for some in np.split(rows, range(step, len(rows), step)):
             scores = self._scoring.score(self._queries[some], vectors)
-            best = _best_columns(self._scoring.comparable(scores), self._k)
+            best = best_columns(self._scoring.comparable(scores), self._k)
             doc_ids = np.hstack([self._doc_ids[some], candidate_ids[best]])
             scores = np.hstack([self._scores[some], np.take_along_axis(scores, best, 1)])
             order = np.lexsort((doc_ids, -self._scoring.comparable(scores)))[:, : self._k]

@@ -7,7 +7,7 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cache
 from pathlib import Path
@@ -19,6 +19,7 @@ from shardloom.runtime import storage
 
 TASK_BYTES = 128 << 20
 
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 _PACKAGE = Path(__file__).parents[1]
 _own_folders = ExitStack()
 atexit.register(_own_folders.close)
@@ -56,11 +57,38 @@ def scratch_location(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where losing an executor cannot undo it."""
+    """Compute a frame once into the shared folder, where losing an executor cannot undo it.
+
+    Spark frees the files once no frame refers to them, unless the session forbids that.
+    """
     shared_folder(frame.sparkSession)
+    # Spark reads this when it writes a checkpoint, but from the context, which has no setter.
+    frame.sparkSession.sparkContext._conf.setIfMissing(_CLEAN_CHECKPOINTS, "true")
     return frame.checkpoint()
 
 
+@contextmanager
+def stored(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame as a Parquet table in the shared folder for one block of code."""
+    spark = frame.sparkSession
+    with storage.temporary_folder(storage.join(shared_folder(spark), "table")) as folder:
+        location = storage.join(folder, "rows")
+        frame.write.parquet(location)
+        yield spark.read.schema(frame.schema).parquet(location)
+
+
+@contextmanager
+def rolling_table() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For the state of a loop: a function that stores a frame and then frees the one before it."""
+    with ExitStack() as latest:
+
+        def replace(frame: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(stored(frame))
+
+        yield replace
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for one block of code. Lost parts are computed again."""

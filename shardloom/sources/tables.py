@@ -72,4 +72,5 @@ def write_table(frame: DataFrame, location: Location, *partition_by: str) -> Dat
     """Write a new Parquet table and return it as stored. An existing table is never replaced."""
     location = storage.qualify(location)
     frame.write.mode("errorifexists").parquet(location, partitionBy=list(partition_by) or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location).select(frame.columns)
+    quoted = ("`" + name.replace("`", "``") + "`" for name in frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location).select(*quoted)

@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 from shardloom.operators.skew import BROADCAST_BYTES_SETTING
 from tests.support import made_up
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in which a task gets a second attempt, as it would on a cluster."""
     session = (
-        SparkSession.builder.master("local[*,2]")
-        .config("spark.sql.shuffle.partitions", "8")
+        SparkSession.builder.master("local[4,2]")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -24,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # On tables this small, compiling code thoroughly takes longer than running it.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -32,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
