@@ -71,7 +71,7 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(stream)]
         fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         distinct = fragments.dictionary_encode()
-        encoded = [*map(self._fragment_ids, distinct.dictionary.to_pylist())]
+        encoded = [*map(self._fragment_ids, np.asarray(distinct.dictionary))]
         ids = pa.array(encoded, pa.list_(pa.int32())).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, starts)), ids.values)
 

@@ -20,7 +20,7 @@ from shardloom.llm.quality import judge_quality, learn_quality_rules
 from shardloom.llm.sentence_dedup import remove_repeated_passages
 from shardloom.llm.sharding import assign_shards, even_layout, placement
 from shardloom.llm.simhash import near_duplicate_groups
-from shardloom.llm.tokenizer import decode_ids, encode_texts
+from shardloom.llm.tokenizer import round_trip
 from shardloom.llm.url_filter import judge_urls
 from shardloom.runtime.workspace import checkpoint
 
@@ -116,9 +116,8 @@ def sentence_span_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text encoded and decoded again: its number of tokens, and digests of both results."""
-    model = corpus.load_tokenizer()
-    encoded = encode_texts(read_corpus_table(spark, tables_dir, "documents"), model)
-    return decode_ids(encoded.select("doc_id", "ids"), model).selectExpr(
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    return round_trip(docs, corpus.load_tokenizer()).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",

@@ -16,6 +16,8 @@ from shardloom.llm.piece_codec import Decoder, Encoder
 from shardloom.llm.piece_model import PieceModel
 from shardloom.llm.udfs import per_batch
 
+Codec = Callable[[pa.Array], pa.Array]
+
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``: exactly those that the sentencepiece library gives, without begin or end ids.
@@ -36,20 +38,38 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("text", decode(F.col("ids")))
 
 
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``decode_ids`` after ``encode_texts``, in one Python worker per task rather than two."""
+    both = _column_function(docs.sparkSession, _both_ways, model, "ids array<int>, text string")
+    return docs.withColumn("ids", once(both(text_bytes("text")))).withColumns(
+        {"ids": F.col("ids.ids"), "text": F.col("ids.text")}
+    )
+
+
+def _both_ways(model: PieceModel) -> Codec:
+    encode, decode = Encoder(model), Decoder(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "text"])
+
+    return there_and_back
+
+
 @dataclass
 class _BuiltOnDemand:
     """A broadcast value stays with its worker, so tables and caches outlive single tasks."""
 
-    build: type[Encoder] | type[Decoder]
+    build: Callable[[PieceModel], Codec]
     model: PieceModel
 
     @cached_property
-    def codec(self) -> Callable[[pa.Array], pa.Array]:
+    def codec(self) -> Codec:
         return self.build(self.model)
 
 
 def _column_function(
-    spark: SparkSession, build: type[Encoder] | type[Decoder], model: PieceModel, result_type: str
+    spark: SparkSession, build: Callable[[PieceModel], Codec], model: PieceModel, result_type: str
 ) -> Callable[[Column], Column]:
     shared = spark.sparkContext.broadcast(_BuiltOnDemand(build, model))
     return per_batch(spark, lambda values: shared.value.codec(values), result_type)
