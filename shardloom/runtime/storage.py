@@ -1,13 +1,15 @@
 """File access that works alike in the application and inside tasks.
 
 A location is a URI in the form Spark accepts (``hdfs://``, ``s3a://``, ``gs://``, ``file:``).
-A plain path means a file system that is mounted at the same place on every node.
+As in Spark, a plain path lies in the session's default file system, ``fs.defaultFS``. Where that
+is the local one, it must be mounted at the same place on every node.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -18,6 +20,7 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyspark import SparkContext
 
 Location = str | os.PathLike
 
@@ -39,9 +42,24 @@ def qualify(location: Location) -> str:
     uri = _URI.fullmatch(location)
     if uri and uri["scheme"] != "file":
         return location.rstrip("/")
+    home = None if uri else _remote_home(SparkContext._active_spark_context)
+    if home:
+        path = posixpath.normpath(posixpath.join(home["path"], location))
+        return f"{home['scheme']}://{home['host'] or ''}{path}".rstrip("/")
     return "file:" + os.path.abspath(uri["path"] if uri else location)
 
 
+def _remote_home(context: SparkContext | None) -> re.Match | None:
+    """The working folder in the default file system, unless that is local. Tasks have neither."""
+    if context is None:
+        return None
+    settings = context._jsc.hadoopConfiguration()
+    if settings.get("fs.defaultFS").startswith("file:"):
+        return None
+    default = context._jvm.org.apache.hadoop.fs.FileSystem.get(settings)
+    return _URI.fullmatch(default.getWorkingDirectory().toString())
+
+
 def join(folder: Location, *names: str) -> str:
     return "/".join((qualify(folder), *names))
 

@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _use_for_checkpoints(context, _own_folder_in(tempfile.gettempdir()))
+    return _use_for_checkpoints(context, _own_folder_in(f"file:{tempfile.gettempdir()}"))
 
 
 @cache

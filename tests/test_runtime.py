@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import gc
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from shardloom.runtime import storage
-from shardloom.runtime.workspace import scratch_location, shared_folder
+from shardloom.runtime.workspace import checkpoint, rolling_table, scratch_location, shared_folder
 
 
 def test_locations_are_qualified_alike():
@@ -30,3 +33,38 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_plain_paths_lie_in_the_default_file_system(spark, tmp_path):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://store/")
+    try:
+        assert storage.qualify("/data/a/") == "viewfs://store/data/a"
+        assert storage.qualify("a").startswith("viewfs://store/user/")
+        assert storage.qualify("file:/a") == "file:/a"
+    finally:
+        settings.set("fs.defaultFS", "file:///")
+
+
+def test_a_checkpoint_is_freed_once_nothing_refers_to_it(spark):
+    folder = Path(storage.mounted_path(shared_folder(spark)))
+    before = set(folder.glob("rdd-*"))
+    frame = checkpoint(spark.range(3))
+    (written,) = set(folder.glob("rdd-*")) - before
+    del frame
+    deadline = time.monotonic() + 30
+    while written.exists() and time.monotonic() < deadline:
+        spark.range(1).count()
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
+    assert not written.exists()
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    folder = Path(storage.mounted_path(shared_folder(spark)))
+    with rolling_table() as store:
+        state = store(store(spark.range(1)).selectExpr("id + 1 AS id"))
+        assert state.collect() == [(1,)] and len(list(folder.glob("table-*"))) == 1
+    assert not list(folder.glob("table-*"))
