@@ -1,4 +1,4 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions. But for oversized JSON, all of them run inside the JVM."""
 
 import json
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 import math
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from shardloom.functions.names import natural_key, output_shard_name, shard_name
 from shardloom.functions.text import terms, url_host
 from shardloom.functions.vectors import vector_fault
-from shardloom.operators.articles import articles_of, parse_lines
+from shardloom.operators.articles import PLACE, articles_of, number_articles, parse_lines
+from shardloom.operators.members import decode_members
+from shardloom.runtime.workspace import checkpoint
 from tests.support import brute_force as brute
 from tests.support.compare import plan_of
 from tests.support.made_up import AWKWARD_LINES
@@ -61,7 +64,35 @@ def test_random_lines_parse_as_in_python(spark, lines):
 
 def test_a_line_is_parsed_once_however_many_fields_are_used(spark):
     lines = spark.createDataFrame([("{}",)], "raw_line string")
-    assert plan_of(articles_of(parse_lines(lines)).where("embeddable")).count("parseJson") == 1
+    plan = plan_of(articles_of(parse_lines(lines)).where("embeddable"))
+    assert plan.count("parseJson(concat") == plan.count("second_opinion(") == 1
+
+
+OVERSIZED = [
+    '{"url":"u","text":"%s"}' % ("é" + "a" * 22_000_000),
+    '{"url":"u","text":"key","%s":null}' % ("k" * 60_000),
+    '{"url":"u","text":"number","n":%s}' % ("9" * 5000),
+    '{"url":"u","text":"","text":"nesting","x":%s}' % ("[" * 1200 + "]" * 1200),
+]
+
+
+def test_lines_beyond_sparks_limits_parse_as_in_python_and_keep_their_numbers(spark):
+    deep = "[" * 1200 + "]" * 1200
+    others = [deep, deep[:-1], f'{{"text":{deep}}}', f'{{"text":{{}},"x":{deep}}}']
+    assert_parsed_as_python_does(spark, [*others, OVERSIZED[2] + "x", f'{{"x":[{deep},NaN]}}'])
+
+    lines = pa.table({"line_no": range(5), "raw_line": [*OVERSIZED, '{"text":"last"}']})
+    placed = spark.createDataFrame(lines).selectExpr("'AA' subfolder", "'f' file_name", "*")
+    articles = articles_of(parse_lines(placed)).selectExpr(*PLACE, "length(text) AS n")
+    numbered = number_articles(checkpoint(articles)).select("article_id", "n")
+    assert sorted(numbered.collect()) == list(enumerate([22_000_001, 3, 6, 7, 4]))
+
+
+def test_members_beyond_sparks_limits_are_documents(spark):
+    contents = pa.table({"content": [line.encode() for line in OVERSIZED]})
+    members = spark.createDataFrame(contents).withColumn("is_file", F.lit(True))
+    decoded = decode_members(members).selectExpr("status", "url", "left(text, 3)")
+    assert decoded.collect() == [("ok", "u", start) for start in ("éaa", "key", "num", "nes")]
 
 
 def test_terms_are_runs_of_letters_and_numbers(spark):
