@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shardloom.runtime.batches import Batches, map_batches
 
 _FAN_IN = 16
+_COLLECTED_BYTES = 128 << 20
 _MAX_AGGREGATES = 48
 
 
@@ -59,7 +60,7 @@ def sum_arrays(
 
     sums = map_batches(frame, add_batches, "packed binary")
     n_sums = frame.rdd.getNumPartitions()
-    while n_sums > _FAN_IN:
+    while n_sums > max(min(_FAN_IN, _COLLECTED_BYTES // (8 * math.prod(shape) or 1)), 1):
         n_sums = math.ceil(n_sums / _FAN_IN)
         sums = map_batches(sums.repartition(n_sums), add_sums, "packed binary")
     return _total(_unpack(sums.toArrow().to_batches()), shape)

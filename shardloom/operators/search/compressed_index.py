@@ -11,18 +11,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.functions.vectors import inner_product
-from shardloom.operators.search.nearest import Scoring, best_hits, nearest
+from shardloom.operators.search.nearest import Scoring, best_hits, nearest_in_cells
 from shardloom.operators.search.quantizer import Quantizer
+from shardloom.operators.search.vector_index import (
+    RECALL_AT_10,
+    in_probed_lists,
+    measure_lists,
+    train_centroids,
+    with_list,
+    with_probes,
+)
 from shardloom.operators.skew import fetch
 from shardloom.runtime import storage
 from shardloom.runtime.batches import with_vector_columns
 from shardloom.runtime.storage import Location
-from shardloom.sources.tables import write_table
+from shardloom.runtime.workspace import checkpoint
+from shardloom.sources.tables import in_ranges, write_table
 
 _CODEWORDS = 256
 _MAX_ITERATIONS = 10
 _MIN_GAIN = 0.025
-_CODES = "doc_id bigint, vector_id bigint, code binary, sq_error double"
+_CODES = "doc_id bigint, vector_id bigint, code binary, sq_error double, list_id int"
 
 
 def train_codebooks(vectors: DataFrame, n_bytes: int = 8) -> Quantizer:
@@ -51,23 +60,39 @@ def code_numbers(code: str = "code") -> Column:
 
 @dataclass(frozen=True)
 class CompressedIndex:
-    """Stored codebooks and the code of every document."""
+    """Stored codebooks and the code of every document, filed in lists under coarse centroids.
+
+    ``sizes`` and ``n_probe`` are measured when the index is built, as for a ``VectorIndex``.
+    """
 
     codebooks: Quantizer
     codes: DataFrame
+    centroids: Quantizer
+    sizes: np.ndarray
+    n_probe: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, codebooks: Quantizer, folder: Location) -> CompressedIndex:
-        coded = with_code(vectors, codebooks).select("doc_id", "vector_id", "code", "sq_error")
-        write_table(coded, storage.join(folder, "codes"))
+    def build(
+        cls, vectors: DataFrame, codebooks: Quantizer, folder: Location, n_lists: int | None = None
+    ) -> CompressedIndex:
+        centroids = train_centroids(vectors, n_lists)
+        filed = checkpoint(with_list(with_code(vectors, codebooks), centroids))
+        coded = filed.select("doc_id", "vector_id", "code", "sq_error", "list_id")
+        write_table(in_ranges(coded, "list_id", "doc_id"), storage.join(folder, "codes"), "list_id")
         codebooks.save(storage.join(folder, "codebooks.parquet"))
+        centroids.save(storage.join(folder, "centroids.parquet"))
+        measure_lists(filed, centroids, folder, RECALL_AT_10)
         return cls.load(vectors.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: Location) -> CompressedIndex:
+        measured = storage.read_json(storage.join(folder, "index.json"))
         return cls(
             Quantizer.load(storage.join(folder, "codebooks.parquet")),
             spark.read.schema(_CODES).parquet(storage.join(folder, "codes")),
+            Quantizer.load(storage.join(folder, "centroids.parquet")),
+            np.array(measured["sizes"], np.int64),
+            measured["n_probe"],
         )
 
     def search(
@@ -75,19 +100,21 @@ class CompressedIndex:
     ) -> DataFrame:
         """Pick a short list per query from the codes alone, then rank it by the full ``vectors``.
 
-        Codes tell neighbours apart less well as the corpus grows denser, so by default the short
-        list grows with the cube root of its size.
+        Only the lists near a query are read. Codes tell neighbours apart less well as the corpus
+        grows denser, so by default the short list grows with the cube root of its size.
         """
         if short_list is None:
-            short_list = k * max(10, math.ceil(math.cbrt(self.codes.count())))
+            short_list = k * max(10, math.ceil(math.cbrt(self.sizes.sum())))
         codebooks = self.codebooks
 
         def decode(codes: pa.Array) -> np.ndarray:
             packed = np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), np.uint8)
             return codebooks.decode(packed.reshape(len(codes), -1))
 
-        codes = self.codes.selectExpr("doc_id", "code AS embedding")
-        listed = nearest(queries, codes, max(short_list, k), Scoring(read_candidates=decode))
+        probing = checkpoint(with_probes(queries, self.centroids, self.sizes, self.n_probe, k))
+        codes = in_probed_lists(self.codes, probing).withColumnRenamed("code", "embedding")
+        scoring = Scoring(read_candidates=decode)
+        listed = nearest_in_cells(probing, codes, max(short_list, k), scoring)
         rescored = (
             fetch(listed.select("query_id", "doc_id"), vectors, ["doc_id"])
             .join(queries.selectExpr("query_id", "embedding AS query"), "query_id")

@@ -5,6 +5,7 @@ MLlib's k-means can neither start from given centroids nor fit several codebooks
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,14 +18,15 @@ from shardloom.runtime import storage
 from shardloom.runtime.batches import from_matrix, to_matrix
 from shardloom.runtime.storage import Location
 
-# Bounds the codebooks, which every task receives, to 32 MiB.
-MAX_COMPONENTS = 1 << 22
-MAX_CODEWORDS = 1 << 16
+# Every task receives the codebooks as one value, which Spark limits to twice this size.
+MAX_CODEBOOK_BYTES = 1 << 30
 
 _DISTANCES_AT_ONCE = 1 << 17
+_GROUP_SIZE = 256
 _SEED_SURPLUS = 4
 _SEED_TRIALS = 4
-_CAREFUL_SEEDS = 256
+# Each draw adds one seed for this many that there are already.
+_SEEDS_PER_NEW_SEED = 64
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,8 @@ class Quantizer:
     codebooks: np.ndarray
 
     def __post_init__(self) -> None:
-        if self.codebooks.size > MAX_COMPONENTS:
-            raise ValueError(f"codebooks may hold at most {MAX_COMPONENTS} numbers")
+        if self.codebooks.nbytes > MAX_CODEBOOK_BYTES:
+            raise ValueError(f"codebooks may take at most {MAX_CODEBOOK_BYTES} bytes")
 
     @classmethod
     def from_first(cls, vectors: DataFrame, order: str, size: int) -> Quantizer:
@@ -48,10 +50,8 @@ class Quantizer:
         cls, vectors: DataFrame, n_vectors: int, size: int, n_pieces: int = 1
     ) -> Quantizer:
         """Codebooks to start from: distinct, well spread pieces of a repeatable sample."""
-        size = min(size, MAX_CODEWORDS)
         drawn = sample_by_hash(vectors, "doc_id", _SEED_SURPLUS * size, n_vectors)
         points = to_matrix(drawn.select("embedding").toArrow()["embedding"])
-        size = min(size, MAX_COMPONENTS // max(points.shape[1], 1))
         seeds = [_spread_seeds(piece, size) for piece in np.hsplit(points, n_pieces)]
         shape = max(map(len, seeds)), seeds[0].shape[1]
         return cls(np.stack([np.resize(piece, shape) for piece in seeds]))
@@ -98,12 +98,8 @@ class Quantizer:
         """Each piece's nearest codeword, the first of equally near ones, and its squared error."""
         pieces = points.reshape(len(points), len(self.codebooks), -1)
         codes = np.empty(pieces.shape[:2], np.int32)
-        step = max(_DISTANCES_AT_ONCE // self.size, 64)
-        for index, codebook in enumerate(self.codebooks):
-            for start in range(0, len(points), step):
-                closeness = pieces[start : start + step, index] @ codebook.T
-                closeness -= self._handicaps[index]
-                codes[start : start + step, index] = closeness.argmax(axis=1)
+        for index, groups in enumerate(self._groups):
+            codes[:, index] = groups.nearest(pieces[:, index])
         misses = pieces - self.decode(codes).reshape(pieces.shape)
         return codes, np.einsum("ijk,ijk->ij", misses, misses)
 
@@ -112,13 +108,8 @@ class Quantizer:
         return self.codebooks[np.arange(len(self.codebooks)), codes].reshape(len(codes), -1)
 
     @cached_property
-    def _handicaps(self) -> np.ndarray:
-        """Half of each codeword's squared length; infinite for repeats, which must never win."""
-        handicaps = np.full(self.codebooks.shape[:2], np.inf)
-        for handicap, codebook in zip(handicaps, self.codebooks):
-            first = _first_occurrences(codebook)
-            handicap[first] = np.square(codebook[first]).sum(axis=1) / 2
-        return handicaps
+    def _groups(self) -> list[CodewordGroups]:
+        return [CodewordGroups(codebook) for codebook in self.codebooks]
 
     def save(self, location: Location) -> None:
         """Store the codebooks as a Parquet file with the columns piece, code and codeword."""
@@ -135,6 +126,59 @@ class Quantizer:
         return cls(np.stack(np.vsplit(to_matrix(table["codeword"]), n_pieces)))
 
 
+class CodewordGroups:
+    """A codebook in groups of nearby codewords, for finding the nearest one exactly.
+
+    No codeword of a group is closer to a point than the group's centre less its radius. So after
+    the nearest group, a point is compared only with those that this bound does not rule out.
+    """
+
+    def __init__(self, codebook: np.ndarray) -> None:
+        # Repeats are left out, so that the first of equal codewords always wins.
+        codes = _first_occurrences(codebook)
+        self._codebook, self._half_squares = codebook, np.square(codebook).sum(axis=1) / 2
+        seeds = _spread_seeds(codebook[codes], math.ceil(len(codes) / _GROUP_SIZE))
+        group_of = _sq_distances(codebook[codes], seeds).argmin(axis=1)
+        self._members = [codes[group_of == group] for group in np.unique(group_of)]
+        self._centres = np.array([codebook[members].mean(axis=0) for members in self._members])
+        self._radii = [
+            np.linalg.norm(codebook[members] - centre, axis=1).max()
+            for members, centre in zip(self._members, self._centres)
+        ]
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        codes, closeness = np.zeros(len(points), np.int32), np.full(len(points), -np.inf)
+        to_centres = np.sqrt(_sq_distances(points, self._centres))
+        home = to_centres.argmin(axis=1)
+        for group in np.unique(home):
+            self._compare(points, np.flatnonzero(home == group), group, codes, closeness)
+        squares = np.square(points).sum(axis=1)
+        reach = np.sqrt((squares - 2 * closeness).clip(0)) + 1e-6 * np.sqrt(squares)
+        for group, radius in enumerate(self._radii):
+            in_reach = (to_centres[:, group] <= (reach + radius) * (1 + 1e-6)) & (home != group)
+            self._compare(points, np.flatnonzero(in_reach), group, codes, closeness)
+        return codes
+
+    def _compare(
+        self, points: np.ndarray, rows: np.ndarray, group: int, codes: np.ndarray, best: np.ndarray
+    ) -> None:
+        """Update the ``codes`` and ``best`` closeness of some points from one group."""
+        members = self._members[group]
+        step = max(_DISTANCES_AT_ONCE // len(members), 64)
+        for start in range(0, len(rows), step):
+            some = rows[start : start + step]
+            closeness = points[some] @ self._codebook[members].T - self._half_squares[members]
+            places = closeness.argmax(axis=1)
+            found, highest = members[places], closeness[np.arange(len(some)), places]
+            wins = (highest > best[some]) | (highest == best[some]) & (found < codes[some])
+            codes[some[wins]], best[some[wins]] = found[wins], highest[wins]
+
+
+def _sq_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    squares = np.einsum("ij,ij->i", left, left)[:, None] + np.einsum("ij,ij->i", right, right)
+    return (squares - 2 * (left @ right.T)).clip(0)
+
+
 def _first_occurrences(rows: np.ndarray) -> np.ndarray:
     return np.sort(np.unique(rows, axis=0, return_index=True)[1])
 
@@ -142,22 +186,26 @@ def _first_occurrences(rows: np.ndarray) -> np.ndarray:
 def _spread_seeds(points: np.ndarray, size: int) -> np.ndarray:
     """At most ``size`` distinct points, by greedy k-means++ (Arthur and Vassilvitskii, 2007).
 
-    Among very many seeds luck evens out, so the later ones are simply taken as they come.
+    Seeds are drawn a few at a time, in proportion to those chosen, so that their number costs
+    few rounds. Of several trials, each round keeps the one that leaves the least error.
     """
     points = points[_first_occurrences(points)]
     if len(points) <= size:
         return points
     random, sq_lengths = np.random.default_rng(0), np.square(points).sum(axis=1)
 
-    def sq_distances(rows: list[int]) -> np.ndarray:
-        return (sq_lengths[rows, None] + sq_lengths - 2 * points[rows] @ points.T).clip(1e-300)
-
-    chosen, gaps = [0], sq_distances([0])[0]
-    while len(chosen) < min(size, _CAREFUL_SEEDS):
-        gaps[chosen] = 0
-        trials = random.choice(len(points), _SEED_TRIALS, p=gaps / gaps.sum())
-        outcomes = np.minimum(gaps, sq_distances(trials))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(trials[best])
-        gaps = outcomes[best]
-    return np.vstack([points[chosen], np.delete(points, chosen, axis=0)])[:size]
+    def gaps_with(rows: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        for some in np.split(rows, range(64, len(rows), 64)):
+            nearest = (sq_lengths[some, None] - 2 * points[some] @ points.T).min(axis=0)
+            gaps = np.minimum(gaps, (nearest + sq_lengths).clip(1e-200))
+        gaps[rows] = 0
+        return gaps
+
+    chosen, gaps = [0], gaps_with(np.array([0]), np.inf)
+    while len(chosen) < size:
+        n_new = min(max(len(chosen) // _SEEDS_PER_NEW_SEED, 1), size - len(chosen))
+        shares = gaps / gaps.sum()
+        trials = [random.choice(len(points), n_new, False, shares) for _ in range(_SEED_TRIALS)]
+        gaps, rows = min(((gaps_with(t, gaps), t) for t in trials), key=lambda pair: pair[0].sum())
+        chosen.extend(rows)
+    return points[chosen]

@@ -14,7 +14,7 @@ from shardloom.encoders.hashing import HashingEncoder
 from shardloom.functions.text import terms, url_host
 from shardloom.operators.embedding import embed
 from shardloom.operators.search.nearest import Scoring, best_hits, nearest, nearest_in_cells
-from shardloom.operators.skew import fetch
+from shardloom.operators.skew import fetch, lookup
 from shardloom.runtime import storage
 from shardloom.runtime.batches import Batches, from_matrix, map_batches, to_matrix
 from shardloom.runtime.workspace import scratch_location, ship_package
@@ -39,7 +39,9 @@ def search_sites(queries: DataFrame, docs: DataFrame, k: int) -> DataFrame:
     The restriction applies before ranking, so other sites never crowd out a hit.
     """
     restricted = queries.where("site IS NOT NULL").selectExpr("*", "array(lower(site)) AS cells")
-    return nearest_in_cells(restricted, docs.withColumn("cell", url_host("url")), k)
+    sites = restricted.selectExpr("cells[0] AS cell").distinct()
+    on_sites = lookup(docs.withColumn("cell", url_host("url")), sites, ["cell"])
+    return nearest_in_cells(restricted, on_sites, k)
 
 
 def search_texts(queries: DataFrame, docs: DataFrame, spec: EncoderSpec, k: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,19 @@ _ENTRIES = (
     "doc_id bigint, vector_id bigint, embedded_at timestamp, embedding array<float>, "
     "sq_distance double, deleted boolean, list_id int"
 )
+_DIRECTORY = "doc_id bigint, vector_id bigint, embedded_at timestamp, list_id int, part int"
+
+
+def is_among(column: str, numbers: Iterable[int]) -> str:
+    """A filter that lets a scan skip folders. As text, it reaches the JVM in one piece."""
+    return f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})"
+
+
+def in_probed_lists(filed: DataFrame, probing: DataFrame) -> DataFrame:
+    """The rows of the lists that some stored query probes, with their list as ``cell``."""
+    wanted = probing.selectExpr("explode(cells)").distinct().collect()
+    probed = filed.where(is_among("list_id", (row[0] for row in wanted)))
+    return probed.selectExpr("*", "bigint(list_id) AS cell")
 
 
 def train_centroids(vectors: DataFrame, n_lists: int | None = None) -> Quantizer:
@@ -139,7 +153,7 @@ class VectorIndex:
             raise FileExistsError(f"{folder} already holds an index")
         filed = checkpoint(with_list(vectors, centroids))
         centroids.save(storage.join(folder, "centroids.parquet"))
-        _measure(filed, centroids, folder, recall_at_10)
+        measure_lists(filed, centroids, folder, recall_at_10)
         table.commit(in_ranges(filed, *_ENTRY_KEY).withColumn("deleted", F.lit(False)))
         return cls.load(spark, folder)
 
@@ -159,41 +173,58 @@ class VectorIndex:
         """Each query's ``k`` best vectors within the lists that it probes, with exact scores."""
         n_probe = self.n_probe if n_probe is None else n_probe
         probing = checkpoint(with_probes(queries, self.centroids, self.sizes, n_probe, k))
-        wanted = probing.selectExpr("explode(cells)").distinct().collect()
-        in_wanted_list = f"list_id IN ({', '.join(str(row[0]) for row in wanted) or 'NULL'})"
-        candidates = self.entries().where(in_wanted_list)
-        return nearest_in_cells(probing, candidates.selectExpr("*", "bigint(list_id) AS cell"), k)
+        return nearest_in_cells(probing, in_probed_lists(self.entries(), probing), k)
 
     def upsert(self, vectors: DataFrame) -> None:
         """File usable vectors that are newer than their document's entry, without retraining.
 
         A document that changes lists leaves a deletion mark in the old one, so that each list
-        can still be read by itself.
+        can still be read by itself. The lists are not read: a directory of the documents, which
+        the first upsert makes, tells their lists, and only its parts with these documents are.
         """
         arrivals = checkpoint(with_list(newest(vectors), self.centroids))
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(max(self.centroids.size, 1))).cast("int")
+        directory = self._directory()
+        if directory.version != self.table.version:
+            listed = self.entries().withColumn("part", part).hint("rebalance", "part")
+            directory.commit(listed, self.table.version)
+
         ids = arrivals.select("doc_id")
-        stored = self.table.read(only=F.broadcast(ids) if fits_broadcast(ids) else ids).select(
+        parts = [row[0] for row in ids.select(part).distinct().collect()]
+        known = directory.read(only=F.broadcast(ids) if fits_broadcast(ids) else ids)
+        stored = known.where(is_among("part", parts)).select(
             "doc_id", F.struct(*RECENCY).alias("old_recency"), F.col("list_id").alias("old_list")
         )
         entry = "struct(list_id, false AS deleted)"
         mark = "struct(old_list AS list_id, true AS deleted)"
         placements = f"if(old_list != list_id, array({entry}, {mark}), array({entry}))"
-        changes = (
+        changes = checkpoint(
             arrivals.join(stored, "doc_id", "left")
             .where(F.isnull("old_recency") | (F.struct(*RECENCY) > F.col("old_recency")))
             .selectExpr("* EXCEPT (list_id)", f"inline({placements})")
             .withColumn("embedding", F.expr("if(deleted, NULL, embedding)"))
         )
         self.table.commit(changes.hint("rebalance", "list_id"))
+        moved = changes.where("NOT deleted").withColumn("part", part).hint("rebalance", "part")
+        directory.commit(moved, self.table.version)
+
+    def _directory(self) -> VersionedTable:
+        """Each document's list and recency. It is current if its version is that of the lists."""
+        folder = storage.join(storage.parent(self.table.folder), "directory")
+        merge = last_write("part", "doc_id")
+        return VersionedTable(self.table.spark, folder, _DIRECTORY, merge, ("part",))
 
     def remeasure(self, recall_at_10: float = RECALL_AT_10) -> VectorIndex:
         """Store the sizes and number of probes that fit the entries as they now are."""
         folder = storage.parent(self.table.folder)
-        _measure(self.entries(), self.centroids, folder, recall_at_10)
+        measure_lists(self.entries(), self.centroids, folder, recall_at_10)
         return self.load(self.table.spark, folder)
 
 
-def _measure(filed: DataFrame, centroids: Quantizer, folder: Location, recall_at_10: float) -> None:
+def measure_lists(
+    filed: DataFrame, centroids: Quantizer, folder: Location, recall_at_10: float
+) -> None:
+    """Store the sizes of the lists, and how many of them a search must probe for the recall."""
     sizes = list_sizes(filed, centroids)
     n_probe = probes_for_recall(filed, centroids, sizes, 10, recall_at_10)
     measured = {"sizes": sizes.tolist(), "n_probe": n_probe}

@@ -52,6 +52,7 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     frequency: str | None = None,
+    store_rows: bool = False,
 ) -> DataFrame:
     """An inner or left join of ``rows`` with a ``table`` that has one row per key.
 
@@ -61,12 +62,15 @@ def lookup(
     join that takes the rest sees only rare keys.
 
     ``frequency`` may name a column of the table that already counts each key's rows. The table is
-    read more than once, so it should be stored or cheap.
+    read more than once, so it should be stored or cheap. So are the rows if the table is large;
+    with ``store_rows``, rows that are costly to compute are stored first in that case.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
+    if store_rows:
+        rows = checkpoint(rows)
     if frequency is None:
         counts = rows.groupBy(on).agg(F.count("*").alias("_n"))
         counted = checkpoint(counts.join(table.hint("merge"), on, how))
