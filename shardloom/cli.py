@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import math
 import pkgutil
@@ -26,7 +27,7 @@ from shardloom.sources.tar_reader import find_shards, read_archives
 
 
 def _run_options(args: argparse.Namespace) -> RunOptions:
-    return RunOptions(args.resume, args.shards_per_wave, args.time_limit)
+    return RunOptions(args.resume, args.shards_per_wave, args.time_limit, args.bytes_per_core)
 
 
 def _members(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -49,6 +50,16 @@ def _embedding(spark: SparkSession, args: argparse.Namespace) -> int:
     output = embed_corpus(
         spark, args.input, args.spec, args.output, _run_options(args), args.skip_bad_members
     )
+    return _report_failures(output)
+
+
+def _embed_dump(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Prepare and embed a dump in one job; exits with 1 if any shard failed."""
+    dump = Dump.on_disk(spark, args.input)
+    return _report_failures(embed_dump(dump, args.spec, args.output, _run_options(args)))
+
+
+def _report_failures(output: EmbeddingOutput) -> int:
     failed = output.failed_shards()
     if failed.isEmpty():
         return 0
@@ -56,11 +67,6 @@ def _embedding(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1
 
 
-def _embed_dump(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Prepare and embed a dump in one job."""
-    embed_dump(Dump.on_disk(spark, args.input), args.spec, args.output, _run_options(args))
-
-
 def _tfidf(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the term weights of the documents in shards."""
     compute_tfidf(_members(spark, args), args.output)
@@ -99,7 +105,9 @@ def _rebalance(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made --query on a folder of tables, and write its result."""
-    write_table(args.query(spark, args.input), args.output).show()
+    takes_vectors = "dimension" in inspect.signature(args.query).parameters
+    options = {"dimension": args.dimension} if takes_vectors else {}
+    write_table(args.query(spark, args.input, **options), args.output).show()
 
 
 def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -138,10 +146,16 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--input", "--tar_file", required=True, help="a folder, a tar or a table")
     parser.add_argument("--output", "--output_dir", help="embedding defaults to INPUT_embeddings")
     parser.add_argument("--query", type=_find_query, help="such as search.exact_search")
+    parser.add_argument(
+        "--dimension", type=int, default=VECTOR_DIMENSION, help="for train_index and query"
+    )
 
     runs = parser.add_argument_group("prepare, embedding and embed_dump")
     runs.add_argument("--resume", action="store_true", help="skip shards that have an output")
     runs.add_argument("--shards_per_wave", type=int, default=WHOLE_RUN.shards_per_wave)
+    runs.add_argument(
+        "--bytes_per_core", type=int, default=WHOLE_RUN.bytes_per_core, help="input of a wave"
+    )
     runs.add_argument(
         "--time_limit", type=float, default=math.inf, help="seconds after which no new wave starts"
     )
@@ -154,7 +168,6 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     encoder.add_argument("--skip_bad_members", action="store_true", help="rather than their shards")
 
     training = parser.add_argument_group("train_index and train_model")
-    training.add_argument("--dimension", type=int, default=VECTOR_DIMENSION)
     training.add_argument("--lists", type=int, help="the root of the number of vectors by default")
     training.add_argument("--labels", help="a Parquet table with doc_id and topic")
 
@@ -180,7 +193,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = (
         SparkSession.builder.appName(f"shardloom {args.mode}")
         .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     return MODES[args.mode](spark, args) or 0

@@ -1,6 +1,6 @@
 """Text encoders, chosen by name in the application and loaded inside tasks."""
 
-from shardloom.encoders.hashing import HASH_64
+from shardloom.encoders.hashing import HASH_64, HASH_768
 from shardloom.encoders.spec import DEFAULT_MODEL, Encoder, EncoderSpec, register_encoder
 
-__all__ = ["DEFAULT_MODEL", "HASH_64", "Encoder", "EncoderSpec", "register_encoder"]
+__all__ = ["DEFAULT_MODEL", "HASH_64", "HASH_768", "Encoder", "EncoderSpec", "register_encoder"]

@@ -1,8 +1,8 @@
-"""``hash-64``: a lexical encoder that needs no weights.
+"""``hash-64`` and ``hash-768``: lexical encoders that need no weights.
 
-It is signed feature hashing (Weinberger et al., 2009): each term adds plus or minus one to one of
-64 components, and the sum is divided by the number of terms. Like a neural encoder it has an input
-limit, so it can stand in for one wherever a job is developed, tested or timed.
+This is signed feature hashing (Weinberger et al., 2009): each term adds plus or minus one to one
+component, and the sum is divided by the number of terms. Like a neural encoder they have an input
+limit, so they can stand in for one wherever a job is developed, tested or timed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 
 HASH_64 = "hash-64"
-DIMENSION = 64
+HASH_768 = "hash-768"
 INPUT_LIMIT = 512
 
 _TERM = re.compile(r"[^\W_]+")
@@ -27,9 +27,13 @@ def _term_hash(term: str) -> int:
     return int.from_bytes(md5(term.encode(), usedforsecurity=False).digest()[:4], "big")
 
 
+def terms_of(text: str) -> list[str]:
+    return _TERM.findall(text.lower())
+
+
 def term_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the terms that the encoder reads, text after text, and each text's count."""
-    terms = [_TERM.findall(text.lower())[:INPUT_LIMIT] for text in texts]
+    terms = [terms_of(text)[:INPUT_LIMIT] for text in texts]
     counts = np.fromiter(map(len, terms), np.int64, len(terms))
     return np.fromiter(map(_term_hash, chain.from_iterable(terms)), np.int64), counts
 
@@ -37,13 +41,16 @@ def term_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 class HashingEncoder:
     device = "cpu"
 
+    def __init__(self, dimension: int = 64) -> None:
+        self._dimension = dimension
+
     def sums_and_counts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The vectors as exact fractions: whole-number sums, and the number of terms used."""
-        hashes, counts = term_hashes(texts)
-        cells = np.repeat(np.arange(len(texts)) * DIMENSION, counts) + hashes % DIMENSION
-        signs = 1 - 2 * (hashes // DIMENSION % 2)
-        sums = np.bincount(cells, signs, minlength=len(texts) * DIMENSION)
-        return sums.reshape(len(texts), DIMENSION), counts
+        (hashes, counts), dimension = term_hashes(texts), self._dimension
+        cells = np.repeat(np.arange(len(texts)) * dimension, counts) + hashes % dimension
+        signs = 1 - 2 * (hashes // dimension % 2)
+        sums = np.bincount(cells, signs, minlength=len(texts) * dimension)
+        return sums.reshape(len(texts), dimension), counts
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         sums, counts = self.sums_and_counts(texts)

@@ -57,10 +57,17 @@ class OnnxEncoder:
 
         self._first_token = settings("1_Pooling/config.json").get("pooling_mode_cls_token", False)
         self._normalize = any("Normalize" in step["type"] for step in settings("modules.json"))
-        limit = settings("sentence_bert_config.json").get("max_seq_length", 512)
         tokenizer_file = storage.read_bytes(storage.join(folder, "tokenizer.json"))
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
-        self._tokenizer.enable_truncation(limit)
+        limits = (
+            settings("sentence_bert_config.json").get("max_seq_length"),
+            (self._tokenizer.truncation or {}).get("max_length"),
+            settings("tokenizer_config.json").get("model_max_length"),
+            settings("config.json").get("max_position_embeddings"),
+        )
+        # An enormous number is how these files say that there is no limit.
+        if limit := next((limit for limit in limits if limit and limit < 1 << 31), None):
+            self._tokenizer.enable_truncation(limit)
         self._tokenizer.enable_padding(pad_id=(self._tokenizer.padding or {}).get("pad_id", 0))
 
         on_gpu = "CUDAExecutionProvider" in onnxruntime.get_available_providers()

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from importlib.util import find_spec
 from typing import Protocol
 
 import numpy as np
 
-from shardloom.encoders.hashing import HASH_64, HashingEncoder
+from shardloom.encoders.hashing import HASH_64, HASH_768, HashingEncoder
 from shardloom.encoders.pretrained import OnnxEncoder, SentenceTransformerEncoder, find_onnx_graph
-from shardloom.encoders.term_table import TABLE_FILE, TermTableEncoder
+from shardloom.encoders.term_table import SETTINGS_FILE, TermTableEncoder
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 
@@ -30,7 +31,10 @@ class Encoder(Protocol):
 
 EncoderFactory = Callable[[bool], Encoder]
 
-_factories: dict[str, EncoderFactory] = {HASH_64: lambda float16: HashingEncoder()}
+_factories: dict[str, EncoderFactory] = {
+    HASH_64: lambda float16: HashingEncoder(64),
+    HASH_768: lambda float16: HashingEncoder(768),
+}
 
 
 def register_encoder(name: str, factory: EncoderFactory) -> None:
@@ -43,7 +47,7 @@ def _find_factory(name: str, model_dir: Location | None) -> EncoderFactory:
         folder = storage.join(model_dir, name)
         if find_onnx_graph(folder):
             return partial(OnnxEncoder, folder)
-        if storage.stat(storage.join(folder, TABLE_FILE)):
+        if storage.stat(storage.join(folder, SETTINGS_FILE)):
             return partial(TermTableEncoder, folder)
         raise ValueError(f"unknown model {name!r}: {folder} holds no model")
     if name in _factories:
@@ -56,6 +60,18 @@ def _find_factory(name: str, model_dir: Location | None) -> EncoderFactory:
     return partial(SentenceTransformerEncoder, name)
 
 
+def _digest_of_files(folder: str) -> str:
+    """A term table's settings name one immutable table, so they can stand for all its files."""
+    files = [name for name, is_dir, _ in storage.list_folder(folder, recursive=True) if not is_dir]
+    digest = hashlib.sha256()
+    for name in [SETTINGS_FILE] if SETTINGS_FILE in files else files:
+        digest.update(name.encode())
+        with storage.open_read(storage.join(folder, name)) as file:
+            while block := file.read(1 << 20):
+                digest.update(block)
+    return digest.hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class EncoderSpec:
     """An encoder and its settings. Making one fails at once if the model cannot be had.
@@ -78,10 +94,13 @@ class EncoderSpec:
             raise ValueError("batch_size must be positive")
         object.__setattr__(self, "_factory", _find_factory(self.model_name, self.model_dir))
 
-    @property
+    @cached_property
     def label(self) -> str:
         """What decides the vectors. Those of specs with different labels must not be mixed."""
-        return f"{self.model_name} (float16)" if self.float16 else self.model_name
+        label = self.model_name
+        if self.model_dir is not None:
+            label += f"@{_digest_of_files(storage.join(self.model_dir, self.model_name))}"
+        return f"{label} (float16)" if self.float16 else label
 
     def load(self) -> Encoder:
         """The encoder. A Python worker loads it once and keeps it for its later tasks."""

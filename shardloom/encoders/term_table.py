@@ -1,27 +1,23 @@
-"""A trainable encoder: the mean of one learned vector per hashed term, at unit length.
-
-hash-64 is the special case in which each of those vectors has a single entry of plus or minus one,
-so training can start from it.
-"""
+"""A trainable encoder: the sum of one learned vector per term of a text, at unit length."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from shardloom.encoders.hashing import DIMENSION, term_hashes
+from shardloom.encoders.hashing import terms_of
 from shardloom.runtime import storage
 from shardloom.runtime.batches import to_matrix
 
-TABLE_FILE = "term_table.parquet"
-N_BUCKETS = 1 << 14
-
+# Names the table of terms and vectors within the model's folder, and gives their dimension.
+SETTINGS_FILE = "term_table.json"
 
-def hash_64_table() -> np.ndarray:
-    """The table under which texts point in the same directions as under hash-64."""
-    signed_axes = np.vstack([np.eye(DIMENSION), -np.eye(DIMENSION)])
-    return np.resize(signed_axes, (N_BUCKETS, DIMENSION))
+_BATCH_TERMS = 1 << 16
+_HELD_BATCHES = 16
 
 
 def unit_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,13 +28,41 @@ def unit_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TermTableEncoder:
+    """Reads whole texts, and ignores terms that the table lacks.
+
+    The table starts with the commonest terms, and a bounded part of it stays in memory. The rest
+    is read as far as a batch of texts needs it, so a very large table calls for large batches.
+    """
+
     device = "cpu"
 
-    def __init__(self, folder: str, float16: bool) -> None:
-        stored = storage.read_parquet(storage.join(folder, TABLE_FILE))
-        self._table = to_matrix(stored["vector"], np.float16 if float16 else np.float32)
+    def __init__(self, folder: str, float16: bool, held_batches: int = _HELD_BATCHES) -> None:
+        settings = storage.read_json(storage.join(folder, SETTINGS_FILE))
+        self._table = storage.join(folder, settings["table"])
+        self._dimension = settings["dimension"]
+        self._precision = np.float16 if float16 else np.float32
+        batches = self._read()
+        self._held = list(islice(batches, held_batches))
+        self._has_more = next(batches, None) is not None
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
-        hashes, counts = term_hashes(texts)
-        buckets = np.split(hashes % len(self._table), counts.cumsum()[:-1])
-        return unit_rows(np.array([self._table[b].sum(axis=0, dtype=float) for b in buckets]))[0]
+        terms = pa.array(map(terms_of, texts), pa.list_(pa.string()))
+        distinct = terms.flatten().dictionary_encode()
+        vectors = self._vectors_of(distinct.dictionary)
+        by_text = np.split(distinct.indices.to_numpy(), terms.offsets.to_numpy()[1:-1])
+        return unit_rows(np.array([vectors[rows].sum(axis=0) for rows in by_text]))[0]
+
+    def _read(self) -> Iterator[pa.RecordBatch]:
+        return storage.stream_parquet(self._table, _BATCH_TERMS)
+
+    def _vectors_of(self, terms: pa.Array) -> np.ndarray:
+        vectors, n_missing = np.zeros((len(terms), self._dimension)), len(terms)
+        rest = islice(self._read(), len(self._held), None) if self._has_more else ()
+        for batch in chain(self._held, rest):
+            places = pc.index_in(batch["term"], value_set=terms)
+            if len(found := places.drop_null().to_numpy()):
+                rows = batch["embedding"].filter(places.is_valid())
+                vectors[found] = to_matrix(rows, self._precision)
+            if not (n_missing := n_missing - len(found)):
+                break
+        return vectors

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,6 @@ from shardloom.runtime.batches import from_matrix
 from shardloom.runtime.workspace import ship_package
 
 _HALF_MAX = float(np.finfo(np.float16).max)
-_TIMED = "embedding array<float>, seconds double, finished_at timestamp, device string"
 
 
 def to_half_precision(vectors: np.ndarray) -> np.ndarray:
@@ -29,43 +28,21 @@ def embed(docs: DataFrame, spec: EncoderSpec, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("array<float>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _encode(texts, spec).field("embedding")
+        return _encode(texts, spec)
 
     return docs.withColumn("embedding", encode(text))
 
 
-def embed_timed(docs: DataFrame, spec: EncoderSpec, text: str = "text") -> DataFrame:
-    """``embed``, also adding device, finished_at and the row's share of its batch's seconds."""
-    ship_package(docs.sparkSession)
-
-    @F.arrow_udf(_TIMED)
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encode(texts, spec)
-
-    encoded = docs.withColumn("_encoded", encode.asNondeterministic()(text))
-    return encoded.select(*docs.columns, "_encoded.*")
+def encode_batch(texts: Sequence[str], spec: EncoderSpec) -> np.ndarray:
+    """Inside a task: the vectors of one batch, at the precision that ``spec`` asks for."""
+    vectors = spec.load().encode(texts)
+    return to_half_precision(vectors) if spec.float16 else vectors.astype(np.float32)
 
 
-def _encode(texts: pa.Array, spec: EncoderSpec) -> pa.StructArray:
-    encoder = spec.load()
+def _encode(texts: pa.Array, spec: EncoderSpec) -> pa.ListArray:
     texts = texts.fill_null("")
     # A neural encoder pads a batch to its longest text, so texts of like length go together.
     by_length = np.argsort(pc.binary_length(texts).to_numpy(), kind="stable")
-    seconds, finished_at, batches = np.empty(len(texts)), np.empty(len(texts), np.int64), []
-    for start in range(0, len(texts), spec.batch_size):
-        rows = by_length[start : start + spec.batch_size]
-        began = time.perf_counter()
-        batches.append(encoder.encode(texts.take(rows).to_pylist()))
-        seconds[rows] = (time.perf_counter() - began) / len(rows)
-        finished_at[rows] = time.time_ns() // 1000
-    vectors = np.concatenate(batches)[np.argsort(by_length)]
-    vectors = to_half_precision(vectors) if spec.float16 else vectors.astype(np.float32)
-    return pa.StructArray.from_arrays(
-        [
-            from_matrix(vectors),
-            seconds,
-            pa.array(finished_at, pa.timestamp("us", "UTC")),
-            pa.repeat(encoder.device, len(texts)),
-        ],
-        ["embedding", "seconds", "finished_at", "device"],
-    )
+    batches = np.split(by_length, range(spec.batch_size, len(texts), spec.batch_size))
+    vectors = np.concatenate([encode_batch(texts.take(rows).to_pylist(), spec) for rows in batches])
+    return from_matrix(vectors[np.argsort(by_length)])

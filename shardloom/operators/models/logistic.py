@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.operators.models.labels import count_topics, topic_at, topic_index
-from shardloom.operators.models.optimize import minimize
 from shardloom.operators.reduce import sum_arrays
+from shardloom.operators.terms.cells import TermCells
 from shardloom.operators.terms.sparse import SparseRows
 from shardloom.operators.terms.statistics import TermStatistics, unit_vectors
 from shardloom.runtime import storage
-from shardloom.runtime.batches import from_matrix, with_vector_columns
+from shardloom.runtime.batches import from_matrix, to_matrix, with_vector_columns
 from shardloom.runtime.storage import Location
-from shardloom.runtime.workspace import checkpoint
-
-# Bounds the coefficients, which every task receives in every pass, to 4 MiB.
-MAX_COEFFICIENTS = 1 << 19
+from shardloom.runtime.workspace import checkpoint, rolling_table
 
 # The log odds per unit of cosine with a topic's mean that the term classifier starts from.
 _PRIOR_SCALE = 40.0
+_MOMENTUM = 0.7
+_NEGLIGIBLE_STEP = 0.01
 
 
 @dataclass(frozen=True)
@@ -83,7 +81,8 @@ class EmbeddingClassifier:
 class TermClassifier:
     """A model of the unit-length TF-IDF weights of each document's ``text``.
 
-    Its statistics come from all documents, and give the commonest terms ``coefficients``.
+    Its statistics come from all documents, and give every term of a training document its
+    ``coefficients``. They are a table, in training as well, so the vocabulary may have any size.
 
     There are far more terms than labelled documents, so the coefficients are drawn towards each
     topic's mean weights rather than towards zero (Zhang, 2004). MLlib offers no such prior, and it
@@ -95,23 +94,19 @@ class TermClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, regularization: float = 1.0, max_passes: int = 30
+        cls, docs: DataFrame, regularization: float = 1.0, max_passes: int = 5
     ) -> TermClassifier:
         training = docs.where("in_training")
         sizes = count_topics(training)
         # Commonest first, since a text without known terms ties and gets the first topic.
         topics = sorted(sizes, key=sizes.get, reverse=True)
-        statistics = TermStatistics.fit(docs).numbered()
+        statistics = TermStatistics.fit(docs)
         key = ["doc_id", "label"]
         weights = statistics.weigh_corpus(training.withColumn("label", topic_index(topics)), key)
-        vectors = checkpoint(unit_vectors(weights, key))
         n_topics = max(len(topics), 1)
-        n_features = min(statistics.terms.count(), MAX_COEFFICIENTS // n_topics)
-        coefficients = _fit_softmax(vectors, (n_features, n_topics), regularization, max_passes)
-        by_term = docs.sparkSession.createDataFrame(
-            pa.table({"term_id": np.arange(n_features), "coefficients": from_matrix(coefficients)})
-        )
-        terms = statistics.terms.join(F.broadcast(by_term), "term_id", "left")
+        cells = TermCells.of(unit_vectors(weights, key), n_topics, "embedding")
+        coefficients = _fit_softmax(cells, n_topics, regularization, max_passes)
+        terms = statistics.terms.join(coefficients, "term_id", "left")
         return cls(topics, replace(statistics, terms=terms))
 
     def predict(self, docs: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -136,33 +131,58 @@ def _decide(scored: DataFrame, keep: Sequence[str], topics: Sequence[str]) -> Da
     )
 
 
+def _topic_means(cells: TermCells, n_topics: int) -> DataFrame:
+    """Per term_id, as ``prior``: its part in each topic's mean weights, at a common length."""
+
+    def sum_by_topic(docs: pa.Table, terms: np.ndarray, weights: SparseRows) -> np.ndarray:
+        return weights.transposed_times(np.eye(n_topics)[docs["label"]], len(terms))
+
+    def squares(batch: pa.RecordBatch) -> np.ndarray:
+        return np.square(to_matrix(batch["embedding"])).sum(axis=0)
+
+    terms = cells.uses.selectExpr("term_id", "array(0D) AS embedding").distinct()
+    sums = checkpoint(cells.sum_by_term(terms, sum_by_topic))
+    scales = _PRIOR_SCALE / np.sqrt(sum_arrays(sums, squares, (n_topics,))).clip(1e-12)
+    return with_vector_columns(
+        sums, lambda rows: (from_matrix(rows * scales),), prior="array<double>"
+    )
+
+
 def _fit_softmax(
-    vectors: DataFrame, shape: tuple[int, int], regularization: float, max_passes: int
-) -> np.ndarray:
-    """Coefficients by term and topic, for stored sparse vectors with a ``label``."""
-    n_features, n_topics = shape
-
-    def sum_by_topic(batch: pa.RecordBatch) -> np.ndarray:
-        features = SparseRows.from_arrow(batch["embedding"]).first_columns(n_features)
-        return features.transposed_times(np.eye(n_topics)[batch["label"]], n_features)
-
-    def loss_and_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
-        features = SparseRows.from_arrow(batch["embedding"]).first_columns(n_features)
-        logits = features.times(coefficients)
-        log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-        truth = np.eye(n_topics)[batch["label"]]
-        gradient = features.transposed_times(np.exp(log_probabilities) - truth, n_features)
-        return np.append(-np.vdot(truth, log_probabilities), gradient)
-
-    sums = sum_arrays(vectors, sum_by_topic, shape)
-    prior = _PRIOR_SCALE * sums / np.maximum(np.linalg.norm(sums, axis=0), 1e-12)
-
-    def evaluate(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        summand = partial(loss_and_gradient, coefficients=np.asfortranarray(coefficients))
-        total, drift = sum_arrays(vectors, summand, (1 + prior.size,)), coefficients - prior
-        return (
-            total[0] + regularization / 2 * np.vdot(drift, drift),
-            total[1:].reshape(shape) + regularization * drift,
-        )
+    cells: TermCells, n_topics: int, regularization: float, max_passes: int
+) -> DataFrame:
+    """The term_id and coefficients of each term, for sparse vectors with a ``label``.
 
-    return minimize(evaluate, prior, max_passes, tolerance=1e-3)
+    Each term divides its gradient by its own bound on the curvature (Böhning, 1992), so steps
+    need no line search and no sum over the vocabulary.
+    """
+
+    def gradient_and_bound(
+        docs: pa.Table, coefficients: np.ndarray, weights: SparseRows
+    ) -> np.ndarray:
+        logits = weights.times(coefficients)
+        probabilities = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+        errors = probabilities - np.eye(n_topics)[docs["label"]]
+        by_doc = np.column_stack([errors, weights.row_sums(weights.values) / 2])
+        return weights.transposed_times(by_doc, len(coefficients))
+
+    gradient = f"sums[i] + {regularization}D * (embedding[i] - prior[i])"
+    descent = f"({gradient}) / (sums[{n_topics}] + {regularization}D)"
+    next_step = F.expr(f"transform(step, (s, i) -> {_MOMENTUM} * s - {descent})")
+    with rolling_table() as store:
+        state = store(
+            _topic_means(cells, n_topics).selectExpr(
+                "term_id", "prior", "prior AS embedding", f"array_repeat(0D, {n_topics}) AS step"
+            )
+        )
+        for _ in range(max_passes):
+            sums = cells.sum_by_term(state, gradient_and_bound).toDF("term_id", "sums")
+            state = store(
+                state.join(sums, "term_id")
+                .withColumn("step", next_step)
+                .withColumn("embedding", F.expr("zip_with(embedding, step, (x, s) -> x + s)"))
+                .drop("sums")
+            )
+            if state.where(f"exists(step, s -> abs(s) > {_NEGLIGIBLE_STEP})").isEmpty():
+                break
+        return checkpoint(state.selectExpr("term_id", "embedding AS coefficients"))

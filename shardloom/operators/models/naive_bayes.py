@@ -21,7 +21,7 @@ from shardloom.functions.vectors import SCORE_DECIMALS
 from shardloom.operators.models.labels import N_FOLDS, count_topics, fold_of, topic_at, topic_index
 from shardloom.operators.reduce import sum_by_key
 from shardloom.operators.skew import lookup
-from shardloom.operators.terms.counts import IS_REAL_TERM, marked_terms
+from shardloom.operators.terms.counts import IS_REAL_TERM, marked_terms, term_counts
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
@@ -212,8 +212,9 @@ def _evidence(
     logs = ", ".join(f"transform(counts, n -> ln(n + {amount}D))" for amount in smoothings)
     vocabulary = counts.where(f"{IS_REAL_TERM} AND array_max(counts) > 0")
     table = vocabulary.selectExpr(*on, f"concat({logs}) AS logs")
-    occurrences = lookup(docs.select(*keep, _occurrences()), table, on, "left")
-    summed = sum_by_key(occurrences, keep, "logs", width * len(smoothings), "int(logs IS NOT NULL)")
+    met = lookup(term_counts(docs, keep, mark_documents=True), table, on, "left", store_rows=True)
+    known = "if(logs IS NULL, 0, tf)"
+    summed = sum_by_key(met, keep, "logs", width * len(smoothings), known, weight="tf")
     return summed.withColumnsRenamed({"sums": "evidence", "total": "n_known"})
 
 

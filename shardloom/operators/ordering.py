@@ -53,6 +53,7 @@ def number_within(
     order: Sequence[str],
     name: str,
     block_rows: int = BLOCK_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 0. The last ``order`` column must be an integer position.
 
@@ -73,7 +74,10 @@ def number_within(
         .select(*block, "segment", F.min("_first").over(in_segment).alias("_first"))
     )
     number = F.col("_first") + F.row_number().over(in_segment.orderBy(*order)) - 1
-    return lookup(rows, segments, block).withColumn(name, number).drop("_block", "_first")
+    rows = lookup(rows, segments, block)
+    if tasks:
+        rows = rows.repartition(tasks, *group, "segment")
+    return rows.withColumn(name, number).drop("_block", "_first")
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tuple[DataFrame, int]:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from shardloom.functions import ColumnOrName
 from shardloom.operators.ordering import running_totals
+from shardloom.operators.skew import lookup
 from shardloom.operators.terms.counts import term_counts
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
+from shardloom.runtime.workspace import checkpoint
 from shardloom.sources.tables import write_table
 
 BLOCK_SIZE = 128
@@ -21,6 +23,7 @@ BLOCK_SIZE = 128
 _DOCS_PER_SLICE = 1 << 16
 _MAX_SLICES = 4096
 _MIN_BUCKETS = 8
+_MAX_LISTED_TERMS = 1024
 _BLOCKS = (
     "term string, block_no bigint, doc_ids array<bigint>, tfs array<bigint>, df bigint, bucket int"
 )
@@ -52,10 +55,16 @@ def _with_slice(docs: DataFrame, n_slices: int) -> DataFrame:
     return Bucketizer(splits=splits, inputCol="doc_id", outputCol="slice").transform(docs)
 
 
-def _bucket(term: ColumnOrName, n_buckets: int) -> Column:
+def bucket_of(term: ColumnOrName, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(term), F.lit(n_buckets)).cast("int")
 
 
+def has_term_among(terms: Sequence[str], n_buckets: int) -> Column:
+    """A filter that opens only the folders of some terms, and there only their pages."""
+    buckets = [bucket_of(F.lit(term), n_buckets) for term in terms]
+    return F.col("bucket").isin(buckets) & F.col("term").isin(list(terms))
+
+
 @dataclass(frozen=True)
 class TermIndex:
     """Stored blocks, in folders by a hash of the term and sorted by term within each file."""
@@ -69,7 +78,7 @@ class TermIndex:
         n_buckets = max(n_slices, _MIN_BUCKETS)
         blocks = (
             posting_blocks(docs, block_size, n_slices)
-            .withColumn("bucket", _bucket("term", n_buckets))
+            .withColumn("bucket", bucket_of("term", n_buckets))
             .hint("rebalance", "bucket")
             .sortWithinPartitions("bucket", "term", "block_no")
         )
@@ -83,6 +92,18 @@ class TermIndex:
         return cls(spark.read.schema(_BLOCKS).parquet(storage.join(folder, "blocks")), n_buckets)
 
     def look_up(self, terms: Sequence[str]) -> DataFrame:
-        """The blocks of some terms. Only their folders are opened, and there only their pages."""
-        buckets = [_bucket(F.lit(term), self.n_buckets) for term in terms]
-        return self.blocks.where(F.col("bucket").isin(buckets) & F.col("term").isin(list(terms)))
+        """The blocks of some terms."""
+        return self.blocks.where(has_term_among(terms, self.n_buckets))
+
+    def look_up_all(self, asked: DataFrame) -> DataFrame:
+        """The blocks of every ``term`` of a table, once each. Only their folders are read.
+
+        Few terms become a filter, which also skips pages. More are joined with those folders.
+        """
+        terms = checkpoint(asked.select("term").distinct())
+        few = terms.limit(_MAX_LISTED_TERMS + 1).collect()
+        if len(few) <= _MAX_LISTED_TERMS:
+            return self.look_up([row.term for row in few])
+        buckets = terms.select(bucket_of("term", self.n_buckets)).distinct().collect()
+        in_buckets = self.blocks.where(F.col("bucket").isin([row[0] for row in buckets]))
+        return lookup(in_buckets, terms, ["term"])

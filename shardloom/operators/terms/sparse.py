@@ -50,11 +50,6 @@ class SparseRows:
         sums[filled] = np.add.reduceat(by_entry, (self.ends - self.lengths)[filled])
         return sums
 
-    def first_columns(self, n_columns: int) -> SparseRows:
-        kept = self.columns < n_columns
-        lengths = self.row_sums(kept).astype(np.int64)
-        return SparseRows(lengths, self.columns[kept], self.values[kept])
-
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with a narrow matrix, which is quickest if that is stored by column."""
         products = (part.take(self.columns) * self.values for part in dense.T)

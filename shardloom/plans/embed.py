@@ -1,71 +1,112 @@
 """Embed a corpus: one vector per document, and one output shard per input shard.
 
-Documents are shared out in segments, not by shard, so all executors stay busy however uneven the
-shards are. Members are checked before any is encoded, so a failing shard costs no encoder time.
+Members are checked before any is encoded, so a shard that must fail costs no encoder time. An
+ordinary shard is encoded where it was read. Only an oversized one is shuffled, in segments, so
+that all executors stay busy however uneven the shards are.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.encoders import EncoderSpec
+from shardloom.functions import literal
 from shardloom.functions.names import EMBEDDINGS_SUFFIX, output_shard_name
-from shardloom.operators.embedding import embed_timed
-from shardloom.operators.members import bad_members_of, decode_members, documents_of
+from shardloom.operators.members import bad_members_of, decode_members
+from shardloom.operators.ordering import BLOCK_ROWS, number_within
+from shardloom.plans.shard_encoding import encode_shards
 from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, reports_folder, run_in_waves
 from shardloom.runtime import storage
 from shardloom.runtime.batches import rows_of
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import cached, task_count
-from shardloom.sources.embedding_shards import read_embedding_shards, write_embedding_segments
-from shardloom.sources.segmented_files import in_segments
-from shardloom.sources.tables import SCHEMAS
+from shardloom.sources.embedding_shards import read_embedding_shards
+from shardloom.sources.run_log import RUNS, RunLog
 from shardloom.sources.tar_reader import ShardListing, find_shards, read_archives
 from shardloom.sources.versioned_table import VersionedTable
 
-_DOCUMENTS_PER_TASK = 32768
 _BAD_MEMBERS = "shard string, member_pos bigint, member_name string, reason string, content binary"
-_RUNS = f"{SCHEMAS['embed_runs']}, n_documents bigint, n_bad bigint, failure string"
 
 
 @dataclass(frozen=True)
 class EmbeddingOutput:
-    """A folder of output shards, and what the runs into it have reported."""
+    """A folder of output shards, all by one encoder, and what the runs into it have reported."""
 
     spark: SparkSession
     folder: Location
 
     def records(self) -> DataFrame:
-        return read_embedding_shards(self.spark, self.folder)
+        """The records of all outputs, but for those of shards whose latest run failed."""
+        return read_embedding_shards(self.spark, self.folder, without=self.outdated_outputs())
 
     def failed_shards(self) -> DataFrame:
-        """The shards whose latest run wrote no output, each with the reason as ``failure``."""
-        latest = self.runs.read().groupBy("shard").agg(F.max_by("failure", "started_at"))
+        """The shards whose latest run ended without an output, with the reason as ``failure``."""
+        latest = self.runs().groupBy("shard").agg(F.max_by("failure", "started_at"))
         return latest.toDF("shard", "failure").where("failure IS NOT NULL")
 
+    def outdated_outputs(self) -> set[str]:
+        """The outputs of failed shards. Any such file stems from an earlier run."""
+        return {row[0] for row in self.failed_shards().select(output_shard_name("shard")).collect()}
+
+    def runs(self) -> DataFrame:
+        """One row per attempt at a shard, from the moment that it starts."""
+        return self._log.runs(self.spark)
+
+    def batch_timings(self) -> DataFrame:
+        """One report per finished batch of those runs."""
+        return self._log.batch_timings(self.spark)
+
     @property
     def quarantine(self) -> VersionedTable:
         """Each bad member once, with its bytes and a reason."""
-        return self._report("quarantine", _BAD_MEMBERS)
-
-    @property
-    def runs(self) -> VersionedTable:
-        """One row per attempt at a shard. ``failure`` tells why a shard got no output."""
-        return self._report("embed_runs", _RUNS)
+        folder = storage.join(reports_folder(self.folder), "quarantine")
+        return VersionedTable(self.spark, folder, _BAD_MEMBERS)
+
+    def claim_for(self, spec: EncoderSpec) -> None:
+        """Make the folder this encoder's, or fail if it is another's."""
+        note = storage.join(reports_folder(self.folder), "encoder.json")
+        if storage.stat(note) is None:
+            storage.write_json(note, spec.label)
+        if (label := storage.read_json(note)) != spec.label:
+            raise ValueError(f"the shards in {self.folder} were embedded by {label}")
+        self._log.create()
+
+    def plan_runs(self, wave: Wave, found: DataFrame, spec: EncoderSpec) -> list[dict]:
+        """The runs of a wave that can go ahead. Those with a ``failure`` are only logged.
+
+        ``found`` has the n_samples, n_documents, n_bad and failure of each shard with any rows.
+        """
+        settings = {
+            "run_id": F.shiftrightunsigned(F.xxhash64(F.lit(uuid.uuid4().hex), "shard"), 1),
+            "output_shard": output_shard_name("shard"),
+            "batch_size": F.lit(spec.batch_size),
+            "half_precision": F.lit(spec.float16),
+            "encoder": F.lit(spec.label),
+            "started_at": F.lit(time.time_ns() // 1000),
+        }
+        counts = {row["shard"]: row for row in found.toArrow().to_pylist()}
+        nothing = {"n_samples": 0, "n_documents": 0, "n_bad": 0, "failure": None}
+        shards = wave.shards.select("shard").withColumns(settings).collect()
+        runs = [row.asDict() | counts.get(row.shard, nothing) for row in shards]
+        with closing(self._log.writer(RUNS)) as log:
+            for run in runs:
+                if run["failure"]:
+                    log.write(**run)
+        return [run for run in runs if not run["failure"]]
+
+    def write(self, members: DataFrame, runs: list[dict], spec: EncoderSpec) -> None:
+        encode_shards(members, runs, spec, self.folder, self._log)
 
     @property
-    def batch_timings(self) -> VersionedTable:
-        """One report per batch of those runs, as ``operators.monitoring`` reads them."""
-        return self._report("batch_timings", SCHEMAS["batch_timings"])
-
-    def _report(self, name: str, schema: str) -> VersionedTable:
-        return VersionedTable(self.spark, storage.join(reports_folder(self.folder), name), schema)
+    def _log(self) -> RunLog:
+        return RunLog(storage.join(reports_folder(self.folder), "log"))
 
 
 def embed_corpus(
@@ -79,8 +120,8 @@ def embed_corpus(
     """Embed every ``data*.tar`` of the folder ``path``, or the one tar that it names.
 
     The output defaults to the sibling ``FOLDER_embeddings`` of the shards' folder. An unreadable
-    shard gets no output, and the others go on. Nor does a shard with a bad member get one, unless
-    ``skip_bad_members`` is set.
+    shard gets no output, and the others go on. Nor does a shard on which the encoder fails get
+    one, or a shard with a bad member unless ``skip_bad_members`` is set.
     """
     listing = find_shards(path)
     output_dir = output_dir or listing.folder + EMBEDDINGS_SUFFIX
@@ -96,14 +137,18 @@ def embed_archives(
     output_dir: Location,
     options: RunOptions = WHOLE_RUN,
     skip_bad_members: bool = False,
+    all_new: bool = False,
 ) -> EmbeddingOutput:
-    """``embed_corpus`` for a given list of archives."""
+    """``embed_corpus`` for a given list of archives.
+
+    With ``all_new``, none has an outdated output, so resuming need not read the log.
+    """
 
     def read_wave(wave: Wave) -> DataFrame:
         return read_archives(spark, ShardListing(listing.folder, list(rows_of([wave.rows]))))
 
     job = _Job(EmbeddingOutput(spark, output_dir), spec, skip_bad_members, read_wave)
-    return job.run(listing.to_frame(spark), options)
+    return job.run(listing.to_frame(spark), options, all_new)
 
 
 def embed_members(
@@ -119,7 +164,8 @@ def embed_members(
         return wave.part_of(members, "shard").withColumn("fault", F.expr("string(NULL)"))
 
     job = _Job(EmbeddingOutput(members.sparkSession, output_dir), spec, skip_bad_members, read_wave)
-    return job.run(members.select("shard").distinct(), options)
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("content"))).alias("n_bytes")
+    return job.run(members.groupBy("shard").agg(n_bytes), options)
 
 
 @dataclass(frozen=True)
@@ -129,65 +175,56 @@ class _Job:
     skip_bad_members: bool
     read_wave: Callable[[Wave], DataFrame]
 
-    def run(self, shards: DataFrame, options: RunOptions) -> EmbeddingOutput:
-        note = storage.join(reports_folder(self.output.folder), "encoder.json")
-        if options.resume and storage.stat(note) and storage.read_json(note) != self.spec.label:
-            raise ValueError(f"the finished shards were embedded by {storage.read_json(note)}")
-        storage.write_json(note, self.spec.label)
-        run_in_waves(shards, self.output.folder, output_shard_name("shard"), options, self._embed)
-        return self.output
+    def run(self, shards: DataFrame, options: RunOptions, all_new: bool = False) -> EmbeddingOutput:
+        output = self.output
+        output.claim_for(self.spec)
+        redo = output.outdated_outputs() if options.resume and not all_new else ()
+        run_in_waves(shards, output.folder, output_shard_name("shard"), options, self._embed, redo)
+        return output
 
     def _embed(self, wave: Wave) -> DataFrame:
-        spark = self.output.spark
         with cached(decode_members(self.read_wave(wave))) as decoded:
-            planned = self._plan_runs(wave, decoded).toArrow()
-            runs = spark.createDataFrame(planned)
+            runs = self.output.plan_runs(wave, self._inspect(decoded), self.spec)
             self.output.quarantine.add_new(bad_members_of(decoded))
-            sound = runs.where("failure IS NULL").select("shard", "run_id")
-            accepted = decoded.join(F.broadcast(sound), "shard")
-            docs = documents_of(accepted, "run_id").withColumnRenamed("text", "document")
-            # Encoding costs by the document, so its tasks are sized by count and not by bytes.
-            n_documents = sum(planned["n_documents"].to_pylist())
-            tasks = max(task_count(spark), n_documents // _DOCUMENTS_PER_TASK)
-            segments = in_segments(docs, "shard", "member_pos", tasks=tasks)
-            with cached(embed_timed(segments, self.spec, "document")) as embedded:
-                write_embedding_segments(embedded, self.output.folder, shards=sound)
-                self._log(runs, embedded, accepted.where("status IS DISTINCT FROM 'ok'"))
-        return runs
-
-    def _plan_runs(self, wave: Wave, decoded: DataFrame) -> DataFrame:
-        """A run for each shard of the wave, with its counts and any reason not to embed it."""
+            self.output.write(_in_segments(decoded, runs), runs, self.spec)
+        return wave.shards
+
+    def _inspect(self, decoded: DataFrame) -> DataFrame:
+        """Per shard: its counts, any reason not to embed it, and whether it lies in one piece."""
         complaint = "format_string('member %d (%s): %s', member_pos, member_name, status)"
-        found = decoded.groupBy("shard").agg(
-            F.expr("count(member_pos) AS n_samples"),
-            F.expr("count_if(status = 'ok') AS n_documents"),
-            F.expr("count_if(status != 'ok') AS n_bad"),
-            F.expr("max(fault) AS fault"),
-            F.expr(f"min_by({complaint}, member_pos) FILTER (WHERE status != 'ok') AS first_bad"),
-        )
-        settings = {
-            "run_id": F.shiftrightunsigned(F.xxhash64(F.lit(uuid.uuid4().hex), "shard"), 1),
-            # Unknown rather than zero for an unreadable shard, which must not pass for finished.
-            "n_samples": F.expr("if(fault IS NULL, n_samples, NULL)"),
-            "batch_size": F.lit(self.spec.batch_size),
-            "half_precision": F.lit(self.spec.float16),
-            "started_at": F.lit(datetime.now(UTC)),
-            "failure": F.expr("fault" if self.skip_bad_members else "coalesce(fault, first_bad)"),
-        }
-        return wave.shards.join(found, "shard", "left").fillna(0).withColumns(settings)
-
-    def _log(self, runs: DataFrame, embedded: DataFrame, skipped: DataFrame) -> None:
-        """Log the runs, with a report for every ``batch_size`` consecutive members of a shard."""
-        batch_idx = F.expr(f"member_pos div {self.spec.batch_size} AS batch_idx")
-        timings = (
-            embedded.unionByName(skipped.select("run_id", "member_pos"), allowMissingColumns=True)
-            .groupBy("run_id", batch_idx)
+        first_bad = f"min_by({complaint}, member_pos) FILTER (WHERE status != 'ok')"
+        failure = "max(fault)" if self.skip_bad_members else f"coalesce(max(fault), {first_bad})"
+        return (
+            decoded.withColumn("shift", F.monotonically_increasing_id() - F.col("member_pos"))
+            .groupBy("shard")
             .agg(
-                F.count("seconds").alias("n_rows"),
-                F.sum("seconds").alias("seconds"),
-                F.max("finished_at").alias("finished_at"),
+                # Unknown for an unreadable shard: with zero samples it would pass for finished.
+                F.expr("if(count(fault) = 0, count(member_pos), NULL) AS n_samples"),
+                F.expr("count_if(status = 'ok') AS n_documents"),
+                F.expr("count_if(status != 'ok') AS n_bad"),
+                F.expr(f"{failure} AS failure"),
+                F.expr("min(shift) = max(shift) AND min(member_pos) = 0 AS in_one_piece"),
             )
         )
-        self.output.batch_timings.commit(timings)
-        devices = embedded.groupBy("run_id").agg(F.max("device").alias("device"))
-        self.output.runs.commit(runs.join(devices, "run_id", "left"))
+
+
+def _in_segments(decoded: DataFrame, runs: list[dict]) -> DataFrame:
+    """The members of the runs' shards. Only scattered or oversized shards are shuffled."""
+    spark = decoded.sparkSession
+    fair_share = max(sum(run["n_samples"] for run in runs) // task_count(spark), BLOCK_ROWS)
+    sizes = {run["shard"]: run["n_samples"] for run in runs if run["n_samples"]}
+    in_one_piece = {run["shard"] for run in runs if run.get("in_one_piece")}
+    ordinary = {shard for shard in in_one_piece if sizes[shard] <= fair_share}
+
+    def members_of(shards: set[str]) -> DataFrame:
+        names = spark.range(0, 1, 1, 1).select(F.explode(literal(sorted(shards), "array<string>")))
+        members = decoded.select("shard", "member_pos", "member_name", "url", "text")
+        return members.join(F.broadcast(names.toDF("shard")), "shard", "left_semi")
+
+    whole = members_of(ordinary).selectExpr("*", "0L AS segment", "member_pos AS place")
+    if not (others := sizes.keys() - ordinary):
+        return whole
+    # Encoding costs by the document, so its tasks are sized by count and not by bytes.
+    tasks = max(task_count(spark), sum(sizes[shard] for shard in others) // BLOCK_ROWS)
+    cut = number_within(members_of(others), ["shard"], ["member_pos"], "place", tasks=tasks)
+    return whole.unionByName(cut)

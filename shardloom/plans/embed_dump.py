@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shardloom.encoders import EncoderSpec
 from shardloom.functions.names import output_shard_name
 from shardloom.operators.articles import PLACE, articles_of, parse_lines
-from shardloom.operators.embedding import embed
+from shardloom.plans.embed import EmbeddingOutput
 from shardloom.plans.prepare import Dump, line_quarantine, place_in_shards
 from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, run_in_waves
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import cached
-from shardloom.sources.embedding_shards import write_embedding_segments
 
 _REASON = """
     CASE WHEN outcome = 'rejected' THEN status
@@ -23,14 +23,15 @@ _REASON = """
 
 def embed_dump(
     dump: Dump, spec: EncoderSpec, output_dir: Location, options: RunOptions = WHOLE_RUN
-) -> DataFrame:
-    """Write one output shard per listed subfolder, and return the output_shard and n_records.
+) -> EmbeddingOutput:
+    """Write one output shard per listed subfolder, logging and publishing as ``embed_corpus`` does.
 
     Outputs and records get the names that the two separate jobs would give them. So an article
     that cannot be embedded still uses up its number; it goes to the ``line_quarantine``, as do
     rejected lines and unreadable files.
     """
-    quarantine = line_quarantine(dump.entries.sparkSession, output_dir)
+    output = EmbeddingOutput(dump.entries.sparkSession, output_dir)
+    quarantine = line_quarantine(output.spark, output_dir)
 
     def embed_wave(wave: Wave) -> DataFrame:
         lines, unreadable = dump.read(wave)
@@ -38,15 +39,27 @@ def embed_dump(
             *PLACE,
             "outcome",
             "url",
-            "text AS document",
+            "if(embeddable, text, NULL) AS text",
             f"{_REASON} AS reason",
             "if(embeddable, NULL, raw_line) AS raw_line",
         )
         with cached(judged):
             rejects = judged.where("reason IS NOT NULL")
             quarantine.add_new(rejects.unionByName(unreadable, allowMissingColumns=True))
-            docs = place_in_shards(articles_of(judged), wave).where("reason IS NULL")
-            return write_embedding_segments(embed(docs, spec, "document"), output_dir, wave.shards)
+            articles = articles_of(judged)
+            counts = articles.groupBy("subfolder").agg(
+                F.count("*").alias("n_samples"),
+                F.count("text").alias("n_documents"),
+                F.count("reason").alias("n_bad"),
+                F.expr("string(NULL) AS failure"),
+            )
+            found = counts.join(wave.shards.select("subfolder", "shard"), "subfolder")
+            members = place_in_shards(articles, wave).withColumn("place", F.col("member_pos"))
+            output.write(members, output.plan_runs(wave, found, spec), spec)
+        return wave.shards
 
     manifest = dump.manifest_for(output_dir)
-    return run_in_waves(manifest, output_dir, output_shard_name("shard"), options, embed_wave)
+    output.claim_for(spec)
+    redo = output.outdated_outputs() if options.resume else ()
+    run_in_waves(manifest, output_dir, output_shard_name("shard"), options, embed_wave, redo)
+    return output

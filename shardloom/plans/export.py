@@ -18,12 +18,18 @@ def export_tables(output: EmbeddingOutput, tables_dir: Location) -> None:
     """Write corpus_docs, doc_vectors, embed_runs and batch_timings into ``tables_dir``.
 
     Documents are numbered by shard and position, so the same shards always give the same doc_ids.
-    A shard whose run was not logged counts as embedded now, at full precision.
+    A shard whose latest run failed gives no documents, and one whose run was not logged counts as
+    embedded now, at full precision. Exporting the same runs again changes nothing; after further
+    runs, the tables need a new folder.
     """
+    runs, note = checkpoint(output.runs()), storage.join(tables_dir, "export.json")
+    state = runs.selectExpr("count(*)", "bit_xor(xxhash64(run_id, published, failure))").first()
+    exported = [storage.qualify(output.folder), *state]
+    if storage.stat(note) and storage.read_json(note) == exported:
+        return
     records, _ = number_rows(output.records(), MEMBER_KEY, "doc_id")
-    runs = output.runs.read()
     latest_runs = checkpoint(
-        runs.where("failure IS NULL")
+        runs.where("published")
         .groupBy("shard")
         .agg(F.expr("max(struct(started_at, half_precision)) AS run"))
     )
@@ -35,8 +41,10 @@ def export_tables(output: EmbeddingOutput, tables_dir: Location) -> None:
             "coalesce(run.half_precision, false) AS half_precision",
             "coalesce(run.started_at, now()) AS embedded_at",
         ),
-        "embed_runs": runs,
-        "batch_timings": output.batch_timings.read(),
+        # An unreadable shard counts as one sample, since one without any would pass for finished.
+        "embed_runs": runs.fillna({"n_samples": 1}),
+        "batch_timings": output.batch_timings(),
     }
     for name, rows in tables.items():
         write_table(rows.select(columns_of(name)), storage.join(tables_dir, f"{name}.parquet"))
+    storage.write_json(note, exported)

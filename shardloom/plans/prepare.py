@@ -32,10 +32,12 @@ _QUARANTINE = "subfolder string, file_name string, line_no bigint, reason string
 class Dump:
     """The entries of a dump's root, and a way to read the subfolders of a wave.
 
-    ``read`` gives their lines, and the files that cannot be read, each with a reason.
+    ``read`` gives their lines, and the files that cannot be read, each with a reason. ``sizes``
+    has the n_bytes of a subfolder's files or lines.
     """
 
     entries: DataFrame
+    sizes: DataFrame
     read: Callable[[Wave], tuple[DataFrame, DataFrame]]
     root: Location | None = None
 
@@ -48,7 +50,9 @@ class Dump:
             unreadable = with_place(scan.unreadable).withColumn("reason", F.lit("invalid_utf8"))
             return with_place(scan.lines), unreadable
 
-        return cls(list_root(spark, root), read, root)
+        entries = list_root(spark, root)
+        subfolders = entries.where("is_dir").selectExpr("entry_name AS subfolder")
+        return cls(entries, with_place(list_files(subfolders, root)), read, root)
 
     @classmethod
     def in_tables(cls, entries: DataFrame, lines: DataFrame) -> Dump:
@@ -58,14 +62,15 @@ class Dump:
             of_wave = wave.part_of(lines, "subfolder").withColumn("terminated", F.lit(True))
             return of_wave, lines.select("subfolder", "file_name").limit(0)
 
-        return cls(entries, read)
+        return cls(entries, lines.withColumn("n_bytes", F.octet_length("raw_line")), read)
 
     def manifest_for(self, output_dir: Location) -> DataFrame:
-        """The shard of each subfolder, for a job that writes to ``output_dir``."""
+        """The shard and n_bytes of each subfolder, for a job that writes to ``output_dir``."""
         places = output_dir, storage.parent(output_dir)
         if self.root is not None and any(storage.same_place(self.root, p) for p in places):
             raise ValueError("an output folder in the dump's root would change the shard numbers")
-        return build_manifest(self.entries)
+        sizes = self.sizes.groupBy("subfolder").agg(F.sum("n_bytes").alias("n_bytes"))
+        return build_manifest(self.entries).join(sizes, "subfolder", "left").fillna(0, "n_bytes")
 
 
 def line_quarantine(spark: SparkSession, output_dir: Location) -> VersionedTable:

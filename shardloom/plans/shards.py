@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardloom.operators.articles import PLACE
 from shardloom.operators.members import (
     bad_members_of,
     decode_members,
@@ -35,6 +36,16 @@ def list_dump_lines(spark: SparkSession, root: Location, report: Location) -> Da
     return with_place(scan.lines).drop("terminated")
 
 
+def write_parsed_lines(parsed: DataFrame, location: Location) -> DataFrame:
+    """Store each line's place, status, url and text in one pass, in a folder per status.
+
+    The folders other than ``status=ok`` are the quarantine, and their rows keep the raw_line.
+    """
+    rejected = "if(status = 'ok', NULL, raw_line) AS raw_line"
+    rows = parsed.selectExpr(*PLACE, "status", "url", "text", rejected)
+    return write_table(rows, location, "status")
+
+
 def list_shard_members(spark: SparkSession, path: Location, report: Location) -> DataFrame:
     """Every member with its size and checksum. Unreadable archives go to the table ``report``."""
     listed = checkpoint(member_checksums(scan_tar_shards(spark, path)))

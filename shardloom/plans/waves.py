@@ -9,11 +9,12 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
-from shardloom.runtime.workspace import checkpoint
+from shardloom.runtime.workspace import checkpoint, ship_package, task_count
 
 # The names of a wave's shards are broadcast, which this bound keeps safe.
 MAX_SHARDS_PER_WAVE = 100_000
@@ -34,12 +35,14 @@ class RunOptions:
     """How a job gets through its shards.
 
     With ``resume`` it skips the shards whose output exists; otherwise it replaces them. Once
-    ``time_limit`` seconds have passed it starts no further wave, and a later run can resume.
+    ``time_limit`` seconds have passed it starts no further wave, and a later run can resume. A wave
+    ends after ``shards_per_wave``, or once its input reaches ``bytes_per_core`` for every core.
     """
 
     resume: bool = False
     shards_per_wave: int = 10_000
     time_limit: float = math.inf
+    bytes_per_core: int = 256 << 20
 
     def __post_init__(self) -> None:
         if not 1 <= self.shards_per_wave <= MAX_SHARDS_PER_WAVE:
@@ -75,20 +78,22 @@ def run_in_waves(
     output_name: Column,
     options: RunOptions,
     process: Callable[[Wave], DataFrame],
+    outdated: Container[str] = (),
 ) -> DataFrame:
     """Call ``process`` on the rows of ``shards``, wave after wave, and unite what it returns.
 
-    ``output_name`` is the file in ``output_dir`` that shows a ``shard`` to be finished.
+    Each row has a ``shard`` and the ``n_bytes`` of its input. ``output_name`` is the file in
+    ``output_dir`` that shows the shard to be finished, unless that file is ``outdated``.
     """
     spark, began = shards.sparkSession, time.monotonic()
     if options.resume:
-        names = [(entry.name,) for entry in storage.list_folder(output_dir, missing_ok=True)]
-        finished = spark.createDataFrame(names, "_finished string")
-        shards = shards.join(finished, output_name == F.col("_finished"), "left_anti")
+        shards = _unfinished(shards, storage.qualify(output_dir), output_name, outdated)
     summaries = []
     for number in count(1):
         upcoming = shards.orderBy("shard").limit(options.shards_per_wave + 1).toArrow()
-        wave, beyond = upcoming[: options.shards_per_wave], upcoming[options.shards_per_wave :]
+        filled = np.cumsum(upcoming["n_bytes"]) < options.bytes_per_core * task_count(spark)
+        size = min(int(filled.sum()) + 1, options.shards_per_wave)
+        wave, beyond = upcoming[:size], upcoming[size:]
         summaries.append(process(Wave(wave, spark.createDataFrame(wave))))
         elapsed = time.monotonic() - began
         _log.info("%s: wave %d of %d shards done at %.0f s", output_dir, number, len(wave), elapsed)
@@ -101,3 +106,18 @@ def run_in_waves(
             shards = checkpoint(shards)
         shards = shards.where(F.col("shard") >= beyond["shard"][0].as_py())
     return reduce(DataFrame.unionByName, summaries)
+
+
+def _unfinished(
+    shards: DataFrame, folder: str, output_name: Column, outdated: Container[str]
+) -> DataFrame:
+    """Tasks look for just these outputs, however many others the folder holds."""
+    ship_package(shards.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_due(names: pa.Array) -> pa.Array:
+        return pa.array(
+            [n in outdated or not storage.stat(storage.join(folder, n)) for n in names.to_pylist()]
+        )
+
+    return shards.where(is_due(output_name))

@@ -146,6 +146,14 @@ SHARD_DOCUMENTS = f"""{records("payloads", _PAYLOADS, "payload")},
         SELECT shard, member_pos, member_name, url, text
         FROM payloads WHERE url IS NOT NULL AND text IS NOT NULL)"""
 
+OLD_AND_NEW_PAGES = """
+    stored AS (
+        SELECT url, arg_max(text, doc_id) AS old_text FROM corpus_docs
+        WHERE url IS NOT NULL AND text IS NOT NULL GROUP BY url),
+    dumped AS (
+        SELECT url, arg_max(text, (subfolder, file_name, line_no)) AS text FROM parsed
+        WHERE url IS NOT NULL AND text != '' GROUP BY url)"""
+
 CORPUS_WEIGHTS = f"""{term_counts("counts", "corpus_docs", "doc_id")},
     vocabulary AS (
         SELECT term, count(*) AS df, sum(tf)::BIGINT AS n_occurrences,

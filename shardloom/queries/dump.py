@@ -11,17 +11,17 @@ from shardloom.operators.articles import (
     build_manifest,
     number_articles,
     parse_lines,
-    rejects_of,
 )
 from shardloom.operators.members import member_checksums
 from shardloom.operators.profiling import profile_fields
 from shardloom.operators.validation import check_dump_files
 from shardloom.plans.prepare import pack_dump
+from shardloom.plans.shards import write_parsed_lines
 from shardloom.plans.waves import RunOptions
 from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
 from shardloom.runtime.workspace import checkpoint, scratch_location
-from shardloom.sources.tables import read_table, spread, write_table
+from shardloom.sources.tables import read_table, spread
 from shardloom.sources.tar_reader import list_shards, scan_tar_shards
 from shardloom.sources.text_files import is_dump_file, split_text_files
 
@@ -69,10 +69,9 @@ GROUP BY 1, 2
 
 
 def parse_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The status, url and text of every line. Rejected lines are also written to a quarantine."""
+    """The status, url and text of every line. Rejected lines are stored apart, unchanged."""
     parsed = parse_lines(inputs.dump_lines(spark, tables_dir))
-    write_table(rejects_of(parsed), scratch_location(spark, "quarantine"))
-    return parsed.select(*PLACE, "status", "url", "text")
+    return write_parsed_lines(parsed, scratch_location(spark, "parsed")).drop("raw_line")
 
 
 LINE_STATUS_SQL = f"""

@@ -18,7 +18,7 @@ from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
 from shardloom.runtime.workspace import scratch_location
 from shardloom.sources import embedding_shards
-from shardloom.sources.tables import read_table
+from shardloom.sources.tables import VECTOR_DIMENSION, read_table
 
 
 def embed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,11 +60,13 @@ FROM (SELECT shard, len({sql.terms("text")}) AS n FROM corpus_docs) GROUP BY sha
 """
 
 
-def write_embedding_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_embedding_shards(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """Store the documents that have a delivered vector as output shards, and read those back."""
     folder = scratch_location(spark, "embeddings")
     docs = read_table(spark, tables_dir, "corpus_docs").withColumnRenamed("text", "document")
-    embedded = docs.join(inputs.document_vectors(spark, tables_dir), "doc_id")
+    embedded = docs.join(inputs.document_vectors(spark, tables_dir, dimension), "doc_id")
     embedding_shards.write_embedding_shards(embedded, folder, docs.select("shard").distinct())
     return embedding_shards.read_embedding_shards(spark, folder).select(
         "output_shard", "record_pos", "record_name", "url", "document", "embedding"
@@ -123,14 +125,7 @@ def refresh_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REFRESHED_PAGES_SQL = f"""
-WITH {sql.PARSED_LINES},
-    stored AS (
-        SELECT url, arg_max(text, doc_id) AS old_text FROM corpus_docs
-        WHERE url IS NOT NULL AND text IS NOT NULL GROUP BY url),
-    dumped AS (
-        SELECT url, arg_max(text, (subfolder, file_name, line_no)) AS text FROM parsed
-        WHERE url IS NOT NULL AND text != '' GROUP BY url),
-    {sql.hashed("embedded", "dumped")}
+WITH {sql.PARSED_LINES}, {sql.OLD_AND_NEW_PAGES}, {sql.hashed("embedded", "dumped")}
 SELECT url,
        CASE WHEN old_text IS NULL THEN 'insert' WHEN text IS NULL THEN 'delete'
             WHEN text = old_text THEN 'keep' ELSE 'update' END AS action,

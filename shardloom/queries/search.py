@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shardloom.encoders import HASH_64, EncoderSpec
+from shardloom.encoders import HASH_64, HASH_768, EncoderSpec
+from shardloom.functions.text import terms
+from shardloom.operators.embedding import embed
+from shardloom.operators.members import MEMBER_KEY
 from shardloom.operators.search.compressed_index import CompressedIndex, train_codebooks
 from shardloom.operators.search.nearest import nearest
 from shardloom.operators.search.quality import half_precision_loss, score_hits
@@ -15,7 +19,10 @@ from shardloom.operators.search.retrieval import (
     search_texts,
     with_urls,
 )
+from shardloom.operators.skew import fetch
 from shardloom.operators.terms.search import search_terms
+from shardloom.plans.embed import embed_members
+from shardloom.plans.export import export_tables
 from shardloom.plans.vector_store import train_index
 from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
@@ -26,9 +33,9 @@ N_HITS = 10
 FUSION_DEPTH = 100
 
 
-def _embedded_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _embedded_corpus(spark: SparkSession, tables_dir: str, dimension: int) -> DataFrame:
     docs = read_table(spark, tables_dir, "corpus_docs").select("doc_id", "url")
-    return inputs.document_vectors(spark, tables_dir).join(docs, "doc_id")
+    return inputs.document_vectors(spark, tables_dir, dimension).join(docs, "doc_id")
 
 
 _IN_CORPUS = "(SELECT * FROM vectors JOIN corpus_docs USING (doc_id))"
@@ -36,10 +43,12 @@ _HITS_WITH_URLS = """
 SELECT query_id, hit_rank, doc_id, url, score FROM hits JOIN corpus_docs USING (doc_id)"""
 
 
-def exact_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exact_search(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """The ten best documents of each saved search by inner product."""
-    queries = inputs.vector_queries(spark, tables_dir)
-    hits = nearest(queries, _embedded_corpus(spark, tables_dir), N_HITS)
+    queries = inputs.vector_queries(spark, tables_dir, dimension)
+    hits = nearest(queries, _embedded_corpus(spark, tables_dir, dimension), N_HITS)
     return with_urls(hits, read_table(spark, tables_dir, "corpus_docs"))
 
 
@@ -49,10 +58,12 @@ WITH {sql.VECTORS}, {sql.ASKED}, {sql.ranked("hits", sql.inner_products(_IN_CORP
 """
 
 
-def site_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_search(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """The same for the searches that are restricted to one web site."""
-    queries = inputs.vector_queries(spark, tables_dir)
-    hits = search_sites(queries, _embedded_corpus(spark, tables_dir), N_HITS)
+    queries = inputs.vector_queries(spark, tables_dir, dimension)
+    hits = search_sites(queries, _embedded_corpus(spark, tables_dir, dimension), N_HITS)
     return with_urls(hits, read_table(spark, tables_dir, "corpus_docs"))
 
 
@@ -107,14 +118,16 @@ WITH {_COSINES}, {sql.ranked("hits", "FROM cosines", 10)}
 """
 
 
-def hybrid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hybrid_search(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """The top ten of each search after fusing its best hundred by terms and by vector."""
     texts = read_table(spark, tables_dir, "search_queries")
-    vectors = inputs.vector_queries(spark, tables_dir)
+    vectors = inputs.vector_queries(spark, tables_dir, dimension)
     return fuse_rankings(
         N_HITS,
         term_rank=search_terms(texts, inputs.corpus(spark, tables_dir), FUSION_DEPTH),
-        vector_rank=nearest(vectors, _embedded_corpus(spark, tables_dir), FUSION_DEPTH),
+        vector_rank=nearest(vectors, _embedded_corpus(spark, tables_dir, dimension), FUSION_DEPTH),
     )
 
 
@@ -131,10 +144,12 @@ SELECT query_id, hit_rank, doc_id, term_rank, vector_rank, score FROM hits
 """
 
 
-def retrieval_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retrieval_quality(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """How well each search's exact top ten agrees with the relevance judgments."""
-    queries = inputs.vector_queries(spark, tables_dir)
-    hits = nearest(queries, inputs.document_vectors(spark, tables_dir), N_HITS)
+    queries = inputs.vector_queries(spark, tables_dir, dimension)
+    hits = nearest(queries, inputs.document_vectors(spark, tables_dir, dimension), N_HITS)
     return score_hits(queries, hits, read_table(spark, tables_dir, "query_judgments"), N_HITS)
 
 
@@ -153,10 +168,12 @@ GROUP BY query_id
 """
 
 
-def half_precision_search_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+def half_precision_search_loss(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """What keeping the vectors at half precision would do to each search's top ten."""
-    vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
-    return half_precision_loss(inputs.vector_queries(spark, tables_dir), vectors, N_HITS)
+    vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
+    return half_precision_loss(inputs.vector_queries(spark, tables_dir, dimension), vectors, N_HITS)
 
 
 HALF_PRECISION_LOSS_SQL = f"""
@@ -175,22 +192,49 @@ GROUP BY query_id
 """
 
 
-def index_search(spark: SparkSession, tables_dir: str, n_probe: int | None = None) -> DataFrame:
+def index_search(
+    spark: SparkSession,
+    tables_dir: str,
+    n_probe: int | None = None,
+    dimension: int = VECTOR_DIMENSION,
+) -> DataFrame:
     """Train and store an index, and answer each search from the lists near it."""
     deliveries = read_table(spark, tables_dir, "doc_vectors")
-    index = train_index(deliveries, scratch_location(spark, "index"), VECTOR_DIMENSION)
-    return index.search(inputs.vector_queries(spark, tables_dir), N_HITS, n_probe)
-
-
-def compressed_index_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    index = train_index(deliveries, scratch_location(spark, "index"), dimension)
+    return index.search(inputs.vector_queries(spark, tables_dir, dimension), N_HITS, n_probe)
+
+
+def shards_to_search(spark: SparkSession, tables_dir: str, model_name: str = HASH_768) -> DataFrame:
+    """Embed the shards, export and index the vectors, and answer the saved searches' texts."""
+    spec, exported = EncoderSpec(model_name), scratch_location(spark, "tables")
+    members = read_table(spark, tables_dir, "shard_members")
+    folder = scratch_location(spark, "embeddings")
+    export_tables(embed_members(members, spec, folder, skip_bad_members=True), exported)
+
+    one_text = spark.range(1).withColumn("text", F.lit(""))
+    dimension = len(embed(one_text, spec).first().embedding)
+    vectors = read_table(spark, exported, "doc_vectors")
+    index = train_index(vectors, scratch_location(spark, "index"), dimension)
+    asked = read_table(spark, tables_dir, "search_queries").where(F.size(terms("query_text")) > 0)
+    hits = index.search(embed(asked, spec, "query_text"), N_HITS)
+    places = read_table(spark, exported, "corpus_docs").select("doc_id", *MEMBER_KEY, "url")
+    found = fetch(hits, places, ["doc_id"])
+    return found.select("query_id", "hit_rank", *MEMBER_KEY, "url", "score")
+
+
+def compressed_index_search(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """Answer each search from eight-byte codes, rescoring a short list with the full vectors."""
-    vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
+    vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
     codebooks = train_codebooks(vectors)
     index = CompressedIndex.build(vectors, codebooks, scratch_location(spark, "codes"))
-    return index.search(inputs.vector_queries(spark, tables_dir), vectors, N_HITS)
+    return index.search(inputs.vector_queries(spark, tables_dir, dimension), vectors, N_HITS)
 
 
-def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def related_documents(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """Write and return, approximately, the ten nearest others of every document."""
-    related = related_by_vector(checkpoint(inputs.document_vectors(spark, tables_dir)), N_HITS)
-    return write_table(related, scratch_location(spark, "related"))
+    vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
+    return write_table(related_by_vector(vectors, N_HITS), scratch_location(spark, "related"))

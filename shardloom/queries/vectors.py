@@ -16,17 +16,24 @@ from shardloom.operators.vectors import component_stats, coverage_by_shard, vect
 from shardloom.plans import vector_store
 from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
+from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint, scratch_location
 from shardloom.sources.tables import VECTOR_DIMENSION, read_table, write_table
 
 
-def embedding_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per shard: which documents have a usable vector. Those that lack one are written out."""
+def embedding_coverage(
+    spark: SparkSession,
+    tables_dir: str,
+    dimension: int = VECTOR_DIMENSION,
+    to_embed: Location | None = None,
+) -> DataFrame:
+    """Per shard: which documents have a usable vector. The others are listed in ``to_embed``."""
     docs = read_table(spark, tables_dir, "corpus_docs")
     deliveries = read_table(spark, tables_dir, "doc_vectors")
-    statuses = checkpoint(vector_status(docs, deliveries, VECTOR_DIMENSION))
+    statuses = checkpoint(vector_status(docs, deliveries, dimension))
     lacking = statuses.where("in_corpus AND status != 'embedded'")
-    write_table(lacking.select("doc_id", "shard", "status"), scratch_location(spark, "to-embed"))
+    to_embed = to_embed or scratch_location(spark, "to-embed")
+    write_table(lacking.select("doc_id", "shard", "status"), to_embed)
     return coverage_by_shard(statuses)
 
 
@@ -41,9 +48,11 @@ FROM corpus_docs FULL JOIN delivered USING (doc_id) GROUP BY 1
 """
 
 
-def embedding_component_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def embedding_component_stats(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """The range and spread of each component, at full and at half precision."""
-    return component_stats(read_table(spark, tables_dir, "doc_vectors"), VECTOR_DIMENSION)
+    return component_stats(read_table(spark, tables_dir, "doc_vectors"), dimension)
 
 
 COMPONENT_STATS_SQL = """
@@ -57,24 +66,30 @@ FROM (SELECT *, CASE WHEN isfinite(x) THEN x END AS finite FROM components) GROU
 """
 
 
-def reduce_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reduce_embeddings(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """Each document's vector on 16 principal components, by a projection that is saved."""
     location = scratch_location(spark, "projection")
-    vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
-    Projection.fit(vectors, VECTOR_DIMENSION, n_components=16).save(location)
+    vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
+    Projection.fit(vectors, dimension, n_components=16).save(location)
     return Projection.load(location).apply(vectors).select("doc_id", "reduced", "sq_error")
 
 
-def train_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_index(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """Train and store a vector index, and list its entries."""
     deliveries = read_table(spark, tables_dir, "doc_vectors")
-    index = vector_store.train_index(deliveries, scratch_location(spark, "index"), VECTOR_DIMENSION)
+    index = vector_store.train_index(deliveries, scratch_location(spark, "index"), dimension)
     return index.entries().select("doc_id", "vector_id", "list_id", "sq_distance")
 
 
-def train_compressed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_compressed_index(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """Learn and store codebooks, and give each document's eight codes with their error."""
-    vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
+    vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
     codebooks = train_codebooks(vectors)
     index = CompressedIndex.build(vectors, codebooks, scratch_location(spark, "codes"))
     return index.codes.select("doc_id", "vector_id", code_numbers().alias("codes"), "sq_error")
@@ -85,9 +100,11 @@ def _repeatable_centroids(vectors: DataFrame) -> Quantizer:
     return Quantizer.from_first(vectors, "doc_id", size=16).refine(vectors, iterations=10)
 
 
-def index_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def index_centroids(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """Repeatable coarse centroids, with the size and squared error of each one's list."""
-    vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
+    vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
     centroids = _repeatable_centroids(vectors)
     _, counts, errors = centroids.tally(vectors)
     lists = zip(centroids.codebooks[0].tolist(), counts[0].astype(int).tolist(), errors[0].tolist())
@@ -97,8 +114,11 @@ def index_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def index_probe_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+def index_probe_recall(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """The work and the recall of the saved searches when they probe 1, 2, 4, 8 or 16 lists."""
-    vectors = checkpoint(inputs.document_vectors(spark, tables_dir))
-    queries, centroids = inputs.vector_queries(spark, tables_dir), _repeatable_centroids(vectors)
+    vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
+    queries = inputs.vector_queries(spark, tables_dir, dimension)
+    centroids = _repeatable_centroids(vectors)
     return recall_by_probes(queries, vectors, centroids, probes=(1, 2, 4, 8, 16), k=10)

@@ -7,14 +7,22 @@ document and embedding it holds the shard and member_pos that the document came
 
 from __future__ import annotations
 
+import json
+from collections.abc import Container, Iterator, Sequence
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.functions.names import RECORD_SUFFIX, output_shard_name, record_name
+from shardloom.runtime.batches import from_matrix
 from shardloom.runtime.storage import Location
 from shardloom.sources.segmented_files import in_segments
-from shardloom.sources.tar_reader import refuse_faults, scan_tar_shards
-from shardloom.sources.tar_writer import write_tar_segments
+from shardloom.sources.tar_reader import list_shards, read_archives, refuse_faults
+from shardloom.sources.tar_writer import encode_member, write_tar_segments
 
 _RECORD = {
     "url": "string",
@@ -23,6 +31,7 @@ _RECORD = {
     "shard": "string",
     "member_pos": "bigint",
 }
+_quoted = json.JSONEncoder(ensure_ascii=False).encode
 
 
 def write_embedding_shards(
@@ -33,14 +42,7 @@ def write_embedding_shards(
     ``embedded`` has shard, member_pos, member_name, url, document and embedding. Every ``shard``
     of ``shards`` gets an output, even an empty one. Outputs of other shards are left alone.
     """
-    rows = embedded.select("member_name", *_RECORD)
-    return write_embedding_segments(in_segments(rows, "shard", "member_pos"), folder, shards)
-
-
-def write_embedding_segments(
-    segments: DataFrame, folder: Location, shards: DataFrame | None = None
-) -> DataFrame:
-    """Like ``write_embedding_shards``, without a shuffle, for rows that already lie in segments."""
+    segments = in_segments(embedded.select("member_name", *_RECORD), "shard", "member_pos")
     output_shard = output_shard_name("shard").alias("shard")
     records = segments.select(
         output_shard,
@@ -55,15 +57,32 @@ def write_embedding_segments(
     return write_tar_segments(records, folder, outputs).toDF("output_shard", "n_records")
 
 
-def read_embedding_shards(spark: SparkSession, path: Location, glob: str = "*") -> DataFrame:
+def encode_records(docs: Sequence[Any], vectors: np.ndarray) -> Iterator[bytes]:
+    """Inside a task: the records as tar members. A document has the fields of a ``Member``."""
+    # Arrow writes the shortest digits of a float, and far faster than Python does.
+    numbers = pc.binary_join(from_matrix(vectors).cast(pa.list_(pa.string())), ",").to_pylist()
+    for doc, components in zip(docs, numbers, strict=True):
+        components = components.replace("nan", "NaN").replace("inf", "Infinity")
+        url, text, shard = map(_quoted, (doc.url, doc.text, doc.shard))
+        values = url, text, f"[{components}]", shard, doc.member_pos
+        fields = ",".join(f'"{name}":{value}' for name, value in zip(_RECORD, values))
+        yield encode_member(doc.member_name + RECORD_SUFFIX, f"{{{fields}}}".encode())
+
+
+def read_embedding_shards(
+    spark: SparkSession, path: Location, glob: str = "*", without: Container[str] = ()
+) -> DataFrame:
     """The records of one output shard or a folder of them. A damaged output fails the read.
 
     The columns are output_shard, record_pos, record_name, member_name and the record's fields.
+    Outputs that are named in ``without`` are passed over.
     """
+    listing = list_shards(path, glob)
+    wanted = [shard for shard in listing.shards if shard[0] not in without]
     payload = F.expr("CAST(content AS string)")
     schema = ", ".join(f"{field} {data_type}" for field, data_type in _RECORD.items())
     return (
-        refuse_faults(scan_tar_shards(spark, path, glob))
+        refuse_faults(read_archives(spark, listing._replace(shards=wanted)))
         .withColumn("record", F.from_json(payload, schema, {"mode": "FAILFAST"}))
         .selectExpr(
             "shard AS output_shard",

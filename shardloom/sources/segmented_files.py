@@ -12,6 +12,7 @@ import math
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import chain, groupby, islice
@@ -27,10 +28,10 @@ from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint, task_count
 
 SEGMENT_ROWS = 8192
+DRAFTS = "file string, segment bigint, draft string, n_bytes bigint, n_rows bigint"
 
 _COPY_BYTES = 8 << 20
 _BUFFER_BYTES = 256 << 10
-_SEGMENTS = "file string, segment bigint, draft string, n_bytes bigint, n_rows bigint"
 
 
 def in_segments(
@@ -61,19 +62,32 @@ def write_files(
     ends each file. Files named in the one column of ``expected`` are written even if they have no
     rows. A file takes the place of one of the same name; nothing else in the folder is touched.
     """
+
+    def pieces(file: str, rows: Iterator[tuple]) -> Iterator[bytes]:
+        last_position = -math.inf
+        for _, _, position, *values in rows:
+            if position <= last_position:
+                raise ValueError(f"position {position} of {file} is repeated or out of order")
+            last_position = position
+            yield encode(*values)
+
+    def write_drafts(batches: Batches) -> Batches:
+        return batches_of(
+            staging.write_draft(file, segment, pieces(file, rows))
+            for (file, segment), rows in groupby(rows_of(batches), itemgetter(0, 1))
+        )
+
+    with staged(folder, trailer) as staging:
+        return staging.assemble(checkpoint(map_batches(segments, write_drafts, DRAFTS)), expected)
+
+
+@contextmanager
+def staged(folder: Location, trailer: bytes) -> Iterator[Staging]:
+    """A place beside ``folder`` for drafts of its files, which lasts for one block of code."""
     folder = storage.qualify(folder)
-    tasks = task_count(segments.sparkSession)
     storage.make_folder(folder)
     with storage.temporary_folder(f"{folder}.staging") as staging:
-        steps = _Steps(folder, staging, encode, trailer, storage.mounted_path(folder) is not None)
-        drafts = checkpoint(map_batches(segments, steps.write_drafts, _SEGMENTS))
-        if steps.joins_in_parallel and drafts.agg(F.bool_or(F.col("segment") != 0)).first()[0]:
-            placed = _with_offsets(drafts).repartition(tasks, "file", "offset")
-            map_batches(placed, steps.copy_into_place, "file string").count()
-        if expected is not None:
-            drafts = drafts.unionByName(expected.toDF("file"), allowMissingColumns=True)
-        by_file = drafts.repartition(tasks, "file").sortWithinPartitions("file", "segment")
-        return checkpoint(map_batches(by_file, steps.publish, "file string, n_rows bigint"))
+        yield Staging(folder, staging, trailer, storage.mounted_path(folder) is not None)
 
 
 def _with_offsets(drafts: DataFrame) -> DataFrame:
@@ -108,8 +122,8 @@ def _read_draft(draft: str, n_bytes: int) -> Iterator[bytes]:
 
 
 @dataclass(frozen=True)
-class _Steps:
-    """The work of the tasks.
+class Staging:
+    """Drafts of files, which tasks write and publish.
 
     A draft is one segment followed by the trailer, so the draft of a file's only segment is that
     file. Several are joined: on a mounted file system by many tasks, each writing at its own
@@ -118,36 +132,51 @@ class _Steps:
 
     folder: str
     staging: str
-    encode: Callable[..., bytes]
     trailer: bytes
     joins_in_parallel: bool
 
-    def write_drafts(self, batches: Batches) -> Batches:
-        segments = groupby(rows_of(batches), itemgetter(0, 1))
-        return batches_of(self._write_draft(*key, rows) for key, rows in segments)
+    def write_draft(self, file: str, segment: int, pieces: Iterator[bytes]) -> dict:
+        """Inside a task: write a segment, one piece per row, and describe it as in ``DRAFTS``."""
+        draft, n_bytes, n_rows = storage.join(self.staging, uuid.uuid4().hex), 0, 0
+        with pa.BufferedOutputStream(storage.open_write(draft), _BUFFER_BYTES) as sink:
+            for n_rows, piece in enumerate(pieces, 1):
+                n_bytes += sink.write(piece)
+            sink.write(self.trailer)
+        return dict(file=file, segment=segment, draft=draft, n_bytes=n_bytes, n_rows=n_rows)
+
+    def publish(self, file: str, complete: str) -> None:
+        """Inside a task: move a draft that holds a whole file into place."""
+        if {"", ".", ".."} & set(file.split("/")):
+            raise ValueError(f"{file!r} does not name a file inside the output folder")
+        target = storage.join(self.folder, file)
+        try:
+            storage.rename(complete, target)
+        except FileNotFoundError:
+            # An earlier attempt of this task may have published the file already.
+            if storage.stat(target) is None or storage.stat(self.staging) is None:
+                raise
+
+    def assemble(self, drafts: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+        """Join and publish the files of stored drafts; return the file and n_rows of each."""
+        tasks = task_count(drafts.sparkSession)
+        if self.joins_in_parallel and drafts.agg(F.bool_or(F.col("segment") != 0)).first()[0]:
+            placed = _with_offsets(drafts).repartition(tasks, "file", "offset")
+            map_batches(placed, self._copy_all_into_place, "file string").count()
+        if expected is not None:
+            drafts = drafts.unionByName(expected.toDF("file"), allowMissingColumns=True)
+        by_file = drafts.repartition(tasks, "file").sortWithinPartitions("file", "segment")
+        return checkpoint(map_batches(by_file, self._finish_all, "file string, n_rows bigint"))
 
-    def copy_into_place(self, batches: Batches) -> Batches:
+    def _copy_all_into_place(self, batches: Batches) -> Batches:
         return batches_of(self._copy_into_place(*row) for row in rows_of(batches))
 
-    def publish(self, batches: Batches) -> Batches:
+    def _finish_all(self, batches: Batches) -> Batches:
         files = groupby(rows_of(batches), itemgetter(0))
-        return batches_of(self._publish(file, rows) for file, rows in files)
+        return batches_of(self._finish(file, rows) for file, rows in files)
 
     def _joined(self, file: str) -> str:
         return storage.join(self.staging, sha256(file.encode()).hexdigest())
 
-    def _write_draft(self, file: str, segment: int, rows: Iterator[tuple]) -> dict:
-        draft = storage.join(self.staging, uuid.uuid4().hex)
-        n_bytes, n_rows, last_position = 0, 0, -math.inf
-        with pa.BufferedOutputStream(storage.open_write(draft), _BUFFER_BYTES) as sink:
-            for _, _, position, *values in rows:
-                if position <= last_position:
-                    raise ValueError(f"position {position} of {file} is repeated or out of order")
-                n_bytes += sink.write(self.encode(*values))
-                n_rows, last_position = n_rows + 1, position
-            sink.write(self.trailer)
-        return dict(file=file, segment=segment, draft=draft, n_bytes=n_bytes, n_rows=n_rows)
-
     def _copy_into_place(
         self, file: str, draft: str, offset: int, n_bytes: int, is_last: bool
     ) -> dict:
@@ -167,9 +196,7 @@ class _Steps:
             sink.write(self.trailer)
         return joined, total
 
-    def _publish(self, file: str, rows: Iterator[tuple]) -> dict:
-        if {"", ".", ".."} & set(file.split("/")):
-            raise ValueError(f"{file!r} does not name a file inside the output folder")
+    def _finish(self, file: str, rows: Iterator[tuple]) -> dict:
         remaining = _drafts_of(rows)
         first_two = list(islice(remaining, 2))
         drafts = chain(first_two, remaining)
@@ -179,11 +206,5 @@ class _Steps:
             complete, n_rows = self._joined(file), sum(n_rows for _, _, n_rows in drafts)
         else:
             complete, n_rows = self._copy_in_turn(drafts)
-        target = storage.join(self.folder, file)
-        try:
-            storage.rename(complete, target)
-        except FileNotFoundError:
-            # An earlier attempt of this task may have published the file already.
-            if storage.stat(target) is None or storage.stat(self.staging) is None:
-                raise
+        self.publish(file, complete)
         return {"file": file, "n_rows": n_rows}

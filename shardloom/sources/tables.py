@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 
-# Components of a vector in doc_vectors and search_queries.
+# Components of a vector in doc_vectors and search_queries, unless a job is told otherwise.
 VECTOR_DIMENSION = 64
 
 SCHEMAS = {

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from shardloom.runtime.storage import Location
 from shardloom.sources.segmented_files import SEGMENT_ROWS, in_segments, write_files
 
-_END_OF_ARCHIVE = bytes(2 * tarfile.BLOCKSIZE)
+END_OF_ARCHIVE = bytes(2 * tarfile.BLOCKSIZE)
+
 _BLANK_HEADER = tarfile.TarInfo().tobuf(tarfile.GNU_FORMAT)
 _SIZE_FIELD, _CHECKSUM_FIELD = slice(124, 135), slice(148, 154)
 _CHECKSUM_OF_REST = int(_BLANK_HEADER[_CHECKSUM_FIELD], 8) - sum(_BLANK_HEADER[_SIZE_FIELD])
@@ -42,14 +43,14 @@ def write_tar_segments(
     written = write_files(
         segments.select("shard", "segment", "member_pos", "member_name", "content"),
         folder,
-        _encode_member,
-        _END_OF_ARCHIVE,
+        encode_member,
+        END_OF_ARCHIVE,
         expected=None if shards is None else shards.select("shard"),
     )
     return written.toDF("shard", "n_members")
 
 
-def _encode_member(name: str, content: bytes | None) -> bytes:
+def encode_member(name: str, content: bytes | None) -> bytes:
     content = content or b""
     return member_header(name, len(content)) + content + bytes(-len(content) % tarfile.BLOCKSIZE)
 

@@ -101,6 +101,8 @@ class VersionedTable:
     def add_new(self, rows: DataFrame) -> None:
         """Append those rows that are not in the table yet, so that a rerun doubles nothing."""
         if self.version >= 0:
+            if rows.isEmpty():
+                return
             whole_row = F.struct(*self._columns())
             known = self.read().select(whole_row.alias("_known"))
             rows = rows.join(known, whole_row == F.col("_known"), "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ _LINES = (
 )
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _RESUMING = RunOptions(resume=True)
+# Empty files are looked for at the start and then this often, since that lists the whole folder.
+_SWEEP_SECONDS = 3600
 
 
 class LineIngest(StreamJob):
@@ -104,10 +107,17 @@ class ShardWatcher(StreamJob):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        next_sweep = time.monotonic()
+
         def embed(shards: DataFrame, _: int) -> None:
-            found = shards.collect() + self._unreported_empty_files()
+            nonlocal next_sweep
+            found = shards.collect()
+            if time.monotonic() >= next_sweep:
+                found += self._unreported_empty_files()
+                next_sweep = time.monotonic() + _SWEEP_SECONDS
             listing = ShardListing(storage.qualify(self.watched), found)
-            embed_archives(self.spark, listing, self.spec, self.output.folder, _RESUMING)
+            folder = self.output.folder
+            embed_archives(self.spark, listing, self.spec, folder, _RESUMING, all_new=True)
 
         storage.make_folder(self.output.folder)
         return stream.writeStream.foreachBatch(embed)

@@ -59,14 +59,27 @@ def terms(text: str | None) -> list[str]:
     return ["".join(run) for is_term, run in runs if is_term]
 
 
-def hash_64(text: str | None) -> list[float]:
-    used, vector = terms(text)[:512], np.zeros(64)
+def hashed(text: str | None, dimension: int) -> list[float]:
+    used, vector = terms(text)[:512], np.zeros(dimension)
     for term in used:
         code = int(hashlib.md5(term.encode()).hexdigest()[:8], 16)
-        vector[code % 64] += 1 - 2 * (code // 64 % 2)
+        vector[code % dimension] += 1 - 2 * (code // dimension % 2)
     return (vector / max(len(used), 1)).astype(np.float32).tolist()
 
 
+def hash_64(text: str | None) -> list[float]:
+    return hashed(text, 64)
+
+
+def shard_documents(tables_dir: str | Path) -> dict[tuple[str, int], tuple[str, str]]:
+    """The url and text of each document among the members, by shard and position."""
+    return {
+        (row["shard"], row["member_pos"]): fields
+        for row in read_rows(tables_dir, "shard_members")
+        if row["is_file"] and (fields := parse_document(row["content"] or b""))
+    }
+
+
 def _is_usable(vector: list | None) -> bool:
     return len(vector or ()) == 64 and all(x is not None and math.isfinite(x) for x in vector)
 

@@ -276,8 +276,45 @@ def check_ranker(result: pa.Table, tables_dir: str) -> float:
     return ours - theirs
 
 
-def check_training_log(result: pa.Table, tables_dir: str) -> None:
-    log = result.sort_by("epoch").to_pydict()
-    assert log["epoch"] == list(range(len(result)))
-    assert log["training_loss"][-1] < 0.75 * log["training_loss"][0]
-    assert log["held_out_loss"][-1] < log["held_out_loss"][0]
+def check_text_encoder(result: pa.Table, tables_dir: str) -> float:
+    texts = {row["doc_id"]: row["text"] for row in brute.read_rows(tables_dir, "corpus_docs")}
+    asked = {r["query_id"]: r["query_text"] for r in brute.read_rows(tables_dir, "search_queries")}
+    grades = {}
+    for query, doc, grade in map(dict.values, brute.read_rows(tables_dir, "query_judgments")):
+        if grade is not None and query in asked and doc in texts:
+            grades[query, doc] = max(grade, grades.get((query, doc), grade))
+    rows = as_tuples(result)
+    expected = [(query, doc, grade, query % 5 == 0) for (query, doc), grade in grades.items()]
+    assert_same_rows([row[:4] for row in rows], expected)
+    by_texts = {}
+    for query, doc, *_, score in rows:
+        assert math.isfinite(score)
+        assert by_texts.setdefault((asked[query], texts[doc]), score) == score
+    tested = [row for row in rows if row[3]]
+    if len(rows) - len(tested) < 500:
+        return 0.0
+    query_ids, _, tested_grades, _, scores = map(np.array, zip(*tested))
+    shared = [len({*brute.terms(asked[q])} & {*brute.terms(texts[d])}) for q, d, *_ in tested]
+    ours, theirs = (agreement(query_ids, tested_grades, s) for s in (scores, np.array(shared)))
+    assert ours > theirs
+    return ours - theirs
+
+
+def check_shard_search(result: pa.Table, tables_dir: str) -> float:
+    docs = brute.shard_documents(tables_dir)
+    points = np.array([brute.hashed(text, 768) for _, text in docs.values()])
+    hits = defaultdict(list)
+    for query_id, *hit in sorted(as_tuples(result)):
+        hits[query_id].append(hit)
+    n_good = 0
+    for query in brute.read_rows(tables_dir, "search_queries"):
+        found = hits.pop(query["query_id"], [])
+        exact = dict(zip(docs, points @ brute.hashed(query["query_text"], 768)))
+        best = sorted(exact.values())[-10:] if brute.terms(query["query_text"]) else []
+        assert [hit[0] for hit in found] == list(range(1, len(best) + 1))
+        assert len({tuple(hit[1:3]) for hit in found}) == len(found)
+        for _, shard, position, url, score in found:
+            assert url == docs[shard, position][0] and abs(score - exact[shard, position]) < 1e-6
+            n_good += score >= best[0] - 1e-6
+    assert not hits and n_good >= 0.8 * len(result)
+    return n_good / len(result)

@@ -1,21 +1,23 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 
 import pytest
 
-from shardloom.encoders import HASH_64, EncoderSpec
+from shardloom.encoders import HASH_64, HASH_768, EncoderSpec
 from shardloom.operators.monitoring import progress_log, summarize_runs, unfinished_shards
-from shardloom.plans.embed import embed_corpus
+from shardloom.plans.embed import EmbeddingOutput, embed_corpus
 from shardloom.plans.embed_dump import embed_dump
 from shardloom.plans.prepare import Dump, line_quarantine
 from shardloom.plans.shards import decode_shards
-from shardloom.plans.waves import RunOptions
+from shardloom.plans.waves import RunOptions, run_in_waves
 from shardloom.sources.embedding_shards import read_embedding_shards
 from shardloom.sources.tables import SCHEMAS
 from shardloom.sources.tar_reader import scan_tar_shards
 from tests.support.brute_force import hash_64, read_tar
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.faults import encoded_texts, fail_once, spying_encoder
 from tests.support.made_up import NOON, document, tar_bytes, write_tree
 
@@ -54,7 +56,7 @@ def test_sound_shards_get_outputs_and_the_others_a_reason(spark, shards, tmp_pat
         "data-4.tar": "zero_bytes",
     }
 
-    logs = output.runs.read(), output.batch_timings.read()
+    logs = output.runs(), output.batch_timings()
     first = summarize_runs(*logs).where("shard = 'data-1.tar'").first()
     assert (first.n_samples, first.n_planned, first.n_reported, first.rows_done) == (3, 2, 2, 2)
     assert (first.status, first.device) == ("complete", "cpu") and first.busy_seconds > 0
@@ -94,24 +96,101 @@ def test_wrong_paths_fail_before_any_work(spark, shards, tmp_path, path, output,
     assert list(tmp_path.iterdir()) == [shards]
 
 
-def test_a_crashed_run_resumes_without_encoding_finished_shards(spark, shards, tmp_path):
-    def crash(text):
-        if text == "two":
-            raise RuntimeError("made-up crash")
+def test_a_killed_job_keeps_finished_shards_and_resumes_without_them(spark, tmp_path):
+    texts = {f"data-{n:02d}.tar": [f"text {n}"] for n in range(19)}
+    texts["data-19.tar"] = ["a", "b", "fatal"]
+    shards = write_tree(
+        tmp_path / "corpus",
+        {name: tar_bytes(("m", document(text)) for text in some) for name, some in texts.items()},
+    )
+    folder = tmp_path / "out"
+
+    def die_last(text):
+        if text == "fatal":
+            deadline = time.monotonic() + 60
+            while len(os.listdir(folder)) < 19 and time.monotonic() < deadline:
+                time.sleep(0.05)
+            os._exit(1)
+
+    with pytest.raises(Exception, match="worker exited"):
+        embed_corpus(spark, shards, spying_encoder(tmp_path / "first", die_last), folder)
+
+    assert outputs(folder) == [f"data-{n:02d}" for n in range(19)]
+    output = EmbeddingOutput(spark, folder)
+    logs = output.runs(), output.batch_timings()
+    assert [row.shard for row in unfinished_shards(*logs).collect()] == ["data-19.tar"]
+    stopped = summarize_runs(*logs).where("status = 'stopped'")
+    assert stopped.select("n_samples", "rows_done").collect() == [(3, 2)]
+
+    spec = spying_encoder(tmp_path / "second")
+    embed_corpus(spark, shards, spec, folder, RunOptions(resume=True))
+    assert encoded_texts(tmp_path / "second") == ["a", "b", "fatal"]
+    assert output.records().count() == 22
+
+
+def test_a_shard_that_now_fails_gives_no_rows_until_it_is_redone(spark, shards, tmp_path):
+    def refuse(text):
+        if text == "five":
+            raise RuntimeError("made-up failure")
+
+    def documents_after(name, on_text=None, options=RunOptions()):
+        spec = spying_encoder(tmp_path / name, on_text)
+        output = embed_corpus(spark, shards, spec, options=options)
+        return sorted(row.document for row in output.records().collect())
+
+    assert documents_after("first") == ["", "five", "one"]
+    assert documents_after("second", refuse) == ["", "one"]
+    output = EmbeddingOutput(spark, tmp_path / "corpus_embeddings")
+    assert "made-up failure" in dict(output.failed_shards().collect())["data-5.tar"]
+    assert documents_after("third", options=RunOptions(resume=True)) == ["", "five", "one"]
+    assert encoded_texts(tmp_path / "third") == ["five"]
+    assert output.quarantine.read().count() == 1
 
-    folder, waves = tmp_path / "out", RunOptions(shards_per_wave=1)
-    with pytest.raises(Exception, match="made-up crash"):
-        spec = spying_encoder(tmp_path / "first", crash)
-        embed_corpus(spark, shards, spec, folder, waves, skip_bad_members=True)
-    assert outputs(folder) == ["data-1"]
 
-    spec, resuming = spying_encoder(tmp_path / "second"), RunOptions(resume=True)
-    output = embed_corpus(spark, shards, spec, folder, resuming, skip_bad_members=True)
-    assert encoded_texts(tmp_path / "second") == ["five", "two"]
-    assert sorted(row.document for row in output.records().collect()) == ["", "five", "one", "two"]
-    assert output.quarantine.read().count() == 1
-    with pytest.raises(ValueError, match="were embedded by spy"):
-        embed_corpus(spark, shards, SPEC, folder, resuming)
+def test_a_folder_refuses_a_second_encoder(spark, shards, tmp_path):
+    folder, other, resuming = tmp_path / "out", EncoderSpec(HASH_768), RunOptions(resume=True)
+    dump = Dump.on_disk(spark, write_tree(tmp_path / "dump", {"AA/f": document("one")}))
+    embed_dump(dump, SPEC, folder)
+    with pytest.raises(ValueError, match="were embedded by hash-64"):
+        embed_corpus(spark, shards / "data-1.tar", other, folder)
+    with pytest.raises(ValueError, match="were embedded by hash-64"):
+        embed_corpus(spark, shards, other, folder, resuming)
+    with pytest.raises(ValueError, match="were embedded by hash-64"):
+        embed_dump(dump, other, folder, resuming)
+
+
+def test_only_an_oversized_shard_is_shuffled(spark, shards, tmp_path, monkeypatch):
+    plans, write = [], EmbeddingOutput.write
+
+    def spy(output, members, *rest):
+        plans.append(plan_of(members))
+        write(output, members, *rest)
+
+    monkeypatch.setattr(EmbeddingOutput, "write", spy)
+    embed_corpus(spark, shards, SPEC)
+    assert "hashpartitioning" not in plans[0]
+
+    n = 20_000
+    write_tree(shards, {"data-6.tar": tar_bytes((f"{i}", document(f"w{i}")) for i in range(n))})
+    spec = EncoderSpec(HASH_64, batch_size=1000)
+    output = embed_corpus(spark, shards / "data-6.tar", spec, tmp_path / "out")
+    records = read_tar((tmp_path / "out" / "data-6_embeddings.tar").read_bytes())
+    assert "hashpartitioning" in plans[1]
+    assert [name for name, _ in records] == [f"{i}.pth" for i in range(n)]
+    assert [row.n_rows for row in output.batch_timings().collect()] == [1000] * 20
+
+
+def test_waves_are_bounded_by_bytes(spark, tmp_path):
+    sizes = spark.createDataFrame(zip("abcde", [60, 60, 500, 1, 1]), "shard string, n_bytes bigint")
+    options = RunOptions(bytes_per_core=100 // spark.sparkContext.defaultParallelism)
+    waves = []
+
+    def note(wave):
+        waves.append("".join(wave.rows["shard"].to_pylist()))
+        return wave.shards
+
+    run_in_waves(sizes, tmp_path, sizes.shard, options, note)
+    assert waves == ["ab", "c", "de"]
 
 
 def test_a_lost_task_doubles_nothing(spark, shards, tmp_path):
@@ -119,7 +198,7 @@ def test_a_lost_task_doubles_nothing(spark, shards, tmp_path):
     output = embed_corpus(spark, shards, spying_encoder(tmp_path / "log", lambda text: fail()))
     assert (tmp_path / "failed").exists()
     assert sorted(row.document for row in output.records().collect()) == ["", "five", "one"]
-    assert output.batch_timings.read().groupBy().sum("n_rows").first()[0] == 3
+    assert output.batch_timings().groupBy().sum("n_rows").first()[0] == 3
 
 
 def test_decoding_quarantines_or_fails_on_request(spark, shards, tmp_path):
@@ -138,8 +217,9 @@ def test_an_article_that_cannot_be_embedded_keeps_its_number(spark, tmp_path):
         "subfolder string, file_name string, line_no bigint, raw_line string",
     )
     entries = spark.createDataFrame([("AA", True), ("AB", True)], SCHEMAS["dump_entries"])
-    written = embed_dump(Dump.in_tables(entries, lines), SPEC, tmp_path / "out")
-    assert [row.n_records for row in sorted(written.collect())] == [1, 0]
+    embed_dump(Dump.in_tables(entries, lines), SPEC, tmp_path / "out")
+    written = sorted((tmp_path / "out").iterdir())
+    assert [len(read_tar(path.read_bytes())) for path in written] == [1, 0]
     assert read_embedding_shards(spark, tmp_path / "out").first().record_name == "AA_2.txt.pth"
     assert_same_rows(
         line_quarantine(spark, tmp_path / "out").read().select("raw_line", "reason").collect(),

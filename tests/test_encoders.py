@@ -8,16 +8,17 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shardloom.encoders import DEFAULT_MODEL, HASH_64, EncoderSpec
 from shardloom.encoders.hashing import term_hashes
 from shardloom.encoders.pretrained import SentenceTransformerEncoder
+from shardloom.encoders.term_table import TermTableEncoder
 from shardloom.operators.embedding import embed
-from shardloom.plans.finetune import finetune_encoder
+from shardloom.plans.train_encoder import train_text_encoder
 from shardloom.sources.tables import read_table
 from tests.support.brute_force import hash_64, terms
-from tests.support.compare import assert_same_rows
 from tests.support.made_up import write_tree
 
 TEXTS = [None, "", "Spark data spark index", "ÉTÉ_книга e\u0301 ½", "a " * 512 + "unread", "b"]
@@ -108,23 +109,39 @@ def test_an_onnx_model_follows_its_pooling_and_scaling(spark, model_dir):
     assert vectors == [[1, 0], [0, 1]]
 
 
-@pytest.fixture
-def training_tables(spark, awkward_tables):
-    names = ("query_judgments", "search_queries", "corpus_docs")
-    return [read_table(spark, awkward_tables, name) for name in names]
+def test_an_onnx_model_keeps_its_tokenizers_own_limit(model_dir):
+    label = EncoderSpec("tiny", model_dir=model_dir).label
+    write_tree(model_dir, {"tiny/sentence_bert_config.json": b"{}"})
+    text = "a " * 600 + "b " * 600
+    unlimited = EncoderSpec("tiny", model_dir=model_dir).load()
+    assert unlimited.encode([text])[0] == pytest.approx([1.5, 2], 1e-4)
 
+    tokenizer = Tokenizer.from_file(str(model_dir / "tiny/tokenizer.json"))
+    tokenizer.enable_truncation(800)
+    tokenizer.save(str(model_dir / "tiny/tokenizer.json"))
+    spec = EncoderSpec("tiny", model_dir=model_dir)
+    assert spec.load().encode([text])[0] == pytest.approx([2.25, 1], 1e-4)
+    assert spec.label != label
 
-def test_fine_tuning_starts_from_hash_64(spark, tmp_path, training_tables):
-    finetune_encoder(*training_tables, tmp_path / "tuned", epochs=0)
-    plain = np.array([hash_64(text) for text in TEXTS])
-    expected = plain / np.linalg.norm(plain, axis=1, keepdims=True).clip(1e-9)
-    assert np.allclose(encode(spark, TEXTS, EncoderSpec("tuned", model_dir=tmp_path)), expected)
 
-
-def test_resumed_fine_tuning_equals_an_unbroken_run(spark, tmp_path, training_tables):
-    unbroken = finetune_encoder(*training_tables, tmp_path / "unbroken", epochs=4)
-    finetune_encoder(*training_tables, tmp_path / "resumed", epochs=2)
-    resumed = finetune_encoder(*training_tables, tmp_path / "resumed", epochs=4)
-    assert_same_rows(resumed.collect(), unbroken.collect())
-    specs = [EncoderSpec(name, model_dir=tmp_path) for name in ("unbroken", "resumed")]
-    assert np.allclose(*(encode(spark, TEXTS, spec) for spec in specs))
+def test_training_resumes_and_never_sees_held_out_grades(spark, awkward_tables, tmp_path):
+    names = ("query_judgments", "search_queries", "corpus_docs")
+    judgments, *texts = (read_table(spark, awkward_tables, name) for name in names)
+    altered = judgments.withColumn("grade", F.expr("if(query_id % 5 = 0, 9 - grade, grade)"))
+
+    def error(rows):
+        return sum((r.score - max(r.grade, 0) / 5) ** 2 for r in rows if not r.held_out)
+
+    unbroken = train_text_encoder(judgments, *texts, tmp_path, "unbroken", 1, dimension=8).collect()
+    start = train_text_encoder(altered, *texts, tmp_path, "resumed", 0, dimension=8).collect()
+    resumed = train_text_encoder(altered, *texts, tmp_path, "resumed", 1, dimension=8).collect()
+
+    assert error(resumed) < error(start)
+    assert np.allclose(*([row.score for row in sorted(r)] for r in (unbroken, resumed)), atol=1e-5)
+    report = json.loads((tmp_path / "resumed_held_out.json").read_text())
+    assert set(report["agreement"]) == {"score", "shared_terms"}
+    long_texts = ["ka " * 600, "ka " * 600 + "w599", ""]
+    held, streamed = (TermTableEncoder(tmp_path / "resumed", False, n) for n in (16, 0))
+    vectors = held.encode(long_texts)
+    assert (vectors == streamed.encode(long_texts)).all()
+    assert (vectors[0] != vectors[1]).any() and not vectors[2].any()

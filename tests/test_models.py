@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from shardloom.operators.models.logistic import EmbeddingClassifier, TermClassifier
 from shardloom.operators.models.naive_bayes import NaiveBayesModel, cross_validate
-from shardloom.operators.models.optimize import minimize
 from shardloom.operators.models.ranker import agreement
-from shardloom.plans.classify import train_logistic_model, train_ranking_model
+from shardloom.plans.classify import classify_shards, train_logistic_model, train_ranking_model
 from shardloom.queries import inputs
-from shardloom.sources.tables import read_table
+from shardloom.sources.tables import SCHEMAS, read_table
 from tests.support import checks
 from tests.support.compare import assert_same_rows
+from tests.support.made_up import document
 
 LABELLED = "doc_id bigint, text string, topic string"
 
@@ -53,6 +53,25 @@ def test_hundreds_of_topics(spark):
         assert sum(row.predicted == row.topic for row in predictions) == 1005
 
 
+def test_over_a_thousand_topics(spark):
+    docs = spark.range(1025).selectExpr(
+        "id AS doc_id", "'word' || id AS text", "string(id) AS topic", "true AS in_training"
+    )
+    asked = docs.where("doc_id % 256 = 0")
+    for model in (NaiveBayesModel.fit(docs), TermClassifier.fit(docs)):
+        predictions = sorted(model.predict(asked, ["doc_id"]).collect())
+        assert [row.predicted for row in predictions] == ["0", "256", "512", "768", "1024"]
+
+
+def test_classifying_shards_sets_bad_members_aside(spark, tmp_path):
+    NaiveBayesModel.fit(spark.createDataFrame([(1, "x", "a")], LABELLED)).save(tmp_path / "model")
+    rows = [("s", 0, "good", True, document("x")), ("s", 1, "bad", True, b"{")]
+    members = spark.createDataFrame(rows, SCHEMAS["shard_members"])
+    assert classify_shards(members, tmp_path / "model", tmp_path).count() == 1
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert quarantine.collect() == [("s", 1, "bad", "malformed", b"{")]
+
+
 @pytest.fixture
 def two_kinds(spark):
     return spark.range(40).selectExpr(
@@ -80,18 +99,24 @@ def test_a_single_topic_is_certain(two_kinds, classifier):
     assert predictions.collect() == [("only", 1.0)] * 40
 
 
-def test_minimize_solves_an_ill_scaled_quadratic():
-    scales, optimum = np.array([1.0, 30.0, 900.0]), np.array([3.0, -2.0, 0.01])
-
-    def evaluate(point):
-        return scales @ (point - optimum) ** 2, 2 * scales * (point - optimum)
-
-    assert np.allclose(minimize(evaluate, np.zeros(3), 40, 1e-14), optimum, atol=1e-5)
+def test_terms_that_are_rare_in_the_corpus_still_get_coefficients(spark):
+    labelled = spark.range(1200).selectExpr(
+        "id AS doc_id", "'word' || id % 84 AS text", "string(id % 12) AS topic"
+    )
+    filler = "array_join(transform(sequence(1, 1000), i -> 'f' || id % 45 || 'x' || i), ' ')"
+    unlabelled = spark.range(2000, 2000 + 45 * 16).selectExpr("id", filler, "NULL")
+    docs = labelled.union(unlabelled).withColumn(
+        "in_training", F.expr("topic IS NOT NULL AND doc_id % 5 != 0")
+    )
+    model = TermClassifier.fit(docs)
+    predictions = model.predict(labelled.where("doc_id % 5 = 0"), ["doc_id", "topic"]).collect()
+    assert [row.predicted for row in predictions] == [row.topic for row in predictions]
 
 
-def test_agreement_equals_counting_all_couples(spark):
+@pytest.mark.parametrize("scale", [[-1, 0, 4], range(-50, 250)])
+def test_agreement_equals_counting_all_couples(spark, scale):
     random = np.random.default_rng(0)
-    queries, grades = random.integers(3, size=300), random.choice([-1, 0, 4], 300)
+    queries, grades = random.integers(3, size=300), random.choice(scale, 300)
     scores = (grades + random.normal(0, 3, 300)).round(1)
     rows = zip(queries.tolist(), grades.tolist(), scores.tolist(), [0.0] * 300)
     pairs = spark.createDataFrame(rows, "query_id bigint, grade int, noisy double, flat double")

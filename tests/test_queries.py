@@ -36,6 +36,8 @@ STATED_IN_SQL = {
     terms.tfidf_vectors: terms.TERM_VECTORS_SQL,
     terms.tfidf_new_shards: terms.NEW_SHARD_WEIGHTS_SQL,
     terms.build_term_index: terms.POSTING_BLOCKS_SQL,
+    terms.term_index_lookup: terms.ASKED_BLOCKS_SQL,
+    terms.refresh_term_index: terms.REFRESHED_POSTINGS_SQL,
     vectors.embedding_coverage: vectors.COVERAGE_SQL,
     vectors.embedding_component_stats: vectors.COMPONENT_STATS_SQL,
     search.exact_search: search.EXACT_HITS_SQL,
@@ -68,7 +70,8 @@ CHECKED_OTHERWISE = {
     models.train_model_embeddings: checks.check_embedding_classifier,
     models.train_model_tfidf: checks.check_term_classifier,
     models.train_ranker: checks.check_ranker,
-    models.finetune_encoder: checks.check_training_log,
+    models.train_text_encoder: checks.check_text_encoder,
+    search.shards_to_search: checks.check_shard_search,
 }
 
 # Queries that report on a fixed set of things, and how many rows they give without any input.
@@ -76,7 +79,6 @@ ROWS_WITHOUT_INPUT = {
     terms.corpus_size_estimates: 1,
     terms.tfidf_latent_vectors: 8,
     vectors.index_probe_recall: 5,
-    models.finetune_encoder: 9,
 }
 
 each_query = pytest.mark.parametrize(

@@ -8,14 +8,17 @@ import pytest
 from shardloom.encoders import HASH_64, EncoderSpec
 from shardloom.operators.search.compressed_index import CompressedIndex, train_codebooks, with_code
 from shardloom.operators.search.nearest import nearest, nearest_by_shuffle
-from shardloom.operators.search.quantizer import Quantizer
+from shardloom.operators.search.quantizer import CodewordGroups, Quantizer
 from shardloom.operators.search.related import related_by_vector
 from shardloom.operators.search.retrieval import search_texts
-from shardloom.operators.search.vector_index import VectorIndex
-from shardloom.plans.vector_store import train_index
+from shardloom.operators.search.vector_index import VectorIndex, train_centroids
+from shardloom.plans.vector_store import train_index, vector_quarantine
+from shardloom.queries.search import exact_search
+from shardloom.queries.vectors import embedding_coverage
 from shardloom.sources.tables import SCHEMAS
+from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows, plan_of
-from tests.support.made_up import NOON
+from tests.support.made_up import NOON, write_tables
 
 CORNERS = [[4.0, 0.0], [5.0, 1.0], [0.0, 4.0], [1.0, 5.0]]
 
@@ -61,6 +64,60 @@ def test_a_repeated_centroid_gets_no_vectors():
     assert (codes.tolist(), errors.tolist()) == ([[1]], [[1.0]])
 
 
+def test_as_many_lists_are_trained_as_are_asked_for(spark):
+    component = "float(xxhash64(id, i) / 9e18)"
+    vectors = spark.range(0, 8000, 1, 2).selectExpr(
+        "id AS doc_id", f"transform(sequence(1, 768), i -> {component}) AS embedding"
+    )
+    assert Quantizer.from_sample(vectors, 8000, 8000).codebooks.shape == (1, 8000, 768)
+
+
+def test_hundreds_of_lists_keep_the_nearest_centroid_and_a_low_error(spark):
+    random = np.random.default_rng(0)
+    points = 6 * random.standard_normal((40, 6))[random.integers(40, size=4000)]
+    points = (points + random.standard_normal(points.shape)).astype(np.float32).astype(float)
+    centroids = train_centroids(as_frame(spark, "doc_id", points.tolist()), n_lists=700)
+
+    codes, errors = centroids.assign(points)
+
+    assert centroids.size == 700
+    assert (codes[:, 0] == brute.sq_distances(points, centroids.codebooks[0]).argmin(axis=1)).all()
+    assert errors.sum() <= 1.2 * brute.lloyd(points, 700)[2].sum()
+
+
+def test_distant_groups_of_centroids_are_not_compared(monkeypatch):
+    codebook = np.random.default_rng(0).random((2048, 2)) + np.arange(2048)[:, None] // 256 * 9
+    compared, compare = [], CodewordGroups._compare
+
+    def counting(groups, points, rows, *rest):
+        compared.append(len(rows))
+        compare(groups, points, rows, *rest)
+
+    monkeypatch.setattr(CodewordGroups, "_compare", counting)
+    assert (CodewordGroups(codebook).nearest(codebook) == np.arange(2048)).all()
+    assert sum(compared) == 2048
+
+
+def test_ready_made_queries_take_a_dimension(spark, tmp_path):
+    tables = {
+        "corpus_docs": [(n, "s", n, "m", "u", "") for n in range(2)],
+        "doc_vectors": [(n, n, [1.0] * size, False, NOON) for n, size in enumerate([768, 64])],
+        "search_queries": [(1, None, None, [0.5] * 768)],
+    }
+    hits = exact_search(spark, write_tables(tmp_path, tables), dimension=768)
+    assert hits.collect() == [(1, 1, 0, "u", 384.0)]
+
+
+def test_coverage_lists_the_documents_without_a_usable_vector(spark, tmp_path):
+    tables = {
+        "corpus_docs": [(n, "s", n, "m", "u", "") for n in range(3)],
+        "doc_vectors": [(n, n, [1.0] * size, False, NOON) for n, size in enumerate([64, 3])],
+    }
+    embedding_coverage(spark, write_tables(tmp_path, tables), to_embed=tmp_path / "list")
+    listed = spark.read.parquet(str(tmp_path / "list"))
+    assert sorted(listed.collect()) == [(1, "s", "unusable"), (2, "s", "missing")]
+
+
 @pytest.fixture
 def index(spark, tmp_path):
     train_index(as_deliveries(spark, [*CORNERS, None]), tmp_path, dimension=2)
@@ -94,6 +151,28 @@ def test_an_upsert_moves_a_document_and_ignores_stale_vectors(spark, index):
     assert (list_near([4, 0]), list_near([0, 4])) == ([0, 1], [2, 3])
 
 
+def test_a_small_upsert_reads_only_part_of_the_index(spark, tmp_path, index):
+    def upsert(vector_id, point):
+        row = vector_id, 0, point, False, NOON
+        index.upsert(spark.createDataFrame([row], SCHEMAS["doc_vectors"]))
+
+    upsert(8, [4.0, 0.5])
+    part = spark.range(1).selectExpr("pmod(xxhash64(id), 2)").first()[0]
+    files = [*tmp_path.glob("lists/*/*/*.parquet"), *tmp_path.rglob(f"part={1 - part}/*.parquet")]
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"damaged on purpose, so that reading it would fail")
+    upsert(9, [0.0, 9.0])
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert sorted(row.vector_id for row in index.entries().collect()) == [1, 2, 3, 9]
+
+
+def test_training_an_index_sets_unusable_vectors_aside(spark, tmp_path, index):
+    quarantined = vector_quarantine(spark, tmp_path).read().select("vector_id", "reason")
+    assert quarantined.collect() == [(4, "missing")]
+
+
 def test_an_index_is_not_built_over_another(spark, tmp_path, index):
     with pytest.raises(FileExistsError):
         VectorIndex.build(as_deliveries(spark, CORNERS), index.centroids, tmp_path)

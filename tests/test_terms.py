@@ -11,9 +11,9 @@ from shardloom.operators.terms.latent import LatentModel
 from shardloom.operators.terms.related import related_by_terms
 from shardloom.operators.terms.search import search_terms
 from shardloom.operators.terms.statistics import TermStatistics
+from shardloom.plans.page_index import PageIndex
 from shardloom.plans.tfidf import write_latent_vectors
 from shardloom.sources.tables import read_table
-from tests.support.brute_force import UnitWeights
 from tests.support.checks import check_related_by_terms
 from tests.support.compare import assert_same_rows, plan_of
 
@@ -66,11 +66,37 @@ def test_latent_components_beyond_the_rank_are_zero(spark, docs, tmp_path):
     assert np.allclose(vectors, [stored[2].vector, [0] * 4])
 
 
-def test_folding_most_of_the_vocabulary_keeps_the_singular_values(spark, sample_tables):
-    weights = UnitWeights(sample_tables)
-    corpus = read_table(spark, sample_tables, "corpus_docs")
-    model = LatentModel.fit(corpus, 8, width=weights.n_terms // 3)
-    assert np.allclose(model.singular_values, weights.leading_singular_values()[:8], rtol=0.01)
+def test_latent_values_of_rare_terms_stand_out_of_a_large_vocabulary(spark):
+    own_and_shared = "concat_ws(' ', 'a' || id div 3, 'b' || id div 3, array_repeat('w' || id, 6))"
+    text = f"if(id < 60000, {own_and_shared}, 'pair' || id div 2) AS text"
+    docs = spark.range(60_016).selectExpr("id AS doc_id", text)
+    assert np.allclose(LatentModel.fit(docs, 8).singular_values, math.sqrt(2), rtol=0.01)
+
+
+def test_latent_values_that_have_not_converged_are_refused(docs):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        LatentModel.fit(docs, 2, max_iterations=1)
+
+
+def test_many_terms_are_looked_up_by_a_join(spark, docs, tmp_path):
+    asked = spark.range(2000).selectExpr("if(id < 2, 'c', 'w' || id) AS term")
+    found = TermIndex.build(docs, tmp_path).look_up_all(asked)
+    assert found.drop("bucket").collect() == [("c", 0, [2], [1], 1)]
+
+
+def test_a_page_index_writes_only_changes(spark, tmp_path):
+    def refresh(pages):
+        frame = spark.createDataFrame(pages.items(), "url string, text string")
+        return dict(PageIndex.open(spark, tmp_path).refresh(frame).collect())
+
+    refresh({"u": "a b", "v": "a c", "w": "d"})
+    newer = {"u": "a b", "v": "c c e"}
+    assert refresh(newer) == {"u": "keep", "v": "update", "w": "delete"}
+    files = set(tmp_path.rglob("*"))
+    assert set(refresh(newer).values()) == {"keep"} and set(tmp_path.rglob("*")) == files
+    found = PageIndex.open(spark, tmp_path).read(only=["a", "c", "d"])
+    assert sorted(found.collect()) == [("a", "u", 1, 1), ("c", "v", 2, 1)]
+    assert "PartitionFilters: [" in plan_of(found)
 
 
 def test_the_search_for_related_texts_widens_until_it_finds_enough(spark, sample_tables):
