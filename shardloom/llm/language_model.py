@@ -160,8 +160,11 @@ def _factorize(units: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _commonest(seen: DataFrame) -> pa.Table:
-    """The units from some count upwards that fit half the broadcast budget, with their log_p."""
-    sized = seen.withColumn("tier", F.floor(F.log2("count")))
+    """The units from some count upwards that fit half the broadcast budget, with their log_p.
+
+    A unit that was seen once is never among them: a copy in every task would save one joined row.
+    """
+    sized = seen.where("count > 1").withColumn("tier", F.floor(F.log2("count")))
     n_bytes = F.sum(F.length(F.hex("unit")) / 2 + 12)
     room, lowest = broadcast_budget(seen.sparkSession) // 2, math.inf
     for tier, size in sorted(sized.groupBy("tier").agg(n_bytes).collect(), reverse=True):
