@@ -12,6 +12,8 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, islice
 from typing import Protocol
 
 import numpy as np
@@ -20,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from shardloom.llm.columns import record, text_bytes
 from shardloom.llm.joins import salted_join, spare_name
@@ -33,7 +36,10 @@ PIECE_BYTES = 1 << 19
 
 Splitter = Callable[[bytes], Iterator[pa.Array]]
 
-_BLOCK_BYTES = 16 << 20
+# Large blocks hold more repeats to count as one; small ones stay in the processor's cache.
+_COUNTING_BYTES = 8 << 20
+_SCORING_BYTES = 4 << 20
+_TALLIES_MERGED = 12
 _END_OF_TEXT = b""
 _WHOLE_WORDS = re.compile(rb".{1,%d}\S*" % PIECE_BYTES, re.DOTALL)
 
@@ -97,9 +103,9 @@ def count_units(docs: DataFrame, splitter: Splitter, unit_type: str) -> DataFram
 
     def count(batches: Batches) -> Batches:
         texts = (text for batch in batches for text in batch[0].to_pylist())
-        for _, _, units in _blocks(texts, splitter):
-            indices, distinct = _factorize(units)
-            yield pa.record_batch([distinct, np.bincount(indices)], ["unit", "count"])
+        tallies = (_tally(units) for _, _, units in _blocks(texts, splitter, _COUNTING_BYTES))
+        while several := list(islice(tallies, _TALLIES_MERGED)):
+            yield _tally(*map(pa.concat_arrays, zip(*(tally.columns for tally in several))))
 
     limit_batches(docs.sparkSession)
     texts = docs.select(text_bytes("text").alias("text"))
@@ -130,7 +136,7 @@ def score_texts(docs: DataFrame, **models: LanguageModel) -> DataFrame:
 
 
 def _blocks(
-    texts: Iterable[bytes], splitter: Splitter
+    texts: Iterable[bytes], splitter: Splitter, block_bytes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
     """The units of many texts in bounded blocks, with the text and size of each piece in one."""
     owners, pieces, n_bytes = [], [], 0
@@ -143,13 +149,19 @@ def _blocks(
             owners.append(owner)
             pieces.append(piece)
             n_bytes += max(piece.get_total_buffer_size(), 1024)
-            if n_bytes >= _BLOCK_BYTES:
+            if n_bytes >= block_bytes:
                 yield block()
                 owners, pieces, n_bytes = [], [], 0
     if pieces:
         yield block()
 
 
+def _tally(units: pa.Array, counts: pa.Array | None = None) -> pa.RecordBatch:
+    indices, distinct = _factorize(units)
+    totals = np.bincount(indices, counts).astype(np.int64)
+    return pa.record_batch([distinct, totals], ["unit", "count"])
+
+
 def _factorize(units: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each unit's index among the distinct units, and those. Pandas hashes integers faster."""
     if pa.types.is_integer(units.type):
@@ -177,13 +189,14 @@ def _commonest(seen: DataFrame) -> pa.Table:
 def _score_common_units(model: LanguageModel) -> Column:
     """Per text, the sums over the units that tasks hold, and the ``rare`` units that are left."""
     spark = model.seen.sparkSession
-    splitter, common = model.splitter, spark.sparkContext.broadcast(_commonest(model.seen))
+    splitter = model.splitter
+    common = spark.sparkContext.broadcast(_HeldUnits(_commonest(model.seen)))
 
     def score(texts: pa.Array) -> pa.Array:
         n_units, n_rare = np.zeros((2, len(texts)), np.int64)
         log_p, rare = np.zeros(len(texts)), []
-        for owners, sizes, units in _blocks(texts.to_pylist(), splitter):
-            each, is_rare = _look_up(units, common.value)
+        for owners, sizes, units in _blocks(texts.to_pylist(), splitter, _SCORING_BYTES):
+            each, is_rare = common.value.look_up(units)
             starts = np.cumsum(sizes) - sizes
             np.add.at(n_units, owners, sizes)
             np.add.at(n_rare, owners, np.add.reduceat(is_rare, starts, dtype=np.int64))
@@ -200,15 +213,37 @@ def _score_common_units(model: LanguageModel) -> Column:
     return per_batch(spark, score, result_type)(text_bytes("text"))
 
 
-def _look_up(units: pa.Array, common: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The log_p of each unit, or zero; and whether the table lacks the unit."""
-    indices, distinct = _factorize(units)
-    places = pc.index_in(common["unit"], value_set=distinct)
-    found = places.drop_null().to_numpy()
-    log_p, missing = np.zeros(len(distinct)), np.ones(len(distinct), bool)
-    log_p[found] = common["log_p"].filter(places.is_valid()).to_numpy()
-    missing[found] = False
-    return log_p[indices], missing[indices]
+@dataclass
+class _HeldUnits:
+    """Units with their log_p. A worker indexes them once, and keeps the index for later tasks."""
+
+    table: pa.Table
+
+    def look_up(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The log_p of each unit, or zero; and whether the unit is not held."""
+        index, held, log_p = self._indexed
+        if pa.types.is_integer(units.type):
+            places = index.get_indexer(_keys(units))
+        else:
+            indices, distinct = _factorize(units)
+            found = index.get_indexer(_keys(distinct))
+            same = pc.equal(held.take(pa.array(found, mask=found < 0)), distinct)
+            places = np.where(same.fill_null(False), found, -1)[indices]
+        return log_p[places], places < 0
+
+    @cached_property
+    def _indexed(self) -> tuple[pd.Index, pa.Array, np.ndarray]:
+        keys, firsts = np.unique(_keys(self.table["unit"].combine_chunks()), return_index=True)
+        held = self.table.take(firsts)
+        return pd.Index(keys), held["unit"].combine_chunks(), np.append(held["log_p"], 0.0)
+
+
+def _keys(units: pa.Array) -> np.ndarray:
+    if pa.types.is_integer(units.type):
+        return units.to_numpy()
+    step = 1 << 16
+    pieces = (np.asarray(units[start : start + step]) for start in range(0, len(units), step))
+    return np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(pieces)), np.uint64, len(units))
 
 
 def _score_rare_units(rare: DataFrame, model: LanguageModel) -> DataFrame:
