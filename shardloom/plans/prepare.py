@@ -26,6 +26,8 @@ from shardloom.sources.text_files import list_files, list_root, read_text_files,
 from shardloom.sources.versioned_table import VersionedTable
 
 _QUARANTINE = "subfolder string, file_name string, line_no bigint, reason string, raw_line string"
+# Sizes the waves of a dump that is a table, where measuring the lines would mean reading them all.
+_USUAL_LINE_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class Dump:
             of_wave = wave.part_of(lines, "subfolder").withColumn("terminated", F.lit(True))
             return of_wave, lines.select("subfolder", "file_name").limit(0)
 
-        return cls(entries, lines.withColumn("n_bytes", F.octet_length("raw_line")), read)
+        return cls(entries, lines.withColumn("n_bytes", F.lit(_USUAL_LINE_BYTES)), read)
 
     def manifest_for(self, output_dir: Location) -> DataFrame:
         """The shard and n_bytes of each subfolder, for a job that writes to ``output_dir``."""

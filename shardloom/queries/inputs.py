@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shardloom.operators.vectors import current_vectors, usable
 from shardloom.plans.prepare import Dump
 from shardloom.plans.waves import WHOLE_RUN, RunOptions
-from shardloom.sources.tables import read_table, spread
+from shardloom.sources.tables import VECTOR_DIMENSION, read_table, spread
 
 
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,12 +28,16 @@ def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "corpus_docs"), "doc_id")
 
 
-def document_vectors(spark: SparkSession, tables_dir: str, dimension: int) -> DataFrame:
+def document_vectors(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """The newest usable vector of each document."""
     return current_vectors(read_table(spark, tables_dir, "doc_vectors"), dimension)
 
 
-def vector_queries(spark: SparkSession, tables_dir: str, dimension: int) -> DataFrame:
+def vector_queries(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
     """The saved searches that have a usable vector."""
     return usable(read_table(spark, tables_dir, "search_queries"), dimension)
 

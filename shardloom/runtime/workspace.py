@@ -19,6 +19,7 @@ from shardloom.runtime import storage
 
 TASK_BYTES = 128 << 20
 
+_CHECKPOINT_COMPRESSION = 8
 _CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 _PACKAGE = Path(__file__).parents[1]
 _own_folders = ExitStack()
@@ -67,6 +68,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """A ``checkpoint`` that is read by as many tasks as its size calls for, like a table's files.
+
+    A plain checkpoint keeps a task for each partition that it was computed in, however small.
+    """
+    written = checkpoint(frame)
+    folder = written._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    n_bytes = sum(file.n_bytes for file in storage.list_folder(folder))
+    return written.coalesce(task_count(frame.sparkSession, n_bytes * _CHECKPOINT_COMPRESSION))
+
+
 @contextmanager
 def stored(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame as a Parquet table in the shared folder for one block of code."""

@@ -128,4 +128,4 @@ class ShardWatcher(StreamJob):
         empty = listing._replace(shards=[shard for shard in listing.shards if shard[1] == 0])
         if not empty.shards:
             return []
-        return empty.to_frame(self.spark).join(self.output.runs.read(), "shard", "anti").collect()
+        return empty.to_frame(self.spark).join(self.output.runs(), "shard", "anti").collect()
