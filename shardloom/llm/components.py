@@ -3,26 +3,42 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardloom.llm.joins import with_group_values
-from shardloom.runtime.workspace import checkpoint, rolling_table
+from shardloom.runtime.batches import Batches, map_batches
+from shardloom.runtime.workspace import materialize, rolling_table
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     """For a table of two node columns: each ``node`` and its ``root``, the smallest it can reach.
 
     Roots themselves get no row. Links have no direction; those with a null end are ignored.
     No step adds links, the number of rounds grows with the logarithm of a component's size, and
-    each round is stored, so a lost executor costs at most one.
+    each round is stored, so a lost executor costs at most one. As soon as the links are counted
+    to be no more than ``links_per_task``, one task takes the place of all further rounds.
     """
     ends = links.toDF("a", "b").where("a != b")
     with rolling_table() as store:
-        edges = store(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
-        while not _all_stars(edges):
+        edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other"))
+        while edges.count() > links_per_task:
             edges = store(_small_star(_large_star(edges)))
-        return checkpoint(edges.withColumnRenamed("other", "root"))
+            if _all_stars(edges):
+                break
+        else:
+            edges = map_batches(edges.repartition(1), _finish, edges.schema.toDDL())
+        return materialize(edges.withColumnRenamed("other", "root"))
+
+
+def _finish(batches: Batches) -> Batches:
+    if some := list(batches):
+        ends = pa.Table.from_batches(some).columns
+        nodes = pa.chunked_array([chunk for end in ends for chunk in end.chunks]).unique().sort()
+        stars = star_links(*(pc.index_in(end, value_set=nodes).to_numpy() for end in ends))
+        yield pa.record_batch([nodes.take(end) for end in stars], ["node", "other"])
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

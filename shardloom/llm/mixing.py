@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shardloom.llm.joins import spare_name, with_looked_up
 from shardloom.operators.ordering import running_totals
 from shardloom.operators.skew import lookup
-from shardloom.runtime.workspace import checkpoint, stored
+from shardloom.runtime.workspace import materialize, stored
 
 ANY = "*"
 
@@ -78,14 +78,14 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     with stored(counted) as sizes:
         leaves = sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("supply"))
         paths = leaves.select(F.from_json("leaf", "array<string>").alias("path"), "supply")
-        quotas = checkpoint(
-            allot_quotas(checkpoint(paths), mixture).selectExpr(
+        quotas = materialize(
+            allot_quotas(materialize(paths), mixture).selectExpr(
                 "to_json(path) AS leaf",
                 "int(quota div supply) AS whole_epochs",
                 "quota % supply AS rest",
             )
         )
-        stops = checkpoint(
+        stops = materialize(
             quotas.join(_last_draws(sizes, quotas, mixture.seed), "leaf", "left").selectExpr(
                 "leaf AS key", "struct(whole_epochs, last_draw) AS value"
             )

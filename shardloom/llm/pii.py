@@ -18,7 +18,7 @@ from shardloom.llm.columns import let, matches, record, replace_spans, sound_tex
 from shardloom.llm.joins import spare_name, with_looked_up
 from shardloom.llm.pii_rules import may_hold_identifier, rule_spans
 from shardloom.operators.skew import fits_broadcast, lookup
-from shardloom.runtime.workspace import checkpoint, rolling_table, stored
+from shardloom.runtime.workspace import materialize, rolling_table, stored
 
 # What may be an identifier: a number in groups, or a token that holds a digit or an @.
 _CANDIDATE = (
@@ -67,7 +67,7 @@ def find_personal_data(
 
         unmatched = mentions.where("kind IS NULL").select("key", "start", "end", "instance")
         span = F.struct("start", "end", "kind", F.lit(True).alias("learned"))
-        learned = checkpoint(
+        learned = materialize(
             lookup(unmatched, known, ["instance"])
             .groupBy("key")
             .agg(F.collect_set(span).alias("value"))
@@ -163,22 +163,22 @@ def _count_uses(docs: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _pattern_graph(docs: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
     """The edges between patterns and candidates: side, phrase, n_fillers and instance."""
-    edges = checkpoint(
+    edges = materialize(
         mentions.select("instance", F.inline("patterns")).groupBy(*_PATTERN, "instance").count()
     )
-    patterns = checkpoint(
+    patterns = materialize(
         edges.groupBy(_PATTERN)
         .agg(F.count("*").alias("n_instances"), F.sum("count").alias("n_mentions"))
         .where(F.col("n_instances") >= min_support)
     )
     uses = _count_uses(docs, patterns.select("phrase"))
-    sized = checkpoint(
+    sized = materialize(
         patterns.join(uses, "phrase", "left").selectExpr(
             *_PATTERN, "n_instances", "n_instances + greatest(n_uses - n_mentions, 0) AS n_fillers"
         )
     )
     graph = lookup(edges, sized, _PATTERN, frequency="n_instances")
-    return checkpoint(graph.select(*_PATTERN, "n_fillers", "instance"))
+    return materialize(graph.select(*_PATTERN, "n_fillers", "instance"))
 
 
 def _spread(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -190,7 +190,7 @@ def _spread(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFra
     with rolling_table() as store:
         known = store(seeds)
         for _ in range(bootstrap.max_rounds):
-            trusted = checkpoint(_trusted_patterns(graph, known, bootstrap))
+            trusted = materialize(_trusted_patterns(graph, known, bootstrap))
             if trusted.isEmpty():
                 break
             vouched = (
@@ -199,11 +199,11 @@ def _spread(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFra
                 .agg(F.round(1 - F.product(1 - F.col("confidence")), 9).alias("confidence"))
             )
             likeliest = _likeliest_kind(vouched, ["instance"])
-            new = checkpoint(likeliest.join(known, "instance", "left_anti"))
+            new = materialize(likeliest.join(known, "instance", "left_anti"))
             if new.isEmpty():
                 break
             known = store(known.unionByName(new))
-        return checkpoint(known.select("instance", "kind"))
+        return materialize(known.select("instance", "kind"))
 
 
 def _trusted_patterns(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:

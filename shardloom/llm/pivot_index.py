@@ -23,7 +23,7 @@ from shardloom.functions import ColumnOrName
 from shardloom.operators.search.nearest import best_columns
 from shardloom.operators.skew import cogroup_in_tiles, top_k
 from shardloom.runtime.batches import from_matrix, to_matrix, with_vector_columns
-from shardloom.runtime.workspace import checkpoint
+from shardloom.runtime.workspace import materialize
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _NO_SCORE = -(2**63)
@@ -74,7 +74,7 @@ class PivotIndex:
         A row takes no part if its id, its vector or a component is null, or if its scores could
         overflow. Missing components count as zero. An id that repeats keeps its smallest vector.
         """
-        usable = checkpoint(_usable(vectors, "vec_id"))
+        usable = materialize(_usable(vectors, "vec_id"))
         dimension = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
         padded = usable.select(F.col("vec_id").alias("doc_id"), _resized(dimension))
         sample = padded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toArrow()
@@ -82,7 +82,7 @@ class PivotIndex:
         if len(sample):
             pivots = _choose_pivots(to_matrix(sample["embedding"]), n_pivots)
 
-        entries = checkpoint(_with_key(padded, pivots))
+        entries = materialize(_with_key(padded, pivots))
         extents = np.zeros((3, len(pivots)))
         measures = F.min("distance"), F.max("distance"), F.max("squared_norm")
         for cell, *extent in entries.groupBy("cell").agg(*measures).collect():
@@ -112,7 +112,7 @@ class PivotIndex:
             return expand_annuli(visits, entries, pivots, k, skip_own_id, annulus_rows)
 
         def visit(visits: DataFrame) -> DataFrame:
-            visits = checkpoint(visits.select("query_id", "embedding", "floor", "cell"))
+            visits = materialize(visits.select("query_id", "embedding", "floor", "cell"))
             return cogroup_in_tiles(visits, self.entries, search_tile, _HITS, tile_rows)
 
         def best(hits: DataFrame) -> DataFrame:
@@ -122,8 +122,8 @@ class PivotIndex:
             return (from_matrix(extents.ceilings(matrix, _distances(matrix, pivots))),)
 
         asked = _usable(queries, "query_id").select("query_id", _resized(pivots.shape[1]))
-        asked = checkpoint(_with_key(asked, pivots))
-        near = checkpoint(best(visit(asked.withColumn("floor", F.lit(_NO_SCORE)))))
+        asked = materialize(_with_key(asked, pivots))
+        near = materialize(best(visit(asked.withColumn("floor", F.lit(_NO_SCORE)))))
         floors = near.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
         with_floor = asked.join(floors, "query_id", "left").fillna({"floor": _NO_SCORE})
         others = (

@@ -22,7 +22,7 @@ from shardloom.llm.sharding import assign_shards, even_layout, placement
 from shardloom.llm.simhash import near_duplicate_groups
 from shardloom.llm.tokenizer import round_trip
 from shardloom.llm.url_filter import judge_urls
-from shardloom.runtime.workspace import checkpoint
+from shardloom.runtime.workspace import materialize
 
 N_SHARDS = 16
 
@@ -154,7 +154,7 @@ def pivot_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that make up the default mixture, once for each epoch that draws them."""
     docs = read_corpus_table(spark, tables_dir, "documents").withColumns(corpus.mixing_columns())
-    counted = checkpoint(docs.select("doc_id", *corpus.MIXTURE.levels, "n_tokens"))
+    counted = materialize(docs.select("doc_id", *corpus.MIXTURE.levels, "n_tokens"))
     return mix_sources(counted, corpus.MIXTURE)
 
 

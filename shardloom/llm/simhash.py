@@ -23,10 +23,11 @@ from xxhash import xxh64_intdigest
 
 from shardloom.llm.columns import record, text_bytes
 from shardloom.llm.components import connected_components, star_links
-from shardloom.llm.joins import salted_join, spare_name, with_group_values
+from shardloom.llm.joins import spare_name, with_group_values
 from shardloom.llm.udfs import per_value
+from shardloom.operators.skew import lookup
 from shardloom.runtime.batches import Batches, map_batches
-from shardloom.runtime.workspace import checkpoint, stored
+from shardloom.runtime.workspace import materialize, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -61,7 +62,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits. Texts without words have
     fingerprint zero and link like any other. A row without doc_id links too, but names no group.
     """
-    rows = checkpoint(docs.select("doc_id", _fingerprint(docs, shingle_words)))
+    rows = materialize(docs.select("doc_id", _fingerprint(docs, shingle_words)))
     named = with_group_values(
         _with_root(rows, max_distance), ["root"], F.min("doc_id").alias("component_id")
     )
@@ -76,7 +77,7 @@ def drop_near_duplicates(
     A null doc_id counts as the largest. Of rows equal in doc_id and text, any one stays.
     """
     identity = record(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), text=F.xxhash64("text"))
-    rows = checkpoint(docs.select(identity.alias("identity"), _fingerprint(docs, shingle_words)))
+    rows = materialize(docs.select(identity.alias("identity"), _fingerprint(docs, shingle_words)))
     name = spare_name(docs, "identity")
     firsts = _with_root(rows, max_distance).groupBy("root").agg(F.min("identity").alias(name))
     distinct = docs.withColumn(name, identity).dropDuplicates([name])
@@ -94,8 +95,8 @@ def _with_root(rows: DataFrame, max_distance: int) -> DataFrame:
     """Add the smallest fingerprint of each row's group. Copies enter the search only once."""
     with stored(rows.select("fingerprint").distinct()) as fingerprints:
         roots = connected_components(close_fingerprints(fingerprints, max_distance))
-    rooted = salted_join(rows, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
-    return checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = lookup(rows, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def close_fingerprints(
@@ -104,7 +105,8 @@ def close_fingerprints(
     """Links that connect the same distinct fingerprints as all pairs within the distance would.
 
     A crowded cell is cut into pieces of about ``piece_rows``, and every two pieces make a tile.
-    Pairs are tallied inside the tiles and never become rows.
+    Pairs are tallied inside the tiles and never become rows. Which links stand for a group can
+    differ between attempts, so they must be stored before they are shuffled.
     """
     if not 0 <= max_distance < _N_BYTES:
         raise ValueError(f"max_distance must be between 0 and {_N_BYTES - 1}")
@@ -132,8 +134,7 @@ def close_fingerprints(
             is_close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
             yield pa.record_batch([*star_links(left[is_close], right[is_close])], ["a", "b"])
 
-    # Which links stand for a group depends on the batches, so a retry must not redo only some.
-    return checkpoint(map_batches(tiles.select("anchor", "members"), link, "a bigint, b bigint"))
+    return map_batches(tiles.select("anchor", "members"), link, "a bigint, b bigint")
 
 
 def _anchor_masks(max_distance: int) -> list[int]:

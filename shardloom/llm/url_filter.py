@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from shardloom.llm.columns import ascii_lower, let
 from shardloom.llm.components import connected_components
-from shardloom.llm.joins import salted_join, with_group_values
+from shardloom.llm.joins import with_group_values
 from shardloom.llm.urls import address_of, customary_target, declared_targets, host_of, path_of
 from shardloom.operators.skew import lookup
-from shardloom.runtime.workspace import checkpoint, stored
+from shardloom.runtime.workspace import materialize, stored
 
 RULES_SCHEMA = "host string, path string, action string"
 
@@ -55,8 +55,8 @@ def judge_urls(
         linked = links.selectExpr("explode(array(source, target)) AS url")
         urls = read.drop("targets").unionByName(linked, allowMissingColumns=True)
         ruled = _with_best_rule(urls, rules).withColumn("node", _node("url"))
-        grouped = checkpoint(
-            salted_join(ruled, roots, ["node"], "left")
+        grouped = materialize(
+            lookup(ruled, roots, ["node"], "left")
             .withColumn("root", F.coalesce("root", "node"))
             .drop("node")
         )
@@ -92,8 +92,8 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     A url is looked up under each domain that it lies in, cut to each length that the domain's
     rules have. So the work for a url does not grow with the number of rules.
     """
-    rules = checkpoint(_distinct_rules(rules))
-    lengths = checkpoint(
+    rules = materialize(_distinct_rules(rules))
+    lengths = materialize(
         rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     )
     most_labels = rules.agg(F.max(F.regexp_count("domain", F.lit(r"\.")) + 1)).first()[0] or 1

@@ -75,7 +75,8 @@ def test_crowded_cells_lose_no_link(spark, distance):
     assert smallest_reachable(links) == smallest_reachable(close_pairs(fingerprints, distance))
 
 
-def test_components_of_a_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("links_per_task", [10, 10_000])
+def test_components_of_a_chain_a_hub_and_a_ring(spark, links_per_task):
     chain = random.Random(0).sample(range(24), 24)
     links = [
         *zip(chain, chain[1:]),
@@ -84,7 +85,7 @@ def test_components_of_a_chain_a_hub_and_a_ring(spark):
     ]
     table = table_of(spark, [*links, links[0], (70, 70), (None, 71)], "a bigint, b bigint")
     expected = {(node, root) for node, root in smallest_reachable(links).items() if node != root}
-    assert sorted(connected_components(table).collect()) == sorted(expected)
+    assert sorted(connected_components(table, links_per_task).collect()) == sorted(expected)
 
 
 def test_an_empty_table(spark):
