@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,14 @@ def probes_for_recall(
     return int(np.quantile(turns, recall, method="higher"))
 
 
+class Purge(NamedTuple):
+    """A purged index, the entries that each list lost, and the folders left to its owner."""
+
+    index: VectorIndex
+    n_removed: np.ndarray
+    removable: list[str]
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """A stored index. Each list is a folder of its own, so a search reads only what it probes.
@@ -183,11 +192,12 @@ class VectorIndex:
         the first upsert makes, tells their lists, and only its parts with these documents are.
         """
         arrivals = checkpoint(with_list(newest(vectors), self.centroids))
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(max(self.centroids.size, 1))).cast("int")
+        n_parts = max(self.centroids.size, 1)
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).cast("int")
         directory = self._directory()
         if directory.version != self.table.version:
             listed = self.entries().withColumn("part", part).hint("rebalance", "part")
-            directory.commit(listed, self.table.version)
+            directory.commit(listed, self.table.version, replace=range(n_parts))
 
         ids = arrivals.select("doc_id")
         parts = [row[0] for row in ids.select(part).distinct().collect()]
@@ -208,6 +218,28 @@ class VectorIndex:
         moved = changes.where("NOT deleted").withColumn("part", part).hint("rebalance", "part")
         directory.commit(moved, self.table.version)
 
+    def purge(self, existing: DataFrame) -> Purge:
+        """Remove the entries of all doc_ids that ``existing`` lacks. The centroids stay.
+
+        Only ids are compared, and only the lists that lose an entry are written anew, in one
+        commit. Their old folders are freed if this process wrote them. Those of earlier runs are
+        never read again, and are named as ``removable``. Purging again changes nothing.
+        """
+        entries, present = self.entries(), existing.select("doc_id")
+        gone = checkpoint(entries.select(*_ENTRY_KEY).join(present, "doc_id", "left_anti"))
+        n_removed = list_sizes(gone, self.centroids)
+        folder = storage.parent(self.table.folder)
+        if shrunk := np.flatnonzero(n_removed).tolist():
+            ids = gone.select("doc_id")
+            ids = F.broadcast(ids) if fits_broadcast(ids) else ids
+            left = entries.where(is_among("list_id", shrunk)).join(ids, "doc_id", "left_anti")
+            left = checkpoint(left.withColumn("deleted", F.lit(False)))
+            # Sizes go first: should the commit fail, sizes that are too low only widen a search.
+            sizes = np.where(n_removed > 0, list_sizes(left, self.centroids), self.sizes)
+            _save_measures(folder, sizes, self.n_probe)
+            self.table.commit(in_ranges(left, *_ENTRY_KEY), replace=shrunk)
+        return Purge(self.load(self.table.spark, folder), n_removed, self.table.vacuum())
+
     def _directory(self) -> VersionedTable:
         """Each document's list and recency. It is current if its version is that of the lists."""
         folder = storage.join(storage.parent(self.table.folder), "directory")
@@ -226,7 +258,10 @@ def measure_lists(
 ) -> None:
     """Store the sizes of the lists, and how many of them a search must probe for the recall."""
     sizes = list_sizes(filed, centroids)
-    n_probe = probes_for_recall(filed, centroids, sizes, 10, recall_at_10)
+    _save_measures(folder, sizes, probes_for_recall(filed, centroids, sizes, 10, recall_at_10))
+
+
+def _save_measures(folder: Location, sizes: np.ndarray, n_probe: int) -> None:
     measured = {"sizes": sizes.tolist(), "n_probe": n_probe}
     storage.write_json(storage.join(folder, "index.json"), measured)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shardloom.functions import literal
 from shardloom.operators.projection import Projection
 from shardloom.operators.search.compressed_index import (
     CompressedIndex,
@@ -12,6 +14,7 @@ from shardloom.operators.search.compressed_index import (
 )
 from shardloom.operators.search.quality import recall_by_probes
 from shardloom.operators.search.quantizer import Quantizer
+from shardloom.operators.search.vector_index import VectorIndex
 from shardloom.operators.vectors import component_stats, coverage_by_shard, vector_status
 from shardloom.plans import vector_store
 from shardloom.queries import definitions as sql
@@ -85,6 +88,36 @@ def train_index(
     return index.entries().select("doc_id", "vector_id", "list_id", "sq_distance")
 
 
+def purge_vector_index(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
+    """Store an index of 16 lists, purge it of deleted documents, and list the entries left."""
+    vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
+    centroids = Quantizer.from_first(vectors, "doc_id", size=16)
+    index = VectorIndex.build(vectors, centroids, scratch_location(spark, "index"))
+    purge = index.purge(read_table(spark, tables_dir, "corpus_docs"))
+    n_removed = F.get(literal(purge.n_removed.tolist(), "array<bigint>"), "list_id")
+    left = purge.index.entries().select("doc_id", "vector_id", "embedding", "list_id")
+    return left.withColumn("n_removed", n_removed)
+
+
+PURGED_ENTRIES_SQL = f"""
+WITH {sql.VECTORS},
+    centroids AS (
+        SELECT (row_number() OVER (ORDER BY doc_id) - 1)::INT AS list_id, v AS c
+        FROM vectors QUALIFY list_id < 16),
+    filed AS (
+        SELECT doc_id, vector_id, v::FLOAT[] AS embedding, list_id,
+               doc_id IN (SELECT doc_id FROM corpus_docs) AS stays,
+               list_sum(list_transform(v, lambda x, i: (x - c[i]) * (x - c[i]))) AS sq_distance
+        FROM vectors, centroids
+        QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY sq_distance, list_id) = 1)
+SELECT doc_id, vector_id, embedding, list_id,
+       count(*) FILTER (NOT stays) OVER (PARTITION BY list_id) AS n_removed
+FROM filed QUALIFY stays
+"""
+
+
 def train_compressed_index(
     spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
 ) -> DataFrame:

@@ -26,6 +26,7 @@ Location = str | os.PathLike
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_claimed_folders: set[str] = set()
 
 
 class Entry(NamedTuple):
@@ -133,6 +134,23 @@ def temporary_folder(prefix: Location) -> Iterator[str]:
             system.delete_dir(path)
 
 
+def claim_folder(folder: Location) -> str:
+    """Reserve an unused location for a folder that this process is about to write."""
+    if stat(folder):
+        raise FileExistsError(f"{folder} already exists")
+    _claimed_folders.add(qualify(folder))
+    return qualify(folder)
+
+
+def release_folder(folder: Location) -> bool:
+    """Remove a claimed folder or one of its subfolders. Any other stays, and gives False."""
+    if _claimed_folders.isdisjoint((qualify(folder), parent(folder))):
+        return False
+    system, path = _resolve(folder)
+    system.delete_dir(path)
+    return True
+
+
 def open_read(location: Location) -> pa.NativeFile:
     system, path = _resolve(location)
     return system.open_input_file(path)

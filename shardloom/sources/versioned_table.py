@@ -1,4 +1,4 @@
-"""A Parquet table that jobs change by adding commits, never by rewriting or removing files.
+"""A Parquet table that jobs change by adding commits, never by rewriting files.
 
 A commit is a folder of changed rows, which counts once its marker exists. So a change costs what
 it holds rather than what the table holds, a failed one leaves the table as it was, and a replayed
@@ -8,7 +8,7 @@ micro-batch is recognised by its version.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,11 +23,15 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
-    """Holds the changes of the versions from ``since`` to ``version``."""
+    """Holds the changes of the versions from ``since`` to ``version``.
+
+    Earlier commits no longer count in the partitions that it ``replaces``.
+    """
 
     version: int
     since: int
     attempt: str
+    replaces: frozenset[str] = frozenset()
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
@@ -81,22 +85,30 @@ class VersionedTable:
             rows = rows.join(only, only.columns, "left_semi")
         return _without_deleted(self._merged(rows) if len(commits) > 1 else rows.drop("commit"))
 
-    def commit(self, changes: DataFrame, version: int | None = None) -> None:
-        """Apply changes as the given or the next version. An applied version is skipped."""
+    def commit(
+        self, changes: DataFrame, version: int | None = None, replace: Iterable[int] = ()
+    ) -> None:
+        """Apply changes as the given or the next version. An applied version is skipped.
+
+        The partitions whose first column is among ``replace`` lose all that they held before.
+        """
         commits = self._live_commits()
         next_version = commits[-1].version + 1 if commits else 0
         if version is not None and version < next_version:
             return
         absorbed = self._due_for_absorbing(commits)
         since = absorbed[0].since if absorbed else next_version
+        replaces = frozenset(f"{self.partition_by[0]}={value}" for value in replace)
         commit = _Commit(version or next_version, since, uuid.uuid4().hex)
         rows = changes.select(self._columns())
         if absorbed:
             latest = rows.withColumn("commit", F.lit(str(commit)))
-            rows = self._merged(self._scan(absorbed).unionByName(latest))
+            rows = self._merged(self._scan(absorbed, replaces).unionByName(latest))
             rows = (rows if since else _without_deleted(rows)).hint("rebalance", *self.partition_by)
-        rows.write.parquet(self._data(commit), partitionBy=list(self.partition_by) or None)
-        storage.write_bytes(storage.join(self.folder, "_commits", str(commit)), b"")
+        folder = storage.claim_folder(self._data(commit))
+        rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
+        replaces = replaces.union(*(earlier.replaces for earlier in absorbed))
+        storage.write_bytes(self._marker(commit), " ".join(sorted(replaces)).encode())
 
     def add_new(self, rows: DataFrame) -> None:
         """Append those rows that are not in the table yet, so that a rerun doubles nothing."""
@@ -108,13 +120,46 @@ class VersionedTable:
             rows = rows.join(known, whole_row == F.col("_known"), "left_anti")
         self.commit(rows)
 
+    def vacuum(self) -> list[str]:
+        """Free the folders that no longer count; frames read before then must be read again.
+
+        Only what this process wrote is removed. The rest is returned, for the table's owner.
+        """
+        commits = self._live_commits()
+        in_use, live = set(self._folders(commits)), set(map(self._data, commits))
+        unused = []
+        for folder in self._subfolders(self.folder, "commit") - in_use:
+            parts = self._subfolders(folder, self.partition_by[0]) if folder in live else {folder}
+            unused += parts - in_use
+        return [folder for folder in sorted(unused) if not storage.release_folder(folder)]
+
     def _live_commits(self) -> list[_Commit]:
         """The commits that no later one has absorbed, oldest first."""
         markers = storage.list_folder(storage.join(self.folder, "_commits"), missing_ok=True)
         live: list[_Commit] = []
-        for commit in (_Commit.parse(m.name) for m in markers if m.name[0].isdigit()):
-            live = [*(earlier for earlier in live if earlier.version < commit.since), commit]
-        return live
+        for marker in (m for m in reversed(markers) if m.name[0].isdigit()):
+            commit = _Commit.parse(marker.name)
+            if not live or commit.version < live[-1].since:
+                named = storage.read_bytes(self._marker(commit)) if marker.n_bytes else b""
+                live.append(commit._replace(replaces=frozenset(named.decode().split())))
+        return live[::-1]
+
+    def _folders(self, commits: list[_Commit], replaced: frozenset[str] = frozenset()) -> list[str]:
+        """Where the commits' rows lie, but for those of replaced partitions."""
+        folders = []
+        for commit in reversed(commits):
+            if replaced:
+                parts = self._subfolders(self._data(commit), self.partition_by[0])
+                folders += (part for part in parts if part.rpartition("/")[2] not in replaced)
+            else:
+                folders.append(self._data(commit))
+            replaced |= commit.replaces
+        return sorted(folders)
+
+    @staticmethod
+    def _subfolders(folder: Location, column: str) -> set[str]:
+        names = (entry.name for entry in storage.list_folder(folder, missing_ok=True))
+        return {storage.join(folder, name) for name in names if name.startswith(f"{column}=")}
 
     def _due_for_absorbing(self, commits: list[_Commit]) -> list[_Commit]:
         if len(commits) < self.max_commits:
@@ -131,15 +176,18 @@ class VersionedTable:
     def _data(self, commit: _Commit) -> str:
         return storage.join(self.folder, f"commit={commit}")
 
+    def _marker(self, commit: _Commit) -> str:
+        return storage.join(self.folder, "_commits", str(commit))
+
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        schema = f"{self.schema}, commit string"
-        if not commits:
+    def _scan(self, commits: list[_Commit], replaced: frozenset[str] = frozenset()) -> DataFrame:
+        schema, folders = f"{self.schema}, commit string", self._folders(commits, replaced)
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", storage.qualify(self.folder))
-        return reader.parquet(*map(self._data, commits))
+        return reader.parquet(*folders)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self.merge(rows) if self.merge else rows).select(self._columns())

@@ -40,6 +40,7 @@ STATED_IN_SQL = {
     terms.refresh_term_index: terms.REFRESHED_POSTINGS_SQL,
     vectors.embedding_coverage: vectors.COVERAGE_SQL,
     vectors.embedding_component_stats: vectors.COMPONENT_STATS_SQL,
+    vectors.purge_vector_index: vectors.PURGED_ENTRIES_SQL,
     search.exact_search: search.EXACT_HITS_SQL,
     search.site_search: search.SITE_HITS_SQL,
     search.text_search: search.TEXT_HITS_SQL,

@@ -33,6 +33,18 @@ def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
     assert table.read().count() == 4995
 
 
+def test_a_replaced_partition_stays_replaced_across_compaction(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, "id string, part int", None, ("part",), max_commits=2)
+    table.commit(spark.range(6000).selectExpr("md5(string(id)) AS id", "int(id % 3) AS part"))
+    table.commit(spark.sql("SELECT 'a' AS id, 0 AS part"), replace=[0, 1])
+    table.commit(spark.sql("SELECT 'b' AS id, 0 AS part"))
+    assert dict(table.read().groupBy("part").count().collect()) == {0: 2, 2: 2000}
+
+    assert table.vacuum() == []
+    assert {f"file://{f}" for f in tmp_path.rglob("*.parquet")} == set(table.read().inputFiles())
+    assert table.read().count() == 2002
+
+
 def test_a_failed_commit_leaves_the_table_readable(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, "id bigint")
     table.commit(spark.range(3))
