@@ -2,6 +2,9 @@
 
 Every run is hashed, equal runs meet in one join over the whole corpus, and each occurrence but
 the first loses its sentences. Only hashes and positions are shuffled to decide that.
+
+A passage that starts or ends inside a sentence is found by the whole sentences within it. If those
+are too short for a run, it stays.
 """
 
 from __future__ import annotations

@@ -47,6 +47,20 @@ def test_the_sample_corpus_is_cleaned_as_by_comparing_all_runs(spark, sample_tab
     ]
 
 
+def test_sample_texts_that_repeat_fifty_words_of_another_are_cut(spark, sample_tables):
+    first_seen, repeating = {}, set()
+    for doc_id, text in sorted(support.sample_rows(sample_tables, "documents", "doc_id", "text")):
+        words = support.words_of(text)
+        for window in zip(*(words[shift:] for shift in range(50))):
+            # A word or two said over and over lie inside one sentence, and make no passage.
+            if first_seen.setdefault(hash(window), doc_id) != doc_id and len(set(window)) > 5:
+                repeating.add(doc_id)
+
+    cut = queries.sentence_span_dedup(spark, sample_tables).where("has_repeats").select("doc_id")
+
+    assert repeating and not repeating - {row.doc_id for row in cut.collect()}
+
+
 def test_a_passage_stays_only_where_it_came_first(spark):
     passage = prose(60, 9)
     parts = [(f"{prose(30, 100 + i)} ", f"{prose(30, 500 + i)}") for i in range(300)]
