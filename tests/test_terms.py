@@ -102,3 +102,8 @@ def test_a_page_index_writes_only_changes(spark, tmp_path):
 def test_the_search_for_related_texts_widens_until_it_finds_enough(spark, sample_tables):
     related = related_by_terms(read_table(spark, sample_tables, "corpus_docs"), k=5, recall=0.99)
     assert check_related_by_terms(related.toArrow(), sample_tables) >= 0.985
+
+
+def test_related_texts_are_searched_exactly_where_lists_would_be_too_long(spark, awkward_tables):
+    related = related_by_terms(read_table(spark, awkward_tables, "corpus_docs"), k=5, max_depth=2)
+    assert check_related_by_terms(related.toArrow(), awkward_tables) == 1
