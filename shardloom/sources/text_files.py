@@ -88,13 +88,15 @@ def scan_jsonl_tree(
 
 
 def read_text_files(files: DataFrame, root: Location, chunk_bytes: int = CHUNK_BYTES) -> TextScan:
-    """Read the listed files. A large file is shared among many tasks."""
+    """Read the listed files, in as many tasks as their bytes call for. Large files are shared."""
     spark, root = files.sparkSession, storage.qualify(root)
-    ranges = files.where("n_bytes > 0").selectExpr(
+    filled = checkpoint(files.where("n_bytes > 0"))
+    tasks = task_count(spark, filled.agg(F.sum("n_bytes")).first()[0] or 0)
+    ranges = filled.selectExpr(
         "file_path", f"explode(sequence(0L, n_bytes - 1, {chunk_bytes}L)) AS start"
     )
     measured = map_batches(
-        ranges.repartition(task_count(spark), "file_path", "start"),
+        ranges.repartition(tasks, "file_path", "start"),
         partial(_measure_chunks, root=root, chunk_bytes=chunk_bytes),
         _CHUNKS,
     )
@@ -109,7 +111,6 @@ def read_text_files(files: DataFrame, root: Location, chunk_bytes: int = CHUNK_B
         )
     )
     sound = chunks.where("readable").select("file_path", "start", "n_bytes", "first_line")
-    tasks = task_count(spark, sound.agg(F.sum("n_bytes")).first()[0] or 0)
     lines = map_batches(
         sound.repartition(tasks, "file_path", "start"), partial(_read_chunks, root=root), _LINES
     )

@@ -5,6 +5,9 @@ import random
 import pytest
 
 from shardloom.plans.shards import list_dump_lines, validate_dump
+from shardloom.runtime import workspace
+from shardloom.runtime.batches import map_batches
+from shardloom.sources import text_files
 from shardloom.sources.text_files import scan_jsonl_tree, split_text_files
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import document, write_tree
@@ -72,3 +75,20 @@ def test_a_dump_on_disk_is_validated_file_by_file(spark, tmp_path):
             ("a/mixed", "ok", 4, 1, 1, 2, 1),
         ],
     )
+
+
+def test_both_passes_take_more_tasks_for_more_bytes(spark, tmp_path, monkeypatch):
+    (tmp_path / "AA").mkdir()
+    (tmp_path / "AA" / "lines").write_bytes(b"123456789\n" * 120)
+    monkeypatch.setattr(workspace, "TASK_BYTES", 100)
+    n_tasks = []
+
+    def counting(frame, function, schema):
+        if "start" in frame.columns:
+            n_tasks.append(frame.rdd.getNumPartitions())
+        return map_batches(frame, function, schema)
+
+    monkeypatch.setattr(text_files, "map_batches", counting)
+
+    assert scan_jsonl_tree(spark, tmp_path, chunk_bytes=50).lines.count() == 120
+    assert n_tasks == [12, 12]
