@@ -26,7 +26,7 @@ Location = str | os.PathLike
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_claimed_folders: set[str] = set()
+_claimed: set[str] = set()
 
 
 class Entry(NamedTuple):
@@ -134,20 +134,22 @@ def temporary_folder(prefix: Location) -> Iterator[str]:
             system.delete_dir(path)
 
 
-def claim_folder(folder: Location) -> str:
-    """Reserve an unused location for a folder that this process is about to write."""
-    if stat(folder):
-        raise FileExistsError(f"{folder} already exists")
-    _claimed_folders.add(qualify(folder))
-    return qualify(folder)
+def claim(location: Location) -> str:
+    """Reserve an unused location for a file or folder that this process is about to write."""
+    if stat(location):
+        raise FileExistsError(f"{location} already exists")
+    _claimed.add(qualify(location))
+    return qualify(location)
 
 
-def release_folder(folder: Location) -> bool:
-    """Remove a claimed folder or one of its subfolders. Any other stays, and gives False."""
-    if _claimed_folders.isdisjoint((qualify(folder), parent(folder))):
+def release(location: Location) -> bool:
+    """Remove what was claimed, or lies directly in it. Anything else stays, and gives False."""
+    if _claimed.isdisjoint((qualify(location), parent(location))):
         return False
-    system, path = _resolve(folder)
-    system.delete_dir(path)
+    system, path = _resolve(location)
+    remove = system.delete_file if system.get_file_info(path).is_file else system.delete_dir
+    remove(path)
+    _claimed.discard(qualify(location))
     return True
 
 

@@ -63,6 +63,8 @@ class VersionedTable:
 
     Once there are ``max_commits``, the next one absorbs the recent ones, so that reads stay short.
     An old commit is rewritten only when the later ones together have grown as large as it is.
+    Each absorbing commit first frees what the one before it absorbed, as ``vacuum`` does. So a
+    long stream keeps a bounded number of commits, and readers have until then to finish.
     """
 
     spark: SparkSession
@@ -102,13 +104,15 @@ class VersionedTable:
         commit = _Commit(version or next_version, since, uuid.uuid4().hex)
         rows = changes.select(self._columns())
         if absorbed:
+            self.vacuum()
             latest = rows.withColumn("commit", F.lit(str(commit)))
             rows = self._merged(self._scan(absorbed, replaces).unionByName(latest))
             rows = (rows if since else _without_deleted(rows)).hint("rebalance", *self.partition_by)
-        folder = storage.claim_folder(self._data(commit))
+        folder = storage.claim(self._data(commit))
         rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
         replaces = replaces.union(*(earlier.replaces for earlier in absorbed))
-        storage.write_bytes(self._marker(commit), " ".join(sorted(replaces)).encode())
+        marker = storage.claim(self._marker(commit))
+        storage.write_bytes(marker, " ".join(sorted(replaces)).encode())
 
     def add_new(self, rows: DataFrame) -> None:
         """Append those rows that are not in the table yet, so that a rerun doubles nothing."""
@@ -127,17 +131,22 @@ class VersionedTable:
         """
         commits = self._live_commits()
         in_use, live = set(self._folders(commits)), set(map(self._data, commits))
+        for marker in {marker.name for marker in self._markers()} - set(map(str, commits)):
+            storage.release(self._marker(_Commit.parse(marker)))
         unused = []
         for folder in self._subfolders(self.folder, "commit") - in_use:
             parts = self._subfolders(folder, self.partition_by[0]) if folder in live else {folder}
             unused += parts - in_use
-        return [folder for folder in sorted(unused) if not storage.release_folder(folder)]
+        return [folder for folder in sorted(unused) if not storage.release(folder)]
+
+    def _markers(self) -> list[storage.Entry]:
+        entries = storage.list_folder(storage.join(self.folder, "_commits"), missing_ok=True)
+        return [entry for entry in entries if entry.name[0].isdigit()]
 
     def _live_commits(self) -> list[_Commit]:
         """The commits that no later one has absorbed, oldest first."""
-        markers = storage.list_folder(storage.join(self.folder, "_commits"), missing_ok=True)
         live: list[_Commit] = []
-        for marker in (m for m in reversed(markers) if m.name[0].isdigit()):
+        for marker in reversed(self._markers()):
             commit = _Commit.parse(marker.name)
             if not live or commit.version < live[-1].since:
                 named = storage.read_bytes(self._marker(commit)) if marker.n_bytes else b""

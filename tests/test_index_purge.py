@@ -45,7 +45,7 @@ def test_only_the_lists_that_lose_entries_are_rewritten(index, vectors, tmp_path
 
 
 def test_folders_of_earlier_runs_are_named_but_stay(index, vectors, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "_claimed_folders", set())
+    monkeypatch.setattr(storage, "_claimed", set())
     before = files_in(tmp_path, "list_id=*/*")
 
     purge = index.purge(vectors.limit(0))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from shardloom.sources.tables import write_table
@@ -74,3 +76,28 @@ def test_plain_tables_are_never_replaced(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         write_table(spark.range(5), tmp_path / "table")
     assert stored.count() == 3
+
+
+def test_a_long_run_of_commits_keeps_few_folders_and_markers(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, "id bigint", max_commits=3)
+    for number in range(16):
+        being_read = table.read()
+        table.commit(spark.range(number, number + 1, numPartitions=1))
+        assert being_read.count() == number
+        assert len(list(tmp_path.glob("commit=*"))) <= 2 * table.max_commits
+        assert len(list(tmp_path.glob("_commits/*"))) <= 2 * table.max_commits
+    assert sorted(row.id for row in table.read().collect()) == list(range(16))
+
+
+def test_commits_of_another_process_are_never_freed(spark, tmp_path):
+    first = VersionedTable(spark, tmp_path / "first", "id bigint", max_commits=2)
+    first.commit(spark.range(1))
+    copy = shutil.copytree(first.folder, tmp_path / "copy")
+    foreign = set(copy.rglob("*"))
+
+    table = VersionedTable(spark, copy, "id bigint", max_commits=2)
+    for _ in range(4):
+        table.commit(spark.range(100))
+
+    assert len(table.vacuum()) == 1 and foreign <= set(copy.rglob("*"))
+    assert table.read().count() == 401
