@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.functions.vectors import inner_product
-from shardloom.operators.search.nearest import Scoring, best_hits, nearest_in_cells
+from shardloom.operators.reduce import sample_by_hash, sum_arrays
+from shardloom.operators.search.nearest import (
+    AUDIT_SIZE,
+    Scoring,
+    best_hits,
+    nearest,
+    nearest_in_cells,
+)
 from shardloom.operators.search.quantizer import Quantizer
 from shardloom.operators.search.vector_index import (
     RECALL_AT_10,
@@ -23,11 +31,16 @@ from shardloom.operators.search.vector_index import (
 )
 from shardloom.operators.skew import fetch
 from shardloom.runtime import storage
-from shardloom.runtime.batches import with_vector_columns
+from shardloom.runtime.batches import to_matrix, with_vector_columns
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
 from shardloom.sources.tables import in_ranges, write_table
 
+# A task holds the short list of each of its queries. Beyond this length, the search is exact.
+MAX_SHORT_LIST = 10_000
+
+_MIN_CANDIDATES_PER_HIT = 10
+_AUDITED_HITS = 10
 _CODEWORDS = 256
 _MAX_ITERATIONS = 10
 _MIN_GAIN = 0.025
@@ -58,11 +71,48 @@ def code_numbers(code: str = "code") -> Column:
     return F.expr(f"transform(sequence(1, length({code})), place -> {byte})")
 
 
+def _decode(codes: pa.Array | pa.ChunkedArray, codebooks: Quantizer) -> np.ndarray:
+    packed = np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), np.uint8)
+    return codebooks.decode(packed.reshape(len(codes), -1))
+
+
+def candidates_for_recall(coded: DataFrame, codebooks: Quantizer, recall: float) -> int:
+    """How many candidates per hit a short list needs to hold the share ``recall`` of true hits.
+
+    Some of the stored vectors are searched exactly. One pass over all codes then counts, for each
+    of their true neighbours, the documents that its code would rank behind.
+    """
+    drawn = sample_by_hash(coded, "doc_id", AUDIT_SIZE, coded.count())
+    audited = drawn.groupBy("embedding").agg(F.min("doc_id").alias("query_id")).toArrow()
+    if not len(audited):
+        return _MIN_CANDIDATES_PER_HIT
+    hits = nearest(coded.sparkSession.createDataFrame(audited), coded, _AUDITED_HITS)
+    true = coded.join(F.broadcast(hits), "doc_id").select("query_id", "doc_id", "code").toArrow()
+    true, points = true.sort_by("query_id"), to_matrix(audited.sort_by("query_id")["embedding"])
+    true_ids = true["doc_id"].to_numpy().reshape(len(points), -1, 1)
+    decoded = _decode(true["code"], codebooks).reshape(len(points), -1, points.shape[1])
+    scoring = Scoring()
+    bars = scoring.comparable(decoded @ points[:, :, None])
+
+    def count_ahead(batch: pa.RecordBatch) -> np.ndarray:
+        doc_ids, candidates = batch["doc_id"].to_numpy(), _decode(batch["code"], codebooks)
+        counts = []
+        for point, bar, ids in zip(points, bars, true_ids):
+            scores = scoring.comparable(candidates @ point)
+            counts.append(((scores > bar) | (scores == bar) & (doc_ids < ids)).sum(axis=1))
+        return np.array(counts)
+
+    ahead = sum_arrays(coded.select("doc_id", "code"), count_ahead, bars.shape[:2])
+    needed = np.quantile(ahead, recall, method="higher") + 1
+    return max(math.ceil(needed / _AUDITED_HITS), _MIN_CANDIDATES_PER_HIT)
+
+
 @dataclass(frozen=True)
 class CompressedIndex:
     """Stored codebooks and the code of every document, filed in lists under coarse centroids.
 
     ``sizes`` and ``n_probe`` are measured when the index is built, as for a ``VectorIndex``.
+    So is ``candidates_per_hit``, which sets the length of the short lists.
     """
 
     codebooks: Quantizer
@@ -70,6 +120,7 @@ class CompressedIndex:
     centroids: Quantizer
     sizes: np.ndarray
     n_probe: int
+    candidates_per_hit: int
 
     @classmethod
     def build(
@@ -81,6 +132,8 @@ class CompressedIndex:
         write_table(in_ranges(coded, "list_id", "doc_id"), storage.join(folder, "codes"), "list_id")
         codebooks.save(storage.join(folder, "codebooks.parquet"))
         centroids.save(storage.join(folder, "centroids.parquet"))
+        per_hit = candidates_for_recall(filed, codebooks, RECALL_AT_10)
+        storage.write_json(storage.join(folder, "codes.json"), {"candidates_per_hit": per_hit})
         measure_lists(filed, centroids, folder, RECALL_AT_10)
         return cls.load(vectors.sparkSession, folder)
 
@@ -93,6 +146,7 @@ class CompressedIndex:
             Quantizer.load(storage.join(folder, "centroids.parquet")),
             np.array(measured["sizes"], np.int64),
             measured["n_probe"],
+            storage.read_json(storage.join(folder, "codes.json"))["candidates_per_hit"],
         )
 
     def search(
@@ -100,20 +154,17 @@ class CompressedIndex:
     ) -> DataFrame:
         """Pick a short list per query from the codes alone, then rank it by the full ``vectors``.
 
-        Only the lists near a query are read. Codes tell neighbours apart less well as the corpus
-        grows denser, so by default the short list grows with the cube root of its size.
+        Only the lists near a query are read. If the codes tell neighbours apart so badly that
+        the short list would exceed ``MAX_SHORT_LIST``, the full vectors are searched instead.
         """
         if short_list is None:
-            short_list = k * max(10, math.ceil(math.cbrt(self.sizes.sum())))
-        codebooks = self.codebooks
-
-        def decode(codes: pa.Array) -> np.ndarray:
-            packed = np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), np.uint8)
-            return codebooks.decode(packed.reshape(len(codes), -1))
+            short_list = max(k, _AUDITED_HITS) * self.candidates_per_hit
+        if short_list > MAX_SHORT_LIST:
+            return nearest(queries, vectors, k)
 
         probing = checkpoint(with_probes(queries, self.centroids, self.sizes, self.n_probe, k))
         codes = in_probed_lists(self.codes, probing).withColumnRenamed("code", "embedding")
-        scoring = Scoring(read_candidates=decode)
+        scoring = Scoring(read_candidates=partial(_decode, codebooks=self.codebooks))
         listed = nearest_in_cells(probing, codes, max(short_list, k), scoring)
         rescored = (
             fetch(listed.select("query_id", "doc_id"), vectors, ["doc_id"])

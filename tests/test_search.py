@@ -189,6 +189,21 @@ def test_stored_codebooks_encode_later_vectors(spark, tmp_path):
     assert row.sq_error == 0.25
 
 
+def test_coarse_codes_get_short_lists_that_are_long_enough(spark, tmp_path):
+    points = np.random.default_rng(0).normal(size=(1530, 8)).tolist()
+    vectors, queries = as_deliveries(spark, points[30:]), as_frame(spark, "query_id", points[:30])
+    first_sign_only = Quantizer(np.array([[np.eye(8)[0], -np.eye(8)[0]]]))
+    index = CompressedIndex.build(vectors, first_sign_only, tmp_path, n_lists=1)
+
+    def pairs(hits):
+        return set(hits.select("query_id", "doc_id").collect())
+
+    exact = pairs(nearest(queries, vectors, 10))
+    assert len(pairs(index.search(queries, vectors, 10, short_list=120)) & exact) < 0.5 * len(exact)
+    assert len(pairs(index.search(queries, vectors, 10)) & exact) >= 0.95 * len(exact)
+    assert pairs(index.search(queries, vectors, 10, short_list=10**9)) == exact
+
+
 def test_copies_are_each_others_neighbours(spark):
     related = related_by_vector(as_frame(spark, "doc_id", [[2.0, 0.0]] * 50 + [[0.0, 1.0]]), k=2)
     neighbours = {}
