@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shardloom.runtime.workspace import ship_package
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_ROWS = 4096
+_BATCH_BYTES = 8 << 20
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -23,6 +26,44 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(function, schema)
 
 
+def map_groups(
+    frame: DataFrame, key: Sequence[str], function: Callable[[pa.RecordBatch], Batches], schema: str
+) -> DataFrame:
+    """Like ``applyInArrow``, at a fraction of its cost per group, and with results that stream.
+
+    The caller must have bounded the groups' size. Keys may not be null.
+    """
+
+    def apply(batches: Batches) -> Batches:
+        runs = (run for batch in batches if len(batch) for run in _runs(batch, key))
+        for _, parts in groupby(runs, itemgetter(0)):
+            yield from function(pa.concat_batches([rows for _, rows in parts]))
+
+    grouped = frame.repartition(*key).sortWithinPartitions(*key)
+    return map_batches(grouped, lambda batches: gathered(apply(batches)), schema)
+
+
+def _runs(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The stretches of rows with an equal key, each with that key."""
+    changes = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in key], axis=0)
+    starts = np.flatnonzero(np.r_[True, changes])
+    keys = rows_of([batch.select(key).take(starts)])
+    return zip(keys, map(batch.slice, starts, np.diff(starts, append=len(batch))))
+
+
+def gathered(batches: Batches, rows: int = _BATCH_ROWS, n_bytes: int = _BATCH_BYTES) -> Batches:
+    """Join consecutive batches until they reach a number of rows or of bytes."""
+    held, held_rows, held_bytes = [], 0, 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        held_rows, held_bytes = held_rows + len(batch), held_bytes + batch.nbytes
+        if held_rows >= rows or held_bytes >= n_bytes:
+            yield pa.concat_batches(held)
+            held, held_rows, held_bytes = [], 0, 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def with_vector_columns(
     frame: DataFrame, function: Callable[[np.ndarray], tuple], **types: str
 ) -> DataFrame:
