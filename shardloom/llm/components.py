@@ -1,74 +1,95 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by repeated contraction, spread over all tasks at every size.
+
+In a round, each task merges the links that it holds into groups, and labels every group with one
+of its nodes, drawn by a hash. A node that turns up under several labels links those labels, and
+these links are the next round's graph. A node that is no group's label drops out, so the graph
+shrinks by a share of its nodes each time, however they are numbered. The roots then pass back
+through the rounds.
+
+A task names a node only once for all links that it merges, so a hub never crowds a partition.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardloom.llm.joins import with_group_values
-from shardloom.runtime.batches import Batches, map_batches
-from shardloom.runtime.workspace import materialize, rolling_table
+from shardloom.operators.skew import lookup
+from shardloom.runtime.batches import Batches, gathered, map_batches
+from shardloom.runtime.workspace import TASK_BYTES, materialize
 
 
-def connected_components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = 1 << 19) -> DataFrame:
     """For a table of two node columns: each ``node`` and its ``root``, the smallest it can reach.
 
     Roots themselves get no row. Links have no direction; those with a null end are ignored.
-    No step adds links, the number of rounds grows with the logarithm of a component's size, and
-    each round is stored, so a lost executor costs at most one. As soon as the links are counted
-    to be no more than ``links_per_task``, one task takes the place of all further rounds.
+    A task merges at most ``links_at_once``. Each round is stored, so a lost executor costs at
+    most one.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    with rolling_table() as store:
-        edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other"))
-        while edges.count() > links_per_task:
-            edges = store(_small_star(_large_star(edges)))
-            if _all_stars(edges):
-                break
-        else:
-            edges = map_batches(edges.repartition(1), _finish, edges.schema.toDDL())
-        return materialize(edges.withColumnRenamed("other", "root"))
-
-
-def _finish(batches: Batches) -> Batches:
-    if some := list(batches):
-        ends = pa.Table.from_batches(some).columns
-        nodes = pa.chunked_array([chunk for end in ends for chunk in end.chunks]).unique().sort()
-        stars = star_links(*(pc.index_in(end, value_set=nodes).to_numpy() for end in ends))
-        yield pa.record_batch([nodes.take(end) for end in stars], ["node", "other"])
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr(
-        "inline(array(struct(node, other), struct(other AS node, node AS other)))"
+    ends = materialize(links.toDF("a", "b").where("a != b"))
+    edges, rounds = ends.withColumn("root", F.least("a", "b")), []
+    while not edges.isEmpty():
+        rounds.append(materialize(_contract(edges, len(rounds), links_at_once)))
+        edges = _links_between_labels(rounds[-1])
+    if not rounds:
+        return ends.toDF("node", "root")
+
+    roots = rounds.pop().select("node", "root")
+    for nodes in reversed(rounds):
+        labelled = nodes.selectExpr("node", "root", "labels[0] AS label")
+        found = lookup(labelled, roots.toDF("label", "later_root"), ["label"], "left")
+        roots = materialize(found.selectExpr("node", "coalesce(later_root, root) AS root"))
+    return roots.where("node != root")
+
+
+def _contract(edges: DataFrame, seed: int, links_at_once: int) -> DataFrame:
+    """Per node: the labels of its groups, the smallest root they know, and if they differ in it."""
+    kind = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    merge = partial(_merge_links, links_at_once=links_at_once)
+    return (
+        map_batches(drawn, merge, f"node {kind}, label {kind}, root {kind}")
+        .groupBy("node")
+        .agg(
+            F.collect_set("label").alias("labels"),
+            F.min("root").alias("root"),
+            F.expr("min(root) != max(root) AS disputed"),
+        )
     )
 
 
-def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_values(edges, ["node"], F.min("other").alias("smallest"))
+def _links_between_labels(nodes: DataFrame) -> DataFrame:
+    """A label whose groups know different roots links to itself, to tell them the smallest."""
+    pairs = nodes.selectExpr("*", "labels[0] AS a", "explode(labels) AS b")
+    return pairs.where("a != b OR (disputed AND b = node)").select("a", "b", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node hands its larger neighbours over to the smallest node that it knows."""
-    to_larger = _with_smallest_neighbour(_both_ways(edges)).where("other > node")
-    return to_larger.selectExpr("other AS node", "least(node, smallest) AS other")
+def _merge_links(batches: Batches, links_at_once: int) -> Batches:
+    for edges in gathered(batches, links_at_once, TASK_BYTES):
+        for start in range(0, len(edges), links_at_once):
+            yield _groups_of(edges.slice(start, links_at_once))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node hands itself and its smaller neighbours over to the smallest of them."""
-    handed_over = _with_smallest_neighbour(edges).selectExpr(
-        "if(other = smallest, node, other) AS node", "smallest AS other"
-    )
-    return handed_over.distinct()
-
+def _groups_of(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Each node of some links once, with the label and the smallest root of its group."""
+    edges = edges.sort_by("root")
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    draws = np.empty(len(ends.dictionary), np.int64)
+    draws[ends.indices] = np.concatenate([edges["a_draw"], edges["b_draw"]])
+    by_draw = np.argsort(draws, kind="stable")
+    left, right = np.argsort(by_draw)[ends.indices].reshape(2, -1)
 
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    unsettled = F.expr("bool_or(other < node) AND count(*) > 1 AS unsettled")
-    return _both_ways(edges).groupBy("node").agg(unsettled).where("unsettled").isEmpty()
+    labels = np.arange(len(draws))
+    linked, centres = star_links(left, right)
+    labels[linked] = centres
+    first_edge = np.full(len(labels), len(edges))
+    np.minimum.at(first_edge, labels[left], np.arange(len(edges)))
+    nodes, roots = ends.dictionary.take(by_draw), edges["root"].take(first_edge[labels])
+    return pa.record_batch({"node": nodes, "label": nodes.take(labels), "root": roots})
 
 
 def star_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

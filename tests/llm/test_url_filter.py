@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from urllib.parse import urljoin
@@ -98,6 +99,33 @@ def test_blocks_reach_all_aliases_unless_one_is_allowed(spark):
     assert (judged["far"].rule, judged["far"].alias_rule) == (None, "bad.test")
 
 
+def test_a_random_graph_of_aliases_is_judged_as_by_a_plain_version(spark):
+    rng = random.Random(0)
+    rules = [("bad.test", "/", "block"), ("good.test", "/", "allow")]
+    hosts = rng.choices(["bad.test", "good.test", "other.test"], [4, 1, 25], k=600)
+    urls = [f"http://{host}/{n}" for n, host in enumerate(hosts)]
+    declared = {url: rng.choice(urls) for url in rng.sample(urls[:400], 150)}
+    redirects = [tuple(rng.sample(urls, 2)) for _ in range(150)]
+    pages = [(n, url, canonical(declared.get(url, url))) for n, url in enumerate(urls[:400])]
+
+    result = judge_urls(
+        table_of(spark, pages, PAGES).repartition(4),
+        table_of(spark, rules, RULES_SCHEMA),
+        table_of(spark, redirects, "source string, target string"),
+    )
+
+    roots = support.smallest_reachable([*declared.items(), *redirects, *zip(urls, urls)])
+    own = {url: by_rules(url, rules)[3] for url in urls if by_rules(url, rules)[2]}
+
+    def verdict(url):
+        of_aliases = {action for alias, action in own.items() if roots[alias] == roots[url]}
+        return own.get(url, "block" if of_aliases == {"block"} else "allow")
+
+    rows = sorted(result.collect())
+    assert [row.verdict for row in rows] == [verdict(url) for url in urls[:400]]
+    assert {row.alias_rule for row in rows} == {None, "bad.test/", "good.test/"}
+
+
 def test_relative_links_resolve_as_in_a_browser(spark):
     base = "https://a.test/b/c/d?q"
     references = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y/../x", "..", "../g", "../../../g"]
