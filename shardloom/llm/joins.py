@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardloom.operators.skew import lookup
+from shardloom.operators.skew import broadcast_budget, fits_broadcast, lookup
+from shardloom.runtime.workspace import materialize
 
 _SALTS = 1024
+# A row of a Bloom filter holds one word of 64 bits, of which a key sets a few.
+_BYTES_PER_WORD = 32
+_BITS_PER_KEY = 3
 
 
 def _salted(rows: DataFrame) -> DataFrame:
@@ -51,12 +55,39 @@ def spare_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def sift(docs: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``key`` may be a ``key`` of the table, and those whose key is not.
+
+    No document moves. The keys go into a Bloom filter that has a row for each word in use, and
+    never more words than fit the broadcast budget. With more keys it only lets more rows pass.
+    """
+    n_words = max(broadcast_budget(docs.sparkSession) // _BYTES_PER_WORD, 1)
+    hashed, word, bits = (spare_name(docs, name) for name in ("hashed", "word", "bits"))
+    mask = " | ".join(f"shiftleft(1L, hash({hashed}, {n}))" for n in range(_BITS_PER_KEY))
+
+    def placed(rows: DataFrame, value: Column) -> DataFrame:
+        rows = rows.withColumn(hashed, F.xxhash64(value))
+        return rows.withColumn(word, F.pmod(hashed, F.lit(n_words)))
+
+    words = placed(table.select("key"), F.col("key")).groupBy(word)
+    bloom = materialize(words.agg(F.expr(f"bit_or({mask}) AS {bits}")))
+    probed = placed(docs, key).join(F.broadcast(bloom), word, "left")
+    passes = F.expr(f"(({mask}) & ~coalesce({bits}, 0L)) = 0")
+    return tuple(probed.where(side).drop(hashed, word, bits) for side in (passes, ~passes))
+
+
 def with_looked_up(docs: DataFrame, name: str, key: Column, table: DataFrame) -> DataFrame:
     """Set the column ``name`` to the ``value`` that a stored table has for the ``key``, or null.
 
-    The documents may have any other columns. They do not move if the table is measured to be small.
+    The documents may have any other columns. They do not move if the table is measured to be
+    small. Otherwise they are read twice, and only those that may have an entry are shuffled.
     """
     key_name = spare_name(docs, f"key_of_{name}")
     entries = table.select(F.col("key").alias(key_name), F.col("value").alias(name))
     keyed = docs.withColumn(key_name, key).drop(name)
-    return lookup(keyed, entries, [key_name], "left").drop(key_name)
+    if fits_broadcast(entries):
+        return keyed.join(F.broadcast(entries), key_name, "left").drop(key_name)
+    likely, others = sift(keyed, F.col(key_name), table)
+    nothing = F.lit(None).cast(entries.schema[name].dataType)
+    found = lookup(likely, entries, [key_name], "left", store_rows=True).drop(key_name)
+    return found.union(others.drop(key_name).withColumn(name, nothing))

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from shardloom.llm.columns import record, text_bytes
 from shardloom.llm.components import connected_components, star_links
-from shardloom.llm.joins import spare_name, with_group_values
+from shardloom.llm.joins import spare_name, with_group_values, with_looked_up
 from shardloom.llm.udfs import per_value
 from shardloom.operators.skew import lookup
 from shardloom.runtime.batches import Batches, map_batches
@@ -61,6 +61,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Texts without words have
     fingerprint zero and link like any other. A row without doc_id links too, but names no group.
+    A null text is an empty one, very long texts count whole, and repeated rows each get a result.
+    Other columns are dropped, and an empty table gives no rows.
     """
     rows = materialize(docs.select("doc_id", _fingerprint(docs, shingle_words)))
     named = with_group_values(
@@ -74,14 +76,27 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of near duplicates: that with the smallest doc_id.
 
-    A null doc_id counts as the largest. Of rows equal in doc_id and text, any one stays.
+    A null doc_id counts as the largest. Of rows equal in doc_id and text, any one stays. All
+    columns pass through. The choice is made on fingerprints, so texts without a duplicate stay
+    where they lie.
     """
     identity = record(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), text=F.xxhash64("text"))
     rows = materialize(docs.select(identity.alias("identity"), _fingerprint(docs, shingle_words)))
-    name = spare_name(docs, "identity")
-    firsts = _with_root(rows, max_distance).groupBy("root").agg(F.min("identity").alias(name))
-    distinct = docs.withColumn(name, identity).dropDuplicates([name])
-    return distinct.join(firsts.select(name), name, "left_semi").drop(name)
+    first_and_count = F.min("identity").alias("first"), F.count("*").alias("n")
+    rooted = _with_root(rows, max_distance)
+    fates = materialize(
+        with_group_values(rooted, ["root"], *first_and_count, having="n > 1")
+        .groupBy(F.col("identity").alias("key"), F.expr("identity = first AS value"))
+        .count()
+        .where("NOT value OR count > 1")
+    )
+    fate = spare_name(docs, "fate")
+    marked = with_looked_up(docs, fate, identity, fates)
+    kept = marked.where(F.isnull(fate)).drop(fate)
+    if fates.where("value").isEmpty():
+        return kept
+    repeated = marked.where(fate).withColumn(fate, identity)
+    return kept.union(repeated.dropDuplicates([fate]).drop(fate))
 
 
 def _fingerprint(docs: DataFrame, shingle_words: int) -> Column:

@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Hashable, Iterable
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from shardloom.llm.corpus import SCHEMAS
 from tests.support.compare import plan_of
 
 # Names that the operators use for their results or along the way.
 CLASHING = (
     "row rest key stop identity learned spans removed ids stats kept rule epoch shard slot draw "
-    "piece fingerprint root rank count n _n _salt value leaf node cell ppm key_of_stop"
+    "piece fingerprint root rank count n _n _salt value leaf node cell ppm key_of_stop "
+    "hashed word bits slots sketch group term part item found score counts fate"
 ).split()
 
 
@@ -81,6 +84,13 @@ def sample_rows(tables_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*table.to_pydict().values()))
 
 
+def sql_rows(statement: str, tables_dir: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{tables_dir}/{table}.parquet'")
+        return sorted(connection.sql(statement).fetchall())
+
+
 def smallest_reachable(links: Iterable[tuple[Hashable, Hashable]]) -> dict:
     groups = {}
     for left, right in links:

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 import xxhash
 
-from shardloom.llm import queries
+from shardloom.llm import components, joins, queries
 from shardloom.llm.components import connected_components
 from shardloom.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from tests.llm import support
-from tests.llm.support import documents, smallest_reachable, table_of
+from tests.llm.support import documents, prose, smallest_reachable, table_of
+from tests.support.compare import plan_of
 
 
 def plain_fingerprint(text):
@@ -88,5 +89,35 @@ def test_components_of_a_chain_a_hub_and_a_ring(spark, links_per_task):
     assert sorted(connected_components(table, links_per_task).collect()) == sorted(expected)
 
 
+def test_a_sorted_chain_over_many_tasks_takes_few_rounds(spark, monkeypatch, tiny_broadcasts):
+    rng = random.Random(0)
+    links = [(n, n + 1) for n in range(500)]
+    links += [(rng.randrange(1000, 2000), rng.randrange(1000, 2000)) for _ in range(500)]
+    rounds, contract = [], components._contract
+    monkeypatch.setattr(components, "_contract", lambda *a: rounds.append(1) or contract(*a))
+
+    table = table_of(spark, rng.sample(links, len(links)), "a bigint, b bigint").repartition(4)
+    roots = connected_components(table, links_at_once=200).collect()
+
+    assert set(roots) == {pair for pair in smallest_reachable(links).items() if pair[0] != pair[1]}
+    assert 2 < len(rounds) <= 12
+
+
+def test_texts_without_a_duplicate_are_not_shuffled(spark, request, monkeypatch):
+    docs = documents(spark, [(n, prose(30, n % 960)) for n in range(1000)])
+    assert "hashpartitioning" not in plan_of(drop_near_duplicates(docs))
+
+    request.getfixturevalue("tiny_broadcasts")
+    moved, lookup = [], joins.lookup
+
+    def counting(rows, *rest, **options):
+        moved.append(rows.count())
+        return lookup(rows, *rest, **options)
+
+    monkeypatch.setattr(joins, "lookup", counting)
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == list(range(960))
+    assert 40 <= sum(moved) < 60
+
+
 def test_an_empty_table(spark):
     assert not near_duplicate_groups(documents(spark, [])).collect()
