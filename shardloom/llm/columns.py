@@ -17,6 +17,8 @@ from shardloom.functions import ColumnOrName
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_CHUNK_CHARACTERS = 1024
+
 
 def sound_text(text: ColumnOrName) -> Column:
     """The text as valid Unicode; empty where it is null."""
@@ -109,27 +111,30 @@ def merge_spans(spans: Column) -> Column:
 def replace_spans(text: Column, spans: Column, filler: Callable[[Column], Column]) -> Column:
     """The text with ``filler(span)`` in place of each span. Spans must be ordered by start.
 
-    Spans that overlap are replaced together, by the filler of the first.
+    Spans that overlap are replaced together, by the filler of the first. Finding a position in a
+    string means reading up to it, so the text is first cut into chunks of equal length.
     """
 
-    def rebuild(characters: Column, ordered: Column, reached: Column) -> Column:
+    def rebuild(chunks: Column, ordered: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((place / _CHUNK_CHARACTERS).cast("int") for place in (start, end))
+            touched = F.transform(F.sequence(first, last), lambda i: F.get(chunks, i))
+            return F.array_join(touched, "").substr(start % _CHUNK_CHARACTERS + 1, end - start)
 
         def up_to_end_of(span: Column, i: Column) -> Column:
             done = _or_zero(reached, i - 1)
             piece = F.concat(between(done, span["start"]), filler(span))
             return F.when(span["start"] >= done, piece)
 
-        rest = between(F.element_at(reached, -1), F.size(characters))
+        rest = between(F.element_at(reached, -1), F.size(chunks) * _CHUNK_CHARACTERS)
         return F.concat(F.array_join(F.transform(ordered, up_to_end_of), ""), rest)
 
     def replace_if_any(ordered: Column) -> Column:
         rebuilt = let(
-            F.split(sound_text(text), ""),
-            lambda characters: let(
+            F.regexp_extract_all(sound_text(text), F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"), 0),
+            lambda chunks: let(
                 running(ordered["end"], F.greatest),
-                lambda reached: rebuild(characters, ordered, reached),
+                lambda reached: rebuild(chunks, ordered, reached),
             ),
         )
         return F.when(F.size(ordered) > 0, rebuilt).otherwise(text)

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import string
-from collections import Counter
-from itertools import compress, count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardloom.functions import once
-from shardloom.llm.columns import record, text_bytes
+from shardloom.llm.columns import record, sound_text
 from shardloom.llm.decision_list import DecisionList
-from shardloom.llm.udfs import per_value
+from shardloom.llm.shingles import Shingles
+from shardloom.llm.udfs import per_batch
 from shardloom.runtime.workspace import checkpoint
 
 MIN_WORDS = 50
@@ -32,6 +32,7 @@ _RATIOS = {
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "distinct_word_share": ("n_distinct_words", "n_words"),
 }
+_WINDOW_WORDS = 3
 _SYMBOLS = b"#*$%&|<>"
 _PUNCTUATION = b".,;:!?"
 # Without white space and the continuation bytes of UTF-8, one byte is left of each character.
@@ -39,57 +40,66 @@ _NO_WORD_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 
 
 class TextStatistics(NamedTuple):
-    """Counts over a whole text. Lines are cut at LF, and count if they hold a word.
+    """Counts for each text of a batch. Lines are cut at LF, and count if they hold a word.
 
     A duplicate line equals an earlier one. A repeat word lies in a window of three words that
     occurs more than once. Capitals and digits are those of ASCII.
     """
 
-    n_words: int
-    word_chars: int
-    n_symbols: int
-    n_dup_lines: int
-    n_repeat_words: int
-    n_lines: int
-    n_distinct_words: int
-    n_capitals: int
-    n_digits: int
-    n_punctuation: int
-
+    n_words: np.ndarray
+    word_chars: np.ndarray
+    n_symbols: np.ndarray
+    n_dup_lines: np.ndarray
+    n_repeat_words: np.ndarray
+    n_lines: np.ndarray
+    n_distinct_words: np.ndarray
+    n_capitals: np.ndarray
+    n_digits: np.ndarray
+    n_punctuation: np.ndarray
+
+
+def measure(texts: pa.Array) -> pa.StructArray:
+    """The ``TextStatistics``. Words are held as numbers, so long texts need little memory."""
+    contents = texts.cast(pa.binary()).to_pylist()
+
+    def n_other_than(characters: bytes) -> np.ndarray:
+        return np.array([len(text.translate(None, characters)) for text in contents])
+
+    words, n_bytes = Shingles.of(texts), n_other_than(b"")
+    n_lines, n_distinct_lines = np.array([*map(_count_lines, contents)]).T
+    statistics = TextStatistics(
+        n_words=np.bincount(words.rows, minlength=len(texts)),
+        word_chars=n_other_than(_NO_WORD_CHARACTER),
+        n_symbols=n_bytes - n_other_than(_SYMBOLS),
+        n_dup_lines=n_lines - n_distinct_lines,
+        n_repeat_words=_count_repeat_words(words.in_runs(_WINDOW_WORDS)),
+        n_lines=n_lines,
+        n_distinct_words=words.sets()[0],
+        n_capitals=n_bytes - n_other_than(string.ascii_uppercase.encode()),
+        n_digits=n_bytes - n_other_than(string.digits.encode()),
+        n_punctuation=n_bytes - n_other_than(_PUNCTUATION),
+    )
+    return pa.StructArray.from_arrays(statistics, TextStatistics._fields)
 
-def measure(text: bytes) -> TextStatistics:
-    def n_among(characters: bytes) -> int:
-        return len(text) - len(text.translate(None, characters))
 
-    words = text.split()
+def _count_lines(text: bytes) -> tuple[int, int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
-    return TextStatistics(
-        n_words=len(words),
-        word_chars=len(text) - n_among(_NO_WORD_CHARACTER),
-        n_symbols=n_among(_SYMBOLS),
-        n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=_count_repeat_words(words),
-        n_lines=len(lines),
-        n_distinct_words=len(set(words)),
-        n_capitals=n_among(string.ascii_uppercase.encode()),
-        n_digits=n_among(string.digits.encode()),
-        n_punctuation=n_among(_PUNCTUATION),
-    )
+    return len(lines), len(set(lines))
 
 
-def _count_repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    repeated = {window for window, n in counts.items() if n > 1}
-    starts = np.fromiter(compress(count(), map(repeated.__contains__, windows)), np.int64)
-    return 3 + int(np.minimum(np.diff(starts), 3).sum())
+def _count_repeat_words(windows: Shingles) -> np.ndarray:
+    keys = windows.codes() | windows.rows.astype(np.int64) << 32
+    _, key_of, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    starts = np.flatnonzero(counts[key_of] > 1)
+    rows = windows.rows[starts]
+    # Each window adds the words that the one before it in the same text has not covered.
+    steps = np.diff(starts + _WINDOW_WORDS * rows, prepend=-_WINDOW_WORDS)
+    return np.bincount(rows, np.minimum(steps, _WINDOW_WORDS), windows.n_texts).astype(np.int64)
 
 
 def _statistics(docs: DataFrame) -> Column:
     result_type = ", ".join(f"{name} bigint" for name in TextStatistics._fields)
-    return once(per_value(docs.sparkSession, measure, result_type)(text_bytes("text")))
+    return once(per_batch(docs.sparkSession, measure, result_type)(sound_text("text")))
 
 
 def _fails_fixed_rules(stats: Column) -> Column:
@@ -144,6 +154,9 @@ def judge_quality(docs: DataFrame, rules: DecisionList = DecisionList()) -> Data
     A text fails the fixed rules if it has fewer than ``MIN_WORDS`` words, as null and empty ones
     do, or if over ``MAX_REPEAT_PERCENT`` of them are repeat words. Any other is kept unless a
     learned rule applies; ``rule`` is the first that does.
+
+    Very long texts are measured whole, and repeated rows are judged alike. Input columns with
+    those four names are replaced, others pass through, and an empty table gives no rows.
     """
     stats = F.col("stats")
     return (

@@ -114,8 +114,9 @@ def remove_repeated_passages(docs: DataFrame, length: RunLength = RunLength()) -
     means in a row with a smaller doc_id, or further up in the same text. A null doc_id counts as
     the largest, and rows that share a doc_id do not cut each other.
 
-    Every row stays, even if no text is left, and a null text stays null. The new column
-    ``removed`` has the spans that went, in code points of the text as it was.
+    Every row stays, even if no text is left, and a null text stays null. Very long texts are
+    searched whole. The column ``removed`` has the spans that went, in code points of the text as
+    it was. It replaces any of that name; other columns pass through. An empty table stays empty.
     """
     key = record(
         rank=F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_RANK)),

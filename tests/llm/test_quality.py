@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -31,9 +34,59 @@ def plain_counts(text):
     )
 
 
-@given(st.text("ab é😀#| \n\n\r\x0b\x1c\u00a0", max_size=80))
-def test_statistics_equal_their_definitions(text):
-    assert measure(text.encode())[:5] == plain_counts(text)
+def plain_decision_list(examples):
+    """Sequential covering over (features, is_target), trying every test one by one."""
+
+    def covered(rule, some):
+        return [e for e in some if all((e[0][f] > value) == above for f, above, value in rule)]
+
+    def n_targets(some):
+        return sum(is_target for _, is_target in some)
+
+    def gain(test, some):
+        passed = covered([test], some)
+        n = n_targets(passed)
+        return n and n * math.log2(n / len(passed) / (n_targets(some) / len(some)))
+
+    tests = [(f, above, n + 0.5) for f in "abc" for above in (True, False) for n in range(5)]
+    rules = []
+    while n_targets(examples):
+        seen, growing, held_out, rule = Counter(), [], [], []
+        for example in examples:
+            seen[example[1]] += 1
+            (growing if seen[example[1]] % 3 else held_out).append(example)
+        while gain(best := max(tests, key=lambda test: gain(test, growing)), growing) > 0:
+            rule.append(best)
+            growing = covered(rule, growing)
+        starts = [rule[:n] for n in range(1, len(rule) + 1)]
+        rule = max(starts, key=lambda start: sum(2 * e[1] - 1 for e in covered(start, held_out)))
+        tried = covered(rule, held_out)
+        if not tried or n_targets(tried) < 0.75 * len(tried):
+            break
+        if n_targets(covered(rule, examples)) < 3:
+            break
+        rules.append(tuple(rule))
+        examples = [example for example in examples if not covered(rule, [example])]
+    return tuple(rules)
+
+
+@given(st.lists(st.text("ab é😀#| \n\n\r\x0b\x1c\u00a0", max_size=80), min_size=1))
+def test_statistics_equal_their_definitions(texts):
+    texts += ["a b a b a", *texts]
+    measured = [tuple(row.values())[:5] for row in measure(pa.array(texts)).to_pylist()]
+    assert measured == [plain_counts(text) for text in texts]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_learning_equals_plain_sequential_covering(seed):
+    rng = np.random.default_rng(seed)
+    examples = np.rec.fromarrays(rng.integers(6, size=(3, 1500)).astype(float), names="a,b,c")
+    truth = (examples.a > 3) & (examples.b < 3) | (examples.c > 4) & (examples.a < 2)
+    is_target = truth ^ (rng.random(1500) < 0.05)
+
+    plain = plain_decision_list([(dict(zip("abc", e)), t) for e, t in zip(examples, is_target)])
+
+    assert len(plain) >= 2 and DecisionList.learn(examples, is_target).rules == plain
 
 
 def test_the_sample_corpus_is_measured_without_a_shuffle(spark, sample_tables):
