@@ -17,6 +17,7 @@ from shardloom.functions import once
 from shardloom.llm.columns import let, matches, record, replace_spans, sound_text
 from shardloom.llm.joins import spare_name, with_looked_up
 from shardloom.llm.pii_rules import may_hold_identifier, rule_spans
+from shardloom.llm.pii_seeds import occurrences
 from shardloom.operators.skew import fits_broadcast, lookup
 from shardloom.runtime.workspace import materialize, rolling_table, stored
 
@@ -26,16 +27,20 @@ _CANDIDATE = (
     r"(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9])*+|\p{L}[\p{L}._%+-]*+(?=[0-9@]))"
     r"(?:[._%+@-]*+[\p{L}0-9]++)*+"
 )
-_MIN_CANDIDATE_LENGTH = 6
 _CONTEXT_WORD = r"\p{L}+"
 # Words count as context if they lie within this many characters of a candidate.
 _CONTEXT_REACH = 64
+_PIECE_WORDS = 4096
 _PATTERN = ["side", "phrase"]
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and for how many rounds at most trust is handed on.
+    """What can be discovered, when a pattern is trusted, and for how many rounds at most.
+
+    Candidates for discovery are the matches of the Java regular expression ``candidate`` with at
+    least ``min_length`` characters: by default numbers in groups, and tokens with a digit or @.
+    Neither limits the formats or the given seeds.
 
     A pattern needs ``min_support`` different known identifiers of one kind. Its confidence is the
     sum of theirs over the number of all its fillers: the different candidates, and every other
@@ -45,6 +50,8 @@ class Bootstrap:
     min_support: int = 3
     min_confidence: float = 0.5
     max_rounds: int = 5
+    candidate: str = _CANDIDATE
+    min_length: int = 6
 
 
 def find_personal_data(
@@ -52,11 +59,19 @@ def find_personal_data(
 ) -> DataFrame:
     """Add ``spans`` to every row: start, end, kind and whether it was ``learned``, by start.
 
-    The spans of the formats always stay. ``seeds`` (value, kind) may name more identifiers, also
-    of new kinds; rows with a null are ignored. Once learned, an identifier is marked wherever it
-    occurs, in any case. Equal texts get equal spans whatever their doc_id, and add no support.
+    The spans of the formats always stay. ``seeds`` (value, kind) may name more identifiers of any
+    kind, shape and length; rows with a null are ignored. A seed is marked wherever it occurs other
+    than inside a word, in any case and spacing, also beside a format's span. Once learned, an
+    identifier is marked wherever it is a candidate, in any case.
+
+    Equal texts get equal spans whatever their doc_id, and add no support. Null and empty texts
+    have none, and very long ones are searched whole. An input column ``spans`` is replaced,
+    others pass through, and an empty table gives no rows.
     """
-    with stored(_mentions(docs)) as mentions:
+    found = _mentions(docs, bootstrap)
+    if seeds is not None:
+        found = found.unionByName(_seed_mentions(docs, seeds, bootstrap), allowMissingColumns=True)
+    with stored(found) as mentions:
         known = mentions.select("instance", "kind")
         if seeds is not None:
             given = seeds.select(_instance(F.col("value")).alias("instance"), "kind")
@@ -130,14 +145,18 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.filter(found, lambda pattern: pattern["phrase"].isNotNull())
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_text_key().alias("key"), sound_text("text").alias("text"))
+
+
+def _mentions(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Every candidate in every text, with its patterns and the kind that a format gives it."""
-    candidates = docs.where(may_hold_identifier(F.col("text"))).select(
-        _text_key().alias("key"), sound_text("text").alias("text")
-    )
+    if bootstrap.candidate == _CANDIDATE:
+        docs = docs.where(may_hold_identifier(F.col("text")))
     return (
-        candidates.select("key", F.inline(matches(F.col("text"), _CANDIDATE)))
-        .where(F.length("value") >= _MIN_CANDIDATE_LENGTH)
+        _keyed_texts(docs)
+        .select("key", F.inline(matches(F.col("text"), bootstrap.candidate)))
+        .where(F.length("value") >= bootstrap.min_length)
         .select(
             "key",
             "start",
@@ -149,12 +168,31 @@ def _mentions(docs: DataFrame) -> DataFrame:
     )
 
 
+def _seed_mentions(docs: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Every occurrence of a seed. One that is a candidate too already has its patterns there."""
+    value = F.col("value")
+    has_shape = value.rlike(rf"\A(?:{bootstrap.candidate})\z")
+    is_candidate = has_shape & (F.length(value) >= bootstrap.min_length)
+    seed = record(instance=_instance(value), is_candidate=is_candidate).alias("seed")
+    wanted = seeds.select("value", "kind").dropna().select("value", seed)
+    return occurrences(_keyed_texts(docs), wanted, _patterns).selectExpr(
+        "key", "start", "end", "seed.instance", "if(seed.is_candidate, NULL, context) AS patterns"
+    )
+
+
 def _count_uses(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """How often each of some phrases of one or two words occurs in the whole corpus."""
+    # The words of a long text are listed a piece at a time, each with the first of the next.
+    piece = rf"\G(?:\P{{L}}*+{_CONTEXT_WORD}+){{1,{_PIECE_WORDS}}}+"
+    pieces = F.regexp_extract_all(sound_text("text"), F.lit(piece), 0)
+    after = F.lower(F.regexp_extract(F.expr("get(pieces, n + 1)"), _CONTEXT_WORD, 0))
+    pair = "concat(word, ' ', coalesce(get(words, i + 1), after))"
     uses = (
-        docs.select(once(_context_words(F.col("text"))).alias("words"))
-        .selectExpr("words", "posexplode(words) AS (i, word)")
-        .selectExpr("explode(array(word, concat(word, ' ', get(words, i + 1)))) AS phrase")
+        docs.select(once(pieces).alias("pieces"))
+        .selectExpr("pieces", "posexplode(pieces) AS (n, piece)")
+        .select(once(_context_words(F.col("piece"))).alias("words"), after.alias("after"))
+        .selectExpr("*", "posexplode(words) AS (i, word)")
+        .selectExpr(f"explode(array(word, {pair})) AS phrase")
     )
     if fits_broadcast(phrases):
         uses = uses.join(F.broadcast(phrases), "phrase", "left_semi")

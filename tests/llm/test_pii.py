@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 from shardloom.llm import queries
-from shardloom.llm.pii import find_personal_data, redact
+from shardloom.llm.pii import Bootstrap, find_personal_data, redact
 from tests.llm import support
 from tests.llm.support import documents
 
@@ -96,3 +97,68 @@ def test_trusted_patterns_find_new_identifiers_round_after_round(spark):
 
 def test_an_empty_table(spark):
     assert not redact(documents(spark, [])).collect()
+
+
+def test_seeds_of_any_shape_are_redacted_without_python(spark, tiny_broadcasts):
+    given = ["A1234", "Jane Roe", "janeroe", "AB12345", "O'Neil-Roe", "山田", "x", " ", "n " * 300]
+    cases = {
+        "A1234, Jane Roe, janeroe and AB12345.": "[ID], [ID], [ID] and [ID].",
+        "😀 JANE\n roe (o'neil-roe)": "😀 [ID] ([ID])",
+        "私は山田です x": "私は[ID]です [ID]",
+        "word " * 299 + "Jane Roe " * 400: "word " * 299 + "[ID] " * 400,
+        "a " + "n " * 300 + "b": "a [ID] b",
+        **{text: text for text in ["Jane Roebuck, A12345, Jane, xx", "", None]},
+    }
+    seeds = support.table_of(spark, [(value, "id") for value in given], "value string, kind string")
+
+    result = redact(documents(spark, enumerate(cases)), seeds)
+
+    assert [row.text for row in result.orderBy("doc_id").collect()] == list(cases.values())
+    assert not support.runs_python(result)
+
+
+def plain_bootstrap(texts, seeds, settings):
+    """For texts of three words, of which only the middle one can be a candidate."""
+    fillers, n_other_uses = defaultdict(set), Counter()
+    for before, middle, after in map(str.split, texts):
+        n_other_uses.update((side, word) for side in "<>" for word in (before, after))
+        if re.fullmatch(settings.candidate, middle):
+            for pattern in (("<", before), (">", after)):
+                fillers[pattern].add(middle)
+                n_other_uses[pattern] -= 1
+    known = {value: (1, kind) for value, kind in seeds}
+    for _ in range(settings.max_rounds):
+        doubts = defaultdict(lambda: defaultdict(lambda: 1))
+        for pattern, values in fillers.items():
+            by_kind = defaultdict(list)
+            for confidence, kind in filter(None, map(known.get, values)):
+                by_kind[kind].append(confidence / (len(values) + n_other_uses[pattern]))
+            supported = [(sum(v), k) for k, v in by_kind.items() if len(v) >= settings.min_support]
+            confidence, kind = max(supported, default=(0, None))
+            if round(confidence, 9) >= settings.min_confidence:
+                for value in values - known.keys():
+                    doubts[value][kind] *= 1 - confidence
+        known |= {value: max((1 - d, k) for k, d in each.items()) for value, each in doubts.items()}
+    return {value: kind for value, (_, kind) in known.items()}
+
+
+def test_bootstrapping_of_another_shape_equals_a_plain_version(spark):
+    rng, letters = random.Random(3), "abcdefghijklmnopqrstuvwx"
+    names = [f"N{a}{b}" for a in letters[:10] for b in letters[:10]]
+    # A name mostly stands beside the words near its own place, so trust spreads step by step.
+    texts = [
+        " ".join([letters[n // 5 + rng.randrange(3)], names[n], letters[n // 7] * 2])
+        for n in rng.choices(range(100), k=250)
+    ]
+    texts += [f"{rng.choice(letters)} plain {rng.choice(letters) * 2}" for _ in range(40)]
+    given = [*((name, "person") for name in names[:6]), *((name, "town") for name in names[-7:])]
+    settings = Bootstrap(min_confidence=0.13, max_rounds=3, candidate="N[a-z]+", min_length=3)
+    seeds = support.table_of(spark, given, "value string, kind string")
+
+    found = find_personal_data(documents(spark, enumerate(texts)), seeds, settings).collect()
+
+    expected = plain_bootstrap(texts, given, settings)
+    assert len(plain_bootstrap(texts, given, replace(settings, max_rounds=1))) < len(expected) < 90
+    for row in found:
+        kind = expected.get(row.text.split()[1])
+        assert [span.kind for span in row.spans] == ([kind] if kind else [])
