@@ -5,12 +5,17 @@ no vector of an annulus around a pivot is closer to a query than the annulus its
 q·x = (|q|² + |x|² - |q - x|²) / 2, that puts a ceiling on the scores in the annulus. A query
 expands annuli from the highest ceiling down, and stops at the first that cannot change its result.
 
+The vectors are ordered by their keys and cut into tiles, so a tile holds few annuli, and a query
+is sent only to the tiles that have one whose ceiling is high enough.
+
 Vectors hold integers, so that scores and ties are exact; see ``fixed_point``. The index saves work
 as far as the vectors cluster. Without clusters it comes down to a scan in blocks.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,27 +25,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardloom.functions import ColumnOrName
+from shardloom.operators.ordering import number_rows
 from shardloom.operators.search.nearest import best_columns
-from shardloom.operators.skew import cogroup_in_tiles, top_k
-from shardloom.runtime.batches import from_matrix, to_matrix, with_vector_columns
+from shardloom.operators.skew import cogroup_in_tiles, lookup, top_k
+from shardloom.runtime.batches import Batches, map_batches, to_matrix, with_vector_columns
 from shardloom.runtime.workspace import materialize
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _NO_SCORE = -(2**63)
-# Vectors of a squared length below this have inner products that fit a 64-bit integer.
-_MAX_SQUARED_NORM = 9e18
+# Stands, with its sign, for every score of this size or more.
+_OVERFLOW = 2**63 - 1
 _EXACT_IN_DOUBLES = 2.0**52
+_EXACT_IN_LONGS = 2.0**62
 # Ceilings are raised by this share of the squares they come from, which outweighs all rounding.
 _SLACK = 1e-6
 _PIVOT_ROUNDS = 8
+_SAMPLED_PER_PIVOT = 8
+_ROWS_AT_ONCE = 512
 
 
 def fixed_point(vector: ColumnOrName, scale: int) -> Column:
-    """floor(scale * x) for each component x; null for one that is not finite."""
+    """floor(scale * x) for each component x; null for one that is not finite.
+
+    A finite component that no 64-bit integer can hold is an error, and calls for a lower scale.
+    """
 
     def convert(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        too_large = F.raise_error(f"a component overflows 64 bits at the scale {scale}")
+        fitting = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return fitting.when(F.abs(component) < math.inf, too_large)
 
     return F.transform(vector, convert)
 
@@ -48,45 +62,57 @@ def fixed_point(vector: ColumnOrName, scale: int) -> Column:
 class Annuli(NamedTuple):
     """Rings around pivots: their radii, and the largest squared length of a vector in each."""
 
-    inner: np.ndarray
-    outer: np.ndarray
-    squared_norm: np.ndarray
+    inner: np.ndarray | Column
+    outer: np.ndarray | Column
+    squared_norm: np.ndarray | Column
 
-    def ceilings(self, queries: np.ndarray, to_pivot: np.ndarray) -> np.ndarray:
-        """For each query and annulus, a score that no vector in the annulus exceeds."""
-        gap = np.maximum(np.maximum(to_pivot - self.outer, self.inner - to_pivot), 0)
-        squares = _squared_norms(queries)[:, None] + self.squared_norm
+    def ceilings(
+        self,
+        query_squared_norm: np.ndarray | Column,
+        to_pivot: np.ndarray | Column,
+        greater: Callable = np.maximum,
+    ) -> np.ndarray | Column:
+        """A score that no vector in the annulus exceeds, in numpy or in Spark."""
+        beyond = greater(to_pivot - self.outer, self.inner - to_pivot)
+        gap, squares = greater(beyond, 0 * beyond), query_squared_norm + self.squared_norm
         return (squares - gap**2) / 2 + _SLACK * (squares + to_pivot**2 + self.outer**2)
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots, the annulus that holds all vectors of each, and the keyed vectors."""
+    """The pivots, the annulus that holds all vectors of each, and the vectors in key order."""
 
     pivots: np.ndarray
     extents: Annuli
     entries: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, n_pivots: int = 64, sample_rows: int = 4096) -> PivotIndex:
+    def build(
+        cls, vectors: DataFrame, n_pivots: int | None = None, sample_rows: int = 1 << 15
+    ) -> PivotIndex:
         """Index every row of (vec_id, embedding). Only the pivots come from a bounded sample.
 
-        A row takes no part if its id, its vector or a component is null, or if its scores could
-        overflow. Missing components count as zero. An id that repeats keeps its smallest vector.
+        By default there are as many pivots as the root of the number of vectors, as far as
+        ``sample_rows`` can supply them.
+
+        A row takes no part if its id, its vector or a component is null. Missing components count
+        as zero, and an id that repeats keeps its smallest vector. Other columns are ignored.
         """
         usable = materialize(_usable(vectors, "vec_id"))
-        dimension = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
-        padded = usable.select(F.col("vec_id").alias("doc_id"), _resized(dimension))
-        sample = padded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toArrow()
-        pivots = np.zeros((1, dimension))
+        n_vectors, dimension = usable.selectExpr("count(*)", "max(size(embedding))").first()
+        padded = usable.select(F.col("vec_id").alias("doc_id"), _resized(dimension or 1))
+        n_pivots = n_pivots or min(math.isqrt(n_vectors), sample_rows // _SAMPLED_PER_PIVOT) or 1
+        shuffled = padded.orderBy(F.xxhash64("doc_id"), "doc_id")
+        sample = shuffled.limit(min(n_pivots * _SAMPLED_PER_PIVOT, sample_rows)).toArrow()
+        pivots = np.zeros((1, dimension or 1))
         if len(sample):
             pivots = _choose_pivots(to_matrix(sample["embedding"]), n_pivots)
 
-        entries = materialize(_with_key(padded, pivots))
+        keyed = materialize(_with_key(padded, pivots))
         extents = np.zeros((3, len(pivots)))
-        measures = F.min("distance"), F.max("distance"), F.max("squared_norm")
-        for cell, *extent in entries.groupBy("cell").agg(*measures).collect():
-            extents[:, cell] = extent
+        for pivot, *extent in keyed.groupBy("pivot").agg(*_extent_columns()).collect():
+            extents[:, pivot] = extent
+        entries, _ = number_rows(keyed, ["pivot", "distance", "doc_id"], "place")
         return cls(pivots, Annuli(*extents), entries)
 
     def search(
@@ -99,50 +125,85 @@ class PivotIndex:
     ) -> DataFrame:
         """The ``k`` best vectors for each of (query_id, embedding): query_id, rank, vec_id, score.
 
-        Ties go to the smaller vec_id, and queries are cleaned as the indexed rows are. A query
-        first searches around its nearest pivot. The k-th score there is its floor, and it then
-        visits only the pivots whose vectors may reach that. Neither side is broadcast, and a
-        crowded pivot is searched in tiles of about ``tile_rows`` vectors and queries.
+        Ties go to the smaller vec_id, and queries are cleaned as the indexed rows are. An empty
+        side gives no rows. Vectors of any length take part; only a hit whose own score does not
+        fit 64 bits is an error.
+
+        A query first searches its likeliest tile of ``tile_rows`` vectors. The k-th score there is
+        its floor, and it then visits only the tiles that may reach that. Neither side is broadcast.
         """
         if k < 1:
             raise ValueError("k must be positive")
-        pivots, extents = self.pivots, self.extents
+        pivots = self.pivots
+        tiled = self.entries.withColumn("cell", F.expr(f"place div {tile_rows}"))
+        extents = tiled.groupBy("pivot", "cell").agg(*_extent_columns())
+        annuli = F.collect_list(F.struct("cell", "inner", "outer", "largest")).alias("annuli")
+        by_pivot = materialize(extents.groupBy("pivot").agg(annuli))
+        asked = _usable(queries, "query_id").select("query_id", _resized(pivots.shape[1]))
+        asked = materialize(_with_key(asked, pivots))
 
         def search_tile(visits: pa.Table, entries: pa.Table) -> pa.Table:
             return expand_annuli(visits, entries, pivots, k, skip_own_id, annulus_rows)
 
-        def visit(visits: DataFrame) -> DataFrame:
-            visits = materialize(visits.select("query_id", "embedding", "floor", "cell"))
-            return cogroup_in_tiles(visits, self.entries, search_tile, _HITS, tile_rows)
+        def visit(cells: DataFrame) -> DataFrame:
+            visits = materialize(cells.join(asked.select("query_id", "embedding"), "query_id"))
+            return cogroup_in_tiles(visits, tiled, search_tile, _HITS, tile_rows)
 
         def best(hits: DataFrame) -> DataFrame:
             return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
-        def ceilings(matrix: np.ndarray) -> tuple:
-            return (from_matrix(extents.ceilings(matrix, _distances(matrix, pivots))),)
-
-        asked = _usable(queries, "query_id").select("query_id", _resized(pivots.shape[1]))
-        asked = materialize(_with_key(asked, pivots))
-        near = materialize(best(visit(asked.withColumn("floor", F.lit(_NO_SCORE)))))
+        likeliest = F.expr("max_by(cell, struct(ceiling, cell)) AS cell")
+        homes = materialize(_with_ceilings(asked, by_pivot).groupBy("query_id").agg(likeliest))
+        near = materialize(best(visit(homes.withColumn("floor", F.lit(_NO_SCORE)))))
         floors = near.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
         with_floor = asked.join(floors, "query_id", "left").fillna({"floor": _NO_SCORE})
         others = (
-            with_vector_columns(with_floor, ceilings, ceilings="array<double>")
-            .withColumnRenamed("cell", "home")
-            .selectExpr("*", "posexplode(ceilings) AS (cell, ceiling)")
-            .where("cell != home AND ceiling >= floor")
+            _with_ceilings(self._pivots_in_reach(with_floor), by_pivot)
+            .where("ceiling >= floor")
+            .select("query_id", "floor", "cell")
+            .distinct()
+            .join(homes, ["query_id", "cell"], "left_anti")
         )
-        hits = near.drop("rank").unionByName(visit(others))
-        return best(hits).select("query_id", "rank", "vec_id", "score")
+        score = f"if(abs(score) < {_OVERFLOW}, score, raise_error('a score overflows 64 bits'))"
+        hits = best(near.drop("rank").unionByName(visit(others)))
+        return hits.selectExpr("query_id", "rank", "vec_id", f"{score} AS score")
+
+    def _pivots_in_reach(self, asked: DataFrame) -> DataFrame:
+        """Each query's distance to every pivot whose vectors may reach its floor."""
+        pivots, extents, kept = self.pivots, self.extents, ["query_id", "floor", "squared_norm"]
+
+        def in_reach(batches: Batches) -> Batches:
+            for some in (some for batch in batches for some in _few_at_a_time(batch)):
+                queries = to_matrix(some["embedding"])
+                distances = _distances(queries, pivots)
+                ceilings = extents.ceilings(_squared_norms(queries)[:, None], distances)
+                rows, reached = np.nonzero(ceilings >= some["floor"].to_numpy()[:, None])
+                listed = some.select(kept).take(rows).append_column("pivot", pa.array(reached))
+                yield listed.append_column("distance", pa.array(distances[rows, reached]))
+
+        schema = "query_id bigint, floor bigint, squared_norm double, pivot bigint, distance double"
+        return map_batches(asked.select(*kept, "embedding"), in_reach, schema)
+
+
+def _extent_columns() -> tuple[Column, ...]:
+    inner, outer = F.min("distance").alias("inner"), F.max("distance").alias("outer")
+    return inner, outer, F.max("squared_norm").alias("largest")
+
+
+def _with_ceilings(asking: DataFrame, by_pivot: DataFrame) -> DataFrame:
+    """For a query's distance to a pivot: a row for each tile with vectors of that pivot."""
+    annuli = Annuli(F.col("inner"), F.col("outer"), F.col("largest"))
+    ceiling = annuli.ceilings(F.col("squared_norm"), F.col("distance"), F.greatest)
+    joined = lookup(asking, by_pivot, ["pivot"], store_rows=True)
+    return joined.selectExpr("* EXCEPT (annuli)", "inline(annuli)").withColumn("ceiling", ceiling)
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     if dict(rows.dtypes)["embedding"] in ("array<float>", "array<double>"):
         raise TypeError("vectors must hold integers; convert them with fixed_point")
-    squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return (
         rows.select(F.col(id_column).cast("bigint"), F.col("embedding").cast("array<bigint>"))
-        .where(F.col(id_column).isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
+        .where(F.col(id_column).isNotNull() & F.forall("embedding", F.isnotnull))
         .groupBy(id_column)
         .agg(F.min("embedding").alias("embedding"))
     )
@@ -162,23 +223,30 @@ def _distances(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _few_at_a_time(rows: np.ndarray | pa.RecordBatch) -> Iterator:
+    return (rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE))
+
+
+def _nearest_pivots(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.hstack([_distances(some, pivots).argmin(axis=1) for some in _few_at_a_time(matrix)])
+
+
 def _choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     """Centres of clusters in a shuffled sample. Any pivots would give the same results."""
     _, firsts = np.unique(sample, axis=0, return_index=True)
     pivots = sample[np.sort(firsts)[:n_pivots]]
     for _ in range(_PIVOT_ROUNDS):
-        nearest = _distances(sample, pivots).argmin(axis=1)
+        nearest = _nearest_pivots(sample, pivots)
         pivots = np.array([sample[nearest == cell].mean(axis=0) for cell in np.unique(nearest)])
     return pivots
 
 
 def _with_key(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     def key(matrix: np.ndarray) -> tuple:
-        distances = _distances(matrix, pivots)
-        cells = distances.argmin(axis=1).astype(np.int32)
-        return cells, distances.min(axis=1), _squared_norms(matrix)
+        nearest = _nearest_pivots(matrix, pivots)
+        return nearest, np.linalg.norm(matrix - pivots[nearest], axis=1), _squared_norms(matrix)
 
-    return with_vector_columns(rows, key, cell="int", distance="double", squared_norm="double")
+    return with_vector_columns(rows, key, pivot="bigint", distance="double", squared_norm="double")
 
 
 def expand_annuli(
@@ -189,19 +257,23 @@ def expand_annuli(
     skip_own_id: bool,
     annulus_rows: int,
 ) -> pa.Table:
-    """Inside a task: the best hits of some queries among some vectors of one pivot."""
+    """Inside a task: the best hits of some queries among the vectors of one tile."""
     query_ids, floors = visits["query_id"].to_numpy(), visits["floor"].to_numpy()
     best_ids = np.zeros((len(visits), k), np.int64)
     best_scores = np.full((len(visits), k), _NO_SCORE)
     if len(visits) and len(entries):
-        entries = entries.sort_by("distance")
+        entries = entries.sort_by([("pivot", "ascending"), ("distance", "ascending")])
+        _, firsts, sizes = np.unique(entries["pivot"], return_index=True, return_counts=True)
         rings = [
-            entries.slice(start, annulus_rows).sort_by("doc_id")
-            for start in range(0, len(entries), annulus_rows)
+            entries.slice(first, size).slice(start, annulus_rows).sort_by("doc_id")
+            for first, size in zip(firsts, sizes)
+            for start in range(0, size, annulus_rows)
         ]
-        queries = to_matrix(visits["embedding"])
-        to_pivot = _distances(queries, pivots[[visits["cell"][0].as_py()]])
-        ceilings = Annuli(*np.transpose([*map(_extent, rings)])).ceilings(queries, to_pivot)
+        vectors = [to_matrix(ring["embedding"], np.int64) for ring in rings]
+        queries, points = (to_matrix(visits["embedding"], number) for number in (np.int64, float))
+        to_pivots = _distances(points, pivots[[ring["pivot"][0].as_py() for ring in rings]])
+        annuli = Annuli(*np.transpose([*map(_extent, rings)]))
+        ceilings = annuli.ceilings(_squared_norms(points)[:, None], to_pivots)
         for next_ring in np.argsort(-ceilings, axis=1).T:
             to_beat = np.maximum(floors, best_scores[:, -1])
             going_on = ceilings[np.arange(len(visits)), next_ring] >= to_beat
@@ -209,7 +281,8 @@ def expand_annuli(
                 break
             for ring in np.unique(next_ring[going_on]):
                 rows = np.flatnonzero(going_on & (next_ring == ring))
-                ids, scores = rings[ring]["doc_id"].to_numpy(), _scores(queries[rows], rings[ring])
+                ids = rings[ring]["doc_id"].to_numpy()
+                scores = _scores(queries[rows], vectors[ring])
                 if skip_own_id:
                     scores[query_ids[rows, None] == ids] = _NO_SCORE
                 best_ids[rows], best_scores[rows] = _merge(
@@ -225,11 +298,16 @@ def _extent(ring: pa.Table) -> tuple[float, float, float]:
     return distances.min(), distances.max(), ring["squared_norm"].to_numpy().max()
 
 
-def _scores(queries: np.ndarray, ring: pa.Table) -> np.ndarray:
-    """Exact inner products: by the fast routines for doubles wherever those cannot round."""
-    largest = max(_squared_norms(queries).max(), ring["squared_norm"].to_numpy().max())
-    number = np.float64 if largest < _EXACT_IN_DOUBLES else np.int64
-    return (queries.astype(number) @ to_matrix(ring["embedding"], number).T).astype(np.int64)
+def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products, in the fastest kind of number that neither rounds nor overflows."""
+    left, right = queries.astype(float), vectors.astype(float)
+    largest = math.sqrt(_squared_norms(left).max() * _squared_norms(right).max())
+    if largest < _EXACT_IN_DOUBLES:
+        return (left @ right.T).astype(np.int64)
+    if largest < _EXACT_IN_LONGS:
+        return queries @ vectors.T
+    unbounded = queries.astype(object) @ vectors.astype(object).T
+    return unbounded.clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
 
 
 def _merge(
