@@ -70,7 +70,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     small for the budget, all of it is drawn as often as allowed.
 
     A null or negative n_tokens counts as zero, and a leaf without tokens gives nothing. Rows of a
-    leaf with the same or no doc_id are drawn together, as one document.
+    leaf with the same or no doc_id are drawn together, as one document. Texts are never read.
+    An input column ``epoch`` is replaced, others pass through, and an empty table gives no rows.
     """
     leaf = F.to_json(F.array(*(F.col(level).cast("string") for level in mixture.levels)))
     n_tokens = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0))

@@ -95,6 +95,9 @@ def assign_shards(
     Rows with equal keys share a shard, so ``key="text"`` keeps copies together. Slots follow a
     seeded shuffle of the doc_ids; rows with the same or no doc_id get adjacent slots in any
     order. A shard is numbered in many pieces at once, so none passes through a single task.
+
+    Input columns named region, rack, shard or slot are replaced. Others pass through whatever they
+    hold, and an empty table gives no rows.
     """
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.xxhash64(F.lit(seed), "doc_id")

@@ -22,7 +22,9 @@ Codec = Callable[[pa.Array], pa.Array]
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``: exactly those that the sentencepiece library gives, without begin or end ids.
 
-    Each row is encoded whole and by itself. An empty or null text has no ids.
+    Each row is encoded whole and by itself, however long it is and also if it repeats. An empty or
+    null text has no ids. An input column ``ids`` is replaced, others pass through, and an empty
+    table gives no rows.
     """
     encode = _column_function(docs.sparkSession, Encoder, model, "array<int>")
     return docs.withColumn("ids", once(encode(text_bytes("text"))))

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,58 @@ def quotas_of(spark, supplies, mixture):
     return {tuple(row.path): row.quota for row in allot_quotas(leaves, mixture).collect()}
 
 
+def plain_quotas(supplies, mixture, budget, parent=()):
+    """Shares a budget by weight, and again without the children that it would overfill."""
+    if len(parent) == len(mixture.levels):
+        return {parent: budget}
+
+    def weight(node):
+        paths = [p for p in mixture.weights if len(p) == len(node)]
+        fitting = [p for p in paths if all(step in (ANY, value) for step, value in zip(p, node))]
+        return mixture.weights.get(min(fitting, key=lambda p: p.count(ANY), default=None), 1)
+
+    room, shares = Counter(), {}
+    for path, supply in supplies.items():
+        if path[: len(parent)] == parent:
+            room[path[: len(parent) + 1]] += int(supply * mixture.max_epochs)
+    while room:
+        rate = Fraction(budget - sum(shares.values()), sum(map(weight, room)))
+        full = [child for child in room if room[child] <= rate * weight(child)]
+        shares |= {child: min(room.pop(child), rate * weight(child)) for child in full or [*room]}
+    each = (plain_quotas(supplies, mixture, share, child) for child, share in shares.items())
+    return {leaf: quota for quotas in each for leaf, quota in quotas.items()}
+
+
+@pytest.mark.parametrize("share", [0.2, 1.1])
+def test_quotas_in_a_random_tree_equal_plain_sharing(spark, share):
+    rng = random.Random(share)
+    paths = {tuple(rng.choices("abcde", k=3)): None for _ in range(70)}
+    supplies = {path: int(10 ** rng.uniform(2, 6)) for path in paths}
+    weights = {path[: rng.randint(1, 3)]: rng.randint(1, 9) for path in paths}
+    mixture = Mixture(weights=weights, tokens=int(share * sum(supplies.values())), max_epochs=1.5)
+
+    expected = plain_quotas(supplies, mixture, mixture.tokens)
+
+    # Each of the three levels rounds to whole tokens.
+    assert quotas_of(spark, supplies, mixture) == pytest.approx(expected, abs=3)
+
+
+def test_every_leaf_of_the_sample_corpus_gets_its_quota_to_one_document(spark, sample_tables):
+    domains = {source: name for name, some in corpus.CURATED_SOURCES.items() for source in some}
+    sizes, columns = defaultdict(list), ("text", "lang", "source")
+    for text, lang, source in support.sample_rows(sample_tables, "documents", *columns):
+        sizes[domains.get(source, "web"), lang, source].append(len(support.words_of(text)))
+    supplies = {leaf: sum(each) for leaf, each in sizes.items()}
+    budget = round(corpus.MIXTURE.corpus_share * sum(supplies.values()))
+
+    drawn = Counter()
+    for row in queries.source_mixture(spark, sample_tables).collect():
+        drawn[row.domain, row.lang, row.source] += row.n_tokens
+
+    for leaf, quota in plain_quotas(supplies, corpus.MIXTURE, budget).items():
+        assert quota - 3 <= drawn[leaf] < quota + 3 + max(sizes[leaf])
+
+
 def test_shortages_go_to_siblings_before_they_go_up(spark):
     supplies = {
         ("web", "en", "small"): 50,

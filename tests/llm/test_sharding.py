@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import math
+import struct
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from shardloom.llm import queries
 from shardloom.llm.sharding import Shard, assign_shards, even_layout, placement, write_shards
@@ -37,6 +40,30 @@ def test_the_sample_corpus_grows_only_into_the_new_shard(spark, sample_tables):
     assert_slots_have_no_gaps(rows)
 
 
+def plain_descent(key, shards):
+    def draw(level, name):
+        bits = 42
+        packed = struct.pack("<i", name) if level == "shard" else name.encode()
+        for part in (struct.pack("<i", 0), struct.pack("<q", key), level.encode(), packed):
+            bits = xxh64_intdigest(part, bits)
+        return math.log(((bits >> 11) + 1) / 2**53)
+
+    place = {}
+    for level, field in {"region": "region", "rack": "rack", "shard": "number"}.items():
+        weights = Counter()
+        for shard in shards:
+            weights[getattr(shard, field)] += shard.weight
+        place[level] = max(+weights, key=lambda name: draw(level, name) / weights[name])
+        shards = [shard for shard in shards if getattr(shard, field) == place[level]]
+    return place
+
+
+def test_keys_end_where_a_plain_descent_of_the_tree_takes_them(spark):
+    shards = [replace(shard, weight=shard.number % 5 / 2) for shard in even_layout(23, 3, 3)]
+    expected = [(plain_descent(key, shards),) for key in range(N_KEYS)]
+    assert places(spark, shards) == expected
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     shards = [replace(shard, weight=shard.number % 4) for shard in even_layout(11, 3, 2)]
     counts = Counter(place["shard"] for (place,) in places(spark, shards))
