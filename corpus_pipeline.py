@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns of ``documents`` and drop any others. Null and
-empty texts fail the quality rules, and repeated rows are near duplicates of each other.
+corpus tables. All but the last return the columns of ``documents``. Any other column is dropped,
+whatever its name. Every stage works on whole texts, however long, and passes an empty table on.
 """
 
 from __future__ import annotations
@@ -24,30 +24,47 @@ from shardloom.sources.tables import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the fixed quality rules or those learned from the labels."""
+    """Drop what fails the fixed quality rules or those learned from the labels.
+
+    Null and empty texts fail. Repeated rows are judged alike, and other nulls pass through.
+    """
     rules = learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels"))
     return judge_quality(docs, rules).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id in each group of near duplicates."""
+    """Keep the document with the smallest doc_id in each group of near duplicates.
+
+    Null and empty texts form one group. A repeated row stays once, and a null doc_id comes last.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every row stays, with the length of its new text."""
+    """Replace personal data by tags. Every row stays, with the length of its new text.
+
+    Null and empty texts stay as they are, and repeated rows are redacted alike.
+    """
     redacted = redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
     return redacted.select(DOCUMENT_COLUMNS)
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones until the target weights are met."""
+    """Thin out large sources and repeat small ones until the target weights are met.
+
+    A document that is drawn in two epochs gives two equal rows, on purpose. Null and empty texts
+    have no tokens. A null lang or source is a value like any other. Rows of a source with the same
+    or no doc_id are drawn together.
+    """
     drawn = mix_sources(docs.withColumns(corpus.mixing_columns()), corpus.MIXTURE)
     return drawn.select(DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids in place of its text."""
+    """Give every row its token ids in place of its text.
+
+    Null and empty texts have no ids. Repeated rows each stay, and other nulls pass through.
+    """
     encoded = encode_texts(docs, corpus.load_tokenizer())
     return encoded.selectExpr("doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids")
 
