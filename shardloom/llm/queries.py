@@ -5,12 +5,18 @@ Every function takes a session and the folder of the tables that ``corpus.SCHEMA
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.llm import corpus
+from shardloom.llm.columns import WORD
 from shardloom.llm.corpus import read_corpus_table
+from shardloom.llm.divergence import audit_sources
 from shardloom.llm.language_model import UnigramModel, score_texts
+from shardloom.llm.lexical_search import rank_documents
+from shardloom.llm.minhash import similar_text_groups
 from shardloom.llm.mixing import mix_sources
 from shardloom.llm.pii import find_personal_data
 from shardloom.llm.pii_rules import KINDS
@@ -27,6 +33,12 @@ from shardloom.runtime.workspace import materialize
 N_SHARDS = 16
 
 
+def _matches_sql(pattern: str) -> str:
+    """DuckDB SQL for the matches of a pattern in ``text``, with A-Z in lower case."""
+    letters = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+    return f"regexp_extract_all(translate(coalesce(text, ''), {letters}), '{pattern}')"
+
+
 def ppm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text's log10 probability under a PPM model, beside that under word frequencies.
 
@@ -166,3 +178,103 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_quality(docs, rules).select(
         "doc_id", *(f"stats.{name}" for name in counts), "base_failed", "kept", "rule"
     )
+
+
+SOURCE_DIVERGENCES_SQL = """
+    WITH docs AS (
+        SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang,
+               coalesce(source, '') AS source, {terms} AS terms
+        FROM documents
+    ), uses AS (
+        SELECT doc, lang, source, unnest(terms) AS term FROM docs
+    ), kept AS (
+        SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+    ), overall AS (
+        SELECT lang, term, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang) AS q
+        FROM kept
+    ), sources AS (
+        SELECT DISTINCT lang, source FROM docs
+    ), shares AS (
+        SELECT lang, source, term, q, count(doc) AS n,
+               1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+        FROM sources JOIN overall USING (lang) LEFT JOIN uses USING (lang, source, term)
+        GROUP BY lang, source, term, q
+    ), parts AS (
+        SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+               coalesce(sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)), 0) AS value
+        FROM (FROM sources LEFT JOIN shares USING (lang, source)) a
+        JOIN (FROM sources LEFT JOIN shares USING (lang, source)) b
+             ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source != b.source
+        GROUP BY ALL
+        UNION ALL
+        SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+        FROM shares WHERE n > 0 AND p > q
+    )
+    SELECT lang, source, part, item, value::BIGINT AS value,
+           row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT
+           AS rank
+    FROM parts QUALIFY part = 'pair' OR rank <= 10
+""".format(terms=_matches_sql(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"))
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's wording is from each other's in its language, and its telling terms."""
+    return audit_sources(read_corpus_table(spark, tables_dir, "documents"))
+
+
+SHINGLE_GROUPS_SQL = """
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id, unnest([w[i:i + 1] FOR i IN range(1, greatest(len(w), 2))]) AS s
+        FROM (SELECT doc_id, {words} AS w FROM documents) WHERE len(w) > 0
+    ), sizes AS (
+        SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    ), links AS (
+        SELECT a.doc_id AS a, b.doc_id AS b
+        FROM (FROM shingles JOIN sizes USING (doc_id)) a
+        JOIN (FROM shingles JOIN sizes USING (doc_id)) b USING (s)
+        GROUP BY a.doc_id, b.doc_id, a.n, b.n
+        HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+    ), reached AS (
+        SELECT doc_id, doc_id AS other FROM documents
+        UNION
+        SELECT doc_id, b FROM reached JOIN links ON other = a
+    )
+    SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
+""".format(words=_matches_sql(WORD))
+
+
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share 80% of their word pairs, and whether it stays."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    return similar_text_groups(docs, shingle_words=2, percent=80)
+
+
+BEST_MATCHES_SQL = """
+    WITH counts AS (
+        SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+               count(*) OVER (PARTITION BY term) AS df
+        FROM (SELECT doc_id, unnest({terms}) AS term FROM documents) GROUP BY doc_id, term
+    ), corpus AS (
+        SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts
+    ), scored AS (
+        SELECT item_id, doc_id,
+               sum(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+                   * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_docs // n_terms)))
+               )::BIGINT AS score
+        FROM (SELECT item_id, unnest({terms}) AS term FROM benchmark)
+             JOIN counts USING (term), corpus
+        GROUP BY ALL HAVING score > 0
+    )
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+           doc_id, score
+    FROM scored QUALIFY rank <= 20
+""".format(terms=_matches_sql(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that match its wording best, by BM25."""
+    items = read_corpus_table(spark, tables_dir, "benchmark").toDF("query_id", "text")
+    hits = rank_documents(items, read_corpus_table(spark, tables_dir, "documents"), k=20)
+    return hits.withColumnRenamed("query_id", "item_id")
