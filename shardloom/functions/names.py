@@ -31,6 +31,11 @@ def output_shard_name(shard: ColumnOrName) -> Column:
     return F.replace(shard, F.lit(".tar"), F.lit(f"{EMBEDDINGS_SUFFIX}.tar"))
 
 
+def input_shard_name(output_shard: ColumnOrName) -> Column:
+    """The inverse of ``output_shard_name``."""
+    return F.replace(output_shard, F.lit(f"{EMBEDDINGS_SUFFIX}.tar"), F.lit(".tar"))
+
+
 def record_name(member: ColumnOrName) -> Column:
     return F.concat(member, F.lit(RECORD_SUFFIX))
 

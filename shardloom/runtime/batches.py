@@ -27,22 +27,34 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
 
 
 def map_groups(
-    frame: DataFrame, key: Sequence[str], function: Callable[[pa.RecordBatch], Batches], schema: str
+    frame: DataFrame,
+    key: Sequence[str],
+    function: Callable[[pa.RecordBatch], Batches],
+    schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Like ``applyInArrow``, at a fraction of its cost per group, and with results that stream.
 
-    The caller must have bounded the groups' size. Keys may not be null.
+    The caller must have bounded the groups' size. Keys may not be null. Spark sizes the tasks by
+    their bytes, unless their number is given because the work is out of proportion to those.
     """
 
     def apply(batches: Batches) -> Batches:
-        runs = (run for batch in batches if len(batch) for run in _runs(batch, key))
-        for _, parts in groupby(runs, itemgetter(0)):
-            yield from function(pa.concat_batches([rows for _, rows in parts]))
+        for _, rows in groups_of(batches, key):
+            yield from function(pa.concat_batches(list(rows)))
 
-    grouped = frame.repartition(*key).sortWithinPartitions(*key)
+    shuffled = frame.repartition(tasks, *key) if tasks else frame.repartition(*key)
+    grouped = shuffled.sortWithinPartitions(*key)
     return map_batches(grouped, lambda batches: gathered(apply(batches)), schema)
 
 
+def groups_of(batches: Batches, key: Sequence[str]) -> Iterator[tuple[tuple, Batches]]:
+    """Each stretch of a task's rows with an equal key: that key, and the rows as they stream by."""
+    runs = (run for batch in batches if len(batch) for run in _runs(batch, key))
+    for values, parts in groupby(runs, itemgetter(0)):
+        yield values, map(itemgetter(1), parts)
+
+
 def _runs(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """The stretches of rows with an equal key, each with that key."""
     changes = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in key], axis=0)

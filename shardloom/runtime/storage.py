@@ -115,6 +115,23 @@ def list_folder(folder: Location, recursive: bool = False, missing_ok: bool = Fa
     return sorted(_entry(info.path[len(path) :].lstrip("/"), info) for info in found)
 
 
+def _stamp(info: pafs.FileInfo) -> str:
+    return f"{info.size}@{info.mtime_ns}"
+
+
+def stamp(location: Location) -> str:
+    """A file's size and time of writing, which tell it from one that takes its place."""
+    system, path = _resolve(location)
+    return _stamp(system.get_file_info(path))
+
+
+def stamps(folder: Location) -> dict[str, str]:
+    """The ``stamp`` of each file in a folder, by name."""
+    system, path = _resolve(folder)
+    found = system.get_file_info(pafs.FileSelector(path))
+    return {info.base_name: _stamp(info) for info in found if info.is_file}
+
+
 def make_folder(folder: Location) -> None:
     system, path = _resolve(folder)
     system.create_dir(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shardloom.runtime import storage
@@ -46,8 +47,15 @@ def columns_of(name: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, tables_dir: Location, name: str) -> DataFrame:
-    """One of the tables, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(storage.join(tables_dir, f"{name}.parquet"))
+    """One of the tables, read with its declared schema, whether it is partitioned or not."""
+    location = storage.join(tables_dir, f"{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(location).selectExpr(*columns_of(name))
+
+
+def stamp_table(spark: SparkSession, stamps: dict[str, str], name: str) -> DataFrame:
+    """The stamps of some files, with each file's name in the column ``name``."""
+    columns = [pa.array(list(values), pa.string()) for values in (stamps, stamps.values())]
+    return spark.createDataFrame(pa.table(columns, [name, "stamp"]))
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:

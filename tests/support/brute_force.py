@@ -13,7 +13,9 @@ from itertools import groupby
 from pathlib import Path
 
 import numpy as np
+import onnxruntime
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 MALFORMED = object()
 
@@ -50,6 +52,12 @@ def read_tar(content: bytes) -> list[tuple[str, bytes | None]] | None:
         return None
 
 
+def content_offsets(content: bytes) -> list[int | None]:
+    """Where the content of each regular file starts in the uncompressed archive."""
+    with tarfile.open(fileobj=io.BytesIO(content)) as archive:
+        return [member.offset_data if member.isreg() else None for member in archive]
+
+
 def is_shard_name(name: str) -> bool:
     return name.startswith("data") and name.endswith(".tar")
 
@@ -71,6 +79,32 @@ def hash_64(text: str | None) -> list[float]:
     return hashed(text, 64)
 
 
+def model_files(tables_dir: str | Path) -> dict[str, bytes]:
+    return {row["file_path"]: row["content"] for row in read_rows(tables_dir, "encoder_files")}
+
+
+def encode_singly(tables_dir: str | Path, texts: list[str | None]) -> tuple[list[int], np.ndarray]:
+    """The number of tokens and the mini-64 vector of each text, without batches or padding."""
+    files = model_files(tables_dir)
+    tokenizer = Tokenizer.from_buffer(files["mini-64/tokenizer.json"])
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    model = onnxruntime.InferenceSession(files["mini-64/model.onnx"], options)
+    tokens = [np.array([tokenizer.encode(text or "").ids]) for text in texts]
+    feeds = ({"input_ids": ids, "attention_mask": np.ones_like(ids)} for ids in tokens)
+    return [ids.size for ids in tokens], np.array([model.run(None, f)[0][0, 0] for f in feeds])
+
+
+def longest_first_costs(n_tokens: list[int], budget: int) -> list[int]:
+    """The cost of each batch if a batch is closed only when the next text does not fit."""
+    batches = []
+    for n in sorted(n_tokens, reverse=True):
+        if not batches or (len(batches[-1]) + 1) * batches[-1][0] > budget:
+            batches.append([])
+        batches[-1].append(n)
+    return [len(batch) * batch[0] for batch in batches]
+
+
 def shard_documents(tables_dir: str | Path) -> dict[tuple[str, int], tuple[str, str]]:
     """The url and text of each document among the members, by shard and position."""
     return {

@@ -56,3 +56,8 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def files_in(folder: Path, pattern: str = "*") -> dict[Path, int]:
+    """The time of writing of each matching file under a folder."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}

@@ -5,6 +5,7 @@ import pytest
 from shardloom.operators.search.quantizer import Quantizer
 from shardloom.operators.search.vector_index import VectorIndex
 from shardloom.runtime import storage
+from tests.support.compare import files_in
 
 
 @pytest.fixture
@@ -23,10 +24,6 @@ def index(vectors, tmp_path):
     return VectorIndex.build(vectors, Quantizer.from_first(vectors, "doc_id", size=3), tmp_path)
 
 
-def files_in(folder, pattern="*"):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
-
-
 def test_only_the_lists_that_lose_entries_are_rewritten(index, vectors, tmp_path):
     before = [files_in(tmp_path, f"list_id={list_id}/*") for list_id in range(3)]
     existing = vectors.where("doc_id NOT IN (1, 2, 5, 8)")
