@@ -55,3 +55,6 @@ class HashingEncoder:
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         sums, counts = self.sums_and_counts(texts)
         return sums / np.maximum(counts, 1)[:, None]
+
+    def count_tokens(self, texts: Sequence[str]) -> np.ndarray:
+        return np.array([min(len(terms_of(text)), INPUT_LIMIT) for text in texts])

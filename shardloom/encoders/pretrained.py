@@ -32,6 +32,9 @@ class SentenceTransformerEncoder:
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         return self._model.encode(list(texts), batch_size=len(texts))
 
+    def count_tokens(self, texts: Sequence[str]) -> np.ndarray:
+        return np.asarray(self._model.tokenize(list(texts))["attention_mask"]).sum(axis=1)
+
 
 def find_onnx_graph(folder: str, float16: bool = False) -> str | None:
     """The graph in an exported model's folder, preferring a half-precision one if asked to."""
@@ -55,7 +58,8 @@ class OnnxEncoder:
             location = storage.join(folder, name)
             return storage.read_json(location) if storage.stat(location) else {}
 
-        self._first_token = settings("1_Pooling/config.json").get("pooling_mode_cls_token", False)
+        config, pooling = settings("config.json"), settings("1_Pooling/config.json")
+        self._first_token = pooling.get("pooling_mode_cls_token", config.get("pooling") == "cls")
         self._normalize = any("Normalize" in step["type"] for step in settings("modules.json"))
         tokenizer_file = storage.read_bytes(storage.join(folder, "tokenizer.json"))
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
@@ -63,12 +67,14 @@ class OnnxEncoder:
             settings("sentence_bert_config.json").get("max_seq_length"),
             (self._tokenizer.truncation or {}).get("max_length"),
             settings("tokenizer_config.json").get("model_max_length"),
-            settings("config.json").get("max_position_embeddings"),
+            config.get("max_seq_length"),
+            config.get("max_position_embeddings"),
         )
         # An enormous number is how these files say that there is no limit.
         if limit := next((limit for limit in limits if limit and limit < 1 << 31), None):
             self._tokenizer.enable_truncation(limit)
-        self._tokenizer.enable_padding(pad_id=(self._tokenizer.padding or {}).get("pad_id", 0))
+        pad_id = (self._tokenizer.padding or {}).get("pad_id", config.get("pad_token_id"))
+        self._tokenizer.enable_padding(pad_id=pad_id or 0)
 
         on_gpu = "CUDAExecutionProvider" in onnxruntime.get_available_providers()
         providers = [("CUDAExecutionProvider", {"device_id": _task_gpu()})] if on_gpu else []
@@ -94,6 +100,10 @@ class OnnxEncoder:
             return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         return vectors
 
+    def count_tokens(self, texts: Sequence[str]) -> np.ndarray:
+        encodings = self._tokenizer.encode_batch_fast(list(texts))
+        return np.array([sum(encoding.attention_mask) for encoding in encodings])
+
     def _pool(self, states: np.ndarray, mask: np.ndarray) -> np.ndarray:
         states = states.astype(np.float32, copy=False)
         if states.ndim == 2:

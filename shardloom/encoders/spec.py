@@ -28,6 +28,9 @@ class Encoder(Protocol):
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         """One row per text."""
 
+    def count_tokens(self, texts: Sequence[str]) -> np.ndarray:
+        """How many tokens of each text ``encode`` reads. Only a token budget calls for this."""
+
 
 EncoderFactory = Callable[[bool], Encoder]
 
@@ -78,13 +81,15 @@ class EncoderSpec:
 
     With ``model_dir``, the model is the folder of that name in it. No model ever stands in for
     another. ``float16`` runs the model at half precision where it can, and in any case rounds
-    the vectors to it.
+    the vectors to it. With a ``token_budget``, the encoder gets texts of like length together, as
+    many as keep a padded batch within that many tokens; ``batch_size`` then only paces the log.
     """
 
     model_name: str = DEFAULT_MODEL
     batch_size: int = DEFAULT_BATCH_SIZE
     float16: bool = False
     model_dir: Location | None = None
+    token_budget: int | None = None
     _factory: EncoderFactory = field(init=False, repr=False, compare=False)
     # Tells specs apart in a worker's cache, since files and registrations can change under a name.
     _token: uuid.UUID = field(init=False, repr=False, default_factory=uuid.uuid4)
@@ -92,6 +97,8 @@ class EncoderSpec:
     def __post_init__(self) -> None:
         if self.batch_size < 1:
             raise ValueError("batch_size must be positive")
+        if self.token_budget is not None and self.token_budget < 1:
+            raise ValueError("token_budget must be positive")
         object.__setattr__(self, "_factory", _find_factory(self.model_name, self.model_dir))
 
     @cached_property

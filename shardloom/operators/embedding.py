@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardloom.encoders import EncoderSpec
+from shardloom.operators.token_batches import count_tokens, pack
 from shardloom.runtime.batches import from_matrix
 from shardloom.runtime.workspace import ship_package
 
@@ -39,10 +39,23 @@ def encode_batch(texts: Sequence[str], spec: EncoderSpec) -> np.ndarray:
     return to_half_precision(vectors) if spec.float16 else vectors.astype(np.float32)
 
 
-def _encode(texts: pa.Array, spec: EncoderSpec) -> pa.ListArray:
-    texts = texts.fill_null("")
-    # A neural encoder pads a batch to its longest text, so texts of like length go together.
-    by_length = np.argsort(pc.binary_length(texts).to_numpy(), kind="stable")
-    batches = np.split(by_length, range(spec.batch_size, len(texts), spec.batch_size))
-    vectors = np.concatenate([encode_batch(texts.take(rows).to_pylist(), spec) for rows in batches])
-    return from_matrix(vectors[np.argsort(by_length)])
+def encode_in_batches(
+    texts: Sequence[str], batches: Iterable[np.ndarray], spec: EncoderSpec
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode the given batches of rows. In the texts' order: their vectors and batch numbers."""
+    batches = list(batches)
+    vectors = [encode_batch([texts[row] for row in rows], spec) for rows in batches]
+    numbers = np.repeat(np.arange(len(batches)), list(map(len, batches)))
+    input_order = np.argsort(np.concatenate(batches))
+    return np.concatenate(vectors)[input_order], numbers[input_order]
+
+
+def _encode(column: pa.Array, spec: EncoderSpec) -> pa.ListArray:
+    texts = column.fill_null("").to_pylist()
+    if spec.token_budget:
+        batches = pack(count_tokens(texts, spec), spec.token_budget)
+    else:
+        # A neural encoder pads a batch to its longest text, so texts of like length go together.
+        by_length = np.argsort(list(map(len, texts)), kind="stable")
+        batches = np.split(by_length, range(spec.batch_size, len(texts), spec.batch_size))
+    return from_matrix(encode_in_batches(texts, batches, spec)[0])

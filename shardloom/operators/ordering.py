@@ -54,12 +54,14 @@ def number_within(
     name: str,
     block_rows: int = BLOCK_ROWS,
     tasks: int | None = None,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Number each group's rows from 0. The last ``order`` column must be an integer position.
 
     Rows are first only counted, in blocks of positions. The counts then gather consecutive blocks
     into segments of under twice ``block_rows``, each of which one task numbers. The result has the
     ``segment`` of each row and lies in those segments in order, so that it can be written as it is.
+    A given number of ``tasks`` get the segments in their order. ``then_by`` settles ties.
     """
     *outer, position = order
     block = [*group, *outer, "_block"]
@@ -73,10 +75,10 @@ def number_within(
         .withColumn("segment", F.expr(f"_first div {block_rows}"))
         .select(*block, "segment", F.min("_first").over(in_segment).alias("_first"))
     )
-    number = F.col("_first") + F.row_number().over(in_segment.orderBy(*order)) - 1
+    number = F.col("_first") + F.row_number().over(in_segment.orderBy(*order, *then_by)) - 1
     rows = lookup(rows, segments, block)
     if tasks:
-        rows = rows.repartition(tasks, *group, "segment")
+        rows = rows.repartitionByRange(tasks, *group, "segment")
     return rows.withColumn(name, number).drop("_block", "_first")
 
 

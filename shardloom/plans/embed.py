@@ -7,6 +7,7 @@ that all executors stay busy however uneven the shards are.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -21,19 +22,23 @@ from shardloom.functions import literal
 from shardloom.functions.names import EMBEDDINGS_SUFFIX, output_shard_name
 from shardloom.operators.members import bad_members_of, decode_members
 from shardloom.operators.ordering import BLOCK_ROWS, number_within
+from shardloom.operators.token_batches import padding_by_shard
 from shardloom.plans.shard_encoding import encode_shards
 from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, reports_folder, run_in_waves
 from shardloom.runtime import storage
 from shardloom.runtime.batches import rows_of
 from shardloom.runtime.storage import Location
-from shardloom.runtime.workspace import cached, task_count
+from shardloom.runtime.workspace import cached, checkpoint, task_count
 from shardloom.sources.embedding_shards import read_embedding_shards
+from shardloom.sources.partitioned_tables import overwrite_table
 from shardloom.sources.run_log import RUNS, RunLog
 from shardloom.sources.tar_reader import ShardListing, find_shards, read_archives
 from shardloom.sources.versioned_table import VersionedTable
 
 _BAD_MEMBERS = "shard string, member_pos bigint, member_name string, reason string, content binary"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class EmbeddingOutput:
@@ -63,6 +68,14 @@ class EmbeddingOutput:
         """One report per finished batch of those runs."""
         return self._log.batch_timings(self.spark)
 
+    def report_padding(self) -> DataFrame:
+        """Store, log and return the ``padding_by_shard`` of the outputs made by a token budget."""
+        report = checkpoint(padding_by_shard(self.records()))
+        overwrite_table(report, reports_folder(self.folder), "padding.parquet")
+        totals = report.agg(F.sum("padding_saved"), F.sum("plain_padding")).first()
+        _log.info("%s: the token budget saved %s of %s tokens of padding", self.folder, *totals)
+        return report
+
     @property
     def quarantine(self) -> VersionedTable:
         """Each bad member once, with its bytes and a reason."""
@@ -145,7 +158,8 @@ def embed_archives(
     """
 
     def read_wave(wave: Wave) -> DataFrame:
-        return read_archives(spark, ShardListing(listing.folder, list(rows_of([wave.rows]))))
+        shards = ShardListing(listing.folder, list(rows_of([wave.rows])))
+        return decode_members(read_archives(spark, shards))
 
     job = _Job(EmbeddingOutput(spark, output_dir), spec, skip_bad_members, read_wave)
     return job.run(listing.to_frame(spark), options, all_new)
@@ -161,15 +175,34 @@ def embed_members(
     """``embed_corpus`` for shards held as a table with one row per member."""
 
     def read_wave(wave: Wave) -> DataFrame:
-        return wave.part_of(members, "shard").withColumn("fault", F.expr("string(NULL)"))
+        return decode_members(wave.part_of(members, "shard").selectExpr("*", "string(NULL) fault"))
 
     job = _Job(EmbeddingOutput(members.sparkSession, output_dir), spec, skip_bad_members, read_wave)
     n_bytes = F.zeroifnull(F.sum(F.octet_length("content"))).alias("n_bytes")
     return job.run(members.groupBy("shard").agg(n_bytes), options)
 
 
+def embed_table(
+    docs: DataFrame, spec: EncoderSpec, output_dir: Location, options: RunOptions = WHOLE_RUN
+) -> EmbeddingOutput:
+    """``embed_corpus`` for a table like corpus_docs. A null text is taken for an empty one.
+
+    Records keep their doc_id, which also settles the order of equal positions.
+    """
+
+    def read_wave(wave: Wave) -> DataFrame:
+        sound = "'ok' AS status", "binary(NULL) AS content", "string(NULL) AS fault"
+        return wave.part_of(docs, "shard").fillna({"text": ""}).selectExpr("*", *sound)
+
+    job = _Job(EmbeddingOutput(docs.sparkSession, output_dir), spec, False, read_wave)
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("text"))).alias("n_bytes")
+    return job.run(docs.groupBy("shard").agg(n_bytes), options)
+
+
 @dataclass(frozen=True)
 class _Job:
+    """``read_wave`` gives the decoded members of a wave's shards."""
+
     output: EmbeddingOutput
     spec: EncoderSpec
     skip_bad_members: bool
@@ -183,7 +216,7 @@ class _Job:
         return output
 
     def _embed(self, wave: Wave) -> DataFrame:
-        with cached(decode_members(self.read_wave(wave))) as decoded:
+        with cached(self.read_wave(wave)) as decoded:
             runs = self.output.plan_runs(wave, self._inspect(decoded), self.spec)
             self.output.quarantine.add_new(bad_members_of(decoded))
             self.output.write(_in_segments(decoded, runs), runs, self.spec)
@@ -215,10 +248,11 @@ def _in_segments(decoded: DataFrame, runs: list[dict]) -> DataFrame:
     sizes = {run["shard"]: run["n_samples"] for run in runs if run["n_samples"]}
     in_one_piece = {run["shard"] for run in runs if run.get("in_one_piece")}
     ordinary = {shard for shard in in_one_piece if sizes[shard] <= fair_share}
+    ids = ["doc_id"] if "doc_id" in decoded.columns else []
 
     def members_of(shards: set[str]) -> DataFrame:
         names = spark.range(0, 1, 1, 1).select(F.explode(literal(sorted(shards), "array<string>")))
-        members = decoded.select("shard", "member_pos", "member_name", "url", "text")
+        members = decoded.select("shard", "member_pos", "member_name", "url", "text", *ids)
         return members.join(F.broadcast(names.toDF("shard")), "shard", "left_semi")
 
     whole = members_of(ordinary).selectExpr("*", "0L AS segment", "member_pos AS place")
@@ -226,5 +260,7 @@ def _in_segments(decoded: DataFrame, runs: list[dict]) -> DataFrame:
         return whole
     # Encoding costs by the document, so its tasks are sized by count and not by bytes.
     tasks = max(task_count(spark), sum(sizes[shard] for shard in others) // BLOCK_ROWS)
-    cut = number_within(members_of(others), ["shard"], ["member_pos"], "place", tasks=tasks)
+    cut = number_within(
+        members_of(others), ["shard"], ["member_pos"], "place", tasks=tasks, then_by=ids
+    )
     return whole.unionByName(cut)

@@ -1,7 +1,8 @@
 """Encode the shards of a wave: log each batch, and publish each shard as soon as it is complete.
 
-A shard that lies in one segment is published by the task that encodes it, so a crash costs only
-the shards in progress. The segments of a larger shard are joined once all tasks are done.
+The task that encodes a shard's last segment joins the segments and publishes the shard, so a crash
+costs only the shards in progress. A shard of millions of documents is too much for one task to
+copy, and is joined by many once all are done.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import time
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shardloom.encoders import EncoderSpec
 from shardloom.functions import literal
-from shardloom.operators.embedding import encode_batch
+from shardloom.operators.embedding import encode_batch, encode_in_batches
+from shardloom.operators.token_batches import count_tokens, pack
 from shardloom.runtime.batches import Batches, batches_of, map_batches, rows_of
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
@@ -29,6 +31,11 @@ from shardloom.sources.run_log import BATCHES, RUNS, EventWriter, RunLog
 from shardloom.sources.segmented_files import DRAFTS, Staging, staged
 from shardloom.sources.tar_writer import END_OF_ARCHIVE
 
+MAX_MEMBERS_JOINED_IN_TASK = 1 << 21
+
+# Under a token budget, about this many consecutive members are sorted into batches together.
+_PACKING_WINDOW = 8192
+
 
 class Member(NamedTuple):
     """``place`` counts a shard's members without gaps. One that is no document has no text."""
@@ -40,6 +47,9 @@ class Member(NamedTuple):
     member_name: str | None
     url: str | None
     text: str | None
+    doc_id: int | None = None
+    n_tokens: int | None = None
+    batch_no: int | None = None
 
 
 class _EncoderFailure(Exception):
@@ -55,14 +65,15 @@ def encode_shards(
     encoder that fails on a batch stops only that batch's shard, whose run gets the reason.
     """
     spark = members.sparkSession
-    members = members.select(*Member._fields)
+    members = members.select([name for name in Member._fields if name in members.columns])
     if empty := [run["shard"] for run in runs if not run["n_samples"]]:
         names = spark.range(0, 1, 1, 1).select(F.explode(literal(empty, "array<string>")))
         stubs = names.toDF("shard").withColumn("segment", F.lit(0))
         members = members.unionByName(stubs, allowMissingColumns=True)
 
     with staged(folder, END_OF_ARCHIVE) as staging, closing(log.writer(RUNS)) as run_log:
-        task = _Task(spec, {run["shard"]: run for run in runs}, staging, log)
+        by_shard = {run["shard"]: run for run in runs}
+        task = _Task(spec, by_shard, staging, log, MAX_MEMBERS_JOINED_IN_TASK)
         drafts = checkpoint(map_batches(members, task, f"{DRAFTS}, n_members bigint"))
         drafted = dict(drafts.groupBy("file").sum("n_members").collect())
         whole = [run for run in runs if drafted.get(run["output_shard"]) == run["n_samples"]]
@@ -79,9 +90,10 @@ class _Task:
     runs: dict[str, dict]
     staging: Staging
     log: RunLog
+    max_members_joined: int
 
     def __call__(self, batches: Batches) -> Batches:
-        return batches_of(self._drafts_to_join(map(Member._make, rows_of(batches))))
+        return batches_of(self._drafts_to_join(starmap(Member, rows_of(batches))))
 
     def _drafts_to_join(self, members: Iterator[Member]) -> Iterator[dict]:
         run_log, timings = self.log.writer(RUNS), self.log.writer(BATCHES)
@@ -98,41 +110,60 @@ class _Task:
                 if sum(sizes) == run["n_samples"]:
                     self.staging.publish(draft["file"], draft["draft"])
                     run_log.write(**run, published=True)
-                else:
+                elif run["n_samples"] > self.max_members_joined:
                     yield draft | {"n_members": sum(sizes)}
+                elif self.staging.publish_if_last(draft, sum(sizes), run["n_samples"]):
+                    run_log.write(**run, published=True)
 
     def _encode_segment(
         self, run: dict, segment: int, rows: Iterator[Member], timings: EventWriter, sizes: list
     ) -> Iterator[bytes]:
-        """The records of a segment. ``sizes`` receives the number of members of each batch."""
-        size, last_idx = self.spec.batch_size, -1
+        """The records of a segment. ``sizes`` receives the number of members of each window.
+
+        A window is one batch, or under a token budget many. The log gets a report for every
+        ``batch_size`` members in either case, so that progress is measured alike.
+        """
+        size, last_place = self.spec.batch_size, -1
+        span = size * max(_PACKING_WINDOW // size, 1) if self.spec.token_budget else size
         members = (row for row in rows if row.place is not None)
-        for batch_idx, batch in groupby(members, lambda member: member.place // size):
-            if batch_idx <= last_idx:
+        for _, window in groupby(members, lambda member: member.place // span):
+            window = sorted(window, key=attrgetter("place"))
+            if window[0].place <= last_place:
                 raise ValueError(f"the members of {run['shard']} are out of order")
-            batch, last_idx = sorted(batch, key=attrgetter("place")), batch_idx
-            docs, seconds = [member for member in batch if member.text is not None], None
-            if docs:
+            last_place, seconds_each = window[-1].place, 0.0
+            if docs := [member for member in window if member.text is not None]:
                 began = time.perf_counter()
-                vectors = self._encode(docs, batch_idx)
-                seconds = time.perf_counter() - began
+                docs, vectors = self._encode_twice_at_most(docs)
+                seconds_each = (time.perf_counter() - began) / len(docs)
                 yield from encode_records(docs, vectors)
-            sizes.append(len(batch))
-            timings.write(
-                run_id=run["run_id"],
-                batch_idx=batch_idx,
-                segment=segment,
-                is_last=(batch_idx + 1) * size >= run["n_samples"],
-                n_rows=len(docs),
-                seconds=seconds,
-                finished_at=time.time_ns() // 1000,
-            )
-
-    def _encode(self, docs: list[Member], batch_idx: int) -> np.ndarray:
-        """Tries twice, since a device may be short of memory only for the moment."""
+            sizes.append(len(window))
+            for batch_idx, batch in groupby(window, lambda member: member.place // size):
+                n_docs = sum(member.text is not None for member in batch)
+                timings.write(
+                    run_id=run["run_id"],
+                    batch_idx=batch_idx,
+                    segment=segment,
+                    is_last=(batch_idx + 1) * size >= run["n_samples"],
+                    n_rows=n_docs,
+                    seconds=n_docs * seconds_each or None,
+                    finished_at=time.time_ns() // 1000,
+                )
+
+    def _encode_twice_at_most(self, docs: list[Member]) -> tuple[list[Member], np.ndarray]:
+        """A device may be short of memory only for the moment."""
         for _ in range(2):
             try:
-                return encode_batch([doc.text for doc in docs], self.spec)
+                return self._encode(docs)
             except Exception as error:
-                reason = f"batch {batch_idx}: {error!r}"
+                reason = f"batch {docs[0].place // self.spec.batch_size}: {error!r}"
         raise _EncoderFailure(reason)
+
+    def _encode(self, docs: list[Member]) -> tuple[list[Member], np.ndarray]:
+        texts, spec = [doc.text for doc in docs], self.spec
+        if not spec.token_budget:
+            return docs, encode_batch(texts, spec)
+        n_tokens = count_tokens(texts, spec)
+        vectors, numbers = encode_in_batches(texts, pack(n_tokens, spec.token_budget), spec)
+        # A window has no more batches than documents, so these numbers are unique in the shard.
+        notes = zip(docs, n_tokens.tolist(), (docs[0].place + numbers).tolist())
+        return [doc._replace(n_tokens=n, batch_no=number) for doc, n, number in notes], vectors

@@ -2,7 +2,8 @@
 
 Shard ``X.tar`` becomes ``X_embeddings.tar`` and member ``M`` becomes the record ``M.pth``. A record
 is a UTF-8 JSON object, so reading one needs no tensor library and runs no code. Beside url,
-document and embedding it holds the shard and member_pos that the document came from.
+document and embedding it holds the shard and member_pos that the document came from. A document
+from a table also keeps its doc_id, and one packed by a token budget its n_tokens and batch_no.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _RECORD = {
     "shard": "string",
     "member_pos": "bigint",
 }
+_OPTIONAL = {"doc_id": "bigint", "n_tokens": "int", "batch_no": "bigint"}
 _quoted = json.JSONEncoder(ensure_ascii=False).encode
 
 
@@ -65,7 +67,8 @@ def encode_records(docs: Sequence[Any], vectors: np.ndarray) -> Iterator[bytes]:
         components = components.replace("nan", "NaN").replace("inf", "Infinity")
         url, text, shard = map(_quoted, (doc.url, doc.text, doc.shard))
         values = url, text, f"[{components}]", shard, doc.member_pos
-        fields = ",".join(f'"{name}":{value}' for name, value in zip(_RECORD, values))
+        named = [*zip(_RECORD, values), *((name, getattr(doc, name)) for name in _OPTIONAL)]
+        fields = ",".join(f'"{name}":{value}' for name, value in named if value is not None)
         yield encode_member(doc.member_name + RECORD_SUFFIX, f"{{{fields}}}".encode())
 
 
@@ -80,7 +83,7 @@ def read_embedding_shards(
     listing = list_shards(path, glob)
     wanted = [shard for shard in listing.shards if shard[0] not in without]
     payload = F.expr("CAST(content AS string)")
-    schema = ", ".join(f"{field} {data_type}" for field, data_type in _RECORD.items())
+    schema = ", ".join(f"{field} {kind}" for field, kind in (_RECORD | _OPTIONAL).items())
     return (
         refuse_faults(read_archives(spark, listing._replace(shards=wanted)))
         .withColumn("record", F.from_json(payload, schema, {"mode": "FAILFAST"}))

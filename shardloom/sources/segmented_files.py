@@ -156,6 +156,25 @@ class Staging:
             if storage.stat(target) is None or storage.stat(self.staging) is None:
                 raise
 
+    def publish_if_last(self, draft: dict, share: int, total: int) -> bool:
+        """Inside a task: note a draft's ``share`` of its file, and publish a file that is complete.
+
+        The task that brings the shares to their ``total`` joins the drafts. Should two finish at
+        the same moment, both write the same bytes.
+        """
+        notes, name = f"{self._joined(draft['file'])}.notes", draft["draft"].rpartition("/")[2]
+        note = f"{draft['segment']} {share} {draft['n_bytes']} {name}"
+        storage.make_folder(notes)
+        storage.open_write(storage.join(notes, note)).close()
+        noted = (entry.name.split() for entry in storage.list_folder(notes))
+        done = {int(segment): (int(n), int(size), name) for segment, n, size, name in noted}
+        shares, sizes, names = zip(*(done[segment] for segment in sorted(done)))
+        if sum(shares) != total:
+            return False
+        drafts = [(storage.join(self.staging, name), size, 0) for name, size in zip(names, sizes)]
+        self.publish(draft["file"], self._copy_in_turn(iter(drafts))[0])
+        return True
+
     def assemble(self, drafts: DataFrame, expected: DataFrame | None = None) -> DataFrame:
         """Join and publish the files of stored drafts; return the file and n_rows of each."""
         tasks = task_count(drafts.sparkSession)

@@ -6,8 +6,10 @@ import time
 
 import pytest
 
-from shardloom.encoders import HASH_64, HASH_768, EncoderSpec
+from shardloom.encoders import HASH_64, HASH_768, EncoderSpec, register_encoder
+from shardloom.encoders.hashing import HashingEncoder
 from shardloom.operators.monitoring import progress_log, summarize_runs, unfinished_shards
+from shardloom.plans import shard_encoding
 from shardloom.plans.embed import EmbeddingOutput, embed_corpus
 from shardloom.plans.embed_dump import embed_dump
 from shardloom.plans.prepare import Dump, line_quarantine
@@ -128,6 +130,29 @@ def test_a_killed_job_keeps_finished_shards_and_resumes_without_them(spark, tmp_
     assert output.records().count() == 22
 
 
+def test_a_finished_shard_of_several_segments_outlasts_a_killed_job(spark, tmp_path):
+    members, folder = [(f"{n}", document("w")) for n in range(17_000)], tmp_path / "out"
+    archives = {"data-1.tar": members, "data-2.tar": [*members[:9000], ("m", document("fatal"))]}
+    shards = write_tree(tmp_path / "in", {name: tar_bytes(some) for name, some in archives.items()})
+
+    class Dying(HashingEncoder):
+        def encode(self, texts):
+            deadline = time.monotonic() + 60
+            while "fatal" in texts:
+                if os.listdir(folder) or time.monotonic() > deadline:
+                    os._exit(1)
+                time.sleep(0.05)
+            return HashingEncoder.encode(self, texts)
+
+    register_encoder("dying", lambda float16: Dying())
+    with pytest.raises(Exception, match="worker exited"):
+        embed_corpus(spark, shards, EncoderSpec("dying"), folder)
+
+    assert outputs(folder) == ["data-1"]
+    records = read_tar((folder / "data-1_embeddings.tar").read_bytes())
+    assert [name for name, _ in records] == [f"{name}.pth" for name, _ in members]
+
+
 def test_a_shard_that_now_fails_gives_no_rows_until_it_is_redone(spark, shards, tmp_path):
     def refuse(text):
         if text == "five":
@@ -168,14 +193,15 @@ def test_only_an_oversized_shard_is_shuffled(spark, shards, tmp_path, monkeypatc
 
     monkeypatch.setattr(EmbeddingOutput, "write", spy)
     embed_corpus(spark, shards, SPEC)
-    assert "hashpartitioning" not in plans[0]
+    assert "hashpartitioning" not in plans[0] and "rangepartitioning" not in plans[0]
 
     n = 20_000
+    monkeypatch.setattr(shard_encoding, "MAX_MEMBERS_JOINED_IN_TASK", n - 1)
     write_tree(shards, {"data-6.tar": tar_bytes((f"{i}", document(f"w{i}")) for i in range(n))})
     spec = EncoderSpec(HASH_64, batch_size=1000)
     output = embed_corpus(spark, shards / "data-6.tar", spec, tmp_path / "out")
     records = read_tar((tmp_path / "out" / "data-6_embeddings.tar").read_bytes())
-    assert "hashpartitioning" in plans[1]
+    assert "rangepartitioning" in plans[1]
     assert [name for name, _ in records] == [f"{i}.pth" for i in range(n)]
     assert [row.n_rows for row in output.batch_timings().collect()] == [1000] * 20
 
