@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from shardloom.encoders.hashing import terms_of
 from shardloom.runtime import storage
@@ -15,9 +17,9 @@ from shardloom.runtime.batches import to_matrix
 
 # Names the table of terms and vectors within the model's folder, and gives their dimension.
 SETTINGS_FILE = "term_table.json"
-
-_BATCH_TERMS = 1 << 16
-_HELD_BATCHES = 16
+# A table starts with so many of the commonest terms. The rest is sorted, in small row groups.
+COMMON_TERMS = 1 << 20
+ROW_GROUP_BYTES = 1 << 20
 
 
 def unit_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,23 +29,46 @@ def unit_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors * factors, factors
 
 
+class _RowGroup(NamedTuple):
+    location: str
+    footer: pq.FileMetaData
+    number: int
+
+    def may_hold_any(self, ascending_terms: list[str]) -> bool:
+        column = self.footer.schema.names.index("term")
+        known = self.footer.row_group(self.number).column(column).statistics
+        if known is None or not known.has_min_max:
+            return True
+        place = bisect_left(ascending_terms, known.min)
+        return place < len(ascending_terms) and ascending_terms[place] <= known.max
+
+    def read(self, *columns: str) -> pa.Table:
+        with storage.open_read(self.location) as file:
+            stored = pq.ParquetFile(file, metadata=self.footer)
+            return stored.read_row_group(self.number, list(columns), use_threads=False)
+
+
 class TermTableEncoder:
     """Reads whole texts, and ignores terms that the table lacks.
 
-    The table starts with the commonest terms, and a bounded part of it stays in memory. The rest
-    is read as far as a batch of texts needs it, so a very large table calls for large batches.
+    The start of the table stays in memory. Any other term is looked for only in those row groups
+    whose least and greatest term enclose it, which in a sorted table is one.
     """
 
     device = "cpu"
 
-    def __init__(self, folder: str, float16: bool, held_batches: int = _HELD_BATCHES) -> None:
+    def __init__(self, folder: str, float16: bool, held_terms: int = COMMON_TERMS) -> None:
         settings = storage.read_json(storage.join(folder, SETTINGS_FILE))
-        self._table = storage.join(folder, settings["table"])
         self._dimension = settings["dimension"]
         self._precision = np.float16 if float16 else np.float32
-        batches = self._read()
-        self._held = list(islice(batches, held_batches))
-        self._has_more = next(batches, None) is not None
+        held, n_held, self._stored = [], 0, []
+        for group in _row_groups(storage.join(folder, settings["table"])):
+            if n_held < held_terms:
+                held.append(group.read("term", "embedding"))
+                n_held += len(held[-1])
+            else:
+                self._stored.append(group)
+        self._held = [pa.concat_tables(held)] if held else []
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         terms = pa.array(map(terms_of, texts), pa.list_(pa.string()))
@@ -52,17 +77,32 @@ class TermTableEncoder:
         by_text = np.split(distinct.indices.to_numpy(), terms.offsets.to_numpy()[1:-1])
         return unit_rows(np.array([vectors[rows].sum(axis=0) for rows in by_text]))[0]
 
-    def _read(self) -> Iterator[pa.RecordBatch]:
-        return storage.stream_parquet(self._table, _BATCH_TERMS)
+    def count_tokens(self, texts: Sequence[str]) -> np.ndarray:
+        return np.array([len(terms_of(text)) for text in texts])
 
     def _vectors_of(self, terms: pa.Array) -> np.ndarray:
-        vectors, n_missing = np.zeros((len(terms), self._dimension)), len(terms)
-        rest = islice(self._read(), len(self._held), None) if self._has_more else ()
-        for batch in chain(self._held, rest):
-            places = pc.index_in(batch["term"], value_set=terms)
+        vectors, is_missing = np.zeros((len(terms), self._dimension)), np.ones(len(terms), bool)
+
+        def take_from(rows: pa.Table) -> None:
+            places = pc.index_in(rows["term"], value_set=terms)
             if len(found := places.drop_null().to_numpy()):
-                rows = batch["embedding"].filter(places.is_valid())
-                vectors[found] = to_matrix(rows, self._precision)
-            if not (n_missing := n_missing - len(found)):
-                break
+                stored = rows["embedding"].filter(places.is_valid())
+                vectors[found], is_missing[found] = to_matrix(stored, self._precision), False
+
+        for rows in self._held:
+            take_from(rows)
+        missing = sorted(terms.filter(is_missing).to_pylist())
+        for group in self._stored if missing else ():
+            if group.may_hold_any(missing):
+                if pc.any(pc.is_in(group.read("term")["term"], terms)).as_py():
+                    take_from(group.read("term", "embedding"))
         return vectors
+
+
+def _row_groups(table: str) -> Iterator[_RowGroup]:
+    for entry in storage.list_folder(table):
+        if entry.name.endswith(".parquet"):
+            location = storage.join(table, entry.name)
+            with storage.open_read(location) as file:
+                footer = pq.read_metadata(file)
+            yield from (_RowGroup(location, footer, n) for n in range(footer.num_row_groups))

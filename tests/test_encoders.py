@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from shardloom.encoders import DEFAULT_MODEL, HASH_64, EncoderSpec
+from shardloom.encoders import DEFAULT_MODEL, HASH_64, EncoderSpec, term_table
 from shardloom.encoders.hashing import term_hashes
 from shardloom.encoders.pretrained import SentenceTransformerEncoder
 from shardloom.encoders.term_table import TermTableEncoder
 from shardloom.operators.embedding import embed
-from shardloom.plans.train_encoder import train_text_encoder
+from shardloom.plans.train_encoder import train_text_encoder, write_term_table
 from shardloom.sources.tables import read_table
 from tests.support.brute_force import hash_64, terms
 from tests.support.made_up import write_tree
@@ -145,3 +145,22 @@ def test_training_resumes_and_never_sees_held_out_grades(spark, awkward_tables,
     vectors = held.encode(long_texts)
     assert (vectors == streamed.encode(long_texts)).all()
     assert (vectors[0] != vectors[1]).any() and not vectors[2].any()
+
+
+def test_an_unknown_word_is_looked_for_in_one_row_group(spark, tmp_path, monkeypatch):
+    vector = "transform(sequence(1, 16), n -> double(id * n)) AS embedding"
+    terms = spark.range(100_000).selectExpr("'w' || id AS term", "id AS term_id", vector)
+    write_term_table(terms, tmp_path / "table", common_terms=1000)
+    settings = {"table": "table", "dimension": 16}
+    write_tree(tmp_path, {term_table.SETTINGS_FILE: json.dumps(settings).encode()})
+    encoder = TermTableEncoder(tmp_path, False, held_terms=1000)
+    reads, read = [], term_table._RowGroup.read
+
+    def noting(group, *columns):
+        reads.append(read(group, *columns))
+        return reads[-1]
+
+    monkeypatch.setattr(term_table._RowGroup, "read", noting)
+    assert encoder.encode(["w7 w999", "w5x"]).any(axis=1).tolist() == [True, False]
+    assert [rows.column_names for rows in reads] == [["term"]] and len(reads[0]) < 25_000
+    assert encoder.encode(["w77777"]).any()
