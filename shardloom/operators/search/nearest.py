@@ -5,6 +5,7 @@ Scores never become rows: a task keeps only each query's ``k`` best, and Spark m
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,11 +23,14 @@ from shardloom.runtime.batches import Batches, map_batches, to_matrix
 TILE_ROWS = 8192
 # Documents whose exact neighbours are found in order to measure an approximate search.
 AUDIT_SIZE = 512
+# Scores that differ by less than this may round to the same.
+SCORE_TOLERANCE = 10.0**-SCORE_DECIMALS
 
 _HITS = "query_id bigint, doc_id bigint, score double"
 _BYTES_PER_QUERY = 16 << 10
 _BYTES_PER_HIT = 16
 _SCORES_AT_ONCE = 1 << 18
+_HITS_PER_TILE = 1 << 22
 
 
 def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -111,10 +115,11 @@ def nearest_by_shuffle(
     scoring: Scoring = INNER_PRODUCT,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """``nearest_in_cells`` for any number of queries. Large cells are cut into bounded tiles."""
+    """``nearest_in_cells`` for any number of queries and hits, in tiles of bounded size."""
+    tile_rows = min(tile_rows, max(_HITS_PER_TILE // k, math.isqrt(_HITS_PER_TILE)))
 
     def search_tile(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
-        leaders = _Leaders(tile_queries, k, scoring)
+        leaders = _Leaders(tile_queries, min(k, len(tile_candidates)), scoring)
         if len(tile_queries):
             for members in tile_candidates.combine_chunks().to_batches():
                 leaders.offer(members, np.arange(len(tile_queries)))
