@@ -12,10 +12,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shardloom.operators.reduce import sample_by_hash, sum_arrays
 from shardloom.runtime import storage
-from shardloom.runtime.batches import from_matrix, to_matrix
+from shardloom.runtime.batches import from_matrix, to_matrix, with_vector_columns
 from shardloom.runtime.storage import Location
 
 # Every task receives the codebooks as one value, which Spark limits to twice this size.
@@ -27,11 +28,16 @@ _SEED_SURPLUS = 4
 _SEED_TRIALS = 4
 # Each draw adds one seed for this many that there are already.
 _SEEDS_PER_NEW_SEED = 64
+# Each pass over the vectors adds this many seeds for each that there is already.
+_DRAWS_PER_SEED = 3
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """Codebooks of shape (pieces, codewords, width), one for each consecutive piece of a vector."""
+    """Codebooks of shape (pieces, codewords, width), one for each consecutive piece of a vector.
+
+    A codeword of NaNs is vacant: it is not stored, and no vector gets its code.
+    """
 
     codebooks: np.ndarray
 
@@ -56,10 +62,47 @@ class Quantizer:
         shape = max(map(len, seeds)), seeds[0].shape[1]
         return cls(np.stack([np.resize(piece, shape) for piece in seeds]))
 
+    @classmethod
+    def from_draws(cls, vectors: DataFrame, size: int) -> Quantizer:
+        """One codebook of at most ``size`` distinct seeds, drawn by the executors from all vectors.
+
+        In each of a few passes, a vector's chance is in proportion to its squared distance from
+        the seeds so far (Bahmani et al., 2012). Nothing but the seeds is ever collected.
+        """
+        seeds = cls.from_first(vectors, "doc_id", 1)
+        while 0 < seeds.size < size:
+            drawn = seeds._draw(vectors, min(_DRAWS_PER_SEED * seeds.size, size - seeds.size))
+            if not len(drawn):
+                break
+            seeds = cls(np.vstack([seeds.codebooks[0], drawn])[None])
+        return seeds
+
+    def _draw(self, vectors: DataFrame, n_seeds: int) -> np.ndarray:
+        """Weighted draws as a race: a vector's time is a random number over its weight."""
+        total = self.tally(vectors.select("embedding"))[2].sum()
+        gaps = with_vector_columns(vectors, lambda v: (self.assign(v)[1][:, 0],), gap="double")
+        luck = F.expr(f"abs(xxhash64(doc_id, {self.size}) / power(2, 63))")
+        raced = gaps.withColumn("time", F.try_divide(luck * total, "gap"))
+        # About as many vectors finish by a time as that time is long, so the rest need not move.
+        early = raced.where(F.col("time") < 2 * n_seeds + 32).groupBy("embedding").min("time")
+        return to_matrix(early.orderBy("min(time)").limit(n_seeds).toArrow()["embedding"])
+
     @property
     def size(self) -> int:
         return self.codebooks.shape[1]
 
+    @property
+    def in_use(self) -> np.ndarray:
+        """Whether each code has a codeword."""
+        return ~np.isnan(self.codebooks[0]).any(axis=1)
+
+    def replacing(self, codes: list[int], codewords: np.ndarray | float) -> Quantizer:
+        """A copy with other codewords for some codes, which may lie beyond the present ones."""
+        n_more = max(max(codes, default=0) + 1 - self.size, 0)
+        codebooks = np.pad(self.codebooks, [(0, 0), (0, n_more), (0, 0)], constant_values=np.nan)
+        codebooks[:, codes] = codewords
+        return Quantizer(codebooks)
+
     def refine(self, vectors: DataFrame, iterations: int, min_gain: float = -np.inf) -> Quantizer:
         """Run Lloyd's algorithm over all stored vectors; a codeword without vectors stays put.
 
@@ -117,13 +160,17 @@ class Quantizer:
         piece, code = np.indices((n_pieces, size), np.int32).reshape(2, n_pieces * size)
         codewords = from_matrix(self.codebooks.reshape(n_pieces * size, width))
         table = pa.table({"piece": piece, "code": code, "codeword": codewords})
-        storage.write_parquet(location, table)
+        storage.write_parquet(location, table.filter(self.in_use[code]))
 
     @classmethod
     def load(cls, location: Location) -> Quantizer:
         table = storage.read_parquet(location)
-        n_pieces = table["piece"].to_numpy().max(initial=0) + 1
-        return cls(np.stack(np.vsplit(to_matrix(table["codeword"]), n_pieces)))
+        piece, code = table["piece"].to_numpy(), table["code"].to_numpy()
+        codewords = to_matrix(table["codeword"])
+        shape = piece.max(initial=0) + 1, code.max(initial=-1) + 1, codewords.shape[1]
+        codebooks = np.full(shape, np.nan)
+        codebooks[piece, code] = codewords
+        return cls(codebooks)
 
 
 class CodewordGroups:
@@ -136,6 +183,7 @@ class CodewordGroups:
     def __init__(self, codebook: np.ndarray) -> None:
         # Repeats are left out, so that the first of equal codewords always wins.
         codes = _first_occurrences(codebook)
+        codes = codes[~np.isnan(codebook[codes]).any(axis=1)]
         self._codebook, self._half_squares = codebook, np.square(codebook).sum(axis=1) / 2
         seeds = _spread_seeds(codebook[codes], math.ceil(len(codes) / _GROUP_SIZE))
         group_of = _sq_distances(codebook[codes], seeds).argmin(axis=1)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,6 +36,10 @@ _ENTRIES = (
     "sq_distance double, deleted boolean, list_id int"
 )
 _DIRECTORY = "doc_id bigint, vector_id bigint, embedded_at timestamp, list_id int, part int"
+# Stretches of consecutive ids share a part of the directory, so a batch of a few shards or of new
+# documents needs few parts. The stretches are hashed, so that parts stay even whatever the ids are.
+_DIRECTORY_PARTS = 1024
+_DIRECTORY_PART = f"int(pmod(xxhash64(shiftright(doc_id, 16)), {_DIRECTORY_PARTS}))"
 
 
 def is_among(column: str, numbers: Iterable[int]) -> str:
@@ -100,30 +104,46 @@ def with_probes(
     return with_vector_columns(queries, probe, cells="array<bigint>")
 
 
-def probes_for_recall(
-    filed: DataFrame, centroids: Quantizer, sizes: np.ndarray, k: int, recall: float
-) -> int:
-    """How many lists to probe in order to find the share ``recall`` of the true top ``k``.
+class Probing(NamedTuple):
+    """How many lists a search probes, and the audited recall and share of vectors that it scores."""
 
-    That depends on how well the vectors cluster, so it is measured: some of them are searched
-    exactly, and each true neighbour tells at which turn its list would have been probed.
+    n_probe: int
+    recall: float = math.nan
+    share_scored: float = math.nan
+
+
+def tune_probes(
+    filed: DataFrame,
+    centroids: Quantizer,
+    sizes: np.ndarray,
+    recall_at_10: float,
+    questions: DataFrame | None = None,
+) -> Probing:
+    """How many lists to probe in order to find a share of the true top ten.
+
+    That depends on how well the vectors cluster, and on what is asked, so it is measured. Some of
+    the stored ``questions``, or else of the vectors themselves, are searched exactly. Each true
+    neighbour then tells at which turn its list would have been probed.
     """
-    if not sizes.any():
-        return max(centroids.size, 1)
-    drawn = sample_by_hash(filed, "doc_id", AUDIT_SIZE, sizes.sum())
-    audited = drawn.groupBy("embedding").agg(F.min("doc_id").alias("query_id")).toArrow()
-    hits = nearest(filed.sparkSession.createDataFrame(audited), filed, k + 1)
-    true_lists = (
-        filed.join(F.broadcast(hits.where("doc_id != query_id")), "doc_id")
-        .select("query_id", "list_id")
-        .toPandas()
-    )
+    asks_itself = questions is None
+    asking = filed.withColumnRenamed("doc_id", "query_id") if asks_itself else questions
+    n_asking = sizes.sum() if asks_itself else asking.count()
+    if not (sizes.any() and n_asking):
+        return Probing(max(centroids.size, 1))
+    drawn = sample_by_hash(asking, "query_id", AUDIT_SIZE, n_asking)
+    audited = drawn.groupBy("embedding").agg(F.min("query_id").alias("query_id")).toArrow()
+    hits = nearest(filed.sparkSession.createDataFrame(audited), filed, 10 + asks_itself)
+    hits = hits.where("doc_id != query_id") if asks_itself else hits
+    true_lists = filed.join(F.broadcast(hits), "doc_id").select("query_id", "list_id").toPandas()
     points = dict(zip(audited["query_id"].to_pylist(), to_matrix(audited["embedding"])))
     turns = [1]
     for query_id, lists in true_lists.groupby("query_id")["list_id"]:
         scores = centroids.codebooks[0] @ points[query_id]
         turns.extend((scores >= scores[lists.to_numpy(), None]).sum(axis=1))
-    return int(np.quantile(turns, recall, method="higher"))
+    n_probe = int(np.quantile(turns, recall_at_10, method="higher"))
+    probed = (np.argsort(centroids.codebooks[0] @ -point)[:n_probe] for point in points.values())
+    share_scored = np.mean([sizes[lists].sum() for lists in probed]) / sizes.sum()
+    return Probing(n_probe, float(np.mean(np.array(turns) <= n_probe)), float(share_scored))
 
 
 class Purge(NamedTuple):
@@ -138,13 +158,13 @@ class Purge(NamedTuple):
 class VectorIndex:
     """A stored index. Each list is a folder of its own, so a search reads only what it probes.
 
-    The lists' ``sizes``, and the default ``n_probe``, are measured when the index is built.
+    The lists' ``sizes``, and the default ``probing``, are measured when the index is built.
     Upserts leave them as they are, until ``remeasure``.
     """
 
     centroids: Quantizer
     sizes: np.ndarray
-    n_probe: int
+    probing: Probing
     table: VersionedTable
 
     @classmethod
@@ -154,15 +174,19 @@ class VectorIndex:
         centroids: Quantizer,
         folder: Location,
         recall_at_10: float = RECALL_AT_10,
+        questions: DataFrame | None = None,
     ) -> VectorIndex:
-        """Store one vector per doc_id under the given centroids, in a folder without an index."""
+        """Store one vector per doc_id under the given centroids, in a folder without an index.
+
+        If queries will be unlike the documents, give some as ``questions`` to tune the probes on.
+        """
         spark = vectors.sparkSession
         table = _entry_table(spark, folder)
         if table.version >= 0:
             raise FileExistsError(f"{folder} already holds an index")
         filed = checkpoint(with_list(vectors, centroids))
         centroids.save(storage.join(folder, "centroids.parquet"))
-        measure_lists(filed, centroids, folder, recall_at_10)
+        measure_lists(filed, centroids, folder, recall_at_10, questions)
         table.commit(in_ranges(filed, *_ENTRY_KEY).withColumn("deleted", F.lit(False)))
         return cls.load(spark, folder)
 
@@ -173,14 +197,20 @@ class VectorIndex:
             raise FileNotFoundError(f"{folder} holds no finished index")
         centroids = Quantizer.load(storage.join(folder, "centroids.parquet"))
         measured = storage.read_json(storage.join(folder, "index.json"))
-        return cls(centroids, np.array(measured["sizes"], np.int64), measured["n_probe"], table)
+        # Lists may have come or gone since they were measured.
+        sizes = np.array(measured.pop("sizes") + [0] * centroids.size, np.int64)[: centroids.size]
+        return cls(centroids, sizes, Probing(**measured), table)
+
+    @property
+    def folder(self) -> str:
+        return storage.parent(self.table.folder)
 
     def entries(self) -> DataFrame:
         return self.table.read().drop("deleted")
 
     def search(self, queries: DataFrame, k: int, n_probe: int | None = None) -> DataFrame:
         """Each query's ``k`` best vectors within the lists that it probes, with exact scores."""
-        n_probe = self.n_probe if n_probe is None else n_probe
+        n_probe = self.probing.n_probe if n_probe is None else n_probe
         probing = checkpoint(with_probes(queries, self.centroids, self.sizes, n_probe, k))
         return nearest_in_cells(probing, in_probed_lists(self.entries(), probing), k)
 
@@ -192,12 +222,10 @@ class VectorIndex:
         the first upsert makes, tells their lists, and only its parts with these documents are.
         """
         arrivals = checkpoint(with_list(newest(vectors), self.centroids))
-        n_parts = max(self.centroids.size, 1)
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).cast("int")
-        directory = self._directory()
+        directory, part = self._directory(), F.expr(_DIRECTORY_PART)
         if directory.version != self.table.version:
             listed = self.entries().withColumn("part", part).hint("rebalance", "part")
-            directory.commit(listed, self.table.version, replace=range(n_parts))
+            directory.commit(listed, self.table.version, replace=range(_DIRECTORY_PARTS))
 
         ids = arrivals.select("doc_id")
         parts = [row[0] for row in ids.select(part).distinct().collect()]
@@ -218,17 +246,17 @@ class VectorIndex:
         moved = changes.where("NOT deleted").withColumn("part", part).hint("rebalance", "part")
         directory.commit(moved, self.table.version)
 
-    def purge(self, existing: DataFrame) -> Purge:
-        """Remove the entries of all doc_ids that ``existing`` lacks. The centroids stay.
+    def purge(self, existing: DataFrame, on: Sequence[str] = ("doc_id",)) -> Purge:
+        """Remove the entries that agree with no row of ``existing``. The centroids stay.
 
-        Only ids are compared, and only the lists that lose an entry are written anew, in one
-        commit. Their old folders are freed if this process wrote them. Those of earlier runs are
-        never read again, and are named as ``removable``. Purging again changes nothing.
+        Only the columns ``on`` are compared, and only the lists that lose an entry are written
+        anew, in one commit. Their old folders are freed if this process wrote them. Those of
+        earlier runs are never read again, and are named as ``removable``. Purging again changes
+        nothing.
         """
-        entries, present = self.entries(), existing.select("doc_id")
-        gone = checkpoint(entries.select(*_ENTRY_KEY).join(present, "doc_id", "left_anti"))
+        entries, present = self.entries(), existing.select(*on)
+        gone = checkpoint(entries.join(present, list(on), "left_anti").select(*_ENTRY_KEY))
         n_removed = list_sizes(gone, self.centroids)
-        folder = storage.parent(self.table.folder)
         if shrunk := np.flatnonzero(n_removed).tolist():
             ids = gone.select("doc_id")
             ids = F.broadcast(ids) if fits_broadcast(ids) else ids
@@ -236,34 +264,52 @@ class VectorIndex:
             left = checkpoint(left.withColumn("deleted", F.lit(False)))
             # Sizes go first: should the commit fail, sizes that are too low only widen a search.
             sizes = np.where(n_removed > 0, list_sizes(left, self.centroids), self.sizes)
-            _save_measures(folder, sizes, self.n_probe)
+            _save_measures(self.folder, sizes, self.probing)
             self.table.commit(in_ranges(left, *_ENTRY_KEY), replace=shrunk)
-        return Purge(self.load(self.table.spark, folder), n_removed, self.table.vacuum())
+        return Purge(self.load(self.table.spark, self.folder), n_removed, self.table.vacuum())
+
+    def replace_lists(self, dissolved: list[int], filed: DataFrame, centroids: Quantizer) -> list:
+        """Drop some lists and add stored entries, in one commit; return the folders left over.
+
+        New centroids are stored before the commit, and dissolved ones dropped after it. So
+        wherever this stops, every list with entries has its centroid. Load the index again then.
+        """
+        location = storage.join(self.folder, "centroids.parquet")
+        centroids.save(location)
+        entries = in_ranges(filed, *_ENTRY_KEY).withColumn("deleted", F.lit(False))
+        self.table.commit(entries, replace=dissolved)
+        centroids.replacing(dissolved, np.nan).save(location)
+        return self.table.vacuum()
 
     def _directory(self) -> VersionedTable:
         """Each document's list and recency. It is current if its version is that of the lists."""
-        folder = storage.join(storage.parent(self.table.folder), "directory")
+        folder = storage.join(self.folder, "lists_by_doc")
         merge = last_write("part", "doc_id")
         return VersionedTable(self.table.spark, folder, _DIRECTORY, merge, ("part",))
 
-    def remeasure(self, recall_at_10: float = RECALL_AT_10) -> VectorIndex:
+    def remeasure(
+        self, recall_at_10: float = RECALL_AT_10, questions: DataFrame | None = None
+    ) -> VectorIndex:
         """Store the sizes and number of probes that fit the entries as they now are."""
-        folder = storage.parent(self.table.folder)
-        measure_lists(self.entries(), self.centroids, folder, recall_at_10)
-        return self.load(self.table.spark, folder)
+        measure_lists(self.entries(), self.centroids, self.folder, recall_at_10, questions)
+        return self.load(self.table.spark, self.folder)
 
 
 def measure_lists(
-    filed: DataFrame, centroids: Quantizer, folder: Location, recall_at_10: float
+    filed: DataFrame,
+    centroids: Quantizer,
+    folder: Location,
+    recall_at_10: float,
+    questions: DataFrame | None = None,
 ) -> None:
     """Store the sizes of the lists, and how many of them a search must probe for the recall."""
     sizes = list_sizes(filed, centroids)
-    _save_measures(folder, sizes, probes_for_recall(filed, centroids, sizes, 10, recall_at_10))
+    _save_measures(folder, sizes, tune_probes(filed, centroids, sizes, recall_at_10, questions))
 
 
-def _save_measures(folder: Location, sizes: np.ndarray, n_probe: int) -> None:
-    measured = {"sizes": sizes.tolist(), "n_probe": n_probe}
-    storage.write_json(storage.join(folder, "index.json"), measured)
+def _save_measures(folder: Location, sizes: np.ndarray, probing: Probing) -> None:
+    known = {name: value for name, value in probing._asdict().items() if not math.isnan(value)}
+    storage.write_json(storage.join(folder, "index.json"), {"sizes": sizes.tolist(), **known})
 
 
 def _entry_table(spark: SparkSession, folder: Location) -> VersionedTable:
