@@ -1,50 +1,101 @@
-"""Turn output shards into the tables that indexing, search and classification read."""
+"""Turn output shards into the tables that indexing, search and classification read.
+
+Documents and vectors get a partition per shard. A ledger gives each shard a number for good, and
+notes which version of its output was exported. So a later export reads only the shards that were
+redone, added or have failed since, and all others keep their files and ids.
+"""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardloom.operators.members import MEMBER_KEY
+from shardloom.functions.names import input_shard_name
 from shardloom.operators.ordering import number_rows
 from shardloom.operators.skew import lookup
 from shardloom.plans.embed import EmbeddingOutput
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
-from shardloom.sources.tables import columns_of, write_table
+from shardloom.sources.embedding_shards import read_embedding_shards
+from shardloom.sources.partitioned_tables import overwrite_partitions, overwrite_table
+from shardloom.sources.tables import columns_of, stamp_table
+from shardloom.sources.versioned_table import VersionedTable, last_write
+
+# A doc_id is its shard's number times this, plus its place among the shard's records.
+IDS_PER_SHARD = 1 << 36
+
+_LEDGER = "shard string, shard_no bigint, version string"
+_BY_SHARD = {f"{name}.parquet": columns_of(name) for name in ("corpus_docs", "doc_vectors")}
+_LOGS = ("embed_runs", "batch_timings")
 
 
-def export_tables(output: EmbeddingOutput, tables_dir: Location) -> None:
-    """Write corpus_docs, doc_vectors, embed_runs and batch_timings into ``tables_dir``.
+def export_tables(output: EmbeddingOutput, tables_dir: Location) -> DataFrame:
+    """Bring corpus_docs, doc_vectors, embed_runs and batch_timings in ``tables_dir`` up to date.
 
-    Documents are numbered by shard and position, so the same shards always give the same doc_ids.
-    A shard whose latest run failed gives no documents, and one whose run was not logged counts as
-    embedded now, at full precision. Exporting the same runs again changes nothing; after further
-    runs, the tables need a new folder.
+    Returns each ``shard`` whose partitions were written. A shard whose latest run failed has no
+    documents, and one whose run was not logged counts as embedded now, at full precision. A shard
+    whose output is gone keeps its rows. An export that stopped partway can simply be repeated.
+    The folder belongs to the first output that is exported into it.
     """
-    runs, note = checkpoint(output.runs()), storage.join(tables_dir, "export.json")
-    state = runs.selectExpr("count(*)", "bit_xor(xxhash64(run_id, published, failure))").first()
-    exported = [storage.qualify(output.folder), *state]
-    if storage.stat(note) and storage.read_json(note) == exported:
-        return
-    records, _ = number_rows(output.records(), MEMBER_KEY, "doc_id")
-    latest_runs = checkpoint(
-        runs.where("published")
-        .groupBy("shard")
-        .agg(F.expr("max(struct(started_at, half_precision)) AS run"))
+    _claim(tables_dir, output)
+    folder = storage.join(tables_dir, "exported_shards")
+    ledger = VersionedTable(output.spark, folder, _LEDGER, last_write("shard"))
+    runs, stamps = checkpoint(output.runs()), storage.stamps(output.folder)
+    due, n_due = _due_shards(stamp_table(output.spark, stamps, "output_shard"), runs, ledger.read())
+    if n_due:
+        # The numbers are fixed first, while the shards stay due until their rows are in place.
+        ledger.commit(due.withColumn("version", F.lit("pending")))
+        sound = {row[0] for row in due.where("failure IS NULL").select("output_shard").collect()}
+        records = read_embedding_shards(output.spark, output.folder, without=stamps.keys() - sound)
+        overwrite_partitions(_as_rows(records, due), tables_dir, _BY_SHARD, due.select("shard"))
+        ledger.commit(due)
+
+    # An unreadable shard counts as one sample, since one without any would pass for finished.
+    for name, rows in zip(_LOGS, (runs.fillna({"n_samples": 1}), output.batch_timings())):
+        overwrite_table(rows.select(columns_of(name)), tables_dir, f"{name}.parquet")
+    return due.select("shard")
+
+
+def _claim(tables_dir: Location, output: EmbeddingOutput) -> None:
+    note, source = storage.join(tables_dir, "source.json"), storage.qualify(output.folder)
+    if storage.stat(note) is None:
+        tables = [*_BY_SHARD, *(f"{name}.parquet" for name in _LOGS)]
+        if any(storage.stat(storage.join(tables_dir, table)) for table in tables):
+            raise FileExistsError(f"{tables_dir} holds tables of another origin")
+        storage.write_json(note, source)
+    if not storage.same_place(owner := storage.read_json(note), source):
+        raise ValueError(f"{tables_dir} holds the export of {owner}")
+    for table in _BY_SHARD:
+        storage.make_folder(storage.join(tables_dir, table))
+
+
+def _due_shards(outputs: DataFrame, runs: DataFrame, ledger: DataFrame) -> tuple[DataFrame, int]:
+    """The shards that are not exported as they now are, with their shard_no, and their count."""
+    latest = runs.groupBy("shard").agg(
+        F.expr("max_by(failure, started_at) AS failure"),
+        F.expr("max(struct(started_at, half_precision)) FILTER (WHERE published) AS run"),
+    )
+    version = "if(failure IS NULL, concat_ws(' ', stamp, unix_micros(run.started_at)), 'failed')"
+    changed = (
+        outputs.withColumn("shard", input_shard_name("output_shard"))
+        .join(latest, "shard", "left")
+        .withColumn("version", F.expr(version))
+        .join(ledger.withColumnRenamed("version", "exported"), "shard", "left")
+        .where("NOT version <=> exported")
+    )
+    due, n_due = number_rows(changed, [F.isnotnull("shard_no"), "shard"], "turn")
+    return due.withColumn("shard_no", F.coalesce("shard_no", F.col("turn") + ledger.count())), n_due
+
+
+def _as_rows(records: DataFrame, due: DataFrame) -> DataFrame:
+    doc_id = F.col("shard_no") * IDS_PER_SHARD + F.col("record_pos")
+    return lookup(records, due.select("shard", "shard_no", "run"), ["shard"]).withColumns(
+        {
+            "doc_id": doc_id,
+            "vector_id": doc_id,
+            "text": F.col("document"),
+            "half_precision": F.expr("coalesce(run.half_precision, false)"),
+            "embedded_at": F.expr("coalesce(run.started_at, now())"),
+        }
     )
-    tables = {
-        "corpus_docs": records.withColumnRenamed("document", "text"),
-        "doc_vectors": lookup(records, latest_runs, ["shard"], "left").selectExpr(
-            "*",
-            "doc_id AS vector_id",
-            "coalesce(run.half_precision, false) AS half_precision",
-            "coalesce(run.started_at, now()) AS embedded_at",
-        ),
-        # An unreadable shard counts as one sample, since one without any would pass for finished.
-        "embed_runs": runs.fillna({"n_samples": 1}),
-        "batch_timings": output.batch_timings(),
-    }
-    for name, rows in tables.items():
-        write_table(rows.select(columns_of(name)), storage.join(tables_dir, f"{name}.parquet"))
-    storage.write_json(note, exported)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shardloom.encoders import EncoderSpec
 from shardloom.operators.embedding import embed
-from shardloom.operators.search.vector_index import VectorIndex, train_centroids
-from shardloom.operators.vectors import current_vectors, newest, unusable
+from shardloom.operators.search.vector_index import VectorIndex, train_centroids, with_list
+from shardloom.operators.skew import fetch
+from shardloom.operators.vectors import RECENCY, current_vectors, newest, unusable
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
@@ -27,12 +28,44 @@ def vector_quarantine(spark: SparkSession, folder: Location) -> VersionedTable:
 
 
 def train_index(
-    deliveries: DataFrame, output_dir: Location, dimension: int, n_lists: int | None = None
+    deliveries: DataFrame,
+    output_dir: Location,
+    dimension: int,
+    n_lists: int | None = None,
+    questions: DataFrame | None = None,
 ) -> VectorIndex:
-    """Learn centroids and store each document's newest usable vector under the nearest one."""
+    """Learn centroids and store each document's newest usable vector under the nearest one.
+
+    The number of probes is tuned on ``questions`` if there are any, and else on the documents.
+    """
     vector_quarantine(deliveries.sparkSession, output_dir).add_new(unusable(deliveries, dimension))
     vectors = checkpoint(current_vectors(deliveries, dimension))
-    return VectorIndex.build(vectors, train_centroids(vectors, n_lists), output_dir)
+    centroids = train_centroids(vectors, n_lists)
+    return VectorIndex.build(vectors, centroids, output_dir, questions=questions)
+
+
+def refresh_index(index: VectorIndex, deliveries: DataFrame, dimension: int) -> VectorIndex:
+    """Make a stored index match a table of vectors in which some shards were redone.
+
+    Entries that the table no longer has are purged, and rows that the index lacks are upserted.
+    Only ids and times are compared, so no other vector moves, and the centroids stay as they are.
+    A refresh that stopped partway can be repeated.
+    """
+    key = ["doc_id", *RECENCY]
+    index = index.purge(deliveries, on=key).index
+    lacking = deliveries.select(key).join(index.entries(), key, "left_anti").distinct()
+    arrivals = checkpoint(fetch(lacking, deliveries, key))
+    vector_quarantine(index.table.spark, index.folder).add_new(unusable(arrivals, dimension))
+    vectors = checkpoint(current_vectors(arrivals, dimension))
+    if vectors.isEmpty():
+        return index
+    if index.centroids.size:
+        index.upsert(vectors)
+        return index
+    # An index that was built without any vector has no centroids to keep.
+    centroids = train_centroids(vectors)
+    index.replace_lists([], checkpoint(with_list(vectors, centroids)), centroids)
+    return VectorIndex.load(index.table.spark, index.folder).remeasure()
 
 
 @dataclass(frozen=True)
