@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.operators.articles import PLACE
 from shardloom.operators.members import (
+    MEMBER_KEY,
     bad_members_of,
     decode_members,
     documents_of,
@@ -18,6 +21,7 @@ from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import cached, checkpoint
 from shardloom.sources.tables import write_table
+from shardloom.sources.tar_index import MemberIndex
 from shardloom.sources.tar_reader import list_shards, refuse_faults, scan_tar_shards
 from shardloom.sources.tar_writer import write_tar_segments
 from shardloom.sources.text_files import (
@@ -28,6 +32,10 @@ from shardloom.sources.text_files import (
     with_place,
 )
 
+_BARE_NAME = "trim(TRAILING '/' FROM member_name)"
+
+_log = logging.getLogger(__name__)
+
 
 def list_dump_lines(spark: SparkSession, root: Location, report: Location) -> DataFrame:
     """The place and raw_line of every line. Files that are not UTF-8 go to the table ``report``."""
@@ -51,7 +59,20 @@ def list_shard_members(spark: SparkSession, path: Location, report: Location) ->
     listed = checkpoint(member_checksums(scan_tar_shards(spark, path)))
     write_table(listed.where("fault IS NOT NULL").select("shard", "fault"), report)
     members = listed.where("fault IS NULL").drop("fault")
-    return members.withColumn("member_name", F.expr("trim(TRAILING '/' FROM member_name)"))
+    return members.withColumn("member_name", F.expr(_BARE_NAME))
+
+
+def spot_check(index: MemberIndex) -> DataFrame:
+    """All entries of an index, with the content of each shard's first, middle and last member."""
+    fetch = index.fetch("member_pos IN (0, n_members div 2, n_members - 1)")
+    _log.info("read %d bytes of %d shards", fetch.n_bytes, fetch.n_files)
+    if n_unreadable := index.unreadable().count():
+        _log.warning("%d shards in %s are unreadable", n_unreadable, index.shards_dir)
+    entries = index.entries().selectExpr(
+        *MEMBER_KEY, f"{_BARE_NAME} AS member_name", "content_offset", "n_bytes"
+    )
+    contents = fetch.members.select(*MEMBER_KEY, "content").hint("merge")
+    return entries.join(contents, list(MEMBER_KEY), "left")
 
 
 def validate_dump(spark: SparkSession, root: Location) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import fnmatch
 import io
 import tarfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
@@ -30,9 +30,9 @@ from shardloom.runtime.workspace import checkpoint, task_count
 from shardloom.sources import tar_walk
 
 RANGE_BYTES = 16 << 20
+BUFFER_BYTES = 1 << 20
 
 _MAX_WHOLE_RANGES = 64
-_BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 # What one reader takes: some members from a byte offset on, or without n_members a whole archive.
 _PARTS = "shard string, start bigint, first_pos bigint, n_members bigint"
@@ -77,6 +77,12 @@ def list_shards(path: Location, glob: str = SHARD_GLOB) -> ShardListing:
     return ShardListing(storage.qualify(path), matches)
 
 
+def shard_stamps(folder: Location) -> dict[str, str]:
+    """The ``storage.stamp`` of each shard in a folder, by name."""
+    stamps = storage.stamps(folder)
+    return {name: stamps[name] for name in stamps if fnmatch.fnmatchcase(name, SHARD_GLOB)}
+
+
 def find_shards(path: Location) -> ShardListing:
     """The input of a job: the shards of a folder, of which there must be some, or one tar."""
     listing = list_shards(path)
@@ -97,21 +103,27 @@ def scan_tar_shards(
 def read_archives(
     spark: SparkSession, listing: ShardListing, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
-    """Scan the listed archives. Cutting one costs a pass over it, so only outsized ones are cut."""
+    """Scan the listed archives."""
+    parts = parts_of(spark, listing, range_bytes)
+    return map_batches(parts, partial(_read_parts, folder=listing.folder), _MEMBERS)
+
+
+def parts_of(spark: SparkSession, listing: ShardListing, range_bytes: int) -> DataFrame:
+    """What each reader takes. Cutting an archive costs a pass, so only outsized ones are cut."""
     half_a_share = sum(n_bytes for _, n_bytes in listing.shards) // (2 * task_count(spark))
     limit = max(range_bytes, min(half_a_share, _MAX_WHOLE_RANGES * range_bytes))
     parts = _as_whole_parts(spark, [shard for shard in listing.shards if shard[1] <= limit])
     outsized = listing._replace(shards=[shard for shard in listing.shards if shard[1] > limit])
     if outsized.shards:
         parts = parts.unionByName(_cut_into_parts(spark, outsized, range_bytes))
-    return map_batches(parts, partial(_read_parts, folder=listing.folder), _MEMBERS)
+    return parts
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """Scan archives that a table holds as shard and content."""
 
     def unpack(batches: Batches) -> Batches:
-        return _in_batches(
+        return in_batches(
             member
             for shard, content in rows_of(batches)
             for member in _whole_archive(shard, io.BytesIO(content))
@@ -159,13 +171,13 @@ def _cut_into_parts(spark: SparkSession, listing: ShardListing, range_bytes: int
     ).repartition(tasks)
 
 
-def _open_file(folder: str, shard: str) -> BinaryIO:
-    return io.BufferedReader(storage.open_read(storage.join(folder, shard)), _BUFFER_BYTES)
+def open_shard(folder: str, shard: str) -> BinaryIO:
+    return io.BufferedReader(storage.open_read(storage.join(folder, shard)), BUFFER_BYTES)
 
 
 def _count_ranges(batches: Batches, folder: str, range_bytes: int) -> Batches:
     def count(shard: str, offset: int) -> dict:
-        with _open_file(folder, shard) as file:
+        with open_shard(folder, shard) as file:
             counted = tar_walk.count_range(file, offset, range_bytes)
         return {"shard": shard, "offset": offset, **counted._asdict()}
 
@@ -187,25 +199,25 @@ def _whole_archive(shard: str, file: BinaryIO) -> Iterable[_Member]:
 def _read_parts(batches: Batches, folder: str) -> Batches:
     def members() -> Iterator[_Member]:
         for shard, start, first_pos, n_members in rows_of(batches):
-            with _open_file(folder, shard) as file:
+            with open_shard(folder, shard) as file:
                 if n_members is None:
                     yield from _whole_archive(shard, file)
                 else:
                     run = tar_walk.read_run(file, start, n_members)
                     yield from _numbered(shard, run, first_pos)
 
-    return _in_batches(members())
+    return in_batches(members())
 
 
-def _in_batches(members: Iterator[_Member]) -> Batches:
-    """Pack members into batches of bounded size, however large or small they are."""
+def in_batches(members: Iterator[tuple], types: Sequence[pa.DataType] = _MEMBER_TYPES) -> Batches:
+    """Pack named tuples into batches of bounded size, however large or small their ``content``."""
     while True:
         rows, n_bytes = [], 0
         for member in members:
             rows.append(member)
-            n_bytes += tarfile.BLOCKSIZE + len(member.content or b"")
+            n_bytes += tarfile.BLOCKSIZE + len(getattr(member, "content", None) or b"")
             if n_bytes >= _BATCH_BYTES:
                 break
         if not rows:
             return
-        yield pa.record_batch(list(map(pa.array, zip(*rows), _MEMBER_TYPES)), _Member._fields)
+        yield pa.record_batch(list(map(pa.array, zip(*rows), types)), rows[0]._fields)

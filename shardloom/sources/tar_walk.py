@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import io
 import lzma
@@ -14,6 +15,7 @@ from typing import BinaryIO, NamedTuple
 
 _KEPT_HEADERS = 100_000
 _DAMAGE = (tarfile.TarError, EOFError, ValueError, gzip.BadGzipFile, zlib.error, lzma.LZMAError)
+_UNPACKERS = (gzip.GzipFile, bz2.BZ2File, lzma.LZMAFile)
 
 # A name, and the content if the member is a regular file.
 Member = tuple[str, bytes | None]
@@ -31,8 +33,53 @@ class RangeCount(NamedTuple):
     fits: bool
 
 
+class Place(NamedTuple):
+    """Where a member lies in the uncompressed archive. Only a regular file has a content."""
+
+    name: str
+    header_offset: int
+    content_offset: int | None
+    n_bytes: int | None
+    compressed: bool
+
+
 def read_whole(file: BinaryIO) -> Iterator[Member]:
     """Check an archive, compressed or not, to its end, and only then give its members."""
+    return _members(*_walk_whole(file))
+
+
+def read_run(file: BinaryIO, start: int, n_members: int) -> Iterator[Member]:
+    """Some consecutive members of an uncompressed archive."""
+    return _members(*_walk_run(file, start, n_members))
+
+
+def read_one(file: BinaryIO, header_offset: int) -> Member | tuple[None, None]:
+    """The member at an offset of an uncompressed archive, if there is one."""
+    try:
+        return next(read_run(file, header_offset, 1), (None, None))
+    except _DAMAGE:
+        return None, None
+
+
+def locate(file: BinaryIO, start: int, n_members: int | None) -> Iterator[Place]:
+    """The places of a run of members, or without ``n_members`` of a whole, checked archive."""
+    is_whole = n_members is None
+    archive, headers = _walk_whole(file) if is_whole else _walk_run(file, start, n_members)
+    compressed = isinstance(archive.fileobj, _UNPACKERS)
+
+    def place_of(header: tarfile.TarInfo) -> Place:
+        content = (header.offset_data, header.size) if header.isreg() else (None, None)
+        return Place(header.name, header.offset, *content, compressed)
+
+    return map(place_of, headers)
+
+
+def uncompressed(file: BinaryIO) -> BinaryIO:
+    """The plain bytes of a compressed archive. Seeking backwards in them starts all over."""
+    return _open_any(file).fileobj
+
+
+def _walk_whole(file: BinaryIO) -> tuple[tarfile.TarFile, Iterable[tarfile.TarInfo]]:
     archive = None
     try:
         archive = _open_any(file)
@@ -44,15 +91,16 @@ def read_whole(file: BinaryIO) -> Iterator[Member]:
         unopened = "not_a_tar" if file.seek(0, io.SEEK_END) else "zero_bytes"
         raise UnreadableArchive(unopened if archive is None else "cut_or_damaged") from error
     if len(headers) < _KEPT_HEADERS:
-        return _members(archive, headers)
+        return archive, headers
     archive = _open_any(file)
-    return _members(archive, _headers(archive))
+    return archive, _headers(archive)
 
 
-def read_run(file: BinaryIO, start: int, n_members: int) -> Iterator[Member]:
-    """Some consecutive members of an uncompressed archive."""
+def _walk_run(
+    file: BinaryIO, start: int, n_members: int
+) -> tuple[tarfile.TarFile, Iterable[tarfile.TarInfo]]:
     archive = _open(file, start)
-    return _members(archive, islice(_headers(archive), n_members))
+    return archive, islice(_headers(archive), n_members)
 
 
 def count_range(file: BinaryIO, offset: int, range_bytes: int) -> RangeCount:
