@@ -1,0 +1,80 @@
+"""The exact cosines of listed pairs of sparse vectors.
+
+A query's vector travels to those of its documents, once for each cell that holds any of them. A
+plain join would copy both vectors into every pair, and long documents are in very many pairs.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shardloom.operators.skew import cogroup_in_tiles
+from shardloom.operators.terms.sparse import SparseRows
+from shardloom.runtime.workspace import task_count
+
+_DOCS_PER_CELL = 12_000
+_TILE_ROWS = 14_000
+
+
+@dataclass(frozen=True)
+class PairScorer:
+    """Scores against ``n_docs`` stored documents, each with a doc_id and an ``embedding``."""
+
+    docs: DataFrame
+    n_docs: int
+
+    def in_lists(self, pairs: DataFrame) -> DataFrame:
+        """Each distinct pair of query_id and doc_id once, in lists of bounded length: doc_ids."""
+        by_cell = pairs.groupBy("query_id", F.expr(f"{self._cell} AS cell"))
+        return by_cell.agg(F.collect_set("doc_id").alias("doc_ids")).drop("cell")
+
+    def score(self, queries: DataFrame) -> DataFrame:
+        """For stored rows of query_id, embedding and doc_ids: query_id, doc_id and score."""
+        cells = f"array_distinct(transform(doc_ids, doc_id -> {self._cell}))"
+        visits = queries.selectExpr("query_id", "embedding", "doc_ids", f"explode({cells}) AS cell")
+        residents = self.docs.selectExpr("doc_id", "embedding", f"{self._cell} AS cell")
+        schema = "query_id bigint, doc_id bigint, score double"
+        return cogroup_in_tiles(visits, residents, _score_tile, schema, _TILE_ROWS)
+
+    @property
+    def _cell(self) -> str:
+        n_cells = max(task_count(self.docs.sparkSession), self.n_docs // _DOCS_PER_CELL)
+        return f"pmod(xxhash64(doc_id), {n_cells})"
+
+
+def _score_tile(visits: pa.Table, residents: pa.Table) -> pa.Table:
+    """Score the listed pairs whose document is in this tile."""
+    pairs = pa.table(
+        {
+            "query": pc.list_parent_indices(visits["doc_ids"]),
+            "doc": pc.index_in(pc.list_flatten(visits["doc_ids"]), residents["doc_id"]),
+        }
+    )
+    query_rows, doc_rows = (column.to_numpy() for column in pairs.drop_null().sort_by("doc"))
+    queries, docs = (SparseRows.from_arrow(side["embedding"]) for side in (visits, residents))
+    # Terms are renumbered within the tile, so that a document can be spread into a short array.
+    local_terms = pc.unique(docs.columns)
+    queries, docs = (
+        replace(side, columns=pc.index_in(side.columns, local_terms).fill_null(-1).to_numpy())
+        for side in (queries, docs)
+    )
+    spread_out, scores = np.zeros(len(local_terms) + 1), np.empty(len(doc_rows))
+    for row, start, count in zip(*np.unique(doc_rows, return_index=True, return_counts=True)):
+        own = slice(docs.ends[row] - docs.lengths[row], docs.ends[row])
+        asking = queries[query_rows[start : start + count]]
+        spread_out[docs.columns[own]] = docs.values[own]
+        scores[start : start + count] = asking.row_sums(asking.values * spread_out[asking.columns])
+        spread_out[docs.columns[own]] = 0
+    return pa.table(
+        {
+            "query_id": visits["query_id"].take(query_rows),
+            "doc_id": residents["doc_id"].take(doc_rows),
+            "score": scores,
+        }
+    )
