@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from shardloom.operators.terms import related
 from shardloom.operators.terms.counts import term_counts
 from shardloom.operators.terms.inverted_index import TermIndex, posting_blocks
 from shardloom.operators.terms.latent import LatentModel
@@ -99,11 +100,19 @@ def test_a_page_index_writes_only_changes(spark, tmp_path):
     assert "PartitionFilters: [" in plan_of(found)
 
 
-def test_the_search_for_related_texts_widens_until_it_finds_enough(spark, sample_tables):
-    related = related_by_terms(read_table(spark, sample_tables, "corpus_docs"), k=5, recall=0.99)
-    assert check_related_by_terms(related.toArrow(), sample_tables) >= 0.985
+def test_the_search_for_related_texts_widens_for_those_in_doubt(spark, sample_tables, monkeypatch):
+    n_searching, with_short_list = [], related._with_short_list
 
+    def counting(queries, *rest):
+        n_searching.append(queries.count())
+        return with_short_list(queries, *rest)
 
-def test_related_texts_are_searched_exactly_where_lists_would_be_too_long(spark, awkward_tables):
-    related = related_by_terms(read_table(spark, awkward_tables, "corpus_docs"), k=5, max_depth=2)
-    assert check_related_by_terms(related.toArrow(), awkward_tables) == 1
+    monkeypatch.setattr(related, "_with_short_list", counting)
+    found = related_by_terms(read_table(spark, sample_tables, "corpus_docs"), k=5, recall=0.99)
+    assert check_related_by_terms(found.toArrow(), sample_tables) >= 0.985
+    assert n_searching[-1] < 0.8 * n_searching[0]
+
+
+def test_related_texts_can_be_found_in_full(spark, awkward_tables):
+    found = related_by_terms(read_table(spark, awkward_tables, "corpus_docs"), k=5, recall=1)
+    assert check_related_by_terms(found.toArrow(), awkward_tables) == 1
