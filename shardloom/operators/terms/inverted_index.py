@@ -46,6 +46,10 @@ def posting_blocks(docs: DataFrame, block_size: int = BLOCK_SIZE, n_slices: int
     )
 
 
+def _slice_count(n_docs: int) -> int:
+    return min(n_docs // _DOCS_PER_SLICE + 1, _MAX_SLICES)
+
+
 def _with_slice(docs: DataFrame, n_slices: int) -> DataFrame:
     if n_slices == 1:
         return docs.withColumn("slice", F.lit(0))
@@ -74,22 +78,28 @@ class TermIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, folder: Location, block_size: int = BLOCK_SIZE) -> TermIndex:
-        n_slices = min(docs.count() // _DOCS_PER_SLICE + 1, _MAX_SLICES)
-        n_buckets = max(n_slices, _MIN_BUCKETS)
+        n_docs = docs.count()
+        return cls.store(posting_blocks(docs, block_size, _slice_count(n_docs)), folder, n_docs)
+
+    @classmethod
+    def store(cls, blocks: DataFrame, folder: Location, n_docs: int) -> TermIndex:
+        """Store any blocks that have a term and a block_no."""
+        n_buckets = max(_slice_count(n_docs), _MIN_BUCKETS)
         blocks = (
-            posting_blocks(docs, block_size, n_slices)
-            .withColumn("bucket", bucket_of("term", n_buckets))
+            blocks.withColumn("bucket", bucket_of("term", n_buckets))
             .hint("rebalance", "bucket")
             .sortWithinPartitions("bucket", "term", "block_no")
         )
         write_table(blocks, storage.join(folder, "blocks"), "bucket")
-        storage.write_json(storage.join(folder, "index.json"), {"n_buckets": n_buckets})
-        return cls.load(docs.sparkSession, folder)
+        settings = {"n_buckets": n_buckets, "schema": blocks.schema.toDDL()}
+        storage.write_json(storage.join(folder, "index.json"), settings)
+        return cls.load(blocks.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: Location) -> TermIndex:
-        n_buckets = storage.read_json(storage.join(folder, "index.json"))["n_buckets"]
-        return cls(spark.read.schema(_BLOCKS).parquet(storage.join(folder, "blocks")), n_buckets)
+        settings = storage.read_json(storage.join(folder, "index.json"))
+        reader = spark.read.schema(settings.get("schema", _BLOCKS))
+        return cls(reader.parquet(storage.join(folder, "blocks")), settings["n_buckets"])
 
     def look_up(self, terms: Sequence[str]) -> DataFrame:
         """The blocks of some terms."""
