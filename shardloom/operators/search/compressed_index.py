@@ -1,14 +1,13 @@
-"""Product quantization (Jégou et al., 2011): a few bytes per vector, one for each of its pieces."""
+"""An index of codes instead of vectors. Full vectors are read only to rescore a short list."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.functions.vectors import inner_product
@@ -20,63 +19,27 @@ from shardloom.operators.search.nearest import (
     nearest,
     nearest_in_cells,
 )
-from shardloom.operators.search.quantizer import Quantizer
+from shardloom.operators.search.vector_codes import Coder
 from shardloom.operators.search.vector_index import (
     RECALL_AT_10,
     in_probed_lists,
     measure_lists,
-    train_centroids,
-    with_list,
     with_probes,
 )
 from shardloom.operators.skew import fetch
 from shardloom.runtime import storage
-from shardloom.runtime.batches import to_matrix, with_vector_columns
+from shardloom.runtime.batches import to_matrix
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
 from shardloom.sources.tables import in_ranges, write_table
 
-# A task holds the short list of each of its queries. Beyond this length, the search is exact.
-MAX_SHORT_LIST = 10_000
-
-_MIN_CANDIDATES_PER_HIT = 10
+_MIN_CANDIDATES_PER_HIT = 3
 _AUDITED_HITS = 10
-_CODEWORDS = 256
-_MAX_ITERATIONS = 10
-_MIN_GAIN = 0.025
 _CODES = "doc_id bigint, vector_id bigint, code binary, sq_error double, list_id int"
+_ENTRY = "struct(list_id, code)"
 
 
-def train_codebooks(vectors: DataFrame, n_bytes: int = 8) -> Quantizer:
-    """Fit one codebook per byte to stored vectors, whose length ``n_bytes`` must divide."""
-    seeds = Quantizer.from_sample(vectors, vectors.count(), _CODEWORDS, n_bytes)
-    return seeds.refine(vectors, _MAX_ITERATIONS, _MIN_GAIN)
-
-
-def with_code(vectors: DataFrame, codebooks: Quantizer) -> DataFrame:
-    """Add each vector's binary ``code``, and the sq_error of what that code stands for."""
-
-    def encode(points: np.ndarray) -> tuple:
-        codes, errors = codebooks.assign(points)
-        packed = pa.py_buffer(codes.astype(np.uint8))
-        fixed = pa.Array.from_buffers(pa.binary(codes.shape[1]), len(codes), [None, packed])
-        return fixed.cast(pa.binary()), errors.sum(axis=1)
-
-    return with_vector_columns(vectors, encode, code="binary", sq_error="double")
-
-
-def code_numbers(code: str = "code") -> Column:
-    """A binary code as an array of numbers from 0 to 255."""
-    byte = f"int(conv(hex(substring({code}, place, 1)), 16, 10))"
-    return F.expr(f"transform(sequence(1, length({code})), place -> {byte})")
-
-
-def _decode(codes: pa.Array | pa.ChunkedArray, codebooks: Quantizer) -> np.ndarray:
-    packed = np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), np.uint8)
-    return codebooks.decode(packed.reshape(len(codes), -1))
-
-
-def candidates_for_recall(coded: DataFrame, codebooks: Quantizer, recall: float) -> int:
+def candidates_for_recall(coded: DataFrame, coder: Coder, recall: float) -> int:
     """How many candidates per hit a short list needs to hold the share ``recall`` of true hits.
 
     Some of the stored vectors are searched exactly. One pass over all codes then counts, for each
@@ -87,63 +50,58 @@ def candidates_for_recall(coded: DataFrame, codebooks: Quantizer, recall: float)
     if not len(audited):
         return _MIN_CANDIDATES_PER_HIT
     hits = nearest(coded.sparkSession.createDataFrame(audited), coded, _AUDITED_HITS)
-    true = coded.join(F.broadcast(hits), "doc_id").select("query_id", "doc_id", "code").toArrow()
-    true, points = true.sort_by("query_id"), to_matrix(audited.sort_by("query_id")["embedding"])
+    entries = coded.selectExpr("doc_id", f"{_ENTRY} AS entry")
+    true = entries.join(F.broadcast(hits), "doc_id").toArrow().sort_by("query_id")
+    points = to_matrix(audited.sort_by("query_id")["embedding"])
     true_ids = true["doc_id"].to_numpy().reshape(len(points), -1, 1)
-    decoded = _decode(true["code"], codebooks).reshape(len(points), -1, points.shape[1])
+    decoded = coder.decode(true["entry"]).reshape(len(points), -1, points.shape[1])
     scoring = Scoring()
     bars = scoring.comparable(decoded @ points[:, :, None])
 
     def count_ahead(batch: pa.RecordBatch) -> np.ndarray:
-        doc_ids, candidates = batch["doc_id"].to_numpy(), _decode(batch["code"], codebooks)
+        doc_ids, candidates = batch["doc_id"].to_numpy(), coder.decode(batch["entry"])
         counts = []
         for point, bar, ids in zip(points, bars, true_ids):
             scores = scoring.comparable(candidates @ point)
             counts.append(((scores > bar) | (scores == bar) & (doc_ids < ids)).sum(axis=1))
         return np.array(counts)
 
-    ahead = sum_arrays(coded.select("doc_id", "code"), count_ahead, bars.shape[:2])
+    ahead = sum_arrays(entries, count_ahead, bars.shape[:2])
     needed = np.quantile(ahead, recall, method="higher") + 1
     return max(math.ceil(needed / _AUDITED_HITS), _MIN_CANDIDATES_PER_HIT)
 
 
 @dataclass(frozen=True)
 class CompressedIndex:
-    """Stored codebooks and the code of every document, filed in lists under coarse centroids.
+    """A stored coder and the code of every document, filed in lists under coarse centroids.
 
     ``sizes`` and ``n_probe`` are measured when the index is built, as for a ``VectorIndex``.
     So is ``candidates_per_hit``, which sets the length of the short lists.
     """
 
-    codebooks: Quantizer
+    coder: Coder
     codes: DataFrame
-    centroids: Quantizer
     sizes: np.ndarray
     n_probe: int
     candidates_per_hit: int
 
     @classmethod
-    def build(
-        cls, vectors: DataFrame, codebooks: Quantizer, folder: Location, n_lists: int | None = None
-    ) -> CompressedIndex:
-        centroids = train_centroids(vectors, n_lists)
-        filed = checkpoint(with_list(with_code(vectors, codebooks), centroids))
+    def build(cls, vectors: DataFrame, coder: Coder, folder: Location) -> CompressedIndex:
+        filed = checkpoint(coder.encode(vectors))
         coded = filed.select("doc_id", "vector_id", "code", "sq_error", "list_id")
         write_table(in_ranges(coded, "list_id", "doc_id"), storage.join(folder, "codes"), "list_id")
-        codebooks.save(storage.join(folder, "codebooks.parquet"))
-        centroids.save(storage.join(folder, "centroids.parquet"))
-        per_hit = candidates_for_recall(filed, codebooks, RECALL_AT_10)
+        coder.save(folder)
+        per_hit = candidates_for_recall(filed, coder, RECALL_AT_10)
         storage.write_json(storage.join(folder, "codes.json"), {"candidates_per_hit": per_hit})
-        measure_lists(filed, centroids, folder, RECALL_AT_10)
+        measure_lists(filed, coder.centroids, folder, RECALL_AT_10)
         return cls.load(vectors.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: Location) -> CompressedIndex:
         measured = storage.read_json(storage.join(folder, "index.json"))
         return cls(
-            Quantizer.load(storage.join(folder, "codebooks.parquet")),
+            Coder.load(folder),
             spark.read.schema(_CODES).parquet(storage.join(folder, "codes")),
-            Quantizer.load(storage.join(folder, "centroids.parquet")),
             np.array(measured["sizes"], np.int64),
             measured["n_probe"],
             storage.read_json(storage.join(folder, "codes.json"))["candidates_per_hit"],
@@ -154,17 +112,14 @@ class CompressedIndex:
     ) -> DataFrame:
         """Pick a short list per query from the codes alone, then rank it by the full ``vectors``.
 
-        Only the lists near a query are read. If the codes tell neighbours apart so badly that
-        the short list would exceed ``MAX_SHORT_LIST``, the full vectors are searched instead.
+        Only the lists near a query are read. Short lists are rows, and may have any length.
         """
         if short_list is None:
             short_list = max(k, _AUDITED_HITS) * self.candidates_per_hit
-        if short_list > MAX_SHORT_LIST:
-            return nearest(queries, vectors, k)
-
-        probing = checkpoint(with_probes(queries, self.centroids, self.sizes, self.n_probe, k))
-        codes = in_probed_lists(self.codes, probing).withColumnRenamed("code", "embedding")
-        scoring = Scoring(read_candidates=partial(_decode, codebooks=self.codebooks))
+        centroids = self.coder.centroids
+        probing = checkpoint(with_probes(queries, centroids, self.sizes, self.n_probe, k))
+        codes = in_probed_lists(self.codes, probing).withColumn("embedding", F.expr(_ENTRY))
+        scoring = Scoring(read_candidates=self.coder.decode)
         listed = nearest_in_cells(probing, codes, max(short_list, k), scoring)
         rescored = (
             fetch(listed.select("query_id", "doc_id"), vectors, ["doc_id"])

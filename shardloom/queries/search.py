@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from shardloom.encoders import HASH_64, HASH_768, EncoderSpec
 from shardloom.functions.text import terms
 from shardloom.operators.embedding import embed
 from shardloom.operators.members import MEMBER_KEY
-from shardloom.operators.search.compressed_index import CompressedIndex, train_codebooks
+from shardloom.operators.search.compressed_index import CompressedIndex
 from shardloom.operators.search.nearest import nearest
 from shardloom.operators.search.quality import half_precision_loss, score_hits
 from shardloom.operators.search.related import related_by_vector
@@ -19,7 +21,10 @@ from shardloom.operators.search.retrieval import (
     search_texts,
     with_urls,
 )
+from shardloom.operators.search.vector_codes import Coder
+from shardloom.operators.search.vector_index import train_centroids
 from shardloom.operators.skew import fetch
+from shardloom.operators.terms.ranked_index import RankedIndex
 from shardloom.operators.terms.search import search_terms
 from shardloom.plans.embed import embed_members
 from shardloom.plans.export import export_tables
@@ -32,6 +37,8 @@ from shardloom.sources.tables import VECTOR_DIMENSION, read_table, write_table
 N_HITS = 10
 FUSION_DEPTH = 100
 
+_log = logging.getLogger(__name__)
+
 
 def _embedded_corpus(spark: SparkSession, tables_dir: str, dimension: int) -> DataFrame:
     docs = read_table(spark, tables_dir, "corpus_docs").select("doc_id", "url")
@@ -118,6 +125,17 @@ WITH {_COSINES}, {sql.ranked("hits", "FROM cosines", 10)}
 """
 
 
+def term_index_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same hits from a stored inverted index, skipping the blocks that cannot change them."""
+    index = RankedIndex.build(inputs.corpus(spark, tables_dir), scratch_location(spark, "ranked"))
+    hits, n_scored, n_skipped = index.search(read_table(spark, tables_dir, "search_queries"), N_HITS)
+    _log.info("the searches scored %d blocks and skipped %d", n_scored, n_skipped)
+    return hits
+
+
+INDEXED_TERM_HITS_SQL = f"SELECT * EXCLUDE (url) FROM ({TERM_HITS_SQL})"
+
+
 def hybrid_search(
     spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
 ) -> DataFrame:
@@ -214,9 +232,10 @@ def shards_to_search(spark: SparkSession, tables_dir: str, model_name: str = HAS
     one_text = spark.range(1).withColumn("text", F.lit(""))
     dimension = len(embed(one_text, spec).first().embedding)
     vectors = read_table(spark, exported, "doc_vectors")
-    index = train_index(vectors, scratch_location(spark, "index"), dimension)
     asked = read_table(spark, tables_dir, "search_queries").where(F.size(terms("query_text")) > 0)
-    hits = index.search(embed(asked, spec, "query_text"), N_HITS)
+    questions = checkpoint(embed(asked, spec, "query_text"))
+    index = train_index(vectors, scratch_location(spark, "index"), dimension, questions=questions)
+    hits = index.search(questions, N_HITS)
     places = read_table(spark, exported, "corpus_docs").select("doc_id", *MEMBER_KEY, "url")
     found = fetch(hits, places, ["doc_id"])
     return found.select("query_id", "hit_rank", *MEMBER_KEY, "url", "score")
@@ -227,8 +246,8 @@ def compressed_index_search(
 ) -> DataFrame:
     """Answer each search from eight-byte codes, rescoring a short list with the full vectors."""
     vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
-    codebooks = train_codebooks(vectors)
-    index = CompressedIndex.build(vectors, codebooks, scratch_location(spark, "codes"))
+    coder = Coder.for_offsets(vectors, train_centroids(vectors))
+    index = CompressedIndex.build(vectors, coder, scratch_location(spark, "codes"))
     return index.search(inputs.vector_queries(spark, tables_dir, dimension), vectors, N_HITS)
 
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.functions import literal
 from shardloom.operators.projection import Projection
-from shardloom.operators.search.compressed_index import (
-    CompressedIndex,
-    code_numbers,
-    train_codebooks,
-)
+from shardloom.operators.search.compressed_index import CompressedIndex
+from shardloom.operators.search.list_upkeep import rebalance_lists
 from shardloom.operators.search.quality import recall_by_probes
 from shardloom.operators.search.quantizer import Quantizer
-from shardloom.operators.search.vector_index import VectorIndex
+from shardloom.operators.search.vector_codes import Coder, code_numbers, train_codebooks
+from shardloom.operators.search.vector_index import VectorIndex, train_centroids
 from shardloom.operators.vectors import component_stats, coverage_by_shard, vector_status
 from shardloom.plans import vector_store
 from shardloom.queries import definitions as sql
@@ -23,6 +24,8 @@ from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint, scratch_location
 from shardloom.sources.tables import VECTOR_DIMENSION, read_table, write_table
 
+_log = logging.getLogger(__name__)
+
 
 def embedding_coverage(
     spark: SparkSession,
@@ -118,13 +121,31 @@ FROM filed QUALIFY stays
 """
 
 
+def rebalance_vector_index(
+    spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
+) -> DataFrame:
+    """Upsert all vectors into 16 lists, even those out, and give each entry's old and new list.
+
+    A list is even if it holds between a fortieth and a tenth of the entries.
+    """
+    vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
+    centroids, n = Quantizer.from_first(vectors, "doc_id", size=16), vectors.count()
+    index = VectorIndex.build(vectors.limit(0), centroids, scratch_location(spark, "index"))
+    index.upsert(vectors)
+    before = checkpoint(index.entries().selectExpr("doc_id", "list_id AS old_list_id"))
+    index = rebalance_lists(index, min_size=n // 40, max_size=max(math.ceil(n / 10), 1)).index
+    _log.info("searches of the evened index: %s", index.probing)
+    entries = index.entries().join(before, "doc_id")
+    return entries.select("doc_id", "vector_id", "embedding", "old_list_id", "list_id")
+
+
 def train_compressed_index(
     spark: SparkSession, tables_dir: str, dimension: int = VECTOR_DIMENSION
 ) -> DataFrame:
     """Learn and store codebooks, and give each document's eight codes with their error."""
     vectors = checkpoint(inputs.document_vectors(spark, tables_dir, dimension))
-    codebooks = train_codebooks(vectors)
-    index = CompressedIndex.build(vectors, codebooks, scratch_location(spark, "codes"))
+    coder = Coder(train_centroids(vectors), train_codebooks(vectors))
+    index = CompressedIndex.build(vectors, coder, scratch_location(spark, "codes"))
     return index.codes.select("doc_id", "vector_id", code_numbers().alias("codes"), "sq_error")
 
 

@@ -99,6 +99,26 @@ def check_index(result: pa.Table, tables_dir: str) -> float:
     return error / plain
 
 
+def check_even_lists(result: pa.Table, tables_dir: str) -> float:
+    ids, points = brute.document_vectors(tables_dir)
+    result = result.sort_by("doc_id").to_pydict()
+    assert (result["doc_id"], result["embedding"]) == (ids.tolist(), points.tolist())
+    old, new = np.array(result["old_list_id"]), np.array(result["list_id"])
+    assert (old == brute.sq_distances(points, points[:16]).argmin(axis=1)).all()
+
+    def in_even_list(lists: np.ndarray) -> np.ndarray:
+        sizes = np.bincount(lists)[lists]
+        return (len(ids) // 40 <= sizes) & (sizes <= math.ceil(len(ids) / 10))
+
+    moved = ~in_even_list(old)
+    assert in_even_list(new).all() and (old == new)[~moved].all()
+    lists, places = np.unique(new, return_inverse=True)
+    gaps = brute.sq_distances(points, [points[new == list_id].mean(axis=0) for list_id in lists])
+    share_nearest = (gaps[np.arange(len(ids)), places] <= gaps.min(axis=1) + 1e-9)[moved].mean()
+    assert moved.sum() < 200 or share_nearest >= 0.65
+    return share_nearest
+
+
 def check_codes(result: pa.Table, tables_dir: str) -> float:
     ids, points = brute.document_vectors(tables_dir)
     result = result.sort_by("doc_id").to_pydict()
@@ -176,7 +196,7 @@ def check_related_by_vector(result: pa.Table, tables_dir: str) -> float:
 
     assert len(result) == len(ids) * min(10, len(ids) - 1)
     recall = _recall(result, ids.tolist(), ids, scores_of, 10)
-    assert recall >= 0.85
+    assert recall >= 0.9
     return recall
 
 
@@ -188,7 +208,7 @@ def check_related_by_terms(result: pa.Table, tables_dir: str) -> float:
         return np.where((cosines > 0) & (weights.ids != weights.ids[row]), cosines, -np.inf)
 
     recall = _recall(result, weights.ids.tolist(), weights.ids, scores_of, 5)
-    assert recall >= 0.8
+    assert recall >= 0.9
     return recall
 
 
@@ -316,5 +336,5 @@ def check_shard_search(result: pa.Table, tables_dir: str) -> float:
         for _, shard, position, url, score in found:
             assert url == docs[shard, position][0] and abs(score - exact[shard, position]) < 1e-6
             n_good += score >= best[0] - 1e-6
-    assert not hits and n_good >= 0.8 * len(result)
+    assert not hits and n_good >= 0.9 * len(result)
     return n_good / len(result)

@@ -38,6 +38,7 @@ STATED_IN_SQL = {
     terms.build_term_index: terms.POSTING_BLOCKS_SQL,
     terms.term_index_lookup: terms.ASKED_BLOCKS_SQL,
     terms.refresh_term_index: terms.REFRESHED_POSTINGS_SQL,
+    terms.tfidf_similarity_join: terms.SIMILAR_DOCUMENTS_SQL,
     vectors.embedding_coverage: vectors.COVERAGE_SQL,
     vectors.embedding_component_stats: vectors.COMPONENT_STATS_SQL,
     vectors.purge_vector_index: vectors.PURGED_ENTRIES_SQL,
@@ -45,6 +46,7 @@ STATED_IN_SQL = {
     search.site_search: search.SITE_HITS_SQL,
     search.text_search: search.TEXT_HITS_SQL,
     search.tfidf_search: search.TERM_HITS_SQL,
+    search.term_index_search: search.INDEXED_TERM_HITS_SQL,
     search.hybrid_search: search.FUSED_HITS_SQL,
     search.retrieval_quality: search.RETRIEVAL_METRICS_SQL,
     search.half_precision_search_loss: search.HALF_PRECISION_LOSS_SQL,
@@ -62,6 +64,7 @@ CHECKED_OTHERWISE = {
     terms.tfidf_latent_vectors: checks.check_singular_values,
     vectors.reduce_embeddings: checks.check_projection,
     vectors.train_index: checks.check_index,
+    vectors.rebalance_vector_index: checks.check_even_lists,
     vectors.train_compressed_index: checks.check_codes,
     vectors.index_centroids: checks.check_centroids,
     vectors.index_probe_recall: checks.check_probe_recall,

@@ -3,14 +3,16 @@ from __future__ import annotations
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shardloom.encoders import HASH_64, EncoderSpec
-from shardloom.operators.search.compressed_index import CompressedIndex, train_codebooks, with_code
+from shardloom.operators.search.compressed_index import CompressedIndex, candidates_for_recall
 from shardloom.operators.search.nearest import nearest, nearest_by_shuffle
 from shardloom.operators.search.quantizer import CodewordGroups, Quantizer
 from shardloom.operators.search.related import related_by_vector
 from shardloom.operators.search.retrieval import search_texts
+from shardloom.operators.search.vector_codes import Coder, train_codebooks
 from shardloom.operators.search.vector_index import VectorIndex, train_centroids
 from shardloom.plans.vector_store import train_index, vector_quarantine
 from shardloom.queries.search import exact_search
@@ -151,21 +153,23 @@ def test_an_upsert_moves_a_document_and_ignores_stale_vectors(spark, index):
     assert (list_near([4, 0]), list_near([0, 4])) == ([0, 1], [2, 3])
 
 
-def test_a_small_upsert_reads_only_part_of_the_index(spark, tmp_path, index):
-    def upsert(vector_id, point):
-        row = vector_id, 0, point, False, NOON
-        index.upsert(spark.createDataFrame([row], SCHEMAS["doc_vectors"]))
+def test_an_upsert_of_neighbouring_ids_reads_only_their_part_of_the_index(spark, tmp_path, index):
+    def upsert(vector_id, doc_ids, point):
+        rows = [(vector_id, doc_id, point, False, NOON) for doc_id in doc_ids]
+        index.upsert(spark.createDataFrame(rows, SCHEMAS["doc_vectors"]))
 
-    upsert(8, [4.0, 0.5])
-    part = spark.range(1).selectExpr("pmod(xxhash64(id), 2)").first()[0]
-    files = [*tmp_path.glob("lists/*/*/*.parquet"), *tmp_path.rglob(f"part={1 - part}/*.parquet")]
-    contents = {file: file.read_bytes() for file in files}
-    for file in files:
+    upsert(8, range(0, 5 << 20, 1 << 20), [4.0, 0.5])
+    parts = set(tmp_path.rglob("part=*/*.parquet"))
+    others = {file for file in parts if 0 not in pq.read_table(file)["doc_id"].to_pylist()}
+    assert len(others) == 4
+    contents = {file: file.read_bytes() for file in {*tmp_path.glob("lists/*/*/*.parquet"), *others}}
+    for file in contents:
         file.write_bytes(b"damaged on purpose, so that reading it would fail")
-    upsert(9, [0.0, 9.0])
+    upsert(9, [0, *range(4, 3000)], [0.0, 9.0])
     for file, content in contents.items():
         file.write_bytes(content)
-    assert sorted(row.vector_id for row in index.entries().collect()) == [1, 2, 3, 9]
+    counts = dict(index.entries().groupBy("vector_id").count().collect())
+    assert counts == {1: 1, 2: 1, 3: 1, 8: 4, 9: 2997}
 
 
 def test_training_an_index_sets_unusable_vectors_aside(spark, tmp_path, index):
@@ -182,18 +186,40 @@ def test_an_index_is_not_built_over_another(spark, tmp_path, index):
 
 def test_stored_codebooks_encode_later_vectors(spark, tmp_path):
     vectors = as_deliveries(spark, CORNERS)
-    CompressedIndex.build(vectors, train_codebooks(vectors, n_bytes=2), tmp_path)
-    codebooks = CompressedIndex.load(spark, tmp_path).codebooks
-    row = with_code(as_frame(spark, "doc_id", [[5.5, 4.0]]), codebooks).first()
-    assert codebooks.decode(np.array([list(row.code)])).tolist() == [[5, 4]]
+    coder = Coder(train_centroids(vectors), train_codebooks(vectors, n_bytes=2))
+    CompressedIndex.build(vectors, coder, tmp_path)
+    coder = CompressedIndex.load(spark, tmp_path).coder
+    row = coder.encode(as_frame(spark, "doc_id", [[5.5, 4.0]])).first()
+    assert coder.codebooks.decode(np.array([list(row.code)])).tolist() == [[5, 4]]
     assert row.sq_error == 0.25
 
 
+def test_rotated_offsets_give_closer_codes_and_shorter_lists(spark, tmp_path):
+    random = np.random.default_rng(0)
+    axes = np.linalg.qr(random.standard_normal((16, 16)))[0] * 0.7 ** np.arange(16)[:, None]
+    points = 3 * random.standard_normal((12, 16))[random.integers(12, size=6000)]
+    points = (points + random.standard_normal((6000, 16)) @ axes).astype(np.float32)
+    vectors = as_deliveries(spark, points.tolist()).checkpoint()
+    centroids = train_centroids(vectors, n_lists=24)
+    Coder.for_offsets(vectors, centroids, n_bytes=2).save(tmp_path)
+
+    def error_and_short_list(coder):
+        coded = coder.encode(vectors).checkpoint()
+        rows = coded.orderBy("doc_id").selectExpr("struct(list_id, code)", "sq_error").toArrow()
+        errors = np.square(points - coder.decode(rows[0])).sum(axis=1)
+        assert np.allclose(errors, rows["sq_error"])
+        return np.array([errors.mean(), candidates_for_recall(coded, coder, 0.98)])
+
+    whole = error_and_short_list(Coder(centroids, train_codebooks(vectors, n_bytes=2)))
+    assert (error_and_short_list(Coder.load(tmp_path)) < 0.6 * whole).all()
+
+
 def test_coarse_codes_get_short_lists_that_are_long_enough(spark, tmp_path):
     points = np.random.default_rng(0).normal(size=(1530, 8)).tolist()
     vectors, queries = as_deliveries(spark, points[30:]), as_frame(spark, "query_id", points[:30])
     first_sign_only = Quantizer(np.array([[np.eye(8)[0], -np.eye(8)[0]]]))
-    index = CompressedIndex.build(vectors, first_sign_only, tmp_path, n_lists=1)
+    coder = Coder(train_centroids(vectors, n_lists=1), first_sign_only)
+    index = CompressedIndex.build(vectors, coder, tmp_path)
 
     def pairs(hits):
         return set(hits.select("query_id", "doc_id").collect())
