@@ -28,7 +28,7 @@ _WINDOWS = (
 )
 
 
-class _LiveTable(StreamJob):
+class LiveTable(StreamJob):
     """Upserts the rows that each batch changes in a streaming aggregate."""
 
     def read(self) -> DataFrame:
@@ -54,7 +54,7 @@ class _LiveTable(StreamJob):
 
 
 @dataclass(frozen=True)
-class RunProgress(_LiveTable):
+class RunProgress(LiveTable):
     """The progress, speed and time left of each of ``runs`` that has reported."""
 
     runs: DataFrame
@@ -80,7 +80,7 @@ class RunProgress(_LiveTable):
 
 
 @dataclass(frozen=True)
-class ThroughputWindows(_LiveTable):
+class ThroughputWindows(LiveTable):
     """The batches, runs and documents of the whole cluster, in windows of event time."""
 
     window_seconds: int = 600
