@@ -12,17 +12,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shardloom.encoders.spec import DEFAULT_BATCH_SIZE, DEFAULT_MODEL, EncoderSpec
+from shardloom.operators.search.list_upkeep import rebalance_lists
+from shardloom.operators.search.vector_index import VectorIndex
 from shardloom.plans.classify import train_model
 from shardloom.plans.embed import EmbeddingOutput, embed_corpus
 from shardloom.plans.embed_dump import embed_dump
 from shardloom.plans.export import export_tables
 from shardloom.plans.prepare import Dump, prepare_corpus
 from shardloom.plans.shards import rebalance, validate_dump, validate_shard_folder
-from shardloom.plans.tfidf import compute_tfidf
-from shardloom.plans.vector_store import train_index
+from shardloom.plans.tfidf import compute_tfidf, write_similar_documents
+from shardloom.plans.vector_store import refresh_index, train_index
 from shardloom.plans.waves import WHOLE_RUN, RunOptions
 from shardloom.runtime import storage
 from shardloom.sources.tables import VECTOR_DIMENSION, write_table
+from shardloom.sources.tar_index import MemberIndex
 from shardloom.sources.tar_reader import find_shards, read_archives
 
 
@@ -77,16 +80,46 @@ def _train_index(spark: SparkSession, args: argparse.Namespace) -> None:
     train_index(_table(spark, args.input), args.output, args.dimension, args.lists)
 
 
+def _refresh_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the index in --output match a table like doc_vectors, without retraining."""
+    refresh_index(VectorIndex.load(spark, args.output), _table(spark, args.input), args.dimension)
+
+
+def _rebalance_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split and merge the lists of an index until all lie within --list_sizes."""
+    index, dissolved, created, removable = rebalance_lists(
+        VectorIndex.load(spark, args.input), *args.list_sizes
+    )
+    print(f"{len(dissolved)} lists dissolved, {len(created)} created; {index.probing}")
+    for folder in removable:
+        print(f"no longer read: {folder}")
+
+
+def _similar(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Link the documents of a table like corpus_docs whose cosine reaches --threshold."""
+    write_similar_documents(_table(spark, args.input), args.output, args.threshold)
+
+
 def _train_model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a topic classifier on a Parquet table like corpus_docs and its --labels."""
     train_model(_table(spark, args.input), _table(spark, args.labels), args.output)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn a folder of output shards into the tables corpus_docs and doc_vectors."""
+    """Turn a folder of output shards into tables, or bring those up to date."""
     export_tables(EmbeddingOutput(spark, args.input), args.output)
 
 
+def _padding(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the padding that a --token_budget saved in a folder of output shards."""
+    EmbeddingOutput(spark, args.input).report_padding().groupBy().sum().show()
+
+
+def _index_members(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store or update where each member lies in a folder of shards."""
+    MemberIndex.build(spark, args.input, args.output).unreadable().show(truncate=False)
+
+
 def _validate_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a verdict on each file of a dump."""
     write_table(validate_dump(spark, args.input), args.output).groupBy("status").count().show()
@@ -126,8 +159,13 @@ MODES = {
     "embed_dump": _embed_dump,
     "tfidf": _tfidf,
     "train_index": _train_index,
+    "refresh_index": _refresh_index,
+    "rebalance_index": _rebalance_index,
+    "similar": _similar,
     "train_model": _train_model,
     "export": _export,
+    "padding": _padding,
+    "index_members": _index_members,
     "validate_dump": _validate_dump,
     "validate_shards": _validate_shards,
     "rebalance": _rebalance,
@@ -147,7 +185,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--output", "--output_dir", help="embedding defaults to INPUT_embeddings")
     parser.add_argument("--query", type=_find_query, help="such as search.exact_search")
     parser.add_argument(
-        "--dimension", type=int, default=VECTOR_DIMENSION, help="for train_index and query"
+        "--dimension", type=int, default=VECTOR_DIMENSION, help="for the indexes and query"
     )
 
     runs = parser.add_argument_group("prepare, embedding and embed_dump")
@@ -164,18 +202,23 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     encoder.add_argument("--model_name", default=DEFAULT_MODEL)
     encoder.add_argument("--model_dir", help="a folder that holds a folder per model")
     encoder.add_argument("--batch_size", type=int, default=DEFAULT_BATCH_SIZE)
+    encoder.add_argument("--token_budget", type=int, help="the most tokens of a padded batch")
     encoder.add_argument("--float16", action="store_true", help="use half precision")
     encoder.add_argument("--skip_bad_members", action="store_true", help="rather than their shards")
 
-    training = parser.add_argument_group("train_index and train_model")
+    training = parser.add_argument_group("indexes and models")
     training.add_argument("--lists", type=int, help="the root of the number of vectors by default")
+    training.add_argument("--list_sizes", type=int, nargs=2, metavar=("MIN", "MAX"))
+    training.add_argument("--threshold", type=float, default=0.6, help="the least cosine of a link")
     training.add_argument("--labels", help="a Parquet table with doc_id and topic")
 
     args = parser.parse_args(argv)
-    if args.mode != "embedding" and args.output is None:
+    if args.mode not in ("embedding", "padding", "rebalance_index") and args.output is None:
         parser.error(f"mode {args.mode} needs --output")
     if args.mode == "train_model" and args.labels is None:
         parser.error("mode train_model needs --labels")
+    if args.mode == "rebalance_index" and args.list_sizes is None:
+        parser.error("mode rebalance_index needs --list_sizes")
     if args.mode == "query" and args.query is None:
         parser.error("mode query needs --query")
     if args.mode in ("embedding", "embed_dump"):

@@ -6,7 +6,9 @@ from shardloom.cli import main
 from shardloom.encoders import EncoderSpec
 from shardloom.operators.embedding import embed
 from shardloom.operators.search.vector_index import VectorIndex
+from shardloom.plans.export import IDS_PER_SHARD
 from shardloom.sources.embedding_shards import read_embedding_shards
+from shardloom.sources.tar_index import MemberIndex
 from tests.support.made_up import document, write_rows, write_tree
 
 
@@ -14,7 +16,7 @@ def test_from_a_dump_to_an_index_and_a_classifier(spark, tmp_path, monkeypatch):
     monkeypatch.chdir(tmp_path)
     texts = {"AA/file": ["spark data", "spark", "data"], "AB/file": ["index shard"]}
     write_tree(tmp_path / "dump", {f: b"\n".join(map(document, t)) for f, t in texts.items()})
-    write_rows(tmp_path / "labels", "doc_topics", [(1, "engine"), (3, "storage")])
+    write_rows(tmp_path / "labels", "doc_topics", [(1, "engine"), (IDS_PER_SHARD + 1, "storage")])
     commands = [
         "validate_dump --input dump --output dump_report",
         "prepare --input dump --output uneven",
@@ -22,10 +24,15 @@ def test_from_a_dump_to_an_index_and_a_classifier(spark, tmp_path, monkeypatch):
         "rebalance --input uneven --output shards",
         "tfidf --tar_file shards/data-000001-000002.tar --output_dir terms",
         "embedding --input shards --model_name hash-64 --batch_size 1024 --float16",
-        "embed_dump --input dump --output direct --model_name hash-64",
+        "embed_dump --input dump --output direct --model_name hash-64 --token_budget 3",
+        "padding --input direct",
+        "index_members --input shards --output offsets",
         "export --input shards_embeddings --output tables",
         "query --query monitoring.embedding_run_summary --input tables --output runs",
         "train_index --input tables/doc_vectors.parquet --output index",
+        "refresh_index --input tables/doc_vectors.parquet --output index",
+        "rebalance_index --input index --list_sizes 1 1",
+        "similar --input tables/corpus_docs.parquet --output similar --threshold 0.7",
         "train_model --input tables/corpus_docs.parquet --labels labels --output classifier",
     ]
     for command in commands:
@@ -35,12 +42,14 @@ def test_from_a_dump_to_an_index_and_a_classifier(spark, tmp_path, monkeypatch):
         return spark.read.parquet(str(tmp_path / name))
 
     assert read_embedding_shards(spark, "direct").count() == 4
+    assert read("direct_reports/padding.parquet").count() == read("similar/links").count() == 2
+    assert MemberIndex.load(spark, "offsets").entries().count() == 4
     assert read("terms/weights").count() == 3
     assert all(row.half_precision for row in read("tables/doc_vectors.parquet").collect())
     assert {row.status for row in read("runs").collect()} == {"complete"}
     question = spark.createDataFrame([(1, "which shard")], "query_id bigint, text string")
     hits = VectorIndex.load(spark, "index").search(embed(question, EncoderSpec("hash-64")), k=1)
-    assert [hit.doc_id for hit in hits.collect()] == [3]
+    assert [hit.doc_id for hit in hits.collect()] == [IDS_PER_SHARD + 1]
     topics = [row.predicted for row in sorted(read("classifier/predictions").collect())]
     assert topics == ["engine", "engine", "engine", "storage"]
 
@@ -58,6 +67,7 @@ def test_a_failed_shard_shows_in_the_exit_code(spark, tmp_path, capsys):
         ("--mode embedding --input x --model_name unknown", "unknown model"),
         ("--mode query --input x --output y --query search", "unknown query"),
         ("--mode tfidf --input x", "needs --output"),
+        ("--mode rebalance_index --input x", "needs --list_sizes"),
         ("--mode train_model --input x --output y", "needs --labels"),
     ],
 )
