@@ -223,7 +223,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         parser.error("mode query needs --query")
     if args.mode in ("embedding", "embed_dump"):
         try:
-            args.spec = EncoderSpec(args.model_name, args.batch_size, args.float16, args.model_dir)
+            args.spec = EncoderSpec(
+                args.model_name, args.batch_size, args.float16, args.model_dir, args.token_budget
+            )
         except (ValueError, ImportError) as error:
             parser.error(str(error))
     return args
