@@ -54,7 +54,10 @@ def overwrite_partitions(
 
 def overwrite_table(rows: DataFrame, folder: Location, table: str) -> None:
     """The same for a whole table without partitions."""
-    whole = F.lit("").alias("_partition")
+    whole, first = F.lit("").alias("_partition"), storage.join(folder, table, _part_name(0))
+    if storage.stat(first) is None:
+        # Readers then find the schema even if there are no rows.
+        storage.write_parquet(first, rows.limit(0).toArrow())
     with staged(folder, b"") as staging:
         overwrite = _Overwrite(staging, {table: rows.columns}, column=None)
         overwrite.run(rows.select(whole, "*"), rows.sparkSession.range(0, 1, 1, 1).select(whole))
@@ -105,11 +108,14 @@ class _Overwrite:
                     _empty_parts_from(number, folder)
                 else:
                     storage.make_folder(folder)
-                    file = f"{partition}/part-{number:05d}.parquet"
-                    self.staging.publish(file, f"{draft}-{table}")
+                    self.staging.publish(f"{partition}/{_part_name(number)}", f"{draft}-{table}")
         return iter(())
 
 
+def _part_name(number: int) -> str:
+    return f"part-{number:05d}.parquet"
+
+
 def _empty_parts_from(first_unused: int, folder: str) -> None:
     for entry in storage.list_folder(folder, missing_ok=True):
         if (part := _PART.fullmatch(entry.name)) and int(part[1]) >= first_unused:

@@ -46,7 +46,9 @@ def test_only_the_named_partitions_are_overwritten(spark, tmp_path):
 
 
 def test_a_write_that_fails_publishes_nothing(spark, tmp_path):
-    overwrite_table(spark.range(0, 9, 1, 3), tmp_path / "tables", "ids")
+    for n_rows in (0, 9):
+        overwrite_table(spark.range(0, n_rows, 1, 3), tmp_path / "tables", "ids")
+        assert spark.read.parquet(str(tmp_path / "tables" / "ids")).count() == n_rows
     before = files_in(tmp_path / "tables")
     failing = spark.range(0, 9, 1, 3).selectExpr("if(id < 8, -id, raise_error('made up')) AS id")
     with pytest.raises(Exception, match="made up"):
