@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardloom.encoders import EncoderSpec
 from shardloom.functions.names import output_shard_name
-from shardloom.operators.articles import PLACE, articles_of, parse_lines
+from shardloom.operators.articles import PLACE, articles_of
 from shardloom.plans.embed import EmbeddingOutput
 from shardloom.plans.prepare import Dump, line_quarantine, place_in_shards
 from shardloom.plans.waves import WHOLE_RUN, RunOptions, Wave, run_in_waves
@@ -34,8 +34,7 @@ def embed_dump(
     quarantine = line_quarantine(output.spark, output_dir)
 
     def embed_wave(wave: Wave) -> DataFrame:
-        lines, unreadable = dump.read(wave)
-        judged = parse_lines(lines).selectExpr(
+        judged = dump.parse(wave).selectExpr(
             *PLACE,
             "outcome",
             "url",
@@ -44,8 +43,7 @@ def embed_dump(
             "if(embeddable, NULL, raw_line) AS raw_line",
         )
         with cached(judged):
-            rejects = judged.where("reason IS NOT NULL")
-            quarantine.add_new(rejects.unionByName(unreadable, allowMissingColumns=True))
+            quarantine.add_new(judged.where("reason IS NOT NULL"))
             articles = articles_of(judged)
             counts = articles.groupBy("subfolder").agg(
                 F.count("*").alias("n_samples"),

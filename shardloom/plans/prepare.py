@@ -34,38 +34,43 @@ _USUAL_LINE_BYTES = 4096
 class Dump:
     """The entries of a dump's root, and a way to read the subfolders of a wave.
 
-    ``read`` gives their lines, and the files that cannot be read, each with a reason. ``sizes``
-    has the n_bytes of a subfolder's files or lines.
+    ``read`` gives their lines, and a row without line_no for each file that is not UTF-8.
+    ``sizes`` has the n_bytes of a subfolder's files or lines.
     """
 
     entries: DataFrame
     sizes: DataFrame
-    read: Callable[[Wave], tuple[DataFrame, DataFrame]]
+    read: Callable[[Wave], DataFrame]
     root: Location | None = None
 
     @classmethod
     def on_disk(cls, spark: SparkSession, root: Location) -> Dump:
-        """The files at ``root/SUBFOLDER/FILE``."""
+        """The files at ``root/SUBFOLDER/FILE``. They are listed once, now."""
 
-        def read(wave: Wave) -> tuple[DataFrame, DataFrame]:
-            scan = read_text_files(list_files(wave.shards, root), root)
-            unreadable = with_place(scan.unreadable).withColumn("reason", F.lit("invalid_utf8"))
-            return with_place(scan.lines), unreadable
+        def read(wave: Wave) -> DataFrame:
+            of_wave = wave.part_of(files, "subfolder").drop("subfolder")
+            return with_place(read_text_files(of_wave, root).rows)
 
         entries = list_root(spark, root)
         subfolders = entries.where("is_dir").selectExpr("entry_name AS subfolder")
-        return cls(entries, with_place(list_files(subfolders, root)), read, root)
+        subfolder = F.substring_index("file_path", "/", 1)
+        files = checkpoint(list_files(subfolders, root).withColumn("subfolder", subfolder))
+        return cls(entries, files, read, root)
 
     @classmethod
     def in_tables(cls, entries: DataFrame, lines: DataFrame) -> Dump:
         """A dump with one row per line. Lines of unlisted subfolders are ignored."""
 
-        def read(wave: Wave) -> tuple[DataFrame, DataFrame]:
-            of_wave = wave.part_of(lines, "subfolder").withColumn("terminated", F.lit(True))
-            return of_wave, lines.select("subfolder", "file_name").limit(0)
+        def read(wave: Wave) -> DataFrame:
+            return wave.part_of(lines, "subfolder").withColumn("terminated", F.lit(True))
 
         return cls(entries, lines.withColumn("n_bytes", F.lit(_USUAL_LINE_BYTES)), read)
 
+    def parse(self, wave: Wave) -> DataFrame:
+        """The parsed lines of a wave. An unreadable file is rejected, as ``invalid_utf8``."""
+        status = F.expr("if(line_no IS NULL, 'invalid_utf8', status)")
+        return parse_lines(self.read(wave)).withColumn("status", status)
+
     def manifest_for(self, output_dir: Location) -> DataFrame:
         """The shard and n_bytes of each subfolder, for a job that writes to ``output_dir``."""
         places = output_dir, storage.parent(output_dir)
@@ -99,13 +104,12 @@ def pack_dump(dump: Dump, output_dir: Location, options: RunOptions = WHOLE_RUN)
     content = F.expr(r"CAST(concat(raw_line, if(terminated, '\n', '')) AS binary)")
 
     def pack(wave: Wave) -> DataFrame:
-        lines, unreadable = dump.read(wave)
         kept = [*PLACE, "raw_line", "terminated", "status", "outcome"]
-        with cached(parse_lines(lines).select(kept)) as parsed:
-            quarantine.add_new(rejects_of(parsed).unionByName(unreadable, allowMissingColumns=True))
+        with cached(dump.parse(wave).select(kept)) as parsed:
+            quarantine.add_new(rejects_of(parsed))
             members = place_in_shards(articles_of(parsed), wave).withColumn("content", content)
             written = write_tar_segments(members, output_dir, wave.shards)
-            counts = checkpoint(count_outcomes(parsed, "subfolder"))
+            counts = checkpoint(count_outcomes(parsed.where("line_no IS NOT NULL"), "subfolder"))
         return (
             wave.shards.select("subfolder", "shard")
             .join(counts.drop("n_articles"), "subfolder", "left")

@@ -1,9 +1,10 @@
 """Numbered lines of the text files in a dump.
 
 Spark's text source gives no line numbers, hides names that start with ``_`` or ``.``, drops
-byte-order marks and passes invalid UTF-8, and each of those would change article numbers. Here
-files are cut into chunks of whole lines, which any task can read. A first pass counts and checks
-each chunk, and the counts tell the second pass at which line it starts.
+byte-order marks and passes invalid UTF-8, and each of those would change article numbers. Here a
+small file is read and checked in one go. A large one is cut into chunks of whole lines, which any
+task can read. A first pass counts and checks each chunk, and the counts tell the second pass at
+which line it starts.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardloom.runtime import storage
-from shardloom.runtime.batches import Batches, batches_of, map_batches, rows_of
+from shardloom.runtime.batches import Batches, batches_of, gathered, map_batches, rows_of
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint, task_count
 
@@ -28,6 +29,9 @@ _LINE_ENDING = re.compile(rb"\r\n|\r|\n")
 _SEEK_BYTES = 64 << 10
 _CHUNKS = "file_path string, start bigint, n_bytes bigint, n_lines bigint, readable boolean"
 _LINES = "file_path string, line_no bigint, raw_line string, terminated boolean"
+_LINE_TYPES = pa.schema(
+    dict(file_path=pa.string(), line_no=pa.int64(), raw_line=pa.string(), terminated=pa.bool_())
+)
 
 
 @dataclass(frozen=True)
@@ -36,11 +40,13 @@ class TextScan:
 
     ``lines`` has file_path, line_no (from 0), raw_line (without its ending) and terminated
     (whether it had one). ``unreadable`` has the file_path of each file that is not valid UTF-8;
-    such a file gives no lines at all.
+    such a file gives no lines at all. ``rows`` has both in a single pass: an unreadable file is
+    one row without a line.
     """
 
     lines: DataFrame
     unreadable: DataFrame
+    rows: DataFrame
 
 
 def list_root(spark: SparkSession, root: Location) -> DataFrame:
@@ -91,30 +97,38 @@ def read_text_files(files: DataFrame, root: Location, chunk_bytes: int = CHUNK_B
     """Read the listed files, in as many tasks as their bytes call for. Large files are shared."""
     spark, root = files.sparkSession, storage.qualify(root)
     filled = checkpoint(files.where("n_bytes > 0"))
-    tasks = task_count(spark, filled.agg(F.sum("n_bytes")).first()[0] or 0)
-    ranges = filled.selectExpr(
-        "file_path", f"explode(sequence(0L, n_bytes - 1, {chunk_bytes}L)) AS start"
-    )
-    measured = map_batches(
-        ranges.repartition(tasks, "file_path", "start"),
-        partial(_measure_chunks, root=root, chunk_bytes=chunk_bytes),
-        _CHUNKS,
+    n_bytes, largest = filled.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
+    tasks = task_count(spark, n_bytes or 0)
+
+    def measure(ranges: DataFrame) -> DataFrame:
+        dealt = ranges.select("file_path", "start").repartition(tasks, "file_path", "start")
+        return map_batches(dealt, lambda some: _measure_chunks(some, root, chunk_bytes), _CHUNKS)
+
+    chunks = filled.where(F.col("n_bytes") <= chunk_bytes).selectExpr(
+        "file_path", "0L AS start", "n_bytes", "0L AS first_line", "boolean(NULL) AS readable"
     )
+    unreadable = measure(chunks).where("NOT readable").select("file_path")
+    if (largest or 0) > chunk_bytes:
+        starts = F.expr(f"explode(sequence(0L, n_bytes - 1, {chunk_bytes}L))")
+        large = filled.where(F.col("n_bytes") > chunk_bytes).withColumn("start", starts)
+        cut = checkpoint(_numbered(measure(large)))
+        chunks = chunks.union(cut.select(chunks.columns))
+        unreadable = unreadable.union(cut.where("NOT readable").select("file_path"))
+    dealt = chunks.repartition(tasks, "file_path", "start")
+    rows = map_batches(dealt, lambda some: gathered(_read_chunks(some, root)), _LINES)
+    return TextScan(rows.where("line_no IS NOT NULL"), unreadable, rows)
+
+
+def _numbered(measured: DataFrame) -> DataFrame:
+    """Give each chunk its first_line. Of a file with any bad chunk, only the first chunk stays."""
     in_file = Window.partitionBy("file_path")
     lines_so_far = F.sum("n_lines").over(in_file.orderBy("start"))
-    chunks = checkpoint(
-        measured.where("n_bytes > 0").withColumns(
-            {
-                "first_line": lines_so_far - F.col("n_lines"),
-                "readable": F.bool_and("readable").over(in_file),
-            }
-        )
-    )
-    sound = chunks.where("readable").select("file_path", "start", "n_bytes", "first_line")
-    lines = map_batches(
-        sound.repartition(tasks, "file_path", "start"), partial(_read_chunks, root=root), _LINES
+    return (
+        measured.where("n_bytes > 0")
+        .withColumn("first_line", lines_so_far - F.col("n_lines"))
+        .withColumn("readable", F.bool_and("readable").over(in_file))
+        .where("readable OR start = 0")
     )
-    return TextScan(lines, chunks.where("NOT readable AND start = 0").select("file_path"))
 
 
 def split_text_files(files: DataFrame) -> TextScan:
@@ -131,7 +145,8 @@ def split_text_files(files: DataFrame) -> TextScan:
             r"endswith(line, '\n') OR endswith(line, '\r') AS terminated",
         )
     )
-    return TextScan(lines, texts.where("NOT is_valid_utf8(text)").select("file_path"))
+    unreadable = texts.where("NOT is_valid_utf8(text)").select("file_path")
+    return TextScan(lines, unreadable, lines.unionByName(unreadable, allowMissingColumns=True))
 
 
 def _list_subfolders(batches: Batches, root: str, recursive: bool) -> Batches:
@@ -181,9 +196,12 @@ def _measure_chunks(batches: Batches, root: str, chunk_bytes: int) -> Batches:
 
 
 def _read_chunks(batches: Batches, root: str) -> Batches:
-    for file_path, start, n_bytes, first_line in rows_of(batches):
+    for file_path, start, n_bytes, first_line, readable in rows_of(batches):
         with storage.open_read(storage.join(root, file_path)) as file:
             content = file.read_at(n_bytes, start)
+        if not (_is_utf8(content) if readable is None else readable):
+            yield pa.RecordBatch.from_pylist([{"file_path": file_path}], _LINE_TYPES)
+            continue
         lines = content.splitlines()
         terminated = np.ones(len(lines), dtype=bool)
         terminated[-1] = content.endswith((b"\r", b"\n"))

@@ -26,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # With isolation, tasks ask the application for every class that generated code names.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # On tables this small, compiling code thoroughly takes longer than running it.
         .config("spark.driver.extraJavaOptions", _QUICK_START)
         .getOrCreate()

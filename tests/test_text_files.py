@@ -77,7 +77,7 @@ def test_a_dump_on_disk_is_validated_file_by_file(spark, tmp_path):
     )
 
 
-def test_both_passes_take_more_tasks_for_more_bytes(spark, tmp_path, monkeypatch):
+def test_all_passes_take_more_tasks_for_more_bytes(spark, tmp_path, monkeypatch):
     (tmp_path / "AA").mkdir()
     (tmp_path / "AA" / "lines").write_bytes(b"123456789\n" * 120)
     monkeypatch.setattr(workspace, "TASK_BYTES", 100)
@@ -91,4 +91,10 @@ def test_both_passes_take_more_tasks_for_more_bytes(spark, tmp_path, monkeypatch
     monkeypatch.setattr(text_files, "map_batches", counting)
 
     assert scan_jsonl_tree(spark, tmp_path, chunk_bytes=50).lines.count() == 120
-    assert n_tasks == [12, 12]
+    assert n_tasks == [12, 12, 12]
+
+
+def test_small_files_are_read_only_when_their_lines_are_asked_for(spark, tmp_path):
+    scan = scan_jsonl_tree(spark, write_tree(tmp_path, {"a/one": b"1\n2", "a/two": b"\xff"}))
+    write_tree(tmp_path, {"a/one": b"\xff\xff\xff", "a/two": b"3"})
+    assert sorted(scan.rows.collect()) == [("a/one", None, None, None), ("a/two", 0, "3", False)]
