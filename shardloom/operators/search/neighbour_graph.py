@@ -5,8 +5,8 @@ circle of those that it links to and those that link to it. The members of a cir
 with each other, and each keeps the best that it has met. Only pairs with a link that is fresh from
 the round before are compared, so rounds get cheaper as the graph settles.
 
-The work per document depends on the graph's degree and the number of rounds, and not on the size
-of the corpus. A document that very many link to draws a few of them anew in each round.
+A round's work per document depends on the graph's degree, and not on the size of the corpus. A
+document that very many link to deals them into several circles, each with all its own neighbours.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from shardloom.operators.ordering import number_rows
 from shardloom.operators.reduce import sample_by_hash
 from shardloom.operators.search.local_join import Circles, Links
 from shardloom.operators.search.nearest import AUDIT_SIZE, SCORE_TOLERANCE, nearest
-from shardloom.operators.skew import top_k
+from shardloom.operators.skew import lookup
 from shardloom.runtime.batches import (
     Batches,
     from_matrix,
@@ -39,6 +39,8 @@ from shardloom.runtime.workspace import checkpoint, task_count
 
 _START_ORDERS = 6
 _SIGN_BITS = 62
+# For each link of a document: the members of a first circle, and the reverse links of a later one.
+_START_PER_FORWARD = 4
 _REVERSE_PER_FORWARD = 2
 # The vector components that a task may have to hold for the circles of one block.
 _BLOCK_COMPONENTS = 1 << 24
@@ -78,7 +80,7 @@ class NeighbourGraph:
         descent = _Descent(vectors.select("doc_id", "embedding"), n_docs, dimension)
         audit = _Audit.of(vectors, n_docs, min(k, n_docs - 1))
         degree, reached = math.ceil(_WIDENING * k), 0.0
-        circles = descent.first_circles(2 * degree)
+        circles = descent.first_circles(degree)
         for turn in count(1):
             links = descent.improve(links, circles, degree)
             before, (reached, n_pairs) = reached, audit.measure(links)
@@ -88,23 +90,23 @@ class NeighbourGraph:
             if turn > 1 and reached - before < _MIN_PROGRESS * min(before, 1 - before):
                 # Fresh circles from outside also join up parts of the graph that have no link.
                 degree = math.ceil(_WIDENING * degree)
-                circles = descent.first_circles(2 * degree)
+                circles = descent.first_circles(degree)
                 reached = 0.0
             else:
-                circles = descent.circles_around(links, degree, turn)
+                circles = descent.circles_around(links, degree)
 
 
 @dataclass(frozen=True)
 class _Descent:
-    """The steps of a round. A circle is a ``hub``, its ``members`` and how many are fresh."""
+    """The steps of a round. A circle has a ``key``, its ``members`` and how many are fresh."""
 
     vectors: DataFrame
     n_docs: int
     dimension: int
 
-    def first_circles(self, size: int) -> DataFrame:
+    def first_circles(self, degree: int) -> DataFrame:
         """Consecutive documents in several orders by their sides of random hyperplanes."""
-        shape = self.dimension, _START_ORDERS * _SIGN_BITS
+        size, shape = _START_PER_FORWARD * degree, (self.dimension, _START_ORDERS * _SIGN_BITS)
         planes = np.random.default_rng(size).standard_normal(shape)
 
         def sign_codes(points: np.ndarray) -> tuple:
@@ -116,30 +118,33 @@ class _Descent:
         ranked, _ = number_rows(listed, ["order_no", "code", "doc_id"], "rank")
         per_order = max(self.n_docs // size, 1)
         place = f"least(rank % {self.n_docs} div {size}, {per_order - 1})"
-        return ranked.groupBy(F.expr(f"order_no * {per_order}L + {place} AS hub")).agg(
+        return ranked.groupBy(F.expr(f"order_no * {per_order}L + {place} AS key")).agg(
             F.collect_list("doc_id").alias("members"), F.count("*").cast("int").alias("n_fresh")
         )
 
     @staticmethod
-    def circles_around(links: DataFrame, degree: int, turn: int) -> DataFrame:
-        """Each document's own neighbours, and some of those that link to it, fresh ones first."""
+    def circles_around(links: DataFrame, degree: int) -> DataFrame:
+        """Each document's own neighbours with those that link to it, fresh ones first."""
         ends = links.selectExpr("doc_id", "inline(arrays_zip(ids, fresh)) AS (hub, fresh)")
-        draw = [F.desc("fresh"), F.xxhash64("doc_id", "hub", F.lit(turn))]
+        n_circles = F.expr(f"ceil(count(*) / {_REVERSE_PER_FORWARD * degree}) AS n_circles")
+        crowded = checkpoint(ends.groupBy("hub").agg(n_circles).where("n_circles > 1"))
         reverse = (
-            top_k(ends, ["hub"], draw, _REVERSE_PER_FORWARD * degree, "place")
-            .groupBy("hub")
+            lookup(ends, crowded, ["hub"], "left")
+            .groupBy("hub", F.expr("pmod(xxhash64(doc_id, hub), nvl(n_circles, 1)) AS circle"))
             .agg(
                 F.expr("collect_list(if(fresh, doc_id, NULL)) AS fresh_linking"),
                 F.expr("collect_list(doc_id) AS linking"),
             )
         )
-        fresh = "array_union(filter(ids, (id, n) -> fresh[n]), coalesce(fresh_linking, array()))"
-        everyone = "array_union(fresh_members, concat(ids, coalesce(linking, array())))"
+        fresh = "array_union(filter(ids, (id, n) -> fresh[n]), nvl(fresh_linking, array()))"
+        everyone = "array_union(fresh_members, concat(ids, nvl(linking, array())))"
         return (
             links.withColumnRenamed("doc_id", "hub")
-            .join(reverse.hint("merge"), "hub", "left")
-            .withColumn("fresh_members", F.expr(fresh))
-            .selectExpr("hub", f"{everyone} AS members", "size(fresh_members) AS n_fresh")
+            .join(crowded.hint("merge"), "hub", "left")
+            .withColumn("circle", F.expr("explode(sequence(0L, nvl(n_circles, 1) - 1))"))
+            .join(reverse.hint("merge"), ["hub", "circle"], "left")
+            .selectExpr("xxhash64(hub, circle) AS key", f"{fresh} AS fresh_members", "*")
+            .selectExpr("key", f"{everyone} AS members", "size(fresh_members) AS n_fresh")
             .where("n_fresh > 0")
         )
 
@@ -151,7 +156,7 @@ class _Descent:
         """
         per_hub = (1 + _REVERSE_PER_FORWARD) * degree * max(self.dimension, 8 * degree)
         n_blocks = max(task_count(links.sparkSession), self.n_docs * per_hub // _BLOCK_COMPONENTS)
-        circles = checkpoint(circles.selectExpr(f"pmod(xxhash64(hub), {n_blocks}) AS block", "*"))
+        circles = checkpoint(circles.selectExpr(f"pmod(xxhash64(key), {n_blocks}) AS block", "*"))
         wanted = circles.selectExpr("block", "explode(members) AS doc_id").groupBy("doc_id")
         floor = f"coalesce(get(scores, {degree - 1}), double('-inf')) AS floor"
         guests = (
