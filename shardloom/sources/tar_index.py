@@ -21,7 +21,7 @@ from shardloom.operators.skew import lookup
 from shardloom.runtime import storage
 from shardloom.runtime.batches import Batches, gathered, groups_of, map_batches, rows_of
 from shardloom.runtime.storage import Location
-from shardloom.runtime.workspace import checkpoint, ship_package, task_count
+from shardloom.runtime.workspace import checkpoint, scratch_location, ship_package, task_count
 from shardloom.sources import tar_reader, tar_walk
 from shardloom.sources.tables import stamp_table, write_table
 from shardloom.sources.tar_fetch import FETCHED, fetch_entries
@@ -161,15 +161,17 @@ class MemberIndex:
         """The folder's members as they are now, each with the ``bytes_read`` to get it.
 
         Comparisons of shard, member_pos and member_name with constants skip files and bytes, for
-        which this turns on the session's filter pushdown into Python sources. Spark keeps one set
-        of pushed filters per table, so a query that scans it twice must call this twice.
+        which this turns on the session's filter pushdown into Python sources. A table that is
+        scanned with differing filters skips only by those in common, so take a new one for each.
         """
         spark = self.catalog.sparkSession
         ship_package(spark)
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
         spark.dataSource.register(TarMembers)
-        # A scan without any filter would be given the filters of the scan before it.
-        return spark.read.format(TarMembers.name()).load(self.folder).where("shard IS NOT NULL")
+        note = scratch_location(spark, "pushed-filters")
+        members = spark.read.format(TarMembers.name()).load(self.folder, note=note)
+        # A scan without any filter would not be planned anew, but get the reader of the last one.
+        return members.where("shard IS NOT NULL")
 
 
 def _locate_parts(batches: Batches, folder: str) -> Batches:

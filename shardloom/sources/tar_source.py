@@ -42,7 +42,7 @@ _COMPARISONS = {
 
 
 class TarMembers(ds.DataSource):
-    """``spark.read.format("tar_members").load(index_folder)``."""
+    """Its ``path`` is an index's folder, and its ``note`` a location that it alone may use."""
 
     @classmethod
     def name(cls) -> str:
@@ -52,7 +52,7 @@ class TarMembers(ds.DataSource):
         return FETCHED
 
     def reader(self, schema: object) -> TarMemberReader:
-        return TarMemberReader(self.options["path"])
+        return TarMemberReader(self.options["path"], self.options["note"])
 
 
 @dataclass
@@ -64,14 +64,22 @@ class _Piece(ds.InputPartition):
 
 
 class TarMemberReader(ds.DataSourceReader):
-    def __init__(self, index_folder: str) -> None:
-        self._index = index_folder
+    def __init__(self, index_folder: str, note: str) -> None:
+        self._index, self._note = index_folder, note
         self._settings = storage.read_json(storage.join(index_folder, SETTINGS_FILE))
         self._filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
-        self._filters = [each for each in filters if _as_expression(each) is not None]
-        return [each for each in filters if each not in self._filters]
+        """Skip by the filters that all scans of this table have had, and let Spark apply them all.
+
+        Where a query scans one table twice, Spark runs both scans with the reader that it planned
+        last. So that reader must not skip anything that an earlier one wanted.
+        """
+        usable = {repr(each): each for each in filters if _as_expression(each) is not None}
+        earlier = storage.read_json(self._note) if storage.stat(self._note) else usable
+        self._filters = [usable[name] for name in earlier if name in usable]
+        storage.write_json(self._note, list(map(repr, self._filters)))
+        return filters
 
     def partitions(self) -> list[_Piece]:
         stamps = shard_stamps(self._settings["shards"])

@@ -42,7 +42,8 @@ def index(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def full_scan(spark, index):
-    return scan_tar_shards(spark, index.shards_dir).where("fault IS NULL").drop("fault").checkpoint()
+    scan = scan_tar_shards(spark, index.shards_dir)
+    return scan.where("fault IS NULL").drop("fault").checkpoint()
 
 
 @pytest.mark.parametrize(
@@ -61,6 +62,12 @@ def test_the_table_and_a_fetch_equal_the_full_scan(index, full_scan, condition):
     assert_same_rows(index.fetch(condition).members.collect(), expected)
 
 
+def test_two_scans_in_one_query_keep_their_own_filters(index):
+    table = index.table()
+    first, second = (table.where(f"member_pos = {n}") for n in (50, 60))
+    assert sorted(row.member_pos for row in first.union(second).collect()) == [50, 60]
+
+
 def test_unreadable_archives_are_reported(index):
     assert dict(index.unreadable().collect()) == {
         "data-cut.tar": "cut_or_damaged",
@@ -77,11 +84,12 @@ def test_a_filter_on_position_skips_the_bytes_of_other_members(index):
     assert table.count() == len(LARGE) + 2 * len(SMALL) + 5
 
 
-def test_a_filter_opens_only_the_files_that_can_pass_it(index, monkeypatch):
-    reader, opened, open_read = TarMemberReader(index.folder), [], storage.open_read
+def test_a_filter_opens_only_the_files_that_can_pass_it(index, monkeypatch, tmp_path):
+    reader = TarMemberReader(index.folder, str(tmp_path / "note"))
+    opened, open_read = [], storage.open_read
     pushed = [ds.EqualTo(("shard",), "data-large.tar"), ds.GreaterThan(("member_pos",), 198)]
     left_to_spark = [ds.EqualTo(("is_file",), True), ds.Not(ds.In(("member_pos",), (1, None)))]
-    assert reader.pushFilters(pushed + left_to_spark) == left_to_spark
+    assert reader.pushFilters(pushed + left_to_spark) == pushed + left_to_spark
     pieces = reader.partitions()
 
     monkeypatch.setattr(storage, "open_read", lambda at: opened.append(at) or open_read(at))
