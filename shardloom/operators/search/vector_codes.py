@@ -70,7 +70,7 @@ class Coder:
         return cls(centroids, train_codebooks(offsets, n_bytes), rotation)
 
     def encode(self, vectors: DataFrame) -> DataFrame:
-        """Add each vector's list_id and binary ``code``, and the sq_error of what they stand for."""
+        """Add each vector's list_id and binary ``code``, and the sq_error that they leave."""
 
         def code_all(points: np.ndarray) -> tuple:
             lists, offsets = _offsets(points, self.centroids)

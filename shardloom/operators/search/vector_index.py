@@ -105,7 +105,7 @@ def with_probes(
 
 
 class Probing(NamedTuple):
-    """How many lists a search probes, and the audited recall and share of vectors that it scores."""
+    """How many lists a search probes, with the audited recall and share of vectors scored."""
 
     n_probe: int
     recall: float = math.nan

@@ -93,9 +93,9 @@ class RankedIndex:
         group = F.pmod(F.xxhash64("query_id"), F.lit(n_groups))
         by_group = (self._search_group(asked.where(group == n), k) for n in range(n_groups))
         found = reduce(DataFrame.union, map(checkpoint, by_group))
-        hits = found.selectExpr("query_id", "inline(arrays_zip(doc_ids, scores)) AS (doc_id, score)")
+        each_hit = "inline(arrays_zip(doc_ids, scores)) AS (doc_id, score)"
         counts = found.selectExpr("zeroifnull(sum(n_scored))", "zeroifnull(sum(n_skipped))")
-        return Ranking(best_hits(hits, k), *counts.first())
+        return Ranking(best_hits(found.selectExpr("query_id", each_hit), k), *counts.first())
 
     def _weighed(self, counts: DataFrame, k: int) -> DataFrame:
         """Each query's terms and unit-length weights, and a floor for its ``k``-th best score.
@@ -103,9 +103,9 @@ class RankedIndex:
         The ``k`` best blocks of any one term hold ``k`` documents that reach their max_weight. So
         the floor is found without reading a posting, and tasks can skip blocks from the start.
         """
-        maxima = self.stored.look_up_all(counts).where("idf > 0").select("term", "idf", "max_weight")
+        maxima = self.stored.look_up_all(counts).select("term", "idf", "max_weight")
         known = checkpoint(
-            top_k(maxima, ["term"], [F.desc("max_weight")], k, "place")
+            top_k(maxima.where("idf > 0"), ["term"], [F.desc("max_weight")], k, "place")
             .groupBy("term", "idf")
             .agg(F.expr(f"max(if(place = {k}, max_weight, 0)) AS assured"))
         )

@@ -128,7 +128,8 @@ WITH {_COSINES}, {sql.ranked("hits", "FROM cosines", 10)}
 def term_index_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same hits from a stored inverted index, skipping the blocks that cannot change them."""
     index = RankedIndex.build(inputs.corpus(spark, tables_dir), scratch_location(spark, "ranked"))
-    hits, n_scored, n_skipped = index.search(read_table(spark, tables_dir, "search_queries"), N_HITS)
+    queries = read_table(spark, tables_dir, "search_queries")
+    hits, n_scored, n_skipped = index.search(queries, N_HITS)
     _log.info("the searches scored %d blocks and skipped %d", n_scored, n_skipped)
     return hits
 

@@ -105,9 +105,10 @@ def _with_clock(reports: DataFrame) -> DataFrame:
 def _summarize(batches: Batches) -> Batches:
     """One row per run and Arrow batch, so that a run with very many reports crowds no task."""
     extremes = [("batch_idx", "min"), ("batch_idx", "max"), ("seen", "max")]
+    names = {"batch_idx_min": "first_idx", "batch_idx_max": "last_idx", "seen_max": "last_seen"}
     for batch in batches:
         runs = pa.table(batch).group_by("run_id", use_threads=False).aggregate(extremes)
-        yield from runs.rename_columns(["run_id", "first_idx", "last_idx", "last_seen"]).to_batches()
+        yield from runs.rename_columns(names).to_batches()
 
 
 class _Run(NamedTuple):

@@ -48,8 +48,8 @@ def test_a_document_that_all_link_to_crowds_no_circle(spark):
 
 
 def test_a_graph_that_settles_too_early_gets_a_higher_degree(spark):
-    graph, recall = build(spark, np.random.default_rng(2).standard_normal((150, 64)), 3, 0.8)
-    assert recall >= 0.8 and len(graph.links.first().ids) > 5
+    graph, recall = build(spark, np.random.default_rng(2).standard_normal((150, 64)), 3, 0.92)
+    assert recall >= 0.92 and len(graph.links.first().ids) > 5
 
 
 def test_only_pairs_with_a_fresh_member_are_compared():

@@ -162,7 +162,8 @@ def test_an_upsert_of_neighbouring_ids_reads_only_their_part_of_the_index(spark,
     parts = set(tmp_path.rglob("part=*/*.parquet"))
     others = {file for file in parts if 0 not in pq.read_table(file)["doc_id"].to_pylist()}
     assert len(others) == 4
-    contents = {file: file.read_bytes() for file in {*tmp_path.glob("lists/*/*/*.parquet"), *others}}
+    unneeded = others.union(tmp_path.glob("lists/*/*/*.parquet"))
+    contents = {file: file.read_bytes() for file in unneeded}
     for file in contents:
         file.write_bytes(b"damaged on purpose, so that reading it would fail")
     upsert(9, [0, *range(4, 3000)], [0.0, 9.0])
