@@ -3,28 +3,16 @@
 Strictness matters here: one line that is wrongly accepted shifts the number of every later
 article in its shard. So does one that is wrongly refused, and Spark's parser refuses very long
 strings, keys and numbers and very deep nesting. A refused text that is long enough for that gets
-a second opinion from Python's parser. No other text leaves the JVM.
+a second reading, by the slower expressions of ``oversized_json``. No text leaves the JVM.
 """
 
 from __future__ import annotations
 
-import json
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardloom.functions import once
-from shardloom.runtime.workspace import ship_package
-
-# The lowest of Spark's limits: the digits of a number, and the levels of nesting.
-_SHORTEST_OVERSIZED = 1000
-# A small filled value of each type that can be large, other than string.
-_STAND_INS = {float: 1, list: [0], dict: {"": 0}}
-_STRINGS = pa.list_(pa.string())
-_VERDICT = pa.struct(
-    {"status": pa.string(), "keys": _STRINGS, "strings": _STRINGS, "others": pa.string()}
-)
+from shardloom.functions.oversized_json import is_oversized_value_sql, shallow_record_sql
 
 
 def with_json_object(frame: DataFrame, source: str) -> DataFrame:
@@ -36,62 +24,26 @@ def with_json_object(frame: DataFrame, source: str) -> DataFrame:
     In a record beyond Spark's limits, values other than strings keep only their type and whether
     they are empty.
     """
-    ship_package(frame.sparkSession)
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first value. Wrapped as [text, hash of text], the hash is
     # the second element only if the text is one whole value; no text holds its own hash.
     wrapped = f"try_parse_json('[' || {source} || ',' || xxhash64({source}) || ']')"
+    is_whole = f"try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64({source})"
     status = rf"""
-        CASE WHEN NOT try_variant_get(_wrapped, '$[1]', 'bigint') <=> xxhash64({source})
-             THEN 'malformed'
+        CASE WHEN ({is_whole} OR {is_oversized_value_sql(source)}) IS NOT TRUE THEN 'malformed'
              WHEN startswith(trim(LEADING ' \t\r\n' FROM {source}), '{{') THEN 'ok'
              ELSE 'not_object' END"""
-    rebuilt = """map_from_arrays(_second.keys, concat(CAST(_second.strings AS array<variant>),
-                                  CAST(parse_json(_second.others) AS array<variant>)))"""
     record = f"""
-        CASE WHEN _status = 'ok' THEN try_variant_get(_wrapped, '$[0]')
-             WHEN _second.status = 'ok' THEN to_variant_object({rebuilt}) END"""
-    in_doubt = f"_status = 'malformed' AND octet_length({source}) >= {_SHORTEST_OVERSIZED}"
-    doubtful = F.expr(f"binary(if({in_doubt}, {source}, NULL))")
-
-    @F.arrow_udf("status string, keys array<string>, strings array<string>, others string")
-    def second_opinion(texts: pa.Array) -> pa.Array:
-        if texts.null_count == len(texts):
-            return pa.nulls(len(texts), _VERDICT)
-        return pa.array([text and _parse_in_python(text) for text in texts.to_pylist()], _VERDICT)
-
+        CASE WHEN json_status = 'ok'
+             THEN coalesce(try_variant_get(_wrapped, '$[0]'), {shallow_record_sql(source)}) END"""
     return (
         frame.withColumn("_wrapped", once(F.expr(wrapped)))
-        .withColumn("_status", once(F.expr(status)))
-        .withColumn("_second", once(second_opinion(doubtful)))
-        .withColumn("json_status", F.coalesce("_second.status", "_status"))
+        .withColumn("json_status", once(F.expr(status)))
         .withColumn("record", once(F.expr(record)))
-        .drop("_wrapped", "_status", "_second")
+        .drop("_wrapped")
     )
 
 
-def _parse_in_python(text: bytes) -> dict | None:
-    """The status, and an object's keys and values: first the strings, then the others as JSON."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        record = json.loads(text.decode(), parse_int=float, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(record, dict):
-        return {"status": "not_object"}
-    strings = {key: value for key, value in record.items() if isinstance(value, str)}
-    others = {key: value for key, value in record.items() if key not in strings}
-    return {
-        "status": "ok",
-        "keys": [key.encode(errors="backslashreplace") for key in (*strings, *others)],
-        "strings": [value.encode(errors="replace") for value in strings.values()],
-        "others": json.dumps([v and _STAND_INS.get(type(v), v) for v in others.values()]),
-    }
-
-
 def json_string(variant: str, path: str = "$") -> Column:
     """The string at a path of a variant column; null if something else or nothing is there."""
     return F.expr(_string_sql(variant, path))

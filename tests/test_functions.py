@@ -65,7 +65,8 @@ def test_random_lines_parse_as_in_python(spark, lines):
 def test_a_line_is_parsed_once_however_many_fields_are_used(spark):
     lines = spark.createDataFrame([("{}",)], "raw_line string")
     plan = plan_of(articles_of(parse_lines(lines)).where("embeddable"))
-    assert plan.count("parseJson(concat") == plan.count("second_opinion(") == 1
+    assert plan.count("parseJson(concat") == 1
+    assert "EvalPython" not in plan
 
 
 OVERSIZED = [
@@ -88,6 +89,37 @@ def test_lines_beyond_sparks_limits_parse_as_in_python_and_keep_their_numbers(sp
     assert sorted(numbered.collect()) == list(enumerate([22_000_001, 3, 6, 7, 4]))
 
 
+def beyond_the_limits(line):
+    """The line with one more member at the start of its first object, or else nested deeply."""
+    if "{" in line:
+        return line.replace("{", '{"n":%s,' % ("9" * 1100), 1)
+    return "[" * 1100 + line + "]" * 1100
+
+
+@few_large_examples
+@given(st.lists(records | damaged_records, min_size=60, max_size=80))
+def test_random_lines_beyond_sparks_limits_parse_as_in_python(spark, lines):
+    assert_parsed_as_python_does(spark, list(map(beyond_the_limits, lines)))
+
+
+def test_awkward_lines_beyond_sparks_limits_parse_as_in_python(spark):
+    values = ["{ }", "[ ]", "[[]]", '{"text":""}', "0." + "0" * 1100, "1" * 1100, "false ", "01"]
+    values += [r'"]}\"\\"', r'"é🌍,"', r'"\q"', r'"\u12"', "'a'", '"\t"', "[1}"]
+    values += ['"%s"' % (r"a\n" * 100_000)]
+    lines = [f'{{"url":"u", "te\\u0078t" : {v}{end}' for v in values for end in ("}", ',"x":[1]}')]
+    lines += ['{"text":"a"},"b":1', '{"text":"a"},1', '{"text":"a"}],"b":[1', '{"text":"a"}}']
+    lines += ['{"text":"a"},"reached":true}', '{"x":{"text":"inner"},"y":["url",{"url":"u"}]}']
+    lines += filter(None, AWKWARD_LINES)
+    assert_parsed_as_python_does(spark, list(map(beyond_the_limits, lines)))
+
+
+def test_no_depth_of_nesting_overflows_the_stack(spark):
+    deep = '{"text":"a","x":%s}' % ('[{"k":' * 100_000 + "1" + "}]" * 100_000)
+    lines = spark.createDataFrame(pa.table({"raw_line": [deep, deep[:-2], None]}))
+    parsed = parse_lines(lines).select("status", "text")
+    assert parsed.collect() == [("ok", "a"), ("malformed", None), ("malformed", None)]
+
+
 def test_members_beyond_sparks_limits_are_documents(spark):
     contents = pa.table({"content": [line.encode() for line in OVERSIZED]})
     members = spark.createDataFrame(contents).withColumn("is_file", F.lit(True))
