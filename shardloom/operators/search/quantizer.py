@@ -14,9 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardloom.operators.reduce import sample_by_hash, sum_arrays
+from shardloom.operators.reduce import sum_arrays
 from shardloom.runtime import storage
-from shardloom.runtime.batches import from_matrix, to_matrix, with_vector_columns
+from shardloom.runtime.batches import (
+    Batches,
+    from_matrix,
+    map_groups,
+    to_matrix,
+    with_vector_columns,
+)
 from shardloom.runtime.storage import Location
 
 # Every task receives the codebooks as one value, which Spark limits to twice this size.
@@ -26,6 +32,8 @@ _DISTANCES_AT_ONCE = 1 << 17
 _GROUP_SIZE = 256
 _SEED_SURPLUS = 4
 _SEED_TRIALS = 4
+# A part offers a little more than its share, for parts that fall short or repeat its seeds.
+_SPARE_SEEDS = 1.2
 # Each draw adds one seed for this many that there are already.
 _SEEDS_PER_NEW_SEED = 64
 # Each pass over the vectors adds this many seeds for each that there is already.
@@ -53,14 +61,33 @@ class Quantizer:
 
     @classmethod
     def from_sample(
-        cls, vectors: DataFrame, n_vectors: int, size: int, n_pieces: int = 1
+        cls, vectors: DataFrame, n_vectors: int, size: int, n_pieces: int = 1, per_task: int = 1024
     ) -> Quantizer:
-        """Codebooks to start from: distinct, well spread pieces of a repeatable sample."""
-        drawn = sample_by_hash(vectors, "doc_id", _SEED_SURPLUS * size, n_vectors)
-        points = to_matrix(drawn.select("embedding").toArrow()["embedding"])
-        seeds = [_spread_seeds(piece, size) for piece in np.hsplit(points, n_pieces)]
-        shape = max(map(len, seeds)), seeds[0].shape[1]
-        return cls(np.stack([np.resize(piece, shape) for piece in seeds]))
+        """Codebooks to start from: distinct, well spread pieces of a repeatable sample.
+
+        The sample has four vectors per seed and stays on the executors. It is dealt into parts,
+        of which each gives about ``per_task`` seeds at most, and only those are collected.
+        """
+        n_parts = max(math.ceil(size / per_task), 1)
+        quota = min(size, math.ceil(_SPARE_SEEDS * size / n_parts))
+
+        def choose(part: pa.RecordBatch) -> Batches:
+            points = to_matrix(part.sort_by("draw")["embedding"][: _SEED_SURPLUS * quota])
+            pieces = [_spread_seeds(piece, quota) for piece in np.hsplit(points, n_pieces)]
+            n_seeds, width = max(map(len, pieces)), pieces[0].shape[1]
+            seeds = from_matrix(np.hstack([np.resize(piece, (n_seeds, width)) for piece in pieces]))
+            turns = np.arange(n_seeds) * n_parts + part["part"][0].as_py()
+            yield pa.record_batch({"turn": turns, "seed": seeds})
+
+        dealt = vectors.selectExpr(
+            "embedding",
+            "abs(xxhash64(doc_id) / power(2, 63)) AS draw",
+            f"pmod(xxhash64(doc_id), {n_parts}) AS part",
+        )
+        drawn = dealt.where(F.col("draw") <= 2 * _SEED_SURPLUS * size / max(n_vectors, 1))
+        chosen = map_groups(drawn, ["part"], choose, "turn bigint, seed array<double>", n_parts)
+        seeds = to_matrix(chosen.toArrow().sort_by("turn")["seed"])
+        return cls(np.stack(np.hsplit(seeds[_first_occurrences(seeds)[:size]], n_pieces)))
 
     @classmethod
     def from_draws(cls, vectors: DataFrame, size: int) -> Quantizer:

@@ -74,6 +74,22 @@ def test_as_many_lists_are_trained_as_are_asked_for(spark):
     assert Quantizer.from_sample(vectors, 8000, 8000).codebooks.shape == (1, 8000, 768)
 
 
+def test_seeds_from_many_tasks_are_distinct_repeatable_and_well_spread(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(40, 8)).repeat(50, axis=0) * 10 + random.normal(size=(2000, 8))
+    points = np.vstack([points, points[:1].repeat(1000, axis=0)])
+    rows = list(enumerate(points.tolist()))
+    vectors = spark.createDataFrame(rows, "doc_id bigint, embedding array<double>")
+
+    seeds = Quantizer.from_sample(vectors, len(points), 120, per_task=30)
+    again = Quantizer.from_sample(vectors.repartition(3), len(points), 120, per_task=30)
+
+    assert np.array_equal(seeds.codebooks, again.codebooks)
+    assert len(set(map(tuple, seeds.codebooks[0])) & set(map(tuple, points))) == 120
+    by_chance = Quantizer(points[random.choice(len(points), 120, replace=False)][None])
+    assert seeds.assign(points)[1].sum() < by_chance.assign(points)[1].sum()
+
+
 def test_hundreds_of_lists_keep_the_nearest_centroid_and_a_low_error(spark):
     random = np.random.default_rng(0)
     points = 6 * random.standard_normal((40, 6))[random.integers(40, size=4000)]
