@@ -18,13 +18,14 @@ from shardloom.plans.classify import train_model
 from shardloom.plans.embed import EmbeddingOutput, embed_corpus
 from shardloom.plans.embed_dump import embed_dump
 from shardloom.plans.export import export_tables
+from shardloom.plans.finetune import Schedule, finetune_encoder
 from shardloom.plans.prepare import Dump, prepare_corpus
 from shardloom.plans.shards import rebalance, validate_dump, validate_shard_folder
 from shardloom.plans.tfidf import compute_tfidf, write_similar_documents
 from shardloom.plans.vector_store import refresh_index, train_index
 from shardloom.plans.waves import WHOLE_RUN, RunOptions
 from shardloom.runtime import storage
-from shardloom.sources.tables import VECTOR_DIMENSION, write_table
+from shardloom.sources.tables import VECTOR_DIMENSION, read_table, write_table
 from shardloom.sources.tar_index import MemberIndex
 from shardloom.sources.tar_reader import find_shards, read_archives
 
@@ -105,6 +106,15 @@ def _train_model(spark: SparkSession, args: argparse.Namespace) -> None:
     train_model(_table(spark, args.input), _table(spark, args.labels), args.output)
 
 
+def _finetune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train an ONNX encoder further on the judgments in a folder of tables, or resume that."""
+    names = "query_judgments", "search_queries", "corpus_docs"
+    tables = [read_table(spark, args.input, name) for name in names]
+    schedule = Schedule(args.steps_per_epoch, rate=args.rate, temperature=args.temperature)
+    finetune_encoder(*tables, args.spec, args.output, args.model_name, args.epochs, schedule)
+    print(storage.read_json(storage.join(args.output, f"{args.model_name}_held_out.json")))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of output shards into tables, or bring those up to date."""
     export_tables(EmbeddingOutput(spark, args.input), args.output)
@@ -163,6 +173,7 @@ MODES = {
     "rebalance_index": _rebalance_index,
     "similar": _similar,
     "train_model": _train_model,
+    "finetune": _finetune,
     "export": _export,
     "padding": _padding,
     "index_members": _index_members,
@@ -198,7 +209,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         "--time_limit", type=float, default=math.inf, help="seconds after which no new wave starts"
     )
 
-    encoder = parser.add_argument_group("embedding and embed_dump")
+    encoder = parser.add_argument_group("embedding, embed_dump and finetune")
     encoder.add_argument("--model_name", default=DEFAULT_MODEL)
     encoder.add_argument("--model_dir", help="a folder that holds a folder per model")
     encoder.add_argument("--batch_size", type=int, default=DEFAULT_BATCH_SIZE)
@@ -212,6 +223,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     training.add_argument("--threshold", type=float, default=0.6, help="the least cosine of a link")
     training.add_argument("--labels", help="a Parquet table with doc_id and topic")
 
+    tuning = parser.add_argument_group("finetune")
+    tuning.add_argument("--epochs", type=int, default=2)
+    tuning.add_argument("--steps_per_epoch", type=int, default=Schedule.steps_per_epoch)
+    tuning.add_argument("--rate", type=float, default=Schedule.rate)
+    tuning.add_argument("--temperature", type=float, default=Schedule.temperature)
+
     args = parser.parse_args(argv)
     if args.mode not in ("embedding", "padding", "rebalance_index") and args.output is None:
         parser.error(f"mode {args.mode} needs --output")
@@ -221,7 +238,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         parser.error("mode rebalance_index needs --list_sizes")
     if args.mode == "query" and args.query is None:
         parser.error("mode query needs --query")
-    if args.mode in ("embedding", "embed_dump"):
+    if args.mode in ("embedding", "embed_dump", "finetune"):
         try:
             args.spec = EncoderSpec(
                 args.model_name, args.batch_size, args.float16, args.model_dir, args.token_budget

@@ -59,8 +59,8 @@ class OnnxEncoder:
             return storage.read_json(location) if storage.stat(location) else {}
 
         config, pooling = settings("config.json"), settings("1_Pooling/config.json")
-        self._first_token = pooling.get("pooling_mode_cls_token", config.get("pooling") == "cls")
-        self._normalize = any("Normalize" in step["type"] for step in settings("modules.json"))
+        self.first_token = pooling.get("pooling_mode_cls_token", config.get("pooling") == "cls")
+        self.normalize = any("Normalize" in step["type"] for step in settings("modules.json"))
         tokenizer_file = storage.read_bytes(storage.join(folder, "tokenizer.json"))
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
         limits = (
@@ -96,7 +96,7 @@ class OnnxEncoder:
         tokens["token_type_ids"] = np.zeros_like(tokens["input_ids"])
         feed = {port.name: tokens[port.name] for port in self._session.get_inputs()}
         vectors = self._pool(self._session.run(None, feed)[0], tokens["attention_mask"])
-        if self._normalize:
+        if self.normalize:
             return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         return vectors
 
@@ -104,11 +104,16 @@ class OnnxEncoder:
         encodings = self._tokenizer.encode_batch_fast(list(texts))
         return np.array([sum(encoding.attention_mask) for encoding in encodings])
 
+    def token_ids(self, texts: Sequence[str]) -> list[list[int]]:
+        """The tokens that ``encode`` reads of each text, without padding."""
+        encodings = self._tokenizer.encode_batch_fast(list(texts))
+        return [encoding.ids[: sum(encoding.attention_mask)] for encoding in encodings]
+
     def _pool(self, states: np.ndarray, mask: np.ndarray) -> np.ndarray:
         states = states.astype(np.float32, copy=False)
         if states.ndim == 2:
             return states
-        if self._first_token:
+        if self.first_token:
             return states[:, 0]
         shares = mask / np.maximum(mask.sum(axis=1, keepdims=True), 1)
         return (shares[:, None].astype(np.float32) @ states)[:, 0]

@@ -80,12 +80,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def stored(frame: DataFrame) -> Iterator[DataFrame]:
+def stored(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Keep a frame as a Parquet table in the shared folder for one block of code."""
     spark = frame.sparkSession
     with storage.temporary_folder(storage.join(shared_folder(spark), "table")) as folder:
         location = storage.join(folder, "rows")
-        frame.write.parquet(location)
+        frame.write.parquet(location, partitionBy=partition_by or None)
         yield spark.read.schema(frame.schema).parquet(location)
 
 
