@@ -13,6 +13,7 @@ from shardloom.operators.search.vector_index import VectorIndex, train_centroids
 from shardloom.operators.skew import fetch
 from shardloom.operators.vectors import RECENCY, current_vectors, newest, unusable
 from shardloom.runtime import storage
+from shardloom.runtime.batches import small_batches
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
 from shardloom.sources.tables import SCHEMAS
@@ -40,8 +41,9 @@ def train_index(
     """
     vector_quarantine(deliveries.sparkSession, output_dir).add_new(unusable(deliveries, dimension))
     vectors = checkpoint(current_vectors(deliveries, dimension))
-    centroids = train_centroids(vectors, n_lists)
-    return VectorIndex.build(vectors, centroids, output_dir, questions=questions)
+    with small_batches(vectors.sparkSession):
+        centroids = train_centroids(vectors, n_lists)
+        return VectorIndex.build(vectors, centroids, output_dir, questions=questions)
 
 
 def refresh_index(index: VectorIndex, deliveries: DataFrame, dimension: int) -> VectorIndex:

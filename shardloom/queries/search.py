@@ -31,6 +31,7 @@ from shardloom.plans.export import export_tables
 from shardloom.plans.vector_store import train_index
 from shardloom.queries import definitions as sql
 from shardloom.queries import inputs
+from shardloom.runtime.batches import small_batches
 from shardloom.runtime.workspace import checkpoint, scratch_location
 from shardloom.sources.tables import VECTOR_DIMENSION, read_table, write_table
 
@@ -238,7 +239,8 @@ def shards_to_search(spark: SparkSession, tables_dir: str, model_name: str = HAS
     index = train_index(vectors, scratch_location(spark, "index"), dimension, questions=questions)
     hits = index.search(questions, N_HITS)
     places = read_table(spark, exported, "corpus_docs").select("doc_id", *MEMBER_KEY, "url")
-    found = fetch(hits, places, ["doc_id"])
+    with small_batches(spark):
+        found = fetch(hits, places, ["doc_id"])
     return found.select("query_id", "hit_rank", *MEMBER_KEY, "url", "score")
 
 

@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardloom.runtime.workspace import ship_package
+from shardloom.runtime.workspace import session_settings, ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 8 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs on wide rows: hand Python 2 MiB at a time, unless the session names a size.
+
+    Spark's own limit is 64 MiB. A worker makes several copies of a batch, and keeps that memory.
+    """
+    return session_settings(spark, _SMALL_BATCHES, overrule=False)
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

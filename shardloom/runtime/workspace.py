@@ -7,7 +7,7 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import cache
 from pathlib import Path
@@ -68,6 +68,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def session_settings(
+    spark: SparkSession, settings: Mapping[str, str], overrule: bool = True
+) -> Iterator[None]:
+    """Apply settings for one block of code. Without ``overrule``, the session's own ones stay."""
+    with ExitStack() as undo:
+        for key, value in settings.items():
+            if (before := spark.conf.get(key, None)) is None:
+                undo.callback(spark.conf.unset, key)
+            elif overrule:
+                undo.callback(spark.conf.set, key, before)
+            else:
+                continue
+            spark.conf.set(key, value)
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """A ``checkpoint`` that is read by as many tasks as its size calls for, like a table's files.
 
