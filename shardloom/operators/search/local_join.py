@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 _COMPONENTS_AT_ONCE = 1 << 18
+_LINKS_AT_ONCE = 1 << 20
 
 
 class Links(NamedTuple):
@@ -56,17 +57,35 @@ class Circles(NamedTuple):
     def n_pairs(self) -> int:
         return int((self.n_fresh * (2 * self.sizes - self.n_fresh - 1) // 2).sum())
 
-    def join(self, ids: np.ndarray, points: np.ndarray, floors: np.ndarray) -> Links:
-        """The links between members of a circle that score above the floor of their start."""
-        rows, others, scores = map(np.concatenate, zip(*self._improvements(points, floors)))
-        return Links(rows, ids[others], scores)
+    def join(
+        self, ids: np.ndarray, points: np.ndarray, floors: np.ndarray, degree: int | None = None
+    ) -> Links:
+        """The links between members of a circle that score above the floor of their start.
+
+        Each row keeps its best ``degree``, by default all. Floors rise as rows fill up, so the
+        links that are held at any time do not grow with the number of pairs.
+        """
+        degree, floors, held, n_new = degree or len(ids), floors.astype(float), [], 0
+
+        def best_held() -> Links:
+            links = Links(*map(np.concatenate, zip(*held)))
+            held.clear()
+            return links.take(links.best(degree))
+
+        for rows, others, scores in self._improvements(points, floors):
+            held.append(Links(rows, ids[others], scores))
+            if (n_new := n_new + len(rows)) >= _LINKS_AT_ONCE:
+                held.append(best := best_held())
+                counts, n_new = np.bincount(best.rows, minlength=len(ids)), 0
+                floors[counts == degree] = best.scores[counts.cumsum()[counts == degree] - 1]
+        return best_held()
 
     def _improvements(self, points: np.ndarray, floors: np.ndarray) -> Iterator[tuple]:
         step = max(_COMPONENTS_AT_ONCE // (self.members.shape[1] * points.shape[1]), 1)
         for start in range(0, len(self.sizes), step):
             members, sizes, n_fresh = (part[start : start + step] for part in self)
             members, fresh = members[:, : sizes.max()], members[:, : n_fresh.max()]
-            vectors = points[members]
+            vectors = points[members].astype(np.float64, copy=False)
             scores = vectors[:, : n_fresh.max()] @ vectors.transpose(0, 2, 1)
             one, other = np.indices(scores.shape[1:])
             is_due = (one < other) & (one < n_fresh[:, None, None]) & (other < sizes[:, None, None])

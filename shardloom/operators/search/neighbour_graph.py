@@ -7,6 +7,10 @@ the round before are compared, so rounds get cheaper as the graph settles.
 
 A round's work per document depends on the graph's degree, and not on the size of the corpus. A
 document that very many link to deals them into several circles, each with all its own neighbours.
+
+Circles that lie near each other share most of their members. So the vectors are divided into cells
+by k-means, and a cell's circles are compared together. A vector then travels to the few cells
+around it, and not once for each of its circles. The cells have no say in which pairs are compared.
 """
 
 from __future__ import annotations
@@ -23,10 +27,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardloom.functions import literal
 from shardloom.operators.ordering import number_rows
 from shardloom.operators.reduce import sample_by_hash
 from shardloom.operators.search.local_join import Circles, Links
 from shardloom.operators.search.nearest import AUDIT_SIZE, SCORE_TOLERANCE, nearest
+from shardloom.operators.search.vector_index import train_centroids, with_list
 from shardloom.operators.skew import lookup
 from shardloom.runtime.batches import (
     Batches,
@@ -35,7 +41,7 @@ from shardloom.runtime.batches import (
     to_matrix,
     with_vector_columns,
 )
-from shardloom.runtime.workspace import checkpoint, task_count
+from shardloom.runtime.workspace import checkpoint, checkpoint_in_place, task_count
 
 _START_ORDERS = 6
 _SIGN_BITS = 62
@@ -43,7 +49,10 @@ _SIGN_BITS = 62
 _START_PER_FORWARD = 4
 _REVERSE_PER_FORWARD = 2
 # The vector components that a task may have to hold for the circles of one block.
-_BLOCK_COMPONENTS = 1 << 24
+_BLOCK_COMPONENTS = 1 << 26
+_LINKS_PER_MERGE = 1 << 17
+# For fewer documents, finding cells costs more than it saves.
+_MIN_DOCS_FOR_CELLS = 1 << 14
 # A round that closes less than this share of the gap to full recall calls for a higher degree.
 _MIN_PROGRESS = 0.1
 _WIDENING = 1.5
@@ -77,9 +86,9 @@ class NeighbourGraph:
         if n_docs < 2:
             return cls(links, 1.0, 0)
 
-        descent = _Descent(vectors.select("doc_id", "embedding"), n_docs, dimension)
         audit = _Audit.of(vectors, n_docs, min(k, n_docs - 1))
         degree, reached = math.ceil(_WIDENING * k), 0.0
+        descent = _Descent.of(vectors.select("doc_id", "embedding"), n_docs, dimension, degree)
         circles = descent.first_circles(degree)
         for turn in count(1):
             links = descent.improve(links, circles, degree)
@@ -98,11 +107,26 @@ class NeighbourGraph:
 
 @dataclass(frozen=True)
 class _Descent:
-    """The steps of a round. A circle has a ``key``, its ``members`` and how many are fresh."""
+    """The steps of a round. A circle has a key, a cell, its members and how many are fresh."""
 
     vectors: DataFrame
     n_docs: int
     dimension: int
+    n_cells: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, n_docs: int, dimension: int, degree: int) -> _Descent:
+        """Store each vector with its cell, where all later joins by doc_id find it in place."""
+        spark, filed, n_cells = vectors.sparkSession, vectors.withColumn("list_id", F.lit(0)), 1
+        if n_docs >= _MIN_DOCS_FOR_CELLS:
+            per_hub = (1 + _REVERSE_PER_FORWARD) * degree * dimension
+            n_cells = max(task_count(spark), math.ceil(n_docs * per_hub / _BLOCK_COMPONENTS))
+            filed = with_list(vectors, train_centroids(vectors, n_cells))
+        by_id = filed.selectExpr("doc_id", "embedding", "list_id AS cell").repartition(
+            task_count(spark, 8 * n_docs * dimension), "doc_id"
+        )
+        stored = checkpoint_in_place(by_id.sortWithinPartitions("doc_id"))
+        return cls(stored, n_docs, dimension, n_cells)
 
     def first_circles(self, degree: int) -> DataFrame:
         """Consecutive documents in several orders by their sides of random hyperplanes."""
@@ -114,16 +138,17 @@ class _Descent:
             return (from_matrix(sides @ (1 << np.arange(_SIGN_BITS))),)
 
         coded = with_vector_columns(self.vectors, sign_codes, codes="array<bigint>")
-        listed = checkpoint(coded.selectExpr("doc_id", "posexplode(codes) AS (order_no, code)"))
-        ranked, _ = number_rows(listed, ["order_no", "code", "doc_id"], "rank")
+        listed = coded.selectExpr("doc_id", "cell", "posexplode(codes) AS (order_no, code)")
+        ranked, _ = number_rows(checkpoint(listed), ["order_no", "code", "doc_id"], "rank")
         per_order = max(self.n_docs // size, 1)
         place = f"least(rank % {self.n_docs} div {size}, {per_order - 1})"
         return ranked.groupBy(F.expr(f"order_no * {per_order}L + {place} AS key")).agg(
-            F.collect_list("doc_id").alias("members"), F.count("*").cast("int").alias("n_fresh")
+            F.mode("cell", deterministic=True).alias("cell"),
+            F.collect_list("doc_id").alias("members"),
+            F.count("*").cast("int").alias("n_fresh"),
         )
 
-    @staticmethod
-    def circles_around(links: DataFrame, degree: int) -> DataFrame:
+    def circles_around(self, links: DataFrame, degree: int) -> DataFrame:
         """Each document's own neighbours with those that link to it, fresh ones first."""
         ends = links.selectExpr("doc_id", "inline(arrays_zip(ids, fresh)) AS (hub, fresh)")
         n_circles = F.expr(f"ceil(count(*) / {_REVERSE_PER_FORWARD * degree}) AS n_circles")
@@ -139,24 +164,23 @@ class _Descent:
         fresh = "array_union(filter(ids, (id, n) -> fresh[n]), nvl(fresh_linking, array()))"
         everyone = "array_union(fresh_members, concat(ids, nvl(linking, array())))"
         return (
-            links.withColumnRenamed("doc_id", "hub")
+            links.join(self.vectors.select("doc_id", "cell").hint("merge"), "doc_id")
+            .withColumnRenamed("doc_id", "hub")
             .join(crowded.hint("merge"), "hub", "left")
             .withColumn("circle", F.expr("explode(sequence(0L, nvl(n_circles, 1) - 1))"))
             .join(reverse.hint("merge"), ["hub", "circle"], "left")
             .selectExpr("xxhash64(hub, circle) AS key", f"{fresh} AS fresh_members", "*")
-            .selectExpr("key", f"{everyone} AS members", "size(fresh_members) AS n_fresh")
+            .selectExpr("key", "cell", f"{everyone} AS members", "size(fresh_members) AS n_fresh")
             .where("n_fresh > 0")
         )
 
     def improve(self, links: DataFrame, circles: DataFrame, degree: int) -> DataFrame:
         """Compare within the circles, and store each document's best links, old or new.
 
-        Circles are dealt into blocks. A vector travels once to each block that needs it, with the
-        score that a link must beat, so that few offers have to travel back.
+        A vector travels once to each block that needs it, with the score that a link must beat, so
+        that few offers have to travel back.
         """
-        per_hub = (1 + _REVERSE_PER_FORWARD) * degree * max(self.dimension, 8 * degree)
-        n_blocks = max(task_count(links.sparkSession), self.n_docs * per_hub // _BLOCK_COMPONENTS)
-        circles = checkpoint(circles.selectExpr(f"pmod(xxhash64(key), {n_blocks}) AS block", "*"))
+        circles, n_blocks = self.in_blocks(checkpoint(circles))
         wanted = circles.selectExpr("block", "explode(members) AS doc_id").groupBy("doc_id")
         floor = f"coalesce(get(scores, {degree - 1}), double('-inf')) AS floor"
         guests = (
@@ -165,15 +189,29 @@ class _Descent:
             .join(self.vectors.hint("merge"), "doc_id")
             .selectExpr("explode(blocks) AS block", "doc_id", "floor", "embedding")
         )
-        blocks = guests.unionByName(circles.drop("hub"), allowMissingColumns=True)
+        blocks = guests.unionByName(circles.drop("key", "cell"), allowMissingColumns=True)
         compare, merge = (partial(step, degree=degree) for step in (_compare, _merge))
-        offers = map_groups(blocks, ["block"], compare, _OFFERS, tasks=n_blocks)
+        offers = map_groups(blocks, ["block"], compare, _OFFERS, tasks=2 * n_blocks)
+        n_merges = max(task_count(links.sparkSession), self.n_docs * degree // _LINKS_PER_MERGE)
         together = links.unionByName(offers, allowMissingColumns=True).selectExpr(
             "* EXCEPT (fresh)",
             "fresh IS NULL AS is_offer",
-            f"pmod(xxhash64(doc_id), {n_blocks}) AS block",
+            f"pmod(xxhash64(doc_id), {n_merges}) AS block",
         )
-        return checkpoint(map_groups(together, ["block"], merge, _GRAPH, tasks=n_blocks))
+        return checkpoint(map_groups(together, ["block"], merge, _GRAPH, tasks=n_merges))
+
+    def in_blocks(self, circles: DataFrame) -> tuple[DataFrame, int]:
+        """Give stored circles a ``block``, and count the blocks.
+
+        A cell is one block, unless it is too large for a task's memory or for one core's share.
+        """
+        sizes = np.zeros(self.n_cells, np.int64)
+        for cell, size in circles.groupBy("cell").agg(F.sum(F.size("members"))).collect():
+            sizes[cell] = size
+        by_cores = sizes * task_count(circles.sparkSession) // max(sizes.sum(), 1)
+        cuts = np.maximum(1 + sizes * self.dimension // _BLOCK_COMPONENTS, by_cores)
+        piece = F.pmod(F.xxhash64("key"), literal(cuts.tolist(), "array<bigint>")[F.col("cell")])
+        return circles.withColumn("block", piece * self.n_cells + F.col("cell")), int(cuts.sum())
 
 
 def _compare(block: pa.RecordBatch, degree: int) -> Batches:
@@ -184,9 +222,9 @@ def _compare(block: pa.RecordBatch, degree: int) -> Batches:
         circles["members"].value_lengths().to_numpy(),
         circles["n_fresh"].to_numpy(),
     )
-    points, floors = to_matrix(guests["embedding"]), guests["floor"].to_numpy()
-    found = circles.join(guests["doc_id"].to_numpy(), points, floors)
-    offers = _as_rows(guests["doc_id"], found.take(found.best(degree)), circles.n_pairs)
+    points = to_matrix(guests["embedding"], guests["embedding"].type.value_type.to_pandas_dtype())
+    found = circles.join(guests["doc_id"].to_numpy(), points, guests["floor"].to_numpy(), degree)
+    offers = _as_rows(guests["doc_id"], found, circles.n_pairs)
     yield offers.filter(pc.greater(pc.add(offers["ids"].value_lengths(), offers["n_pairs"]), 0))
 
 

@@ -68,6 +68,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_in_place(frame: DataFrame) -> DataFrame:
+    """A ``checkpoint`` that Spark still knows to be partitioned and sorted as the frame was.
+
+    Joins and groupings by that key then leave its rows where they lie, however often they run.
+    """
+    # An adaptive plan does not tell how its result is partitioned.
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(frame)
+
+
 @contextmanager
 def session_settings(
     spark: SparkSession, settings: Mapping[str, str], overrule: bool = True

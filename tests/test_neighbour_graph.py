@@ -5,6 +5,7 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 
+from shardloom.operators.search import local_join, neighbour_graph
 from shardloom.operators.search.local_join import Circles, Links
 from shardloom.operators.search.neighbour_graph import NeighbourGraph
 from shardloom.runtime.batches import from_matrix
@@ -68,3 +69,28 @@ def test_only_pairs_with_a_fresh_member_are_compared():
 def test_a_link_that_is_offered_again_keeps_its_first_place():
     rows, ids, scores = [1, 1, 0, 1, 1], [7, 8, 7, 7, 9], [2.0, 1.0, 5.0, 2.0, 3.0]
     assert Links(*map(np.array, (rows, ids, scores))).best(2).tolist() == [2, 4, 0]
+
+
+def test_a_vector_travels_only_to_the_blocks_around_it(spark, monkeypatch):
+    n_sent, map_groups = [], neighbour_graph.map_groups
+
+    def counting(rows, *rest, **options):
+        if "embedding" in rows.columns:
+            n_sent.append(rows.where("embedding IS NOT NULL").count())
+        return map_groups(rows, *rest, **options)
+
+    monkeypatch.setattr(neighbour_graph, "map_groups", counting)
+    points = np.random.default_rng(4).standard_normal((17_000, 6))
+    _, recall = build(spark, points / np.linalg.norm(points, axis=1, keepdims=True), 4, 0.9)
+    assert recall >= 0.87 and max(n_sent) < 2.5 * len(points)
+
+
+def test_dropping_links_early_keeps_the_best(monkeypatch):
+    random = np.random.default_rng(5)
+    members = np.concatenate([random.permutation(50)[:10] for _ in range(40)])
+    circles = Circles.of(members, np.full(40, 10), np.full(40, 6))
+    guests = np.arange(50), random.random((50, 3)), np.full(50, -np.inf)
+    every_link = circles.join(*guests)
+    monkeypatch.setattr(local_join, "_COMPONENTS_AT_ONCE", 1)
+    monkeypatch.setattr(local_join, "_LINKS_AT_ONCE", 1)
+    assert np.allclose(circles.join(*guests, degree=3), every_link.take(every_link.best(3)))
