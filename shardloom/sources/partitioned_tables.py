@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardloom.runtime import storage
-from shardloom.runtime.batches import Batches, batches_of, gathered, groups_of, map_batches, rows_of
+from shardloom.runtime.batches import (
+    Batches,
+    batches_of,
+    gathered,
+    groups_of,
+    map_batches,
+    rows_of,
+    small_batches,
+)
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint, task_count
 from shardloom.sources.segmented_files import Staging, staged
@@ -31,7 +39,8 @@ _PART = re.compile(r"part-(\d{5,})\.parquet")
 # The characters that Spark expects to be escaped in the name of a partition's folder.
 _RESERVED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 _ROW_GROUP_ROWS = 1 << 20
-_ROW_GROUP_BYTES = 64 << 20
+# A task holds a row group three times over: in pieces, joined and encoded.
+_ROW_GROUP_BYTES = 8 << 20
 
 
 def overwrite_partitions(
@@ -72,7 +81,9 @@ class _Overwrite:
     def run(self, rows: DataFrame, partitions: DataFrame) -> None:
         for table in self.tables:
             storage.make_folder(storage.join(self.staging.folder, table))
-        drafts = checkpoint(map_batches(rows, self._write_all, "partition string, draft string"))
+        written = map_batches(rows, self._write_all, "partition string, draft string")
+        with small_batches(rows.sparkSession):
+            drafts = checkpoint(written)
         # One more row, without a draft, ends each partition and takes the first unused number.
         ends = drafts.select("partition").union(partitions).withColumn("draft", F.lit(None))
         number = "row_number() OVER (PARTITION BY partition ORDER BY draft NULLS LAST) - 1"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from shardloom.operators.search import quantizer
 from shardloom.plans.vector_store import train_index
+from shardloom.sources.partitioned_tables import overwrite_table
 
 FEW_BYTES = 4 << 20
 
@@ -29,3 +32,13 @@ def test_an_index_is_trained_on_a_few_wide_vectors_at_a_time(spark, tmp_path, mo
     )
     assert train_index(vectors, tmp_path, 768, n_lists=4).sizes.tolist() == [1000, 1000]
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_a_large_table_is_written_in_small_row_groups(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+
+    overwrite_table(rows, tmp_path, "texts")
+
+    footer = pq.read_metadata(tmp_path / "texts" / "part-00000.parquet")
+    sizes = [footer.row_group(n).num_rows for n in range(footer.num_row_groups)]
+    assert sum(sizes) == 4000 and max(sizes) * 10_000 < 3 * FEW_BYTES
