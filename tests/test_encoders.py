@@ -164,3 +164,17 @@ def test_an_unknown_word_is_looked_for_in_one_row_group(spark, tmp_path, monkeyp
     assert encoder.encode(["w7 w999", "w5x"]).any(axis=1).tolist() == [True, False]
     assert [rows.column_names for rows in reads] == [["term"]] and len(reads[0]) < 25_000
     assert encoder.encode(["w77777"]).any()
+
+
+def test_a_worker_holds_only_the_start_of_a_large_vocabulary(spark, tmp_path):
+    vector = "transform(sequence(1, 16), n -> double(id * n)) AS embedding"
+    terms = spark.range(200_000).selectExpr("'w' || id AS term", "id AS term_id", vector)
+    write_term_table(terms, tmp_path / "table")
+    settings = {"table": "table", "dimension": 16}
+    write_tree(tmp_path, {term_table.SETTINGS_FILE: json.dumps(settings).encode()})
+
+    encoder = TermTableEncoder(tmp_path, False)
+
+    assert sum(map(len, encoder._held)) < 100_000
+    direction = np.arange(1, 17) / np.linalg.norm(np.arange(1, 17))
+    assert np.allclose(encoder.encode(["w1", "w99999", "w199999"]), direction)
