@@ -242,7 +242,7 @@ class VectorIndex:
             .selectExpr("* EXCEPT (list_id)", f"inline({placements})")
             .withColumn("embedding", F.expr("if(deleted, NULL, embedding)"))
         )
-        self.table.commit(changes.hint("rebalance", "list_id"))
+        self.table.commit(in_ranges(changes, *_ENTRY_KEY))
         moved = changes.where("NOT deleted").withColumn("part", part).hint("rebalance", "part")
         directory.commit(moved, self.table.version)
 

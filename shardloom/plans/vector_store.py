@@ -15,7 +15,7 @@ from shardloom.operators.vectors import RECENCY, current_vectors, newest, unusab
 from shardloom.runtime import storage
 from shardloom.runtime.batches import small_batches
 from shardloom.runtime.storage import Location
-from shardloom.runtime.workspace import checkpoint
+from shardloom.runtime.workspace import checkpoint, materialize
 from shardloom.sources.tables import SCHEMAS
 from shardloom.sources.versioned_table import VersionedTable, last_write
 
@@ -39,6 +39,8 @@ def train_index(
 
     The number of probes is tuned on ``questions`` if there are any, and else on the documents.
     """
+    # An exported table has a file for every shard, which is best opened only once.
+    deliveries = materialize(deliveries)
     vector_quarantine(deliveries.sparkSession, output_dir).add_new(unusable(deliveries, dimension))
     vectors = checkpoint(current_vectors(deliveries, dimension))
     with small_batches(vectors.sparkSession):
@@ -51,9 +53,9 @@ def refresh_index(index: VectorIndex, deliveries: DataFrame, dimension: int) ->
 
     Entries that the table no longer has are purged, and rows that the index lacks are upserted.
     Only ids and times are compared, so no other vector moves, and the centroids stay as they are.
-    A refresh that stopped partway can be repeated.
+    The table is read once. A refresh that stopped partway can be repeated.
     """
-    key = ["doc_id", *RECENCY]
+    key, deliveries = ["doc_id", *RECENCY], materialize(deliveries)
     index = index.purge(deliveries, on=key).index
     lacking = deliveries.select(key).join(index.entries(), key, "left_anti").distinct()
     arrivals = checkpoint(fetch(lacking, deliveries, key))

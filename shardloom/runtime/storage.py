@@ -111,6 +111,9 @@ def stat(location: Location) -> Entry | None:
 def list_folder(folder: Location, recursive: bool = False, missing_ok: bool = False) -> list[Entry]:
     """A folder's entries by name. Unlike Spark's file sources, this hides no names."""
     system, path = _resolve(folder)
+    # Arrow fails on a folder that was missing when it looked, if another task has made it since.
+    if missing_ok and stat(folder) is None:
+        return []
     found = system.get_file_info(pafs.FileSelector(path, missing_ok, recursive))
     return sorted(_entry(info.path[len(path) :].lstrip("/"), info) for info in found)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
+from shardloom.runtime.workspace import session_settings, task_count
 
 # Components of a vector in doc_vectors and search_queries, unless a job is told otherwise.
 VECTOR_DIMENSION = 64
@@ -46,10 +49,17 @@ def columns_of(name: str) -> list[str]:
     return [column.split()[0] for column in SCHEMAS[name].split(", ")]
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """While a table is opened: list its folders in one task per core, and not in one each."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    return session_settings(spark, tasks, overrule=False)
+
+
 def read_table(spark: SparkSession, tables_dir: Location, name: str) -> DataFrame:
     """One of the tables, read with its declared schema, whether it is partitioned or not."""
     location = storage.join(tables_dir, f"{name}.parquet")
-    return spark.read.schema(SCHEMAS[name]).parquet(location).selectExpr(*columns_of(name))
+    with few_listing_tasks(spark):
+        return spark.read.schema(SCHEMAS[name]).parquet(location).selectExpr(*columns_of(name))
 
 
 def stamp_table(spark: SparkSession, stamps: dict[str, str], name: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
+from shardloom.sources.tables import few_listing_tasks
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -196,7 +197,8 @@ class VersionedTable:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", storage.qualify(self.folder))
-        return reader.parquet(*folders)
+        with few_listing_tasks(self.spark):
+            return reader.parquet(*folders)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self.merge(rows) if self.merge else rows).select(self._columns())
