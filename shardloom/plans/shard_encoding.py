@@ -23,7 +23,7 @@ from shardloom.encoders import EncoderSpec
 from shardloom.functions import literal
 from shardloom.operators.embedding import encode_batch, encode_in_batches
 from shardloom.operators.token_batches import count_tokens, pack
-from shardloom.runtime.batches import Batches, batches_of, map_batches, rows_of
+from shardloom.runtime.batches import Batches, batches_of, map_batches, rows_of, small_batches
 from shardloom.runtime.storage import Location
 from shardloom.runtime.workspace import checkpoint
 from shardloom.sources.embedding_shards import encode_records
@@ -74,7 +74,8 @@ def encode_shards(
     with staged(folder, END_OF_ARCHIVE) as staging, closing(log.writer(RUNS)) as run_log:
         by_shard = {run["shard"]: run for run in runs}
         task = _Task(spec, by_shard, staging, log, MAX_MEMBERS_JOINED_IN_TASK)
-        drafts = checkpoint(map_batches(members, task, f"{DRAFTS}, n_members bigint"))
+        with small_batches(spark):
+            drafts = checkpoint(map_batches(members, task, f"{DRAFTS}, n_members bigint"))
         drafted = dict(drafts.groupBy("file").sum("n_members").collect())
         whole = [run for run in runs if drafted.get(run["output_shard"]) == run["n_samples"]]
         if whole:

@@ -33,7 +33,7 @@ RANGE_BYTES = 16 << 20
 BUFFER_BYTES = 1 << 20
 
 _MAX_WHOLE_RANGES = 64
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 # What one reader takes: some members from a byte offset on, or without n_members a whole archive.
 _PARTS = "shard string, start bigint, first_pos bigint, n_members bigint"
 _MEMBERS = (

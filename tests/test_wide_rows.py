@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
+from shardloom.encoders import HASH_64, EncoderSpec
 from shardloom.operators.search import quantizer
+from shardloom.plans import shard_encoding
+from shardloom.plans.embed import embed_table
 from shardloom.plans.vector_store import train_index
 from shardloom.sources.partitioned_tables import overwrite_table
 
@@ -42,3 +45,26 @@ def test_a_large_table_is_written_in_small_row_groups(spark, tmp_path):
     footer = pq.read_metadata(tmp_path / "texts" / "part-00000.parquet")
     sizes = [footer.row_group(n).num_rows for n in range(footer.num_row_groups)]
     assert sum(sizes) == 4000 and max(sizes) * 10_000 < 3 * FEW_BYTES
+
+
+def test_shards_are_encoded_a_few_long_texts_at_a_time(spark, tmp_path, monkeypatch):
+    map_batches = shard_encoding.map_batches
+
+    def watched(batch):
+        if batch.nbytes > FEW_BYTES:
+            raise MemoryError(batch.nbytes)
+        return batch
+
+    def watching(frame, task, schema):
+        return map_batches(frame, lambda batches: task(map(watched, batches)), schema)
+
+    monkeypatch.setattr(shard_encoding, "map_batches", watching)
+    docs = spark.range(0, 800, 1, 1).selectExpr(
+        "id AS doc_id",
+        "'data.tar' AS shard",
+        "id AS member_pos",
+        "string(id) AS member_name",
+        "string(id) AS url",
+        "rpad(string(id), 10000, 'x') AS text",
+    )
+    assert embed_table(docs, EncoderSpec(HASH_64), tmp_path / "out").records().count() == 800
