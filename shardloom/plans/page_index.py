@@ -14,7 +14,7 @@ from shardloom.operators.terms.counts import term_counts
 from shardloom.operators.terms.inverted_index import bucket_of, has_term_among
 from shardloom.runtime import storage
 from shardloom.runtime.storage import Location
-from shardloom.runtime.workspace import checkpoint
+from shardloom.runtime.workspace import checkpoint, checkpoint_in_place
 from shardloom.sources.versioned_table import VersionedTable, last_write
 
 _PAGES = "url string, digest string, terms array<string>, deleted boolean"
@@ -76,8 +76,24 @@ class PageIndex:
 
     def read(self, only: Sequence[str] | None = None) -> DataFrame:
         """The term, url, tf and df of all postings; or of some terms, from their folders alone."""
-        postings = self.postings.read()
         if only is not None:
-            postings = postings.where(has_term_among(only, self.n_buckets))
+            postings = self.postings.read().where(has_term_among(only, self.n_buckets))
+        else:
+            postings = self._merged_by_page() if self.postings.version > 0 else self.postings.read()
         frequencies = checkpoint(postings.groupBy("term").agg(F.count("*").alias("df")))
         return lookup(postings.select("term", "url", "tf"), frequencies, ["term"], frequency="df")
+
+    def _merged_by_page(self) -> DataFrame:
+        """All current postings, after one shuffle in which those of a page share their url.
+
+        A refresh writes every term of a changed page, so only the page's last commit counts.
+        """
+        written = F.expr("collect_list(struct(term, if(deleted, 0, tf) AS tf, version)) AS written")
+        pages = checkpoint_in_place(
+            self.postings.changes()
+            .groupBy("url")
+            .agg(written, F.max("version").alias("last"))
+            .selectExpr("url", "filter(written, row -> row.version = last AND row.tf > 0) AS held")
+            .selectExpr("url", "held.term", "held.tf")
+        )
+        return pages.selectExpr("url", "inline(arrays_zip(term, tf))")

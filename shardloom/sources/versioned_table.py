@@ -88,6 +88,11 @@ class VersionedTable:
             rows = rows.join(only, only.columns, "left_semi")
         return _without_deleted(self._merged(rows) if len(commits) > 1 else rows.drop("commit"))
 
+    def changes(self) -> DataFrame:
+        """The rows that ``read`` would merge, deleted ones too, with their commit's ``version``."""
+        version = "bigint(substring_index(commit, '-', 1)) AS version"
+        return self._scan(self._live_commits()).selectExpr(*self._columns(), version)
+
     def commit(
         self, changes: DataFrame, version: int | None = None, replace: Iterable[int] = ()
     ) -> None:
