@@ -9,6 +9,9 @@ from pyspark import TaskContext
 
 from shardloom.runtime import storage
 
+# Tokens that were counted are kept for ``encode``, for about so many texts at most.
+_COUNTED_TEXTS = 1 << 14
+
 
 def _task_gpu() -> int:
     """The GPU that Spark assigned to this task; the first one where Spark schedules none."""
@@ -43,6 +46,17 @@ def find_onnx_graph(folder: str, float16: bool = False) -> str | None:
     return next((place for place in places if storage.stat(place)), None)
 
 
+def padded_inputs(token_ids: Sequence[Sequence[int]], pad_id: int = 0) -> dict[str, np.ndarray]:
+    """The inputs of a transformer for some texts, each padded to the longest."""
+    lengths = np.array(list(map(len, token_ids)), np.int64)
+    is_token = np.arange(lengths.max(initial=0)) < lengths[:, None]
+    ids = np.full(is_token.shape, pad_id, np.int64)
+    for row, tokens in zip(ids, token_ids):
+        row[: len(tokens)] = tokens
+    mask = is_token.astype(np.int64)
+    return {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+
+
 class OnnxEncoder:
     """A sentence encoder exported to ONNX, in the usual folder layout of such models.
 
@@ -74,7 +88,8 @@ class OnnxEncoder:
         if limit := next((limit for limit in limits if limit and limit < 1 << 31), None):
             self._tokenizer.enable_truncation(limit)
         pad_id = (self._tokenizer.padding or {}).get("pad_id", config.get("pad_token_id"))
-        self._tokenizer.enable_padding(pad_id=pad_id or 0)
+        self._tokenizer.no_padding()
+        self._pad_id, self._counted = pad_id or 0, {}
 
         on_gpu = "CUDAExecutionProvider" in onnxruntime.get_available_providers()
         providers = [("CUDAExecutionProvider", {"device_id": _task_gpu()})] if on_gpu else []
@@ -88,12 +103,10 @@ class OnnxEncoder:
         self.device = "cuda" if "CUDAExecutionProvider" in self._session.get_providers() else "cpu"
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(list(texts))
-        tokens = {
-            "input_ids": np.array([e.ids for e in encodings], np.int64),
-            "attention_mask": np.array([e.attention_mask for e in encodings], np.int64),
-        }
-        tokens["token_type_ids"] = np.zeros_like(tokens["input_ids"])
+        ids = {text: self._counted.pop(text) for text in texts if text in self._counted}
+        uncounted = [text for text in texts if text not in ids]
+        ids.update(zip(uncounted, self.token_ids(uncounted)))
+        tokens = padded_inputs([ids[text] for text in texts], self._pad_id)
         feed = {port.name: tokens[port.name] for port in self._session.get_inputs()}
         vectors = self._pool(self._session.run(None, feed)[0], tokens["attention_mask"])
         if self.normalize:
@@ -101,13 +114,15 @@ class OnnxEncoder:
         return vectors
 
     def count_tokens(self, texts: Sequence[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(list(texts))
-        return np.array([sum(encoding.attention_mask) for encoding in encodings])
+        if len(self._counted) > _COUNTED_TEXTS:
+            self._counted.clear()
+        ids = [np.array(tokens, np.int32) for tokens in self.token_ids(texts)]
+        self._counted.update(zip(texts, ids))
+        return np.array(list(map(len, ids)))
 
     def token_ids(self, texts: Sequence[str]) -> list[list[int]]:
         """The tokens that ``encode`` reads of each text, without padding."""
-        encodings = self._tokenizer.encode_batch_fast(list(texts))
-        return [encoding.ids[: sum(encoding.attention_mask)] for encoding in encodings]
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(list(texts))]
 
     def _pool(self, states: np.ndarray, mask: np.ndarray) -> np.ndarray:
         states = states.astype(np.float32, copy=False)

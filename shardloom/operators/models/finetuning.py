@@ -21,9 +21,11 @@ from shardloom.encoders.onnx_graph import OnnxGraph
 from shardloom.operators.ordering import number_rows
 from shardloom.operators.reduce import sum_arrays
 from shardloom.operators.skew import lookup
+from shardloom.operators.token_batches import pack
 from shardloom.runtime.workspace import checkpoint, ship_package, task_count
 
 _TEXTS_AT_ONCE = 64
+_TOKENS_AT_ONCE = 512
 _BATCHES_PER_TASK = 2048
 # Adam's usual decay rates, and the size assumed for a tensor that starts near zero.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
@@ -95,8 +97,8 @@ def learn_batch(
     A pair's loss is the cross entropy of picking its document among those of the batch that are
     worse for its query. Documents without a grade in the batch count as not relevant.
     """
-    query_vectors, query_learners, rows = _encode_distinct(encoder, pairs, "query")
-    doc_vectors, doc_learners, columns = _encode_distinct(encoder, pairs, "doc")
+    query_vectors, learn_queries, rows = _encode_distinct(encoder, pairs, "query")
+    doc_vectors, learn_docs, columns = _encode_distinct(encoder, pairs, "doc")
     grades = np.zeros((len(query_vectors), len(doc_vectors)))
     grades[rows, columns] = [pair["grade"] for pair in pairs]
     is_worse = grades[rows] < grades[rows, columns][:, None]
@@ -107,18 +109,25 @@ def learn_batch(
     log_shares = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
     by_score = np.zeros_like(grades)
     np.add.at(by_score, rows, (np.exp(log_shares) - is_own) / temperature)
-    by_vector = np.vstack([by_score @ doc_vectors, by_score.T @ query_vectors])
-    for learn, gradient in zip(query_learners + doc_learners, by_vector):
-        if gradient.any():
-            learn(gradient)
+    learn_queries(by_score @ doc_vectors)
+    learn_docs(by_score.T @ query_vectors)
     return -log_shares[is_own].sum(), is_worse.any(axis=1).sum()
 
 
 def _encode_distinct(encoder: TrainableEncoder, pairs: list[dict], side: str) -> tuple:
+    """One side's distinct vectors, a function that takes their gradient, and each pair's row."""
     ids = [pair[f"{side}_id"] for pair in pairs]
     _, firsts, places = np.unique(ids, return_index=True, return_inverse=True)
-    vectors, learners = zip(*(encoder.encode(pairs[first][side]) for first in firsts))
-    return np.array(vectors, float), learners, places
+    texts = [pairs[first][side] for first in firsts]
+    groups = list(pack(np.array(list(map(len, texts))), _TOKENS_AT_ONCE))
+    vectors, learners = zip(*(encoder.encode_together([texts[n] for n in rows]) for rows in groups))
+
+    def learn(gradient: np.ndarray) -> None:
+        for rows, learn_group in zip(groups, learners):
+            if gradient[rows].any():
+                learn_group(gradient[rows])
+
+    return np.vstack(vectors).astype(float)[np.argsort(np.concatenate(groups))], learn, places
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import json
 import numpy as np
 import pytest
 
-from shardloom.encoders import HASH_64, EncoderSpec
+from shardloom.encoders import HASH_64, EncoderSpec, gradients
 from shardloom.encoders.gradients import TrainableEncoder
 from shardloom.encoders.onnx_graph import OnnxGraph
 from shardloom.operators.models import finetuning
@@ -131,3 +131,18 @@ def test_what_cannot_be_trained_is_refused_before_any_job(base, model, tmp_path)
     for complaint, arguments in attempts.items():
         with pytest.raises(ValueError, match=complaint):
             finetune_encoder(None, None, None, *arguments)
+
+
+@pytest.mark.parametrize(("first_token", "n_attending"), [(True, 1), (False, 200)])
+def test_the_last_layer_attends_only_from_pooled_tokens(
+    model, monkeypatch, first_token, n_attending
+):
+    shapes, softmax = [], gradients._OPERATIONS["Softmax"]
+
+    def noting(scores):
+        shapes.append(scores.shape)
+        return softmax(scores)
+
+    monkeypatch.setitem(gradients._OPERATIONS, "Softmax", noting)
+    TrainableEncoder(OnnxGraph(model), first_token, normalize=False).encode(list(range(2, 202)))
+    assert shapes == [(1, n_attending, 200)]
